@@ -20,6 +20,11 @@ def moment(value: datetime | None) -> Column:
     return F.lit(value and value.isoformat()).cast("timestamp_ntz")
 
 
+def day_number(time: ColumnOrName) -> Column:
+    """Calendar days since 1970-01-01, so that gaps and windows are plain integer arithmetic."""
+    return F.unix_date(column(time).cast("date"))
+
+
 def month_number(time: ColumnOrName) -> Column:
     """Calendar months since year 0: cheap to group by, and successive months differ by one."""
     return F.year(time) * 12 + F.month(time) - 1

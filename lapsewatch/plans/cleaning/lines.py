@@ -3,12 +3,13 @@
 import operator
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.arithmetic import share
 from lapsewatch.functions.line_rules import CLEANING_RULES, is_clean, is_purchase, is_sale
 from lapsewatch.functions.money import line_amount
+from lapsewatch.functions.periods import moment
 
 
 def sales(lines: DataFrame) -> DataFrame:
@@ -26,6 +27,11 @@ def purchases(lines: DataFrame) -> DataFrame:
     return lines.where(is_purchase()).withColumn("total_price", line_amount())
 
 
+def latest_purchase(lines: DataFrame) -> Column:
+    """Find the time of the latest purchase and return it as a constant; null if there is none."""
+    return moment(purchases(lines).agg(F.max("invoice_date")).first()[0])
+
+
 def funnel(lines: DataFrame) -> DataFrame:
     """How many lines are left after each cleaning rule in turn, counted in one pass."""
     names = ["raw", *(rule.name for rule in CLEANING_RULES)]

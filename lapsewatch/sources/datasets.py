@@ -31,7 +31,7 @@ class OutputFolder:
         """Read a Parquet dataset. Stating the schema lets an empty one be read too."""
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: str | list[str] | None = None) -> DataFrame:
         """Store the rows as Parquet in place of the previous run's, and return them as stored."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(self.path(name), partitionBy=partition_by)
