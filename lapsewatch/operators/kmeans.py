@@ -5,8 +5,9 @@ needs few iterations because it starts near a good optimum: the best of many res
 summary of bounded size. Nothing depends on row order or partitioning, so reruns agree.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -57,13 +58,29 @@ def fit_kmeans(
 
 def squared_distances(coordinates: Sequence[str], centres: np.ndarray) -> Column:
     """An array of the point's squared distance to each centre."""
-    terms = (" + ".join(f"pow({name} - {float(value)!r}D, 2)" for name, value in zip(coordinates, centre)) for centre in centres)
-    return F.expr(f"array({', '.join(terms)})")
+    return _squared_distances(coordinates, _literals(centres))
 
 
 def nearest_centre(coordinates: Sequence[str], centres: np.ndarray) -> Column:
     """The index of the point's nearest centre."""
-    distances = squared_distances(coordinates, centres)
+    return _index_of_least(squared_distances(coordinates, centres))
+
+
+def _literals(centres: np.ndarray) -> list[str]:
+    return [f"{value!r}D" for value in centres.ravel().tolist()]
+
+
+def _array(elements: Iterable[str]) -> str:
+    return f"array({', '.join(elements)})"
+
+
+def _squared_distances(coordinates: Sequence[str], centre_values: Sequence[str]) -> Column:
+    """``centre_values`` holds SQL for the coordinates of one centre after another."""
+    squares = [f"pow({name} - {value}, 2)" for name, value in zip(cycle(coordinates), centre_values)]
+    return F.expr(_array(" + ".join(terms) for terms in np.reshape(squares, (-1, len(coordinates)))))
+
+
+def _index_of_least(distances: Column) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
@@ -118,10 +135,13 @@ def _distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def _iterate(points: DataFrame, coordinates: Sequence[str], centres: Mapping[int, np.ndarray]) -> dict[int, Clustering]:
     """One Lloyd iteration of every clustering, in a single pass over the points."""
-    memberships = F.posexplode(F.array(*(nearest_centre(coordinates, each) for each in centres.values())))
+    # Centres enter as data, padded with repeats to one length, so every iteration runs the same compiled code.
+    width = max(each.size for each in centres.values())
+    padded = _array(_array(_literals(np.resize(each, width))) for each in centres.values())
     groups = (
-        points.select(*coordinates, memberships.alias("clustering", "group"))
-        .groupBy("clustering", "group")
+        points.selectExpr(*coordinates, f"posexplode({padded}) AS (clustering, centres)")
+        .withColumn("distances", _squared_distances(coordinates, [f"get(centres, {index})" for index in range(width)]))
+        .groupBy("clustering", _index_of_least(F.col("distances")).alias("group"))
         .agg(
             F.count("*").alias("size"),
             F.array(*map(F.avg, coordinates)).alias("mean"),

@@ -6,11 +6,9 @@ Only those few rows are shuffled and sorted. The sketch decides how much work th
 the result.
 """
 
-import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,73 +48,81 @@ def nearest_rank(level: Fraction, count: Column) -> Column:
 
 @dataclass(frozen=True)
 class Ordering:
-    """An ascending order of the rows, and the places wanted from it.
+    """An ascending order of the rows, and the rule that turns a quantile level into a rank in it.
 
-    ``value`` names a non-null number or timestamp column and ``tie_break`` an integer column.
-    ``levels`` ascend within 0 to 1, and ``rank`` turns each into a rank.
+    ``value`` names a non-null integer, decimal or timestamp column, and ``tie_break`` an integer column.
     """
 
     value: str
-    levels: Sequence[Fraction]
     rank: RankRule
     tie_break: str | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        """The sort key."""
+        return [self.value, self.tie_break] if self.tie_break else [self.value]
+
     @property
     def cuts(self) -> str:
-        """The result column: an array with the ``sort_key`` found at each level."""
+        """The result column: an array with the sort key found at each level."""
         return f"{self.value}_cuts"
 
-    def sort_key(self) -> Column:
-        """A row's position in this order, comparable with the elements of ``cuts``."""
-        return F.struct(self.value, self.tie_break) if self.tie_break else F.struct(self.value)
+    def cuts_below(self, count: int) -> Column:
+        """How many of the first ``count`` cuts lie strictly below the row, once they are attached to it."""
+        return elements_below(self.cuts, count, f"struct({', '.join(self.columns)})")
 
-    def cuts_below(self) -> Column:
-        """How many cuts lie strictly below the row, once ``cuts`` is attached to it."""
-        key, cuts = self.sort_key(), F.col(self.cuts)
-        return reduce(operator.add, ((F.get(cuts, index) < key).cast("int") for index in range(len(self.levels))))
 
+def elements_below(array: str, count: int, value: str) -> Column:
+    """How many of an array's first ``count`` elements are below a value; unrolled, since lambdas are not compiled."""
+    return F.expr(" + ".join(f"int(get({array}, {index}) < {value})" for index in range(count)))
 
-def order_statistics(rows: DataFrame, orderings: Sequence[Ordering], groups: Sequence[str] = ()) -> DataFrame:
-    """One row per non-null group with each ordering's ``cuts``. ``rows`` is read twice, so it should be stored."""
-    banded, largest_group = _with_bands(rows, orderings, groups)
-    keys = [ordering.cuts for ordering in orderings]
-    cells = banded.select(*groups, "_count", F.inline(F.array(*(_cell(ordering, orderings) for ordering in orderings))))
-    cells = cells.groupBy(*cells.columns).agg(F.count("*").alias("_rows"))
 
-    lists, order_by = [*groups, "_ordering"], ["_coordinate", *keys]
+def order_statistics(
+    rows: DataFrame, orderings: Sequence[Ordering], levels: Sequence[Fraction], groups: Sequence[str] = ()
+) -> DataFrame:
+    """One row per non-null group with each ordering's ``cuts`` at the ascending ``levels``.
+
+    ``rows`` is read twice, so it should be stored.
+    """
+    banded, largest_group = _with_bands(rows, orderings, levels, groups)
+    cells = _cells(banded, orderings, len(levels), groups)
+    lists, order_by = [*groups, "_ordering"], ["_zone", *_key_columns(orderings)]
     if largest_group <= SINGLE_TASK_ROWS:
         cells = cells.withColumn("_through", F.sum("_rows").over(Window.partitionBy(*lists).orderBy(*order_by)))
     else:
         cells = with_running_totals(cells, {"_through": "_rows"}, order_by, lists)
 
-    through, rows_in_cell = F.col("_through"), F.col("_rows")
-    wanted = F.coalesce(*(F.when(F.col("_ordering") == each.value, _ranks(each)) for each in orderings))
-    hits = cells.withColumn("_rank", F.explode(wanted)).where(F.col("_rank").between(through - rows_in_cell + 1, through))
-    return hits.groupBy(*groups).agg(*(_cuts(ordering).alias(ordering.cuts) for ordering in orderings))
+    count = F.col("_count")
+    ranks = {rule: F.array(*(rule(level, count) for level in levels)) for rule in {each.rank for each in orderings}}
+    wanted = F.array(*(ranks[each.rank] for each in orderings))[F.col("_ordering")]
+    hits = cells.withColumn("_rank", F.explode(wanted)).where("_rank > _through - _rows AND _rank <= _through")
+    return hits.groupBy(*groups).agg(*(_cuts(each, index) for index, each in enumerate(orderings)))
 
 
 def _coordinate(rows: DataFrame, ordering: Ordering) -> Column:
-    """A double that never falls along the order; the tie-break spreads equal values over less than one step."""
+    """A double that never falls along the order; the tie-break spreads equal values over a fraction of one step."""
     data_type = rows.schema[ordering.value].dataType
     if isinstance(data_type, TimestampNTZType):
-        steps = epoch_seconds(ordering.value) * 10**6
+        value, step = epoch_seconds(ordering.value).cast("double"), 1e-6
     else:
-        steps = F.col(ordering.value) * 10 ** getattr(data_type, "scale", 0)
+        value, step = F.col(ordering.value).cast("double"), 10.0 ** -getattr(data_type, "scale", 0)
     if ordering.tie_break is None:
-        return steps.cast("double")
-    tie_break = F.col(ordering.tie_break).cast("double")
-    return steps.cast("double") + F.signum(tie_break) * F.log1p(F.abs(tie_break)) / 128
+        return value
+    # The fourth root of a 64-bit integer is below 2^16, and it keeps small and large ids apart alike.
+    root = F.expr(f"signum({ordering.tie_break}) * sqrt(sqrt(abs(double({ordering.tie_break}))))")
+    return value + root * (step / 2**19)
 
 
-def _with_bands(rows: DataFrame, orderings: Sequence[Ordering], groups: Sequence[str]) -> tuple[DataFrame, int]:
+def _with_bands(
+    rows: DataFrame, orderings: Sequence[Ordering], levels: Sequence[Fraction], groups: Sequence[str]
+) -> tuple[DataFrame, int]:
     """Give each row its coordinates and its group's size and band edges; also return the largest size."""
-    rows = rows.withColumns({f"_{each.value}_at": _coordinate(rows, each) for each in orderings})
-    sketches = []
-    for ordering in orderings:
-        levels = [min(max(level + reach, 0.0), 1.0) for level in ordering.levels for reach in (-BAND_REACH, BAND_REACH)]
-        edges = F.percentile_approx(f"_{ordering.value}_at", levels, SKETCH_ACCURACY)
-        sketches.append(edges.alias(f"_{ordering.value}_edges"))
-    bands = rows.groupBy(*groups).agg(F.count("*").alias("_count"), *sketches)
+    coordinates = [_coordinate(rows, each) for each in orderings]
+    starts = [max(level - BAND_REACH, 0.0) for level in levels]
+    ends = [min(level + BAND_REACH, 1.0) for level in levels]
+    edges = F.array(*(F.percentile_approx(coordinate, starts + ends, SKETCH_ACCURACY) for coordinate in coordinates))
+    bands = rows.groupBy(*groups).agg(F.count("*").alias("_count"), edges.alias("_edges"))
+    rows = rows.withColumn("_coordinates", F.array(*coordinates))
     if groups:
         bands = broadcast_if_small(bands)
         return rows.join(bands, list(groups)), bands.agg(F.max("_count")).first()[0] or 0
@@ -124,23 +130,30 @@ def _with_bands(rows: DataFrame, orderings: Sequence[Ordering], groups: Sequence
     return rows.withColumns(constants(only_row, bands.schema)), only_row["_count"]
 
 
-def _cell(ordering: Ordering, orderings: Sequence[Ordering]) -> Column:
-    """A row inside a band keeps its sort key; any other is counted at the start of the next band."""
-    at, edges = F.col(f"_{ordering.value}_at"), F.col(f"_{ordering.value}_edges")
-    bands = [(edges[2 * index], edges[2 * index + 1]) for index in range(len(ordering.levels))]
-    kept = reduce(operator.or_, (at.between(low, high) for low, high in bands), F.col("_count") < MIN_BANDED_ROWS)
-    next_band = [F.when(at < low, low) for low, _ in bands]
-    return F.struct(
-        F.lit(ordering.value).alias("_ordering"),
-        F.coalesce(F.when(kept, at), *next_band, F.lit(float("inf"))).alias("_coordinate"),
-        *(F.when(kept if each is ordering else F.lit(False), each.sort_key()).alias(each.cuts) for each in orderings),
+def _cells(banded: DataFrame, orderings: Sequence[Ordering], bands: int, groups: Sequence[str]) -> DataFrame:
+    """Count the rows of each ordering by the zone between band edges; inside a band, also by their sort key."""
+    entered = " + ".join(f"int(_at >= get(_edges, {band}))" for band in range(bands))
+    passed = " + ".join(f"int(_at > get(_edges, {bands + band}))" for band in range(bands))
+    placed = (
+        banded.select("*", F.posexplode("_coordinates").alias("_ordering", "_at"))
+        .withColumn("_edges", F.expr("get(_edges, _ordering)"))
+        .withColumns({"_entered": F.expr(entered), "_passed": F.expr(passed)})
+        .withColumn("_kept", F.expr(f"_entered > _passed OR _count < {MIN_BANDED_ROWS}"))
     )
+    kept_keys = []
+    for name in _key_columns(orderings):
+        users = ", ".join(str(index) for index, each in enumerate(orderings) if name in each.columns)
+        kept_keys.append(F.expr(f"if(_kept AND _ordering IN ({users}), {name}, NULL) AS {name}"))
+    zone = F.expr("_entered + _passed AS _zone")
+    return placed.groupBy(*groups, "_count", "_ordering", zone, *kept_keys).agg(F.count("*").alias("_rows"))
 
 
-def _ranks(ordering: Ordering) -> Column:
-    return F.array(*(ordering.rank(level, F.col("_count")) for level in ordering.levels))
+def _key_columns(orderings: Sequence[Ordering]) -> list[str]:
+    tie_breaks = [each.tie_break for each in orderings if each.tie_break]
+    return list(dict.fromkeys([*(each.value for each in orderings), *tie_breaks]))
 
 
-def _cuts(ordering: Ordering) -> Column:
-    found = F.coalesce(ordering.cuts, F.raise_error(f"A rank of {ordering.value} lies outside its sketched band."))
-    return F.sort_array(F.collect_list(F.when(F.col("_ordering") == ordering.value, found)))
+def _cuts(ordering: Ordering, index: int) -> Column:
+    missed = F.raise_error(f"A rank of {ordering.value} lies outside its sketched band.")
+    key = F.when(F.col(ordering.value).isNull(), missed).otherwise(F.struct(*ordering.columns))
+    return F.sort_array(F.collect_list(F.when(F.col("_ordering") == index, key))).alias(ordering.cuts)

@@ -96,7 +96,9 @@ def _accumulate(
     for name, value in values.items():
         added.append(combine(F.col(f"_{name}_earlier"), aggregate(value).over(so_far)).alias(name))
         added.append(F.coalesce(f"_{name}_overall", aggregate(value).over(whole_run)).alias(f"{name}_overall"))
-    return _join_runs(ranged, carried, groups).select(*rows.columns, *added)
+    # Hashing would pile several ranges onto some tasks and leave others idle.
+    one_range_per_task = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), _RANGE)
+    return _join_runs(one_range_per_task, carried, groups).select(*rows.columns, *added)
 
 
 def _in_ranges(rows: DataFrame, order_by: Sequence[ColumnOrName], groups: Sequence[str]) -> DataFrame:

@@ -46,24 +46,27 @@ def audit_repeated_lines(lines: DataFrame) -> DataFrame:
 
 def roll_up_invoices(lines: DataFrame) -> DataFrame:
     """One row per invoice number, flagged if its lines disagree on customer, country or day."""
-    # An invoice's lines nearly always agree, so the distinct counts run on about one row per invoice.
+    # Grouping by invoice and customer, and by invoice and country, yields both distinct counts with
+    # two shuffled rows per invoice. The totals are taken from the first grouping only.
     parties = (
         lines.where(F.col("invoice_no").isNotNull())
-        .groupBy("invoice_no", "customer_id", "country")
+        .withColumn("amount", line_amount())
+        .groupingSets([["invoice_no", "customer_id"], ["invoice_no", "country"]], "invoice_no", "customer_id", "country")
         .agg(
+            (F.grouping("country") == 1).alias("by_customer"),
             F.count("*").alias("line_count"),
             F.min("invoice_date").alias("first_at"),
             F.max("invoice_date").alias("last_at"),
-            F.sum(line_amount()).alias("net_amount"),
+            F.sum("amount").alias("amount"),
         )
     )
     invoices = parties.groupBy("invoice_no").agg(
-        F.sum("line_count").alias("line_count"),
+        total("line_count", F.col("by_customer")).alias("line_count"),
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("country").alias("countries"),
-        total("net_amount").alias("net_amount"),
+        F.count("customer_id").alias("customers"),
+        F.count("country").alias("countries"),
+        total("amount", F.col("by_customer")).alias("net_amount"),
     )
     one_day = F.to_date("first_at").eqNullSafe(F.to_date("last_at"))
     conflicting = (F.col("customers") > 1) | (F.col("countries") > 1) | ~one_day

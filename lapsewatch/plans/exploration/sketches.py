@@ -15,6 +15,8 @@ PROFILE_LEVELS = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 # The subtotal levels, in the order of their grouping ids over (year_month, country).
 GRAINS = ("month_country", "month", "country", "total")
 
+_MERGE_GROUPS = 512
+
 
 def monthly_line_profile(lines: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Per month: exact count and extremes, and approximate quantiles, of quantity, price and line amount."""
@@ -61,24 +63,25 @@ def combine_activity(sketches: DataFrame) -> DataFrame:
     return totals.select("grain", *sketches.columns)
 
 
-def dominant_values(rows: DataFrame, columns: Sequence[str], min_share: float = 0.005, slack: float = 0.001) -> DataFrame:
+def dominant_values(
+    rows: DataFrame, columns: Sequence[str], min_share: float = 0.005, slack: float = 0.001
+) -> DataFrame:
     """Every value on at least ``min_share`` of the rows, and none on less than ``min_share - slack``.
 
     A frequent-items sketch with m counters is off by less than 4/m of the rows. It is sized to be
     off by half the slack, and values are reported from the middle of the slack upward.
     """
     reported, counters = math.ceil(1 / (min_share - slack)), math.ceil(8 / slack)
-    sketches = [F.call_function("approx_top_k", F.col(name), F.lit(reported), F.lit(counters)) for name in columns]
-    leaders = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            sketch.cast("array<struct<key_value: string, line_count: bigint>>").alias("leaders"),
-        )
-        for name, sketch in zip(columns, sketches)
-    ]
+    # Merging in two steps spares one task from reading the sketch of every input partition.
+    partial = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.count("*").alias("total_lines"),
+        *(F.expr(f"approx_top_k_accumulate(string({name}), {counters}) AS {name}") for name in columns),
+    )
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {reported})")
     return (
-        rows.agg(F.array(*leaders).alias("columns"), F.count("*").alias("total_lines"))
-        .select(F.inline("columns"), "total_lines")
-        .select("column_name", F.inline("leaders"), "total_lines")
+        partial.unpivot("total_lines", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(leaders.alias("leaders"), F.sum("total_lines").alias("total_lines"))
+        .select("column_name", F.inline("leaders").alias("key_value", "line_count"), "total_lines")
         .where(F.col("key_value").isNotNull() & (F.col("line_count") >= F.col("total_lines") * (min_share - slack / 2)))
     )

@@ -54,7 +54,7 @@ class MetricsStore:
         counted = self.invoices.read(batch - 1).join(arrived, invoice, "left_semi")
         new_invoices = arrived.where(F.col("invoice_no").isNotNull()).join(counted, invoice, "left_anti")
         contributions = (
-            self.totals.read(batch - 1, matching=arrived.select("customer_id"))
+            self.totals.read(batch - 1, matching=arrived.select("customer_id").distinct())
             .unionByName(arrived.withColumn("frequency", F.lit(0)), allowMissingColumns=True)
             .unionByName(new_invoices.select("customer_id", F.lit(1).alias("frequency")), allowMissingColumns=True)
         )

@@ -9,12 +9,10 @@ from lapsewatch.functions.money import currency_text
 from lapsewatch.functions.segment_rules import is_urgent, quadrant
 from lapsewatch.operators.lineage import materialize
 from lapsewatch.operators.running import with_place
-from lapsewatch.plans.reporting.slicers import Selection, measures, segment_breakdown
+from lapsewatch.plans.reporting.slicers import EVERYONE, Selection, measures, segment_breakdown
 from lapsewatch.schemas import METRICS, PENNIES, SCORE_DIGITS
 from lapsewatch.sources.datasets import OutputFolder
 
-EVERYONE = Selection()
-
 # The kind of value that the visuals expect in each field.
 FIELD_TYPES = {
     **dict.fromkeys(("customer_id", "recency", "frequency", *SCORE_DIGITS, "rfm_score"), IntegralType),

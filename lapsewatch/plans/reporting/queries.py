@@ -13,7 +13,7 @@ from lapsewatch.plans.reporting.reports import (
     subtotals,
 )
 from lapsewatch.plans.reporting.rule_trials import labelled_grid, promotion_impact, rule_coverage
-from lapsewatch.plans.reporting.slicers import measures, segment_breakdown
+from lapsewatch.plans.reporting.slicers import EVERYONE, Selection, measures, segment_breakdown
 from lapsewatch.plans.warehouse.queries import segment_view
 from lapsewatch.sources.datasets import OutputFolder
 from lapsewatch.sources.tables import read_table
@@ -66,14 +66,15 @@ def sliced_segment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_breakdown(_stored_segments(spark, data_dir), read_table(spark, data_dir, "slicer_states"))
 
 
-def recency_value_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def recency_value_points(spark: SparkSession, data_dir: str, selection: Selection = EVERYONE) -> DataFrame:
     """The scatter of silence against revenue, whose upper right holds the customers to worry about."""
-    return scatter_points(_stored_segments(spark, data_dir))
+    return scatter_points(_stored_segments(spark, data_dir), selection)
 
 
-def at_risk_action_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def at_risk_action_list(spark: SparkSession, data_dir: str, selection: Selection = EVERYONE) -> DataFrame:
     """Marketing's complete contact list, written from the most valuable customer down."""
-    return OutputFolder.for_one_run(spark, "marketing").replace("action_list", action_list(_stored_segments(spark, data_dir)))
+    contacts = action_list(_stored_segments(spark, data_dir), selection)
+    return OutputFolder.for_one_run(spark, "marketing").replace("action_list", contacts)
 
 
 def score_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,9 @@ class Selection:
         return spark.range(1, numPartitions=1).select(F.col("id").alias("slicer_id"), *chosen)
 
 
+EVERYONE = Selection()
+
+
 def measures(segments: DataFrame, selections: DataFrame) -> DataFrame:
     """The six measures for each selection. Under a segment slicer the at-risk share can exceed 1."""
     visible, at_risk = F.col("visible"), F.col("in_tiers") & is_at_risk()
@@ -84,7 +87,7 @@ def _cells_by_selection(segments: DataFrame, selections: DataFrame) -> DataFrame
         .withColumn("in_tiers", _admits(F.col("tiers"), "revenue_tier"))
         .withColumn("visible", F.col("in_tiers") & _admits(F.col("segments"), "segment"))
     )
-    return verdicts.join(cells, cell)
+    return verdicts.join(cells, cell, "left")
 
 
 def _labels(labels: Sequence[str]) -> Column:

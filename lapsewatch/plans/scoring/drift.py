@@ -20,11 +20,14 @@ def stability_index(old_scores: DataFrame, new_scores: DataFrame, bins: int = 10
     Scores are relative, so they look the same however much behaviour shifts; this index does not.
     """
     levels = [Fraction(edge, bins) for edge in range(1, bins)]
-    orderings = [Ordering(metric, levels, nearest_rank) for metric in METRICS]
+    orderings = [Ordering(metric, nearest_rank) for metric in METRICS]
     old = old_scores.select(*METRICS, F.lit("old").alias("run"))
     new = new_scores.select(*METRICS, F.lit("new").alias("run"))
-    places = [F.struct(F.lit(each.value).alias("metric"), (1 + each.cuts_below()).alias("bin_no")) for each in orderings]
-    binned = attach(old.union(new), order_statistics(old_scores, orderings)).select("run", F.inline(F.array(*places)))
+    binned = (
+        attach(old.union(new), order_statistics(old_scores, orderings, levels))
+        .withColumns({each.value: 1 + each.cuts_below(len(levels)) for each in orderings})
+        .unpivot("run", list(METRICS), "metric", "bin_no")
+    )
 
     every_bin = [(metric, bin_no) for metric in METRICS for bin_no in range(1, bins + 1)]
     every_bin = small_table(old_scores.sparkSession, every_bin, {"metric": "string", "bin_no": "int"})

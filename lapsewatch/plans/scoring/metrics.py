@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.arithmetic import rounded_quotient
+from lapsewatch.functions.arithmetic import ColumnOrName, rounded_quotient
 from lapsewatch.functions.money import to_pennies
 from lapsewatch.functions.periods import DAY, whole_periods
 from lapsewatch.operators.distributions import (
@@ -43,17 +43,22 @@ def scorable(totals: DataFrame) -> DataFrame:
     return totals.where(F.col("last_purchase").isNotNull())
 
 
-def with_recency(totals: DataFrame, latest_purchase: Column) -> DataFrame:
-    """Add the snapshot, 24 hours after everyone's latest purchase, and the whole days from each customer's to it."""
-    at_snapshot = totals.withColumn("snapshot_at", latest_purchase + DAY)
-    return at_snapshot.withColumn("recency", whole_periods("last_purchase", "snapshot_at"))
+def snapshot_after(latest_purchase: Column) -> Column:
+    """The time as of which a run measures recency: 24 hours after everyone's latest purchase."""
+    return latest_purchase + DAY
+
+
+def recency(last_purchase: ColumnOrName) -> Column:
+    """Whole 24-hour periods from a last purchase to ``snapshot_at``, so at least 1."""
+    return whole_periods(last_purchase, "snapshot_at")
 
 
 def metrics_at_snapshot(totals: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value of every customer in ``totals``."""
     totals = materialize(totals)
-    totals = attach(totals, totals.agg(F.max("last_purchase").alias("latest_purchase")))
-    return with_recency(totals, F.col("latest_purchase")).select("customer_id", "last_purchase", "snapshot_at", *METRICS)
+    snapshot = totals.agg(snapshot_after(F.max("last_purchase")).alias("snapshot_at"))
+    metrics = attach(totals, snapshot).withColumn("recency", recency("last_purchase"))
+    return metrics.select("customer_id", "last_purchase", "snapshot_at", *METRICS)
 
 
 def rank_customers(totals: DataFrame) -> DataFrame:

@@ -14,22 +14,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.money import to_pennies
-from lapsewatch.functions.periods import moment, whole_periods
+from lapsewatch.functions.periods import moment
 from lapsewatch.functions.segment_rules import labels
 from lapsewatch.operators.lineage import materialize
 from lapsewatch.operators.lookups import attach
-from lapsewatch.operators.order_statistics import Ordering, order_statistics, rank_at_or_above, rank_at_or_below
+from lapsewatch.operators.order_statistics import (
+    Ordering,
+    elements_below,
+    order_statistics,
+    rank_at_or_above,
+    rank_at_or_below,
+)
 from lapsewatch.plans.cleaning.lines import clean
-from lapsewatch.plans.scoring.metrics import QUINTILE_LEVELS, customer_totals, scorable, with_recency
-from lapsewatch.schemas import PENNIES, SCORE_DIGITS, SCORES, TOP_SCORE
-
-# Recency ascends as the last purchase descends, so its edges are read from the other end. The extra
-# top level is everyone's latest purchase, which saves a pass for the snapshot.
-_BY_LAST_PURCHASE = Ordering("last_purchase", QUINTILE_LEVELS[1:], rank_at_or_above)
-_BY_FREQUENCY = Ordering("frequency", QUINTILE_LEVELS[1:-1], rank_at_or_below, "customer_id")
-_BY_REVENUE = Ordering("monetary", QUINTILE_LEVELS[1:-1], rank_at_or_below, "customer_id")
+from lapsewatch.plans.scoring.metrics import QUINTILE_LEVELS, customer_totals, recency, scorable, snapshot_after
+from lapsewatch.schemas import PENNIES, SCORES, TOP_SCORE
+
+# Recency ascends as the last purchase descends, so its edges are read from the other end.
+_BY_LAST_PURCHASE = Ordering("last_purchase", rank_at_or_above)
+_BY_FREQUENCY = Ordering("frequency", rank_at_or_below, "customer_id")
+_BY_REVENUE = Ordering("monetary", rank_at_or_below, "customer_id")
 _ORDERINGS = (_BY_LAST_PURCHASE, _BY_FREQUENCY, _BY_REVENUE)
 
+# The four inner edges, and the top, which yields everyone's latest purchase without a pass of its own.
+_LEVELS = QUINTILE_LEVELS[1:]
+_EDGES = TOP_SCORE - 1
+
 _HASH_RANGE = 2**53
 
 
@@ -39,8 +48,9 @@ def score_totals(totals: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     Other columns are kept. ``monetary`` is ranked unrounded and comes back rounded to pennies.
     """
     customers = materialize(scorable(totals))
-    cuts = order_statistics(customers, _ORDERINGS, groups)
-    return _apply_cuts(attach(customers, cuts, groups), latest_purchase=_last_purchase_cut(TOP_SCORE - 1))
+    cuts = order_statistics(customers, _ORDERINGS, _LEVELS, groups)
+    latest_purchase = F.get(_BY_LAST_PURCHASE.cuts, _EDGES)["last_purchase"]
+    return _apply_cuts(customers, cuts, latest_purchase, groups)
 
 
 def score_lines(lines: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -65,8 +75,8 @@ def score_totals_approximately(totals: DataFrame, rank_error: float = 0.005, ris
     population, latest_purchase = customers.agg(F.count("*"), F.max("last_purchase")).first()
     sample_size = math.log(2 / risk) / (2 * rank_error**2)
     drawn = F.pmod(F.xxhash64("customer_id"), F.lit(_HASH_RANGE)) < _HASH_RANGE * sample_size / max(population, 1)
-    cuts = order_statistics(customers.where(drawn), _ORDERINGS)
-    return _apply_cuts(attach(customers, cuts), moment(latest_purchase))
+    cuts = order_statistics(customers.where(drawn), _ORDERINGS, _LEVELS)
+    return _apply_cuts(customers, cuts, moment(latest_purchase))
 
 
 def preview(scores: DataFrame, count: int = 10) -> DataFrame:
@@ -74,21 +84,23 @@ def preview(scores: DataFrame, count: int = 10) -> DataFrame:
     return scores.orderBy("customer_id").limit(count)
 
 
-def _last_purchase_cut(index: int) -> Column:
-    return F.get(_BY_LAST_PURCHASE.cuts, index)["last_purchase"]
-
-
-def _apply_cuts(customers: DataFrame, latest_purchase: Column) -> DataFrame:
-    recency_edges = [whole_periods(_last_purchase_cut(index), "snapshot_at") for index in range(TOP_SCORE - 1)]
+def _apply_cuts(customers: DataFrame, cuts: DataFrame, latest_purchase: Column, groups: Sequence[str] = ()) -> DataFrame:
+    recency_edges = F.transform(_BY_LAST_PURCHASE.cuts, lambda cut: recency(cut["last_purchase"]))
+    cuts = cuts.withColumn("snapshot_at", snapshot_after(latest_purchase)).withColumn("recency_edges", recency_edges)
     digits = {
-        "r_score": TOP_SCORE - sum((edge < F.col("recency")).cast("int") for edge in recency_edges),
-        "f_score": 1 + _BY_FREQUENCY.cuts_below(),
-        "m_score": 1 + _BY_REVENUE.cuts_below(),
+        "r_score": TOP_SCORE - elements_below("recency_edges", _EDGES, "recency"),
+        "f_score": 1 + _BY_FREQUENCY.cuts_below(_EDGES),
+        "m_score": 1 + _BY_REVENUE.cuts_below(_EDGES),
     }
     derived = {
         "monetary": to_pennies("monetary").cast(PENNIES),
         "rfm_score": F.col("r_score") + F.col("f_score") + F.col("m_score"),
-        "rfm_segment": F.concat_ws("", *SCORE_DIGITS),
+        "rfm_segment": (F.col("r_score") * 100 + F.col("f_score") * 10 + F.col("m_score")).cast("string"),
     }
-    scored = with_recency(customers, latest_purchase).withColumns(digits).withColumns(derived)
-    return scored.drop(*(ordering.cuts for ordering in _ORDERINGS))
+    return (
+        attach(customers, cuts.drop(_BY_LAST_PURCHASE.cuts), groups)
+        .withColumn("recency", recency("last_purchase"))
+        .withColumns(digits)
+        .withColumns(derived)
+        .drop("recency_edges", _BY_FREQUENCY.cuts, _BY_REVENUE.cuts)
+    )

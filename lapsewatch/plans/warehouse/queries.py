@@ -1,11 +1,13 @@
 """Warehouse queries over a data folder. Each works in a database or folder of its own."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.operators.lineage import materialize
 from lapsewatch.plans.scoring.queries import rfm_scores
 from lapsewatch.plans.warehouse.constraints import count_violations, require_valid
-from lapsewatch.plans.warehouse.lookups import ScoreLookups, last_posted_day
+from lapsewatch.plans.warehouse.lookups import STANDARD_RANGES, ScoreLookups, last_posted_day
 from lapsewatch.plans.warehouse.merge import MergedScoreTable
 from lapsewatch.plans.warehouse.restore import reconcile, restore_from_audit
 from lapsewatch.schemas import METRICS
@@ -67,11 +69,11 @@ def audit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(read_table(spark, data_dir, "stored_scores"), read_table(spark, data_dir, "audit_scores"))
 
 
-def score_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_lookups(spark: SparkSession, data_dir: str, ranges: Mapping[str, tuple] = STANDARD_RANGES) -> DataFrame:
     """Stored scores of the feed's latest customers, and of the standard score, recency and revenue ranges."""
     lookups = ScoreLookups(OutputFolder.for_one_run(spark, "lookups"))
     lookups.store(read_table(spark, data_dir, "stored_scores"))
-    return lookups.answer(last_posted_day(read_table(spark, data_dir, "invoice_feed")))
+    return lookups.answer(last_posted_day(read_table(spark, data_dir, "invoice_feed")), ranges)
 
 
 def _warehouse_with_stored_scores(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -1,5 +1,7 @@
 """The Spark settings that the jobs are tuned for."""
 
+import os
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -10,6 +12,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Customer rows are narrow but cost decimal arithmetic, so even small shuffles deserve all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "192k",
+    # Write a task's month folders side by side instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Streams remember every line they have seen, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,5 +32,20 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("lapsewatch").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    chosen = {**RECOMMENDED_SETTINGS, **_single_machine_settings(master or ""), **(settings or {})}
+    builder = SparkSession.builder.appName("lapsewatch").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def _single_machine_settings(master: str) -> dict[str, str]:
+    """Spark's defaults suit a cluster; these suit a ``local[N]`` master with small files on its own disk."""
+    local = re.fullmatch(r"local\[(?:(\d+)|\*)\]", master)
+    if not local:
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": local[1] or str(os.cpu_count()),
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }

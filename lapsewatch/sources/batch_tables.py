@@ -64,7 +64,7 @@ class BatchTable:
 
     def _folders(self) -> list[_Folder]:
         folders = []
-        for marker in matching_paths(self.spark, f"{self.location}/*-*/_SUCCESS"):
+        for marker in matching_paths(self.spark, self.location, "[0-9]*-*/_SUCCESS"):
             path = marker.rpartition("/")[0]
             batch, kind = path.rpartition("/")[2].split("-")
             folders.append(_Folder(int(batch), kind, path))
@@ -82,7 +82,7 @@ class BatchTable:
             rows.write.format("noop").mode("append").save()
             return self._scan([applied[batch]])
         if batch < max(applied, default=OPENING_BATCH):
-            raise ValueError(f"Batch {batch} is out of order: {self.location} already holds {sorted(applied)[-1:]}.")
+            raise ValueError(f"Batch {batch} is out of order: {self.location} is past it.")
         path = f"{self.location}/{batch:010d}-{kind}"
         writer = conform(rows, self.schema).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)

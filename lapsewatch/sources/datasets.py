@@ -53,7 +53,7 @@ class OutputFolder:
 
     def partitions(self, name: str, partition_by: str) -> list[str]:
         """The partition values that the dataset holds, as spelt in its folder names."""
-        folders = matching_paths(self.spark, f"{self.path(name)}/{partition_by}=*")
+        folders = matching_paths(self.spark, self.path(name), f"{partition_by}=*")
         return [folder.rpartition("=")[2] for folder in folders]
 
     def replace_csv(self, name: str, rows: DataFrame) -> None:

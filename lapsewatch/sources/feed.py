@@ -1,8 +1,11 @@
 """The invoice feed: Parquet files in which each line arrives at least once, in any order and however late."""
 
 import math
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+from pyarrow import RecordBatch
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from lapsewatch.schemas import INVOICE_FEED, ddl
@@ -23,8 +26,15 @@ def once_per_line(feed: DataFrame, *columns: Column | str) -> DataFrame:
     the lines that come months late.
     """
     lines = feed.select("line_id", *columns)
-    # Copies are exact, and a batch removes whole equal rows faster than it picks one row per id.
-    return lines.dropDuplicates(["line_id"]) if feed.isStreaming else lines.distinct()
+    if not feed.isStreaming:
+        return lines.distinct()
+
+    # A stream shuffles before it deduplicates, so a line stuck in a redelivery loop would flood one task.
+    def drop_nearby_copies(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["line_id"].to_numpy(), return_index=True)[1])
+
+    return lines.mapInArrow(drop_nearby_copies, lines.schema).dropDuplicates(["line_id"])
 
 
 def watch_feed(spark: SparkSession, location: str, files_per_batch: int) -> DataFrame:
@@ -44,8 +54,9 @@ def replay_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     file is first copied into smaller ones.
     """
     feed, location = read_table(spark, data_dir, "invoice_feed"), table_path(data_dir, "invoice_feed")
-    if len(feed.inputFiles()) < CATCH_UP_BATCHES:
+    enough_files = 2 * CATCH_UP_BATCHES
+    if len(feed.inputFiles()) < enough_files:
         location = new_run_folder(spark, "feed")
-        feed.write.option("maxRecordsPerFile", math.ceil(feed.count() / CATCH_UP_BATCHES)).parquet(location)
+        feed.write.option("maxRecordsPerFile", math.ceil(feed.count() / enough_files)).parquet(location)
         feed = spark.read.schema(feed.schema).parquet(location)
     return watch_feed(spark, location, catch_up_batch_size(feed))

@@ -52,9 +52,9 @@ def make_folder(spark: SparkSession, location: str) -> str:
     return location
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The existing paths that match a glob pattern, in name order."""
-    file_system, path = _resolve(spark, pattern)
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The existing paths under the folder that match a glob pattern, in name order."""
+    file_system, path = _resolve(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + "/" + pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.line_rules import is_cancellation, is_purchase
 from lapsewatch.functions.periods import moment, whole_periods
 from lapsewatch.operators.as_of import join_latest_event
+from lapsewatch.operators.lineage import materialize
 from lapsewatch.operators.lookups import broadcast_if_small
 from lapsewatch.schemas import AMOUNT, INVOICE_FEED
 from lapsewatch.sources.batch_tables import BatchTable, KeyedTable
@@ -54,12 +55,13 @@ class QuickCancellations(StreamJob):
         earliest = moment(arrived.agg(F.min(time)).first()[0])
         lines = self.lines.read(batch).where(time >= earliest - self.within)
 
-        cancellations = broadcast_if_small(lines.where(F.col("cancels") & (time >= earliest)).join(arrived, _ITEM, "left_semi"))
+        cancellations = lines.where(F.col("cancels") & (time >= earliest))
+        cancellations = materialize(cancellations.join(arrived.select(*_ITEM).distinct(), _ITEM, "left_semi"))
         candidates = (
             lines.where(~F.col("cancels"))
             .groupBy(*_ITEM, time)
             .agg(F.max("line_id").alias("line_id"))
-            .join(cancellations, _ITEM, "left_semi")
+            .join(broadcast_if_small(cancellations.select(*_ITEM).distinct()), _ITEM, "left_semi")
         )
         bought_at = F.col("event.invoice_date")
         matches = join_latest_event(cancellations, candidates, _ITEM, "invoice_date", "line_id").where(time <= bought_at + self.within)

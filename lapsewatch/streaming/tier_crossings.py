@@ -60,7 +60,7 @@ class TierCrossings(HistoryStreamJob):
 
     def _still_climbing(self, arrived: DataFrame, batch: int) -> DataFrame:
         """The batch's customers who had not reached the top tier when their earliest new line was posted."""
-        touched = arrived.select("customer_id")
+        touched = arrived.select("customer_id").distinct()
         opening = self.opening.read().join(touched, "customer_id", "left_semi")
         topped = self.crossings.read(batch - 1, matching=touched).where(F.col("revenue_tier") == TOP_TIER)
         customers = (

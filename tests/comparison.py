@@ -33,10 +33,10 @@ def assert_matches_definition(frame: DataFrame, name: str, data_dir) -> None:
     type_names = [str(data_type).lower() for data_type in expected.types]
     expected_types = list(zip(expected.columns, (_SPARK_TYPE_NAMES.get(each, each) for each in type_names)))
     assert frame.dtypes == expected_types, f"{frame.dtypes} != {expected_types}"
-    actual_rows, expected_rows = rows_of(frame), _in_order(expected.fetchall())
-    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows, expected {len(expected_rows)}"
-    for actual_row, expected_row in zip(actual_rows, expected_rows):
-        assert all(map(_same_value, actual_row, expected_row)), f"{actual_row} != {expected_row}"
+    found, wanted = rows_of(frame), _in_order(expected.fetchall())
+    assert len(found) == len(wanted), f"{len(found)} rows, expected {len(wanted)}"
+    for found_row, wanted_row in zip(found, wanted):
+        assert all(map(_same_value, found_row, wanted_row)), f"{found_row} != {wanted_row}"
 
 
 def _in_order(rows) -> list[tuple]:

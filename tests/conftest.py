@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 
 from lapsewatch.session import build_session
+from lapsewatch.sources.datasets import OutputFolder
+from tests.awkward_shop import awkward_tables
+from tests.builders import write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +36,50 @@ def spark(tmp_path_factory):
 def sample_data() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small_shop(sample_data) -> str:
+    return str(sample_data / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_shop(sample_data) -> str:
+    return str(sample_data / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_shop(sample_data) -> str:
+    return str(sample_data / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_shop(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_shop(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def output(spark, tmp_path) -> OutputFolder:
+    return OutputFolder(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def set_setting(spark):
+    """Change session settings for the length of one test."""
+    previous = {}
+
+    def change(name: str, value: str) -> None:
+        previous.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in previous.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
