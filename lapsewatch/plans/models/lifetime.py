@@ -1,10 +1,10 @@
 """Each customer's chance of still being active, and the revenue to expect from them.
 
-Purchases follow the MBG/NBD model (Batislam, Denizel and Filiztekin, 2007): a customer buys at a
-rate of their own and may leave for good after any purchase. Spend per purchase day follows the
-gamma-gamma model (Fader, Hardie and Lee, 2005). Spark reduces all customers to weighted cells on a
-logarithmic grid, the seven parameters are fitted to those cells, and every customer is then scored
-from their own exact history with column expressions.
+Purchases follow the Pareto/NBD model (Schmittlein, Morrison and Colombo, 1987) with one attrition
+rate for everyone: a customer buys at a rate of their own until they leave for good, unannounced.
+Spend per purchase day follows the gamma-gamma model (Fader, Hardie and Lee, 2005). Spark reduces all
+customers to weighted cells on a logarithmic grid, the six parameters are fitted to those cells, and
+every customer is then scored from their own exact history with column expressions.
 """
 
 import math
@@ -16,9 +16,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.arithmetic import ratio, share
 from lapsewatch.functions.periods import day_number
 from lapsewatch.operators.lineage import materialize
-from lapsewatch.operators.lookups import attach
 from lapsewatch.plans.cleaning.lines import purchases
 from lapsewatch.sources.datasets import OutputFolder
 from lapsewatch.sources.tables import small_table
@@ -26,64 +26,63 @@ from lapsewatch.sources.tables import small_table
 # Grid cells per factor e in each dimension. Ten years of days span 33 of them, whatever the number of customers.
 _CELLS_PER_LOG = 4
 
-# A weak pull of every parameter's logarithm toward 0, which only matters where the data says nothing.
+# A weak pull of every parameter toward its starting value, which only matters where the data says nothing.
 _PRIOR_STRENGTH = 0.05
 
+# Gauss-Legendre nodes and weights for averaging over the interval from 0 to 1.
+_QUADRATURE = [(float(node + 1) / 2, float(weight) / 2) for node, weight in zip(*np.polynomial.legendre.leggauss(8))]
+
+_YEAR_DAYS = 365
 _log_gamma = np.vectorize(math.lgamma, otypes=[float])
 
 
 @dataclass(frozen=True)
 class PurchaseModel:
-    """Daily purchase rates are gamma(``shape``, ``days``); chances of leaving after a purchase are beta(``leave``, ``stay``)."""
+    """Daily purchase rates are gamma(``shape``, ``days``), and customers stay for ``lifetime`` days on average."""
 
     shape: float
     days: float
-    leave: float
-    stay: float
+    lifetime: float
 
     @classmethod
     def fit(cls, customers: DataFrame) -> "PurchaseModel":
-        """Maximize the likelihood of the ``purchase_histories``."""
-        cells = _weighted_cells(customers, ["repeats", "active_days", "silent_days"])
-        repeats, active, silent, weight = cells.to_numpy(float).T
+        """Maximize the likelihood of each customer's ``repeats``, ``active_time`` and ``silent_time``."""
+        repeats, active, silent, weight = _weighted_cells(customers, ["repeats", "active_time", "silent_time"])
         counts, count_of_cell = np.unique(repeats, return_inverse=True)
 
-        def log_likelihood(shape: float, days: float, leave: float, stay: float) -> float:
-            buying = _log_gamma(shape + counts) - math.lgamma(shape) + shape * math.log(days)
-            staying = _log_beta(leave, stay + counts + 1) - _log_beta(leave, stay)
-            still_here = -(shape + repeats) * np.log(days + active + silent)
-            gone = np.log(leave / (stay + repeats)) - (shape + repeats) * np.log(days + active)
-            return weight @ ((buying + staying)[count_of_cell] + np.logaddexp(still_here, gone))
+        def log_likelihood(shape: float, days: float, lifetime: float) -> float:
+            buying = _log_gamma(shape + counts)[count_of_cell] - math.lgamma(shape) + shape * math.log(days)
+            until_last_purchase = buying - (shape + repeats) * np.log(days + active) - active / lifetime
+            stayed, left = cls(shape, days, lifetime)._explanations_of_silence(repeats, active, silent)
+            return weight @ (until_last_purchase + np.log(stayed + left))
 
-        return cls(*_maximize(log_likelihood, start=[1, 60, 1, 5]))
+        return cls(*_maximize(log_likelihood, start=[1, 60, 700]))
 
     def active_probability(self) -> Column:
-        """The chance that the customer did not leave after their last purchase, given their silence since."""
-        repeats = F.col("repeats")
-        surprise = (self.shape + repeats) * F.log1p(F.col("silent_days") / (self.days + F.col("active_days")))
-        return 1 / (1 + self.leave / (self.stay + repeats) * F.exp(surprise))
-
-    def purchases_if_active(self, horizon_days: int) -> Column:
-        """The purchase days expected within the horizon from a customer who is still active.
-
-        For a known chance p of leaving this is (1 - (1 + p × pace)^-(shape + repeats)) / p. It is
-        averaged over what the customer's history says about p, by Gauss-Laguerre quadrature in
-        -ln(1 - p), which avoids the hypergeometric function of the closed form.
-        """
-        repeats = F.col("repeats")
-        pace = horizon_days / (self.days + F.col("active_days") + F.col("silent_days"))
-        weighted_purchases, weights = [], []
-        for node, weight in zip(*_gamma_quadrature(self.leave)):
-            hazard = node / (self.stay + repeats + (self.leave + 1) / 2)
-            leaving = -F.expm1(-hazard)
-            weights.append(weight * F.pow(F.sinh(hazard / 2) / (hazard / 2), self.leave - 1))
-            weighted_purchases.append(weights[-1] * -F.expm1(-(self.shape + repeats) * F.log1p(leaving * pace)) / leaving)
-        return sum(weighted_purchases) / sum(weights)
+        """The chance that the customer has not left, given their pace and their silence."""
+        stayed, left = self._explanations_of_silence(F.col("repeats"), F.col("active_time"), F.col("silent_time"))
+        return share(stayed, stayed + left)
+
+    def purchases_if_active(self, horizon: float) -> Column:
+        """The purchase days expected within the horizon from a customer who is active at its start."""
+        rate = (self.shape + F.col("repeats")) / (self.days + F.col("active_time") + F.col("silent_time"))
+        return rate * self.lifetime * -math.expm1(-horizon / self.lifetime)
+
+    def _explanations_of_silence(self, repeats, active, silent) -> tuple:
+        """The chances of staying without a purchase and of leaving before the next one, as arrays or columns."""
+        shape, days = self.shape + repeats, self.days + active
+        no_purchase = (days / (days + silent)) ** shape
+        # Integrating over the chance of no purchase so far, rather than over time, keeps the integrand flat.
+        left = 0
+        for node, weight in _QUADRATURE:
+            later = days * (no_purchase + (1 - no_purchase) * node) ** (-1 / shape)
+            left += weight * later * math.e ** ((days - later) / self.lifetime)
+        return no_purchase * math.e ** (-silent / self.lifetime), left * (1 - no_purchase) / (shape * self.lifetime)
 
 
 @dataclass(frozen=True)
 class SpendModel:
-    """A customer's own mean spend is blended with the ``typical`` one, which weighs as much as ``prior_days`` purchase days."""
+    """A customer's own mean spend is blended with the ``typical`` one, which counts as ``prior_days`` purchase days."""
 
     typical: float
     prior_days: float
@@ -91,14 +90,15 @@ class SpendModel:
 
     @classmethod
     def fit(cls, customers: DataFrame) -> "SpendModel":
-        """Maximize the likelihood of the ``purchase_histories``."""
-        baskets = customers.withColumn("basket", (F.col("past_revenue") / F.col("purchase_days")).cast("double"))
-        count, basket, weight = _weighted_cells(baskets, ["purchase_days", "basket"]).to_numpy(float).T
+        """Maximize the likelihood of each customer's ``past_revenue``, given their ``purchase_days``."""
+        baskets = customers.withColumn("basket", ratio("past_revenue", "purchase_days"))
+        count, basket, weight = _weighted_cells(baskets, ["purchase_days", "basket"])
 
         def log_likelihood(typical: float, prior_days: float, regularity: float) -> float:
             own, prior = regularity * count, regularity * prior_days + 1
-            own_share = count * basket / (count * basket + prior_days * typical)
-            return weight @ (own * np.log(own_share) - prior * np.log1p(count * basket / (prior_days * typical)) - _log_beta(own, prior))
+            odds = count * basket / (prior_days * typical)
+            log_beta = _log_gamma(own) + math.lgamma(prior) - _log_gamma(own + prior)
+            return weight @ (own * np.log(odds) - (own + prior) * np.log1p(odds) - log_beta)
 
         return cls(*_maximize(log_likelihood, start=[100, 1, 2]))
 
@@ -107,36 +107,31 @@ class SpendModel:
         return (F.col("past_revenue") + self.prior_days * self.typical) / (F.col("purchase_days") + self.prior_days)
 
 
-def purchase_histories(lines: DataFrame) -> DataFrame:
-    """Per customer: purchase days, revenue, days from first to last purchase, and days of silence since."""
-    days = purchases(lines).groupBy("customer_id", day_number("invoice_date").alias("day")).agg(F.sum("total_price").alias("spend"))
-    customers = materialize(
-        days.groupBy("customer_id").agg(
-            F.count("*").alias("purchase_days"),
-            F.sum("spend").alias("past_revenue"),
-            (F.max("day") - F.min("day")).alias("active_days"),
-            F.max("day").alias("last_day"),
-        )
-    )
-    customers = attach(customers, customers.agg(F.max("last_day").alias("today")))
-    return customers.withColumns({"repeats": F.col("purchase_days") - 1, "silent_days": F.col("today") - F.col("last_day")})
-
-
-def lifetime_value(lines: DataFrame, output: OutputFolder, horizon_days: int = 365) -> DataFrame:
+def lifetime_value(
+    lines: DataFrame, output: OutputFolder, horizon_days: int = _YEAR_DAYS, seasonal: bool = True
+) -> DataFrame:
     """Fit both models, write their parameters as ``lifetime_model``, and value every customer over the horizon.
 
     ``revenue_at_risk`` is what the customer would be expected to spend if they were surely still
     active, less what is expected of them as things stand.
+
+    If ``seasonal``, time runs on a trading clock: a day with twice the usual buyers counts as two,
+    and the coming year repeats the last. Otherwise a peak season makes everyone look more frequent
+    than they are. Turn it off for a fast-growing shop, whose growth would be taken for a season.
     """
-    customers = purchase_histories(lines)
+    days = purchases(lines).groupBy("customer_id", day_number("invoice_date").alias("day"))
+    days = materialize(days.agg(F.sum("total_price").alias("spend")))
+    pace = _trading_pace(days, seasonal)
+    customers = materialize(_purchase_histories(days, pace))
     buying, spending = PurchaseModel.fit(customers), SpendModel.fit(customers)
-    parameters = asdict(buying) | asdict(spending)
-    output.replace("lifetime_model", small_table(output.spark, [parameters.values()], dict.fromkeys(parameters, "double")))
+    fitted = asdict(buying) | asdict(spending)
+    output.replace("lifetime_model", small_table(output.spark, [fitted.values()], dict.fromkeys(fitted, "double")))
 
+    last_year = pace.reindex(pace.index[-1] + np.arange(1 - _YEAR_DAYS, 1), fill_value=pace.mean())
     scored = customers.withColumns(
         {
             "active_probability": buying.active_probability(),
-            "purchases_if_active": buying.purchases_if_active(horizon_days),
+            "purchases_if_active": buying.purchases_if_active(np.resize(last_year, horizon_days).sum()),
             "expected_basket": spending.expected_basket(),
         }
     )
@@ -153,25 +148,47 @@ def lifetime_value(lines: DataFrame, output: OutputFolder, horizon_days: int = 3
     )
 
 
-def _weighted_cells(customers: DataFrame, columns: Sequence[str]) -> pd.DataFrame:
-    """The mean of each column, and last the number of customers, in each occupied grid cell."""
-    cells = customers.groupBy(*(F.floor(_CELLS_PER_LOG * F.log1p(name)) for name in columns))
-    means = cells.agg(*(F.avg(name).alias(name) for name in columns), F.count("*").alias("weight"))
-    return means.select(*columns, "weight").toArrow().to_pandas().sort_values(list(columns))
+def _trading_pace(days: DataFrame, seasonal: bool) -> pd.Series:
+    """For each calendar day from the first purchase to the last, the number of ordinary days it counts as."""
+    buyers = pd.Series(dict(days.groupBy("day").count().collect()) or {0: 1})
+    calendar = range(buyers.index.min(), buyers.index.max() + 1)
+    return (buyers / buyers.mean()).reindex(calendar, fill_value=0) if seasonal else pd.Series(1.0, calendar)
+
+
+def _purchase_histories(days: DataFrame, pace: pd.Series) -> DataFrame:
+    # At most one row per calendar day.
+    clock = small_table(days.sparkSession, pace.cumsum()[pace > 0].items(), {"day": "int", "time": "double"})
+    today, now = int(pace.index[-1]), float(pace.cumsum().iloc[-1])
+    return (
+        days.join(F.broadcast(clock), "day")
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("purchase_days"),
+            (F.count("*") - 1).alias("repeats"),
+            F.sum("spend").alias("past_revenue"),
+            (today - F.max("day")).alias("silent_days"),
+            (F.max("time") - F.min("time")).alias("active_time"),
+            (now - F.max("time")).alias("silent_time"),
+        )
+    )
 
 
-def _log_beta(first, second):
-    return _log_gamma(first) + _log_gamma(second) - _log_gamma(first + second)
+def _weighted_cells(customers: DataFrame, columns: Sequence[str]) -> np.ndarray:
+    """Over the occupied grid cells, one array with the mean of each column, then one with the number of customers."""
+    cells = customers.groupBy(*(F.floor(_CELLS_PER_LOG * F.log1p(name)) for name in columns))
+    means = cells.agg(F.array(*map(F.avg, columns), F.count("*")).alias("figures"))
+    return np.reshape(sorted(cell.figures for cell in means.collect()), (-1, len(columns) + 1)).T
 
 
 def _maximize(log_likelihood: Callable[..., float], start: Sequence[float], max_steps: int = 100) -> list[float]:
     """Newton's method on the logarithms of positive parameters, halving each step until it improves the fit."""
 
     def objective(logs: np.ndarray) -> float:
-        return log_likelihood(*np.exp(logs)) - _PRIOR_STRENGTH * logs @ logs
+        return log_likelihood(*np.exp(logs)) - _PRIOR_STRENGTH * np.sum((logs - np.log(start)) ** 2)
 
     def slopes(function: Callable, logs: np.ndarray, nudge: float = 1e-3) -> np.ndarray:
-        return np.array([function(logs + step) - function(logs - step) for step in nudge * np.eye(len(logs))]) / (2 * nudge)
+        differences = [function(logs + step) - function(logs - step) for step in nudge * np.eye(len(logs))]
+        return np.array(differences) / (2 * nudge)
 
     logs = np.log(start)
     for _ in range(max_steps):

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.schemas import INVOICE_LINES, SCORES, Schema
+from lapsewatch.schemas import INVOICE_LINES, SCORES, Schema, ddl
 from lapsewatch.sources.invoice_csv import ENCODING, HEADER
 from lapsewatch.sources.tables import INPUT_SCHEMAS, table_path
 
@@ -51,7 +51,7 @@ def arrow_table(rows: list[dict], schema: Schema) -> pa.Table:
 
 
 def frame(spark: SparkSession, rows: list[dict], schema: Schema = INVOICE_LINES) -> DataFrame:
-    return spark.createDataFrame(arrow_table(rows, schema))
+    return spark.createDataFrame(arrow_table(rows, schema), ddl(schema))
 
 
 def write_parquet(path, rows: list[dict], schema: Schema) -> None:

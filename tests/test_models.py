@@ -161,17 +161,17 @@ def test_recommendations_reach_every_unbought_product_and_then_stop(spark):
 
 def test_lifetime_models_recover_the_process_that_made_the_data(spark):
     chance, size, horizon = np.random.default_rng(0), 20_000, 365
-    pace, leaving, age = chance.gamma(0.8, 1 / 30, size), chance.beta(0.9, 6, size), chance.uniform(100, 500, size)
+    pace, lifetime, age = chance.gamma(0.8, 1 / 30, size), chance.exponential(250, size), chance.uniform(100, 500, size)
     times = np.cumsum(chance.exponential(1 / pace[:, None], (size, 200)), axis=1)
-    times[np.arange(200) >= chance.geometric(leaving)[:, None] - 1] = np.inf
+    times[times > lifetime[:, None]] = np.inf
     seen = times <= age[:, None]
     repeats, active = seen.sum(axis=1), np.where(seen, times, 0).max(axis=1)
     revenue = chance.gamma(3 * (repeats + 1), 1 / chance.gamma(7, 1 / 200, size))
-    columns = {"repeats": repeats, "active_days": active, "silent_days": age - active, "past_revenue": revenue}
+    columns = {"repeats": repeats, "active_time": active, "silent_time": age - active, "past_revenue": revenue}
     customers = spark.createDataFrame(pd.DataFrame(columns)).withColumn("purchase_days", F.col("repeats") + 1)
 
     buying, spending = PurchaseModel.fit(customers), SpendModel.fit(customers)
-    assert (buying.shape, buying.days, buying.leave, buying.stay) == pytest.approx((0.8, 30, 0.9, 6), rel=0.15)
+    assert (buying.shape, buying.days, buying.lifetime) == pytest.approx((0.8, 30, 250), rel=0.15)
     assert (spending.typical, spending.prior_days, spending.regularity) == pytest.approx((100, 2, 3), rel=0.15)
     expected = customers.agg(F.sum(buying.active_probability() * buying.purchases_if_active(horizon))).first()[0]
     assert expected == pytest.approx((times <= age[:, None] + horizon).sum() - repeats.sum(), rel=0.05)
