@@ -55,7 +55,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lapsewatch").setLevel(logging.WARNING if options.quiet else logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(options.master, dict(options.conf))
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    spark = SparkSession.getActiveSession() or build_session(options.master, settings)
     options.run(spark, options).show(truncate=False)
 
 
@@ -110,7 +111,7 @@ def _invoice_lines(spark: SparkSession, location: str) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lapsewatch", description="Customer retention analytics on Spark.")
     parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
-    parser.add_argument("--conf", action="append", default=[], type=lambda text: text.split("=", 1), metavar="KEY=VALUE")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--quiet", action="store_true", help="skip the diagnostic log and the passes that it costs")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Name and describe the ready-made queries.")

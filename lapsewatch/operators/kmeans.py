@@ -38,7 +38,7 @@ class Clustering:
 def fit_kmeans(
     points: DataFrame, coordinates: Sequence[str], group_counts: Sequence[int], tolerance: float = 0.01, seed: int = 0
 ) -> dict[int, Clustering]:
-    """Cluster standardized points for each group count. A count above the number of distinct points gets one group per point."""
+    """Cluster standardized points for each group count; there are never more groups than distinct points."""
     cells, weights = _grid_summary(points, coordinates)
     if not len(cells):
         return {}

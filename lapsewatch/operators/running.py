@@ -38,8 +38,8 @@ def with_place(
 def with_running_totals(
     rows: DataFrame, amounts: Mapping[str, ColumnOrName], order_by: Sequence[ColumnOrName], groups: Sequence[str] = ()
 ) -> DataFrame:
-    """For each named amount add ``NAME``, its sum up to and including the row, and ``NAME_overall``, the group's sum."""
-    return _accumulate(rows, amounts, order_by, groups, F.sum, lambda left, right: F.coalesce(left + right, left, right))
+    """For each named amount add ``NAME``, its sum through the row, and ``NAME_overall``, the whole group's sum."""
+    return _accumulate(rows, amounts, order_by, groups, F.sum, _sum_ignoring_nulls)
 
 
 def with_running_maxima(
@@ -101,6 +101,10 @@ def _accumulate(
     return _join_runs(one_range_per_task, carried, groups).select(*rows.columns, *added)
 
 
+def _sum_ignoring_nulls(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)
+
+
 def _in_ranges(rows: DataFrame, order_by: Sequence[ColumnOrName], groups: Sequence[str]) -> DataFrame:
     keys = [*groups, *order_by]
     return rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn(_RANGE, F.spark_partition_id())

@@ -42,4 +42,5 @@ def best_sellers(lines: DataFrame, count: int = 10) -> DataFrame:
         .agg(F.sum("spend").alias("revenue"), F.count("*").alias("buyers"))
     )
     leaders = top_per_group(products, ["segment"], [F.desc("revenue"), "stock_code"], count).join(sizes, "segment")
-    return leaders.select("segment", "stock_code", "place", "revenue", "buyers", ratio("buyers", "customers").alias("buyer_share"))
+    buyer_share = ratio("buyers", "customers").alias("buyer_share")
+    return leaders.select("segment", "stock_code", "place", "revenue", "buyers", buyer_share)

@@ -27,12 +27,14 @@ def reconcile_revenue(lines: DataFrame) -> DataFrame:
         total("amount").alias("ledger_total"),
         total("amount", F.col("kind") == "non_sale").alias("non_sales"),
         total("amount", F.col("kind") != "non_sale").alias("sales_revenue"),
-        *(total("amount", F.col("kind") == name).alias(f"{name}_revenue") for name in ("anonymous", "cancelled", "clean")),
+        total("amount", F.col("kind") == "anonymous").alias("anonymous_revenue"),
+        total("amount", F.col("kind") == "cancelled").alias("cancelled_revenue"),
+        total("amount", F.col("kind") == "clean").alias("clean_revenue"),
     )
 
 
 def audit_repeated_lines(lines: DataFrame) -> DataFrame:
-    """For each customer with exact copies among their clean lines: what the copies add, and whether it lifts the tier."""
+    """What exact copies among their clean lines add to each customer's revenue, and whether that lifts the tier."""
     copies = lines.where(is_clean()).groupBy(*INVOICE_LINES).agg(F.count("*").alias("copies"))
     surplus = F.nullif(F.col("copies") - 1, F.lit(0))
     customers = copies.groupBy("customer_id").agg(
@@ -48,10 +50,11 @@ def roll_up_invoices(lines: DataFrame) -> DataFrame:
     """One row per invoice number, flagged if its lines disagree on customer, country or day."""
     # Grouping by invoice and customer, and by invoice and country, yields both distinct counts with
     # two shuffled rows per invoice. The totals are taken from the first grouping only.
+    pairings = [["invoice_no", "customer_id"], ["invoice_no", "country"]]
     parties = (
         lines.where(F.col("invoice_no").isNotNull())
         .withColumn("amount", line_amount())
-        .groupingSets([["invoice_no", "customer_id"], ["invoice_no", "country"]], "invoice_no", "customer_id", "country")
+        .groupingSets(pairings, "invoice_no", "customer_id", "country")
         .agg(
             (F.grouping("country") == 1).alias("by_customer"),
             F.count("*").alias("line_count"),

@@ -3,6 +3,7 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapsewatch.operators.lineage import materialize
 from lapsewatch.plans.exploration.profile import describe_columns, profile_columns
@@ -38,7 +39,11 @@ def explore_files(input_location: str, report: OutputFolder) -> DataFrame:
         }
     )
     digests = [
-        sections[name].selectExpr(f"'{name}' AS section", f"string({item}) AS item", f"CAST({figure} AS {AMOUNT}) AS figure")
+        sections[name].select(
+            F.lit(name).alias("section"),
+            F.col(item).cast("string").alias("item"),
+            F.col(figure).cast(AMOUNT).alias("figure"),
+        )
         for name, (item, figure) in _DIGEST.items()
     ]
     return reduce(lambda digest, section: digest.union(section), digests)

@@ -22,7 +22,8 @@ def monthly_line_profile(lines: DataFrame, rank_error: float = 0.002) -> DataFra
     """Per month: exact count and extremes, and approximate quantiles, of quantity, price and line amount."""
     measures = {"quantity": F.col("quantity"), "unit_price": F.col("unit_price"), "total_price": line_amount()}
     values = lines.select(
-        month_number("invoice_date").alias("month"), *(value.cast("double").alias(name) for name, value in measures.items())
+        month_number("invoice_date").alias("month"),
+        *(value.cast("double").alias(name) for name, value in measures.items()),
     )
     profiles = [
         F.struct(

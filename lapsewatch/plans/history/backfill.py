@@ -29,7 +29,8 @@ HISTORY_DATASET = "score_history"
 def monthly_scores(lines: DataFrame) -> DataFrame:
     """One row per month with a purchase and customer who had bought by its end."""
     totals = _totals_at_month_ends(lines)
-    return _score_months(totals, _trading_months(totals))
+    months = _trading_months(totals)
+    return _score_months(totals, months, wanted=months)
 
 
 def backfill_history(lines: DataFrame, output: OutputFolder, rerun: Collection[str] = ()) -> DataFrame:
@@ -40,9 +41,10 @@ def backfill_history(lines: DataFrame, output: OutputFolder, rerun: Collection[s
     """
     totals = _totals_at_month_ends(lines)
     finished = set(output.partitions(HISTORY_DATASET, "score_month")) - set(rerun)
-    pending = [month for month in _trading_months(totals) if month_text(month) not in finished]
+    months = _trading_months(totals)
+    pending = [month for month in months if month_text(month) not in finished]
     if pending or not finished:
-        output.replace_partitions(HISTORY_DATASET, _score_months(totals, pending), "score_month")
+        output.replace_partitions(HISTORY_DATASET, _score_months(totals, months, pending), "score_month")
     return output.read(HISTORY_DATASET, ddl(SCORE_HISTORY)).select(*SCORE_HISTORY)
 
 
@@ -78,9 +80,11 @@ def _trading_months(totals: DataFrame) -> list[int]:
     return sorted(row.month for row in totals.select("month").distinct().collect())
 
 
-def _score_months(totals: DataFrame, months: list[int]) -> DataFrame:
-    """Carry each customer's totals through the months in which they were silent, and score the given months."""
-    valid_through = F.coalesce(F.col("next_month") - 1, F.greatest("month", F.lit(max(months, default=0))))
-    carried = totals.withColumn("month", F.explode(F.sequence("month", valid_through))).drop("next_month")
-    scores = score_totals(carried.where(F.col("month").isin(months)), groups=["month"])
+def _score_months(totals: DataFrame, months: list[int], wanted: list[int]) -> DataFrame:
+    """Carry each customer's totals through the trading ``months`` they were silent in, and score the ``wanted``."""
+    calendar = F.lit(months).cast("array<int>")
+    start = F.array_position(calendar, F.col("month"))
+    end = F.coalesce(F.array_position(calendar, F.col("next_month")), F.lit(len(months) + 1))
+    carried = totals.withColumn("month", F.explode(F.slice(calendar, start, end - start))).drop("next_month")
+    scores = score_totals(carried.where(F.col("month").isin(wanted)), groups=["month"])
     return scores.withColumns({"score_month": month_label("month"), **labels()}).select(*SCORE_HISTORY)

@@ -23,7 +23,11 @@ def migration(old_scores: DataFrame, new_scores: DataFrame) -> DataFrame:
         old.join(new, "customer_id", "full")
         .fillna(UNSCORED, pair)
         .groupBy(*pair)
-        .agg(F.count("*").alias("customers"), *(penny_total(name).alias(name) for name in ("old_revenue", "new_revenue")))
+        .agg(
+            F.count("*").alias("customers"),
+            penny_total("old_revenue").alias("old_revenue"),
+            penny_total("new_revenue").alias("new_revenue"),
+        )
     )
 
 
@@ -92,7 +96,8 @@ def backtest(lines: DataFrame, horizon_days: int = LAPSE_DAYS) -> DataFrame:
     everyone = Window.partitionBy()
     lapse_rate = ratio("lapsed", "customers")
     lift = ratio(lapse_rate, ratio(F.sum("lapsed").over(everyone), F.sum("customers").over(everyone)))
-    return outcomes.select("segment", "customers", "lapsed", lapse_rate.alias("lapse_rate"), lift.alias("lift"), "later_revenue")
+    rated = outcomes.withColumns({"lapse_rate": lapse_rate, "lift": lift})
+    return rated.select("segment", "customers", "lapsed", "lapse_rate", "lift", "later_revenue")
 
 
 def _timeline() -> WindowSpec:

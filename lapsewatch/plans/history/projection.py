@@ -43,12 +43,12 @@ class SegmentChain:
 def forecast(history: DataFrame, months: int = 12) -> DataFrame:
     """Expected size of each segment now and in each coming month, if no new customers join."""
     chain = SegmentChain.estimate(history)
-    rows = [
-        (months_ahead, segment, expected)
-        for months_ahead in range(months + 1)
-        for segment, expected in zip(chain.segments, chain.customers @ np.linalg.matrix_power(chain.rates, months_ahead))
-    ]
-    return small_table(history.sparkSession, rows, {"months_ahead": "int", "segment": "string", "expected_customers": "double"})
+    rows, expected = [], chain.customers
+    for months_ahead in range(months + 1):
+        rows += [(months_ahead, segment, customers) for segment, customers in zip(chain.segments, expected)]
+        expected = expected @ chain.rates
+    schema = {"months_ahead": "int", "segment": "string", "expected_customers": "double"}
+    return small_table(history.sparkSession, rows, schema)
 
 
 def discounted_value(history: DataFrame, months: int = 36, discount: float = 0.99) -> DataFrame:

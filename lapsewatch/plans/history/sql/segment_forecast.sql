@@ -5,7 +5,10 @@ WITH RECURSIVE history AS MATERIALIZED {{monthly_score_backfill}}, today AS (
     GROUP BY 1
 ), rates AS MATERIALIZED (
     SELECT from_segment, to_segment, coalesce(moves / nullif(sum(moves) OVER (PARTITION BY from_segment), 0), 1) AS rate
-    FROM (SELECT from_segment, to_segment, moves FROM {{segment_transition_rates}} UNION ALL SELECT segment, segment, 0 FROM today)
+    FROM (
+        SELECT from_segment, to_segment, moves FROM {{segment_transition_rates}}
+        UNION ALL SELECT segment, segment, 0 FROM today
+    )
 ), steps(months_ahead, segment, expected_customers) AS (
     SELECT 0, segment, customers::DOUBLE FROM today
     UNION ALL

@@ -4,7 +4,8 @@ WITH RECURSIVE rewards AS MATERIALIZED (
     FROM (SELECT DISTINCT segment FROM {{monthly_score_backfill}}) LEFT JOIN {{segment_moves}} ON from_segment = segment
     GROUP BY 1
 ), rates AS MATERIALIZED (
-    SELECT from_segment, to_segment, rate FROM {{segment_transition_rates}} UNION ALL SELECT segment, segment, 0 FROM rewards
+    SELECT from_segment, to_segment, rate FROM {{segment_transition_rates}}
+    UNION ALL SELECT segment, segment, 0 FROM rewards
 ), steps(step, segment, lifetime_value) AS (
     SELECT 0, segment, 0::DOUBLE FROM rewards
     UNION ALL

@@ -13,8 +13,6 @@ from lapsewatch.operators.order_statistics import nearest_rank
 from lapsewatch.operators.running import with_running_totals
 from lapsewatch.sources.feed import LATE_AFTER
 
-DELAY_LEVELS = {"p50_delay": Fraction(50, 100), "p95_delay": Fraction(95, 100)}
-
 
 def lateness_by_day(feed: DataFrame, late_after: timedelta = LATE_AFTER) -> DataFrame:
     """Per posting day: deliveries, distinct lines, and the exact distribution of their delays in seconds."""
@@ -35,7 +33,8 @@ def lateness_by_day(feed: DataFrame, late_after: timedelta = LATE_AFTER) -> Data
             total("lines", delay.isNull()).alias("undated"),
             total("lines", delay < 0).alias("early_lines"),
             total("lines", delay > late_after.total_seconds()).alias("late_lines"),
-            *(value_at(nearest_rank(level, F.col("up_to_overall")), "delay").alias(name) for name, level in DELAY_LEVELS.items()),
+            value_at(nearest_rank(Fraction(50, 100), F.col("up_to_overall")), "delay").alias("p50_delay"),
+            value_at(nearest_rank(Fraction(95, 100), F.col("up_to_overall")), "delay").alias("p95_delay"),
             F.max(delay).alias("max_delay"),
         )
     )

@@ -58,7 +58,8 @@ class MetricsStore:
             .unionByName(arrived.withColumn("frequency", F.lit(0)), allowMissingColumns=True)
             .unionByName(new_invoices.select("customer_id", F.lit(1).alias("frequency")), allowMissingColumns=True)
         )
-        totals = contributions.groupBy("customer_id").agg(last_purchase, F.sum("frequency").alias("frequency"), monetary)
+        frequency = F.sum("frequency").alias("frequency")
+        totals = contributions.groupBy("customer_id").agg(last_purchase, frequency, monetary)
         self.totals.upsert(totals.withColumn("last_batch", F.lit(label)), batch)
 
 

@@ -27,7 +27,11 @@ class RevenueLedger:
         """Store the history's months, unless the ledger has been started."""
         if not self.months.batches():
             closed = sales_per_month(history).selectExpr(
-                "year_month", "revenue AS revenue_before", "0 AS added_lines", "revenue AS revenue_after", "'unchanged' AS status"
+                "year_month",
+                "revenue AS revenue_before",
+                "0 AS added_lines",
+                "revenue AS revenue_after",
+                "'unchanged' AS status",
             )
             self.months.upsert(closed, OPENING_BATCH)
 

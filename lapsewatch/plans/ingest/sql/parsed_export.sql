@@ -19,7 +19,8 @@ WITH decoded AS (
            if(f[5] SIMILAR TO '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}' AND f[5] NOT LIKE '%/0000 %',
               try_strptime(f[5], '%m/%d/%Y %H:%M'), NULL) AS invoice_date,
            if(f[6] SIMILAR TO '[+-]?[0-9]+(\.[0-9]+)?', try_cast(f[6] AS DECIMAL(18, 4)), NULL) AS unit_price,
-           if(f[7] SIMILAR TO '[+-]?[0-9]+(\.[0-9]+)?', try_cast(split_part(f[7], '.', 1) AS BIGINT), NULL) AS customer_id,
+           if(f[7] SIMILAR TO '[+-]?[0-9]+(\.[0-9]+)?',
+              try_cast(split_part(f[7], '.', 1) AS BIGINT), NULL) AS customer_id,
            f[8] AS country
     FROM texts
 )

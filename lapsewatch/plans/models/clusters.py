@@ -19,7 +19,13 @@ from lapsewatch.sources.tables import empty_table, small_table
 MODEL_DATASET = "cluster_model"
 
 _COORDINATES = [f"scaled_{metric}" for metric in METRICS]
-_MODEL = {"cluster_no": "int", **dict.fromkeys(("centre", "mean_point", "log_means", "log_deviations"), "array<double>")}
+_MODEL = {
+    "cluster_no": "int",
+    "centre": "array<double>",
+    "mean_point": "array<double>",
+    "log_means": "array<double>",
+    "log_deviations": "array<double>",
+}
 _COMPARISON = {
     "cluster_count": "int",
     "customers": "bigint",
@@ -80,7 +86,8 @@ class ClusterModel:
         """Read a saved model."""
         groups = sorted(folder.read(MODEL_DATASET, ddl(_MODEL)).collect())
         scaling = Scaling(groups[0].log_means, groups[0].log_deviations)
-        return cls(scaling, np.array([group.centre for group in groups]), np.array([group.mean_point for group in groups]))
+        centres, means = [group.centre for group in groups], [group.mean_point for group in groups]
+        return cls(scaling, np.array(centres), np.array(means))
 
 
 def cluster_customers(scores: DataFrame, folder: OutputFolder, groups: int = 5) -> DataFrame:

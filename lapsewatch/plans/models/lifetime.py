@@ -201,11 +201,3 @@ def _maximize(log_likelihood: Callable[..., float], start: Sequence[float], max_
             break
         logs += step
     return np.exp(logs).tolist()
-
-
-def _gamma_quadrature(shape: float, size: int = 8) -> tuple[list[float], list[float]]:
-    """Nodes and weights for averaging over a gamma distribution, by the Golub-Welsch method."""
-    degree = np.arange(size)
-    beside = np.sqrt(degree[1:] * (degree[1:] + shape - 1))
-    nodes, vectors = np.linalg.eigh(np.diag(2 * degree + shape) + np.diag(beside, -1))
-    return nodes.tolist(), (vectors[0] ** 2).tolist()

@@ -42,7 +42,7 @@ _REGULARIZATION = 0.005
 
 
 def training_and_test_sets(lines: DataFrame, period_days: int = LAPSE_DAYS) -> tuple[DataFrame, DataFrame]:
-    """Customers as known two periods and one period before the latest purchase, with their spend in the period after."""
+    """Customers as known two periods and one period before the latest purchase, with their spend in the next."""
     days_ago = whole_periods("invoice_date", latest_purchase(lines)).alias("days_ago")
     days = purchases(lines).groupBy("customer_id", days_ago).agg(F.sum("total_price").alias("spend"))
 
@@ -108,17 +108,20 @@ def predict_spend(lines: DataFrame, output: OutputFolder, period_days: int = LAP
 
 
 def area_under_roc(rows: DataFrame, predictors: list[str], outcome: str) -> DataFrame:
-    """For each predictor column, the exact chance that it ranks a true ``outcome`` above a false one; ties count half."""
+    """For each predictor, the exact chance that it ranks a true ``outcome`` above a false one; ties count half."""
     values = rows.unpivot(outcome, predictors, "predictor", "value")
-    counts = values.groupBy("predictor", "value").agg(F.count_if(outcome).alias("hits"), F.count_if(~F.col(outcome)).alias("misses"))
+    counts = values.groupBy("predictor", "value").agg(
+        F.count_if(outcome).alias("hits"), F.count_if(~F.col(outcome)).alias("misses")
+    )
     ranked = with_running_totals(counts, {"misses_up_to": "misses"}, ["value"], ["predictor"])
     pairs_won = F.sum(F.col("hits") * (F.col("misses_up_to") - F.col("misses") / 2))
-    return ranked.groupBy("predictor").agg(F.try_divide(pairs_won, F.sum("hits").cast("double") * F.sum("misses")).alias("area"))
+    pairs = F.sum("hits").cast("double") * F.sum("misses")
+    return ranked.groupBy("predictor").agg(F.try_divide(pairs_won, pairs).alias("area"))
 
 
 def _fit(estimator: Estimator, training: DataFrame) -> Model | None:
     if training.isEmpty():
-        log.warning("The purchases span less than two periods, so there is nothing to learn from; predicting a constant.")
+        log.warning("The purchases span less than two periods, which leaves nothing to learn; predicting a constant.")
         return None
     return estimator.fit(training)
 

@@ -50,8 +50,10 @@ def with_later_purchases(offers: DataFrame, later_lines: DataFrame) -> DataFrame
 
 
 def _taste_groups(bought: DataFrame, refinements: int) -> DataFrame:
-    """Each customer's ``taste`` and ``breadth``. Every product starts as a group of its own; popular ones pull harder."""
-    members = _join_strongest(bought.withColumns({"taste": F.col("product"), "votes": F.col("lines") * F.log1p("buyers")}))
+    """Each customer's ``taste`` group and ``breadth``, the number of products they bought."""
+    # Every product starts as a group of its own, and popular ones pull harder.
+    first_votes = {"taste": F.col("product"), "votes": F.col("lines") * F.log1p("buyers")}
+    members = _join_strongest(bought.withColumns(first_votes))
     for _ in range(refinements):
         homes = _strongest(_demand(bought, members), "product", "demand")
         members = _join_strongest(bought.join(broadcast_if_small(homes), "product").withColumnRenamed("lines", "votes"))
@@ -74,14 +76,16 @@ def _demand(bought: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _ranked_lists(demand: DataFrame, products: DataFrame) -> DataFrame:
-    ranked = with_running_totals(demand, {"rank": F.lit(1), "covered": "demand"}, [F.desc("demand"), "product"], ["taste"])
+    amounts = {"rank": F.lit(1), "covered": "demand"}
+    ranked = with_running_totals(demand, amounts, [F.desc("demand"), "product"], ["taste"])
     by_group = ranked.select("taste", "rank", "product", (F.col("demand") / F.col("covered_overall")).alias("affinity"))
     return by_group.union(products.select(F.lit(_EVERYONE), "product", "product", 1 / F.col("product") - 1))
 
 
 def _first_unbought(customers: DataFrame, lists: DataFrame, bought: DataFrame, count: int) -> DataFrame:
-    """The head of a list, as long as what the customer bought plus ``count``, holds its first ``count`` unbought products."""
+    """The unbought products among each list's first ``breadth + count``, which include its best ``count`` of them."""
     heads = customers.withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE))))
     heads = heads.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("breadth") + count)))
-    listed = heads.join(lists, ["taste", "rank"]).groupBy("customer_id", "product").agg(F.max("affinity").alias("affinity"))
-    return listed.join(bought, ["customer_id", "product"], "left_anti")
+    pair = ["customer_id", "product"]
+    listed = heads.join(lists, ["taste", "rank"]).groupBy(*pair).agg(F.max("affinity").alias("affinity"))
+    return listed.join(bought, pair, "left_anti")

@@ -36,7 +36,8 @@ def rule_coverage(scores: DataFrame, rules: DataFrame) -> DataFrame:
     rules = rules.unionByName(fallbacks, allowMissingColumns=True)
 
     # Rules meet cells on the recency score, which makes this an equi-join; the bounds then decide exactly.
-    covered = F.sequence(_recency_key(F.coalesce("r_min", F.lit(1))), _recency_key(F.coalesce("r_max", F.lit(TOP_SCORE))))
+    lowest, highest = F.coalesce("r_min", F.lit(1)), F.coalesce("r_max", F.lit(TOP_SCORE))
+    covered = F.sequence(_recency_key(lowest), _recency_key(highest))
     within_bounds = " AND ".join(f"({s}_score < {s}_min OR {s}_score > {s}_max) IS NOT TRUE" for s in "rfm")
     cells = score_cells(scores).withColumn("recency_key", _recency_key(F.col("r_score")))
     matches = cells.join(rules.withColumn("recency_key", F.explode(covered)), "recency_key").where(within_bounds)

@@ -18,7 +18,9 @@ def customer_months(lines: DataFrame) -> DataFrame:
 def cohort_table(lines: DataFrame) -> DataFrame:
     """For the customers who first bought in each month, how many buy in each later month and for how much."""
     months = customer_months(lines).withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
-    cells = months.groupBy("cohort", "month").agg(F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue"))
+    cells = months.groupBy("cohort", "month").agg(
+        F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue")
+    )
     # The whole cohort is active in its first month, so that is its largest cell.
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort"))
     return cells.select(
@@ -35,7 +37,10 @@ def customer_flow(lines: DataFrame) -> DataFrame:
     """Each month's buyers as new, retained or reactivated, and last month's buyers who stayed away."""
     month, timeline = F.col("month"), Window.partitionBy("customer_id").orderBy("month")
     months = customer_months(lines).withColumns(
-        {"months_away": month - F.lag(month).over(timeline), "leaves": ~F.lead(month).over(timeline).eqNullSafe(month + 1)}
+        {
+            "months_away": month - F.lag(month).over(timeline),
+            "leaves": ~F.lead(month).over(timeline).eqNullSafe(month + 1),
+        }
     )
     trading = months.groupBy(month).agg(
         F.count("*").alias("active_customers"),

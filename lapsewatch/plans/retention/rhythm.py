@@ -11,7 +11,7 @@ from lapsewatch.plans.cleaning.lines import purchases
 
 
 def customer_days(lines: DataFrame) -> DataFrame:
-    """Each ``day`` on which a customer bought, with its ``revenue``, whether it ``is_first`` and the ``gap`` to their next."""
+    """Each ``day`` on which a customer bought: its ``revenue``, whether it ``is_first``, the ``gap`` to the next."""
     days = purchases(lines).groupBy("customer_id", day_number("invoice_date").alias("day"))
     timeline = Window.partitionBy("customer_id").orderBy("day")
     return days.agg(F.sum("total_price").alias("revenue")).withColumns(
@@ -79,13 +79,15 @@ def return_curve(lines: DataFrame) -> DataFrame:
         .agg(F.count_if(is_first).alias("customers"))
         .groupBy(gap, F.when(gap.isNull(), F.col("day")).alias("waiting_since"))
         .agg(F.sum("customers").alias("customers"))
-        .withColumn("wait_days", F.coalesce(gap, F.max("waiting_since").over(Window.partitionBy()) - F.col("waiting_since")))
+        .withColumn("today", F.max("waiting_since").over(Window.partitionBy()))
+        .withColumn("wait_days", F.coalesce(gap, F.col("today") - F.col("waiting_since")))
         .where(F.col("customers") > 0)
     )
     waits = starts.groupBy("wait_days").agg(
         F.sum(F.when(gap.isNotNull(), F.col("customers")).otherwise(0)).alias("returned"),
         F.sum(F.when(gap.isNull(), F.col("customers")).otherwise(0)).alias("censored"),
     )
-    waits = waits.withColumn("waiting", F.sum(F.col("returned") + F.col("censored")).over(Window.orderBy(F.desc("wait_days"))))
+    longest_first = Window.orderBy(F.desc("wait_days"))
+    waits = waits.withColumn("waiting", F.sum(F.col("returned") + F.col("censored")).over(longest_first))
     not_back = F.product(1 - F.col("returned") / F.col("waiting")).over(Window.orderBy("wait_days"))
     return waits.select("wait_days", "waiting", "returned", "censored", not_back.alias("not_back_share"))

@@ -79,7 +79,8 @@ def quintile_edges(metrics: DataFrame) -> DataFrame:
         )
         for edge_no, level in enumerate(QUINTILE_LEVELS)
     ]
-    per_metric = value_distribution(scorable(metrics), METRICS).groupBy("column_name").agg(F.array(*edges).alias("edges"))
+    distribution = value_distribution(scorable(metrics), METRICS)
+    per_metric = distribution.groupBy("column_name").agg(F.array(*edges).alias("edges"))
     previous_edge = F.lag("edge").over(Window.partitionBy("metric").orderBy("edge_no"))
     return per_metric.select(F.col("column_name").alias("metric"), F.inline("edges")).select(
         "metric",

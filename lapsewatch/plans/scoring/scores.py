@@ -84,7 +84,9 @@ def preview(scores: DataFrame, count: int = 10) -> DataFrame:
     return scores.orderBy("customer_id").limit(count)
 
 
-def _apply_cuts(customers: DataFrame, cuts: DataFrame, latest_purchase: Column, groups: Sequence[str] = ()) -> DataFrame:
+def _apply_cuts(
+    customers: DataFrame, cuts: DataFrame, latest_purchase: Column, groups: Sequence[str] = ()
+) -> DataFrame:
     recency_edges = F.transform(_BY_LAST_PURCHASE.cuts, lambda cut: recency(cut["last_purchase"]))
     cuts = cuts.withColumn("snapshot_at", snapshot_after(latest_purchase)).withColumn("recency_edges", recency_edges)
     digits = {

@@ -36,7 +36,8 @@ def match_cancellations(lines: DataFrame) -> DataFrame:
     keys = ["customer_id", "stock_code"]
     shown = ["invoice_no", *keys, "invoice_date", "quantity"]
     # Lines have no key of their own, and copies of one line must be told apart to be spread over tasks.
-    cancellations = materialize(lines.where(is_cancellation()).select(*shown, F.monotonically_increasing_id().alias("row_id")))
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    cancellations = materialize(lines.where(is_cancellation()).select(*shown, row_id))
     candidates = (
         purchases(lines)
         .groupBy(*keys, "invoice_date")

@@ -71,4 +71,5 @@ def trim_outliers(spend: DataFrame, deviations: float = 5, max_passes: int = 50)
         removals.append(F.when(exceeds, removal))
         kept = spend.where(~exceeds)
     not_removed = F.lit(None).cast("struct<removed_in_round: int, spend_limit: double>")
-    return spend.withColumn("removal", F.coalesce(*removals, not_removed)).select("customer_id", "monetary", "removal.*")
+    marked = spend.withColumn("removal", F.coalesce(*removals, not_removed))
+    return marked.select("customer_id", "monetary", "removal.*")

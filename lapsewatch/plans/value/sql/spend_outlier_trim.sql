@@ -4,7 +4,8 @@ WITH RECURSIVE spend AS MATERIALIZED (
 ), limits(step, spend_limit) AS (
     SELECT 0, 'infinity'::DOUBLE
     UNION ALL
-    SELECT step + 1, (SELECT avg(monetary) + 5 * nullif(stddev_samp(monetary), 0) FROM spend WHERE monetary <= spend_limit)
+    SELECT step + 1,
+           (SELECT avg(monetary) + 5 * nullif(stddev_samp(monetary), 0) FROM spend WHERE monetary <= spend_limit)
     FROM limits
     WHERE step < 50
 )

@@ -15,7 +15,8 @@ def merge_scores(old_scores: DataFrame, new_scores: DataFrame) -> DataFrame:
     paired = old_scores.select("customer_id", F.struct(*SCORES).alias("old")).join(
         new_scores.select("customer_id", F.struct(*SCORES).alias("new")), "customer_id", "full"
     )
-    status = F.when(old.isNull(), "inserted").when(new.isNull(), "stale").when(old == new, "unchanged").otherwise("updated")
+    in_both = F.when(old == new, "unchanged").otherwise("updated")
+    status = F.when(old.isNull(), "inserted").when(new.isNull(), "stale").otherwise(in_both)
     merged = paired.select(
         F.coalesce(new, old).alias("kept"), status.alias("status"), old["rfm_segment"].alias("previous_rfm_segment")
     )

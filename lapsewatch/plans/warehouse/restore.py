@@ -22,7 +22,8 @@ def screen_audit_rows(audit: DataFrame) -> DataFrame:
     Of identical valid rows one is admitted. A customer with differing valid rows gets none
     admitted, since nothing tells which is right.
     """
-    rows = materialize(audit.select(*SCORES, first_broken_check().alias("reason"), F.monotonically_increasing_id().alias("row_id")))
+    checked = {"reason": first_broken_check(), "row_id": F.monotonically_increasing_id()}
+    rows = materialize(audit.select(*SCORES).withColumns(checked))
     disagree = reduce(operator.or_, (F.min(name) != F.max(name) for name in _VALUES if name != "rfm_segment"))
     repeated = (
         rows.where(F.col("reason").isNull())

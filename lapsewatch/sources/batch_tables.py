@@ -96,7 +96,9 @@ class KeyedTable:
     is written out again, which bounds both the folders to read and the versions of any one key.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: Schema, key: Sequence[str], snapshot_every: int = 16):
+    def __init__(
+        self, spark: SparkSession, location: str, schema: Schema, key: Sequence[str], snapshot_every: int = 16
+    ):
         self.schema = schema
         self.key = list(key)
         self.snapshot_every = snapshot_every

@@ -42,7 +42,7 @@ class ScoreDatabase:
 
         Without a URL, a local session gets an in-memory database that only its own process sees.
         """
-        url, user, password = (spark.conf.get(f"{SETTINGS_PREFIX}.{name}", None) for name in ("url", "user", "password"))
+        url, user, password = (spark.conf.get(f"{SETTINGS_PREFIX}.{key}", None) for key in ("url", "user", "password"))
         if url is None and not runs_in_one_process(spark):
             raise ValueError(f"Set {SETTINGS_PREFIX}.url to a database that all executors can reach.")
         return cls(spark, url or IN_PROCESS_URL, user, password)

@@ -19,7 +19,12 @@ WATCHED_SEGMENTS = (*AT_RISK_SEGMENTS, "Lost")
 _WATCHED = {"customer_id": "bigint", "segment": "string", "past_monetary": PENNIES}
 WIN_BACK_ALERTS = {**_WATCHED, "returned_at": "timestamp_ntz", "recovered_revenue": AMOUNT}
 
-LAPSE_ALERTS = {"customer_id": "bigint", **dict.fromkeys(("last_purchase", "lapsed_at", "returned_at"), "timestamp_ntz")}
+LAPSE_ALERTS = {
+    "customer_id": "bigint",
+    "last_purchase": "timestamp_ntz",
+    "lapsed_at": "timestamp_ntz",
+    "returned_at": "timestamp_ntz",
+}
 _SPANS = {"customer_id": "bigint", "first_at": "timestamp_ntz", "last_at": "timestamp_ntz", "batch": "bigint"}
 
 
@@ -75,7 +80,8 @@ class LapseAlerts(HistoryStreamJob):
         if not self.spans.batches():
             # Any earlier purchase was followed up, or had lapsed, before the history ended.
             last = purchases(history).groupBy("customer_id").agg(F.max("invoice_date").alias("last_at"))
-            self.spans.append(last.withColumns({"first_at": F.col("last_at"), "batch": F.lit(OPENING_BATCH)}), OPENING_BATCH)
+            spans = last.withColumns({"first_at": F.col("last_at"), "batch": F.lit(OPENING_BATCH)})
+            self.spans.append(spans, OPENING_BATCH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Redeliveries move no first or last purchase, so they need not be remembered and dropped.
@@ -84,7 +90,8 @@ class LapseAlerts(HistoryStreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.spans.append(self._per_slot(rows).withColumn("batch", F.lit(batch)), batch)
         spans = self.spans.read(batch)
-        clocks = (F.max(F.when(F.col("batch") <= through, F.col("last_at"))) for through in (OPENING_BATCH, batch - 1, batch))
+        milestones = (OPENING_BATCH, batch - 1, batch)
+        clocks = (F.max(F.when(F.col("batch") <= through, F.col("last_at"))) for through in milestones)
         history_end, previous_clock, clock = map(moment, spans.agg(*clocks).first())
 
         lapsed_at = F.col("last_at") + self.silence

@@ -25,7 +25,11 @@ QUICK_CANCELLATIONS = {
 }
 
 _MATCHED_COLUMNS = ("customer_id", "stock_code", "unit_price", "invoice_date")
-_LINES = {**{name: INVOICE_FEED[name] for name in ("line_id", *_MATCHED_COLUMNS)}, "units": "bigint", "cancels": "boolean"}
+_LINES = {
+    **{name: INVOICE_FEED[name] for name in ("line_id", *_MATCHED_COLUMNS)},
+    "units": "bigint",
+    "cancels": "boolean",
+}
 _ITEM = ["customer_id", "stock_code", "unit_price", "units"]
 
 
@@ -46,7 +50,8 @@ class QuickCancellations(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         relevant = stream.where(is_purchase() | is_cancellation()).dropna(subset=_MATCHED_COLUMNS)
         quantity = F.col("quantity").cast("bigint")
-        return once_per_line(relevant, *_MATCHED_COLUMNS, F.abs(quantity).alias("units"), (quantity < 0).alias("cancels"))
+        units, cancels = F.abs(quantity).alias("units"), (quantity < 0).alias("cancels")
+        return once_per_line(relevant, *_MATCHED_COLUMNS, units, cancels)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         time = F.col("invoice_date")
@@ -64,7 +69,8 @@ class QuickCancellations(StreamJob):
             .join(broadcast_if_small(cancellations.select(*_ITEM).distinct()), _ITEM, "left_semi")
         )
         bought_at = F.col("event.invoice_date")
-        matches = join_latest_event(cancellations, candidates, _ITEM, "invoice_date", "line_id").where(time <= bought_at + self.within)
+        latest = join_latest_event(cancellations, candidates, _ITEM, "invoice_date", "line_id")
+        matches = latest.where(time <= bought_at + self.within)
         details = {
             "cancel_line_id": F.col("line_id"),
             "purchase_line_id": F.col("event.line_id"),

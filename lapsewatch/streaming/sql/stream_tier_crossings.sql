@@ -1,4 +1,5 @@
--- The first line at which each tier is reached, if it is a feed line. A total rounds up to a floor from half a penny below.
+-- The first line at which each tier is reached, if it is a feed line.
+-- A total rounds up to a tier's floor from half a penny below it.
 WITH invoice_lines AS {{history_and_feed}}, ledger AS (
     SELECT customer_id, line_id, posted_at,
            sum(total_price) OVER (PARTITION BY customer_id ORDER BY posted_at NULLS FIRST, line_id) AS running_total

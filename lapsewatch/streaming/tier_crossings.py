@@ -1,6 +1,6 @@
 """The moment at which a customer's revenue reaches a higher tier."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.money import to_pennies
@@ -46,12 +46,15 @@ class TierCrossings(HistoryStreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         climbing = broadcast_if_small(self._still_climbing(self.lines.append(rows, batch), batch))
-        ledger = self.lines.read(batch).join(climbing, "customer_id").where("topped_at IS NULL OR posted_at <= topped_at")
+        ledger = self.lines.read(batch).join(climbing, "customer_id").where(_before_top_tier("posted_at"))
         ledger = with_running_totals(ledger, {"spent": "total_price"}, ["posted_at", "line_id"], ["customer_id"])
 
         after = F.col("opening_total") + F.col("spent")
         before = after - F.col("total_price")
-        reached = [F.when((to_pennies(before) < floor) & (to_pennies(after) >= floor), tier) for tier, floor in TIER_FLOORS.items()]
+        reached = [
+            F.when((to_pennies(before) < floor) & (to_pennies(after) >= floor), tier)
+            for tier, floor in TIER_FLOORS.items()
+        ]
         crossings = ledger.select("*", after.alias("running_total"), F.explode(F.array(*reached)).alias("revenue_tier"))
         self.crossings.upsert(crossings.where(F.col("revenue_tier").isNotNull()), batch)
 
@@ -73,5 +76,9 @@ class TierCrossings(HistoryStreamJob):
                 F.max("topped_at").alias("topped_at"),
             )
         )
-        climbing = customers.where(revenue_tier("opening_total") != TOP_TIER).where("topped_at IS NULL OR earliest <= topped_at")
-        return climbing.drop("earliest")
+        climbing = (revenue_tier("opening_total") != TOP_TIER) & _before_top_tier("earliest")
+        return customers.where(climbing).drop("earliest")
+
+
+def _before_top_tier(posted_at: str) -> Column:
+    return F.col("topped_at").isNull() | (F.col(posted_at) <= F.col("topped_at"))

@@ -8,6 +8,7 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+from lapsewatch.schemas import INVOICE_EXPORT
 from lapsewatch.sources.invoice_csv import ENCODING, HEADER
 from tests.builders import line, score
 
@@ -45,7 +46,7 @@ UNREADABLE_RECORDS = {
     "1,A,MUG,1,3/7/2023 9:05,2.5,9223372036854775808,X": "customer_id",
 }
 UNUSUAL_RECORDS = [
-    '1001,A1,"7"" CAFÉ PLATE, BLUE",+2,03/07/2023 09:05,2.50005,17.9,"Zelmark, Republic of"',
+    '1001,A1,"7"" CAFÉ, BLUE",+2,03/07/2023 09:05,2.50005,17.9,"Zelmark, Republic of"',
     '#1002,A\\1,"back\\",-0,3/12/2023 2:30,-1.00005,9223372036854775807.0,"open, to the end',
     ' C1003 , na ,"",007,2/29/2024 0:00,3,-4.0, ',
     '1004,"NA",NULL,N/A,null,NaN,nan,',
@@ -88,7 +89,8 @@ def _lines(chance: random.Random, days: list[int], count: int) -> list[dict]:
         if chance.random() < 0.25:
             delay = timedelta(minutes=chance.choice([-1, 0, 30, 1440, 1441]))
             taken_back = {"invoice_no": "C9", "quantity": chance.choice([-1, -2, -3]), "invoice_date": when + delay}
-            lines += [sold | taken_back, sold | {"invoice_no": "77", "invoice_date": when + delay * chance.randrange(2)}]
+            bought_again = {"invoice_no": "77", "invoice_date": when + delay * chance.randrange(2)}
+            lines += [sold | taken_back, sold | bought_again]
     return [{name: None if chance.random() < 0.03 else value for name, value in each.items()} for each in lines]
 
 
@@ -115,7 +117,7 @@ def _export(chance: random.Random) -> list[dict]:
         files[chance.choice(list(files)[:-1])].append(record.encode(ENCODING))
     numbered = [(name, line_no, raw) for name, lines in files.items() for line_no, raw in enumerate(lines, start=1)]
     chance.shuffle(numbered)
-    return [dict(zip(("record_id", "file_name", "line_no", "raw_line"), (index, *row))) for index, row in enumerate(numbered)]
+    return [dict(zip(INVOICE_EXPORT, (record_id, *row))) for record_id, row in enumerate(numbered)]
 
 
 def _stored_scores(chance: random.Random) -> list[dict]:

@@ -43,7 +43,7 @@ def line(customer=1, when="2024-01-01 10:00", price="10", quantity=1, invoice="1
 def score(customer, digits="333", monetary="100", recency=10, frequency=2, **others) -> dict:
     """One row of the score table, consistent unless ``others`` overrides a column."""
     r, f, m = map(int, digits)
-    return {**dict(zip(SCORES, (customer, recency, frequency, Decimal(monetary), r, f, m, r + f + m, digits))), **others}
+    return dict(zip(SCORES, (customer, recency, frequency, Decimal(monetary), r, f, m, r + f + m, digits))) | others
 
 
 def arrow_table(rows: list[dict], schema: Schema) -> pa.Table:

@@ -7,6 +7,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from lapsewatch.catalog import definition_sql
+from lapsewatch.sources.datasets import OutputFolder
 from lapsewatch.sources.tables import INPUT_SCHEMAS, table_path
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -27,6 +28,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(map(tuple, frame.select(*columns or frame.columns).collect()))
 
 
+def stored_rows(output: OutputFolder, name: str) -> DataFrame:
+    """A dataset that a job has written, with whatever schema it has."""
+    return output.spark.read.parquet(output.path(name))
+
+
 def assert_matches_definition(frame: DataFrame, name: str, data_dir) -> None:
     """Names, types and rows must be equal; doubles may differ by rounding noise only."""
     expected = run_sql(definition_sql(name), data_dir)

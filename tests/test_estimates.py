@@ -72,7 +72,8 @@ def test_dominant_keys_are_all_found_and_no_rare_one_is(spark, shop):
     for column in lines:
         counts = lines[column].value_counts()
         found = {row.key_value: row.line_count for row in reported if row.column_name == column}
-        assert set(counts.index[counts >= 0.005 * len(lines)]) <= set(found) <= set(counts.index[counts >= 0.004 * len(lines)])
+        required, allowed = (set(counts.index[counts >= least * len(lines)]) for least in (0.005, 0.004))
+        assert required <= set(found) <= allowed
         assert all(abs(estimate - counts[value]) <= 0.001 * len(lines) for value, estimate in found.items())
 
 

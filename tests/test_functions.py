@@ -62,7 +62,8 @@ def test_money_rounds_and_reads_as_the_reports_show_it(spark):
 
 
 def test_days_are_elapsed_time_not_calendar_days(spark):
-    assert value_of(spark, whole_periods(moment(datetime(2011, 12, 8, 18)), moment(datetime(2011, 12, 10, 12, 50)))) == 1
+    start, end = moment(datetime(2011, 12, 8, 18)), moment(datetime(2011, 12, 10, 12, 50))
+    assert value_of(spark, whole_periods(start, end)) == 1
 
 
 def test_daylight_saving_does_not_shift_time(spark):

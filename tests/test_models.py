@@ -18,7 +18,7 @@ from lapsewatch.plans.scoring.queries import rfm_scores
 from lapsewatch.schemas import METRICS, SCORES
 from lapsewatch.sources.tables import read_table
 from tests.builders import frame, line, score
-from tests.comparison import rows_of, run_sql
+from tests.comparison import rows_of, run_sql, stored_rows
 
 
 @pytest.fixture(scope="module")
@@ -85,24 +85,25 @@ def test_group_counts_are_compared_by_variance_ratio(scores, output):
 
 def test_few_distinct_points_give_few_groups(spark, output):
     three_points = frame(spark, [score(customer, monetary=str(10 ** (customer % 3))) for customer in range(9)], SCORES)
-    assert set(rows_of(cluster_customers(three_points, output), "monetary", "cluster_no")) == {(1, 1), (10, 2), (100, 3)}
+    clustered = cluster_customers(three_points, output)
+    assert set(rows_of(clustered, "monetary", "cluster_no")) == {(1, 1), (10, 2), (100, 3)}
     assert rows_of(compare_group_counts(three_points, output), "cluster_count", "chosen") == [(2, True)]
 
 
-def test_churn_model_beats_silence_alone_and_is_calibrated(spark, lines, output):
+def test_churn_model_beats_silence_alone_and_is_calibrated(lines, output):
     customers = predict_churn(lines, output).toPandas()
     areas = {name: area_under_roc(customers[name], customers.churned) for name in ("churn_probability", "silent_days")}
     assert areas["churn_probability"] > areas["silent_days"]
     assert abs(customers.churn_probability.mean() - customers.churned.mean()) < 0.05
-    assert dict(rows_of(spark.read.parquet(output.path("churn_quality")))) == pytest.approx(areas)
+    assert dict(rows_of(stored_rows(output, "churn_quality"))) == pytest.approx(areas)
 
 
-def test_spend_model_beats_the_best_constant(spark, lines, output):
+def test_spend_model_beats_the_best_constant(lines, output):
     customers = predict_spend(lines, output).toPandas()
     actual = np.log1p(customers.actual_spend.to_numpy(float))
     error = np.sqrt(np.mean((np.log1p(customers.predicted_spend) - actual) ** 2))
     assert error < 0.9 * actual.std()
-    assert tuple(spark.read.parquet(output.path("spend_quality")).first()) == pytest.approx((error, actual.std()))
+    assert tuple(stored_rows(output, "spend_quality").first()) == pytest.approx((error, actual.std()))
 
 
 def test_outcomes_are_exact_and_the_held_out_period_never_reaches_the_model(spark, awkward_shop, output):
@@ -120,8 +121,9 @@ def test_outcomes_are_exact_and_the_held_out_period_never_reaches_the_model(spar
     outcomes = predict_churn(awkward, output).join(spend, "customer_id")
     assert rows_of(outcomes, "customer_id", "silent_days", "churned", "past_spend", "actual_spend") == expected
 
-    other_future = awkward.withColumn("quantity", F.expr(f"quantity * if(invoice_date > TIMESTAMP_NTZ '{cutoff}', 9, 1)"))
-    predictions = [dict(rows_of(each, "customer_id", "predicted_spend")) for each in (spend, predict_spend(other_future, output))]
+    inflated = F.expr(f"quantity * if(invoice_date > TIMESTAMP_NTZ '{cutoff}', 9, 1)")
+    with_other_future = predict_spend(awkward.withColumn("quantity", inflated), output)
+    predictions = [dict(rows_of(each, "customer_id", "predicted_spend")) for each in (spend, with_other_future)]
     assert predictions[0] == pytest.approx(predictions[1])
 
 
@@ -155,7 +157,8 @@ def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(spark
 def test_recommendations_reach_every_unbought_product_and_then_stop(spark):
     baskets = {1: "ABCDEFG", 2: "ABCDE", 3: "ABCDEFGH", 4: [None], 5: "H"}
     history = frame(spark, [line(customer, product=code) for customer, codes in baskets.items() for code in codes])
-    offers = recommend(history, spark.range(1, 5).toDF("customer_id")).toPandas().groupby("customer_id").stock_code.agg(set)
+    targets = spark.range(1, 5).toDF("customer_id")
+    offers = recommend(history, targets).toPandas().groupby("customer_id").stock_code.agg(set)
     assert offers.to_dict() == {1: {"H"}, 2: {"F", "G", "H"}, 4: set("ABCDE")}
 
 
@@ -180,7 +183,8 @@ def test_lifetime_models_recover_the_process_that_made_the_data(spark):
 def test_lifetime_value_predicts_a_held_out_half_year(spark, large_shop, output):
     everything = read_table(spark, large_shop, "invoice_lines")
     held_out = F.year("invoice_date") == 2024
-    actual = purchases(everything.where(held_out)).groupBy("customer_id").agg(F.count_distinct(F.to_date("invoice_date")).alias("actual"))
+    purchase_days = F.count_distinct(F.to_date("invoice_date")).alias("actual")
+    actual = purchases(everything.where(held_out)).groupBy("customer_id").agg(purchase_days)
     predicted = lifetime_value(everything.where(~held_out), output, horizon_days=182)
     customers = predicted.join(actual, "customer_id", "left").fillna({"actual": 0}).toPandas()
     assert customers.active_probability.between(0, 1).all()

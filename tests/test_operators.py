@@ -23,7 +23,7 @@ def skewed(spark):
     """Two thirds of the rows are in one group and half share one value; one group is null and one has a single row."""
     return spark.range(-6_000, 24_000, numPartitions=5).selectExpr(
         "id",
-        "CASE WHEN id = 0 THEN 'alone' WHEN id % 3 != 0 THEN 'hot' WHEN id % 7 != 0 THEN string(abs(id) % 5) END AS team",
+        "CASE WHEN id = 0 THEN 'one' WHEN id % 3 != 0 THEN 'hot' WHEN id % 7 != 0 THEN string(abs(id) % 5) END AS team",
         "if(id % 2 = 0, 1, pmod(hash(id), 40)) AS orders",
         "CAST(pmod(xxhash64(id), 100000) / 7 AS decimal(38,4)) AS revenue",
         "if(id % 4 = 0, NULL, pmod(hash(id, 1), 1000)) AS sometimes",

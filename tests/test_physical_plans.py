@@ -21,7 +21,8 @@ def plan_of(capsys, set_setting):
 
 def test_customer_totals_push_filters_prune_columns_and_spread_a_hot_customer(spark, small_shop, plan_of):
     plan = plan_of(customer_totals(clean(read_table(spark, small_shop, "invoice_lines"))))
-    assert all(pushed in plan for pushed in ("IsNotNull(customer_id)", "GreaterThan(quantity,0)", "GreaterThan(unit_price,0"))
+    for pushed in ("IsNotNull(customer_id)", "GreaterThan(quantity,0)", "GreaterThan(unit_price,0"):
+        assert pushed in plan
     assert "description" not in plan
     first_shuffle = [step for step in plan.splitlines() if "Exchange" in step][-1]
     assert "customer_id" in first_shuffle and "invoice_no" in first_shuffle
@@ -46,7 +47,9 @@ def test_rows_are_cut_before_they_move(spark, small_shop, plan_of, name, step):
     assert step in plan_of(all_queries()[name](spark, small_shop))
 
 
-@pytest.mark.parametrize("name", ["sliced_measures", "draft_rule_coverage", "cancellation_matching", "rolling_active_customers"])
+@pytest.mark.parametrize(
+    "name", ["sliced_measures", "draft_rule_coverage", "cancellation_matching", "rolling_active_customers"]
+)
 def test_matching_forms_no_product_and_runs_no_python(spark, small_shop, plan_of, name):
     plan = plan_of(all_queries()[name](spark, small_shop))
     assert not any(step in plan for step in ("CartesianProduct", "NestedLoop", "Python"))

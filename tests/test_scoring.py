@@ -109,11 +109,12 @@ def test_sampled_scores_stay_within_their_rank_error(spark, large_shop):
     customers = customer_totals(clean(read_table(spark, large_shop, "invoice_lines")))
     sampled = score_totals_approximately(customers, rank_error).select(*SCORES).toPandas().set_index("customer_id")
     exact, metrics = (
-        run_sql(definition_sql(name), large_shop).df().set_index("customer_id") for name in ("rfm_scores", "customer_metrics")
+        run_sql(definition_sql(name), large_shop).df().set_index("customer_id")
+        for name in ("rfm_scores", "customer_metrics")
     )
     assert sampled.recency.sort_index().equals(exact.recency.sort_index())
     assert not sampled.rfm_segment.sort_index().equals(exact.rfm_segment.sort_index()), "the sample was everyone"
-    for digit, metric, direction in (("r_score", "recency", -1), ("f_score", "frequency", 1), ("m_score", "monetary", 1)):
+    for digit, metric, direction in zip(SCORE_DIGITS, METRICS, (-1, 1, 1)):
         order = metrics.dropna().sort_values([metric, "customer_id"]).index
         nearby = exact[digit][order].rolling(2 * math.ceil(rank_error * len(order)) + 1, center=True, min_periods=1)
         assert sampled[digit][order].between(nearby.min(), nearby.max()).all()
@@ -142,18 +143,20 @@ def test_risk_measures_override_the_segment_slicer_but_not_the_tier_slicer(spark
 
 
 def test_lists_follow_the_slicers(eight):
-    assert rows_of(scatter_points(eight, Selection(["At Risk", "Champions"], ["Mid Value"])), "customer_id") == [(7,), (8,)]
+    points = scatter_points(eight, Selection(["At Risk", "Champions"], ["Mid Value"]))
+    assert rows_of(points, "customer_id") == [(7,), (8,)]
     assert action_list(eight, Selection(tiers=["High Value"])).isEmpty()
 
 
-def test_dashboard_datasets_replace_the_last_refresh_and_add_up_to_the_cards(spark, eight, output):
+def test_dashboard_datasets_replace_the_last_refresh_and_add_up_to_the_cards(eight, output):
     refresh_dashboard(eight, output, Selection(segments=["Champions"]))
     cards = refresh_dashboard(eight, output).first()
 
     def stored(name: str) -> pd.DataFrame:
         return pd.read_parquet(output.path(name))
 
-    assert stored("customers_by_segment").customers.sum() == len(stored("recency_value_points")) == cards.total_customers == 8
+    assert cards.total_customers == 8
+    assert stored("customers_by_segment").customers.sum() == len(stored("recency_value_points")) == 8
     assert stored("revenue_by_segment").revenue.sum() == cards.total_revenue
     assert stored("revenue_by_segment").revenue.is_monotonic_decreasing
     assert stored("action_list").customer_id.tolist() == [7, 8]
@@ -167,12 +170,13 @@ def test_dashboard_refuses_a_view_with_wrong_fields(eight, output):
 
 @pytest.mark.parametrize(("order_counts", "filled"), [([1, 50, 51], [(0, 1), (49, 1)]), ([3, 3], [(25, 2)])])
 def test_histogram_borders(spark, order_counts, filled):
-    lines = [line(customer, invoice=str(order)) for customer, count in enumerate(order_counts) for order in range(count)]
+    lines = [line(buyer, invoice=str(order)) for buyer, count in enumerate(order_counts) for order in range(count)]
     bins = rows_of(order_histogram(frame(spark, lines)), "bin_no", "customers")
     assert len(bins) == 50 and [row for row in bins if row[1]] == filled
 
 
 def test_an_outlier_hidden_by_a_larger_one_goes_in_the_next_pass(spark):
-    spend = [{"customer_id": index, "monetary": Decimal(text)} for index, text in enumerate(["1e9", "1e4", *["0.1"] * 60])]
+    revenues = map(Decimal, ["1e9", "1e4", *["0.1"] * 60])
+    spend = [{"customer_id": customer, "monetary": revenue} for customer, revenue in enumerate(revenues)]
     trimmed = trim_outliers(frame(spark, spend, {"customer_id": "bigint", "monetary": AMOUNT}))
     assert rows_of(trimmed.dropna(), "customer_id", "removed_in_round") == [(0, 1), (1, 2)]

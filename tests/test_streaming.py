@@ -54,7 +54,7 @@ def deliver(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("name", "kind", "table", "write"), FEED_JOBS, ids=[job[0] for job in FEED_JOBS])
-def test_a_job_stopped_inside_a_batch_resumes_to_the_same_result(spark, awkward_shop, tmp_path, name, kind, table, write):
+def test_a_job_stopped_inside_a_batch_resumes_correctly(spark, awkward_shop, tmp_path, name, kind, table, write):
     backwards = awkward_tables()["invoice_feed"][::-1]
     for part in range(2):
         write_parquet(tmp_path / "inbox" / f"{part}.parquet", backwards[part::2], INVOICE_FEED)

@@ -12,7 +12,7 @@ from lapsewatch.schemas import SCORES
 from lapsewatch.sources.database import SETTINGS_PREFIX, ScoreDatabase
 from lapsewatch.sources.warehouse import Warehouse
 from tests.builders import frame, line, score, write_parquet
-from tests.comparison import rows_of
+from tests.comparison import rows_of, stored_rows
 from tests.faults import STOP, failing_on, stopped_at
 
 
@@ -81,10 +81,10 @@ def test_invalid_scores_are_refused(spark, faulty, check):
 
 
 def test_a_restore_accounts_for_every_audit_row(spark, warehouse, output):
-    rows = [score(1), score(1), score(1), score(2), score(2, monetary="1"), score(3), score(3, rfm_score=4), score(None)]
+    rows = [*[score(1)] * 3, score(2), score(2, monetary="1"), score(3), score(3, rfm_score=4), score(None)]
     for _ in range(2):
         assert rows_of(restore_from_audit(frame(spark, rows, SCORES), warehouse, output), "customer_id") == [(1,), (3,)]
-    assert rows_of(spark.read.parquet(output.path("quarantine")), "customer_id", "reason") == [
+    assert rows_of(stored_rows(output, "quarantine"), "customer_id", "reason") == [
         (None, "null_customer_id"),
         *[(1, "surplus_copy")] * 2,
         *[(2, "conflicting_rows")] * 2,
@@ -113,8 +113,9 @@ def test_a_stopped_report_run_is_finished_by_a_rerun(spark, warehouse, output):
     lines = frame(spark, [line(1), line(2, price="5000")])
     with stopped_at(warehouse, "publish_view"):
         score_and_report(lines, warehouse, output)
-    assert rows_of(score_and_report(lines, warehouse, output), "segment", "revenue") == [("Champions", 5000), ("Recent Customers", 10)]
-    sizes = [spark.read.parquet(output.path(name)).count() for name in ("segment_distribution", "top_at_risk", "kpi_summary")]
+    stakes = score_and_report(lines, warehouse, output)
+    assert rows_of(stakes, "segment", "revenue") == [("Champions", 5000), ("Recent Customers", 10)]
+    sizes = [stored_rows(output, name).count() for name in ("segment_distribution", "top_at_risk", "kpi_summary")]
     assert sizes == [2, 0, 1]
 
 
