@@ -7,6 +7,8 @@ partitioning or retried tasks.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.arithmetic import ratio
+from lapsewatch.functions.money import total
 from lapsewatch.operators.running import top_per_group, with_running_totals
 from lapsewatch.schemas import METRICS
 from lapsewatch.sources.datasets import OutputFolder
@@ -26,6 +28,29 @@ def write_audiences(segments: DataFrame, output: OutputFolder, one_in: int = 10,
     return output.replace("audiences", assign_arms(segments, one_in, seed), partition_by=["arm", "recommended_action"])
 
 
+def compare_arms(arms: DataFrame, later_purchases: DataFrame) -> DataFrame:
+    """Per action, how many of each arm bought afterwards, and whether the difference exceeds chance.
+
+    ``uplift`` is the targets' response rate less the controls'. ``z_score`` is that difference in
+    pooled standard errors; beyond about 2 it is unlikely to be chance.
+    """
+    spend = later_purchases.groupBy("customer_id").agg(F.sum("total_price").alias("spend"))
+    figures = []
+    for arm in ("target", "control"):
+        in_arm = F.col("arm") == arm
+        figures += [
+            F.count_if(in_arm).alias(f"{arm}_customers"),
+            F.count_if(in_arm & F.col("spend").isNotNull()).alias(f"{arm}_buyers"),
+            total("spend", in_arm).alias(f"{arm}_revenue"),
+        ]
+    actions = arms.join(spend, "customer_id", "left").groupBy("recommended_action").agg(*figures)
+
+    uplift = ratio("target_buyers", "target_customers") - ratio("control_buyers", "control_customers")
+    pooled = F.expr("(target_buyers + control_buyers) / (target_customers + control_customers)")
+    variance = ratio(pooled * (1 - pooled), "target_customers") + ratio(pooled * (1 - pooled), "control_customers")
+    return actions.withColumns({"uplift": uplift, "z_score": ratio(uplift, F.sqrt(variance))})
+
+
 def sample_per_segment(segments: DataFrame, size: int = 500, seed: int = 2) -> DataFrame:
     """Up to ``size`` customers of each segment, each weighted by the number of customers they stand for."""
     # One row per segment label.

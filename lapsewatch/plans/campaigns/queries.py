@@ -2,22 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.functions.segment_rules import labels
-from lapsewatch.plans.campaigns.draws import sample_per_segment, write_audiences
+from lapsewatch.plans.campaigns.draws import assign_arms, compare_arms, sample_per_segment, write_audiences
 from lapsewatch.plans.campaigns.offers import best_sellers, lapsed_vips
+from lapsewatch.plans.cleaning.lines import purchases
 from lapsewatch.sources.datasets import OutputFolder
-from lapsewatch.sources.tables import read_table
+from lapsewatch.sources.feed import once_per_line
+from lapsewatch.sources.tables import read_table, stored_segments
 
 
 def campaign_control_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's audience, less a random tenth against which its effect can be measured."""
-    segments = read_table(spark, data_dir, "stored_scores").withColumns(labels())
-    return write_audiences(segments, OutputFolder.for_one_run(spark, "campaigns"))
+    return write_audiences(stored_segments(spark, data_dir), OutputFolder.for_one_run(spark, "campaigns"))
+
+
+def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's audience against its control group on the purchases in the feed: did the campaign work?"""
+    arms = assign_arms(stored_segments(spark, data_dir))
+    feed = read_table(spark, data_dir, "invoice_feed")
+    return compare_arms(arms, once_per_line(purchases(feed), "customer_id", "total_price"))
 
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted sample that a chart can draw, in which small segments stay visible."""
-    return sample_per_segment(read_table(spark, data_dir, "stored_scores").withColumns(labels()))
+    return sample_per_segment(stored_segments(spark, data_dir))
 
 
 def vip_win_back_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from lapsewatch.functions.periods import month_label, month_number, month_text
 from lapsewatch.functions.segment_rules import labels
 from lapsewatch.operators.lineage import materialize
 from lapsewatch.plans.cleaning.lines import purchases
-from lapsewatch.plans.scoring.scores import score_totals
+from lapsewatch.plans.scoring.scores import score_stored_totals
 from lapsewatch.schemas import METRICS, SCORES, ddl
 from lapsewatch.sources.datasets import OutputFolder
 
@@ -86,5 +86,5 @@ def _score_months(totals: DataFrame, months: list[int], wanted: list[int]) -> Da
     start = F.array_position(calendar, F.col("month"))
     end = F.coalesce(F.array_position(calendar, F.col("next_month")), F.lit(len(months) + 1))
     carried = totals.withColumn("month", F.explode(F.slice(calendar, start, end - start))).drop("next_month")
-    scores = score_totals(carried.where(F.col("month").isin(wanted)), groups=["month"])
+    scores = score_stored_totals(carried.where(F.col("month").isin(wanted)), groups=["month"])
     return scores.withColumns({"score_month": month_label("month"), **labels()}).select(*SCORE_HISTORY)

@@ -7,10 +7,8 @@ known when that period began, and is then applied to what was known when the hel
 import logging
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,14 +72,16 @@ def predict_churn(lines: DataFrame, output: OutputFolder, period_days: int = LAP
     """
     training, test = training_and_test_sets(lines, period_days)
     churned = F.col("actual_spend") == 0
-    estimator = LogisticRegression(regParam=_REGULARIZATION, tol=1e-4)
+    # Logistic regression by reweighted least squares, which takes a handful of passes where L-BFGS takes dozens.
+    estimator = GeneralizedLinearRegression(
+        family="binomial", regParam=_REGULARIZATION, tol=1e-3, maxIter=10, predictionCol="churn_probability"
+    )
     model = _fit(estimator, training.withColumn("label", churned.cast("double")))
     if model is None:
         scored = test.withColumn("churn_probability", F.lit(0.5))
     else:
         model.write().overwrite().save(output.path("churn_model"))
-        saved = LogisticRegressionModel.load(output.path("churn_model"))
-        scored = saved.transform(test).withColumn("churn_probability", vector_to_array("probability")[1])
+        scored = GeneralizedLinearRegressionModel.load(output.path("churn_model")).transform(test)
     predictions = scored.select("customer_id", "silent_days", churned.alias("churned"), "churn_probability")
     _report(output, "churn_quality", area_under_roc(predictions, ["churn_probability", "silent_days"], "churned"))
     return predictions

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.functions.segment_rules import labels
 from lapsewatch.plans.reporting.dashboard import action_list, refresh_dashboard, scatter_points
 from lapsewatch.plans.reporting.reports import (
     distribution,
@@ -16,7 +15,7 @@ from lapsewatch.plans.reporting.rule_trials import labelled_grid, promotion_impa
 from lapsewatch.plans.reporting.slicers import EVERYONE, Selection, measures, segment_breakdown
 from lapsewatch.plans.warehouse.queries import segment_view
 from lapsewatch.sources.datasets import OutputFolder
-from lapsewatch.sources.tables import read_table
+from lapsewatch.sources.tables import read_table, stored_segments
 from lapsewatch.sources.warehouse import Warehouse
 
 
@@ -33,12 +32,12 @@ def revenue_at_risk_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large each segment is and what its average customer looks like."""
-    return distribution(_stored_segments(spark, data_dir))
+    return distribution(stored_segments(spark, data_dir))
 
 
 def top_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten lapsing customers most worth a personal call."""
-    return most_valuable_at_risk(_stored_segments(spark, data_dir))
+    return most_valuable_at_risk(stored_segments(spark, data_dir))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +47,7 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_tier_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, orders and revenue at every level of segment, tier and action, for campaign budgets."""
-    return subtotals(_stored_segments(spark, data_dir))
+    return subtotals(stored_segments(spark, data_dir))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,22 +57,22 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliced_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the dashboard's measures read under each saved selection."""
-    return measures(_stored_segments(spark, data_dir), read_table(spark, data_dir, "slicer_states"))
+    return measures(stored_segments(spark, data_dir), read_table(spark, data_dir, "slicer_states"))
 
 
 def sliced_segment_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the dashboard's two segment charts show under each saved selection."""
-    return segment_breakdown(_stored_segments(spark, data_dir), read_table(spark, data_dir, "slicer_states"))
+    return segment_breakdown(stored_segments(spark, data_dir), read_table(spark, data_dir, "slicer_states"))
 
 
 def recency_value_points(spark: SparkSession, data_dir: str, selection: Selection = EVERYONE) -> DataFrame:
     """The scatter of silence against revenue, whose upper right holds the customers to worry about."""
-    return scatter_points(_stored_segments(spark, data_dir), selection)
+    return scatter_points(stored_segments(spark, data_dir), selection)
 
 
 def at_risk_action_list(spark: SparkSession, data_dir: str, selection: Selection = EVERYONE) -> DataFrame:
     """Marketing's complete contact list, written from the most valuable customer down."""
-    contacts = action_list(_stored_segments(spark, data_dir), selection)
+    contacts = action_list(stored_segments(spark, data_dir), selection)
     return OutputFolder.for_one_run(spark, "marketing").replace("action_list", contacts)
 
 
@@ -90,7 +89,3 @@ def draft_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def hidden_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and revenue that the two rules hidden by broader ones would take if they came first."""
     return promotion_impact(read_table(spark, data_dir, "stored_scores"), "Cannot Lose Them", "VIP Win-Back Offer")
-
-
-def _stored_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stored_scores").withColumns(labels())

@@ -39,15 +39,17 @@ _ORDERINGS = (_BY_LAST_PURCHASE, _BY_FREQUENCY, _BY_REVENUE)
 _LEVELS = QUINTILE_LEVELS[1:]
 _EDGES = TOP_SCORE - 1
 
-_HASH_RANGE = 2**53
-
 
 def score_totals(totals: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Add recency and the scores to ``customer_totals``; each group is a population of its own.
 
     Other columns are kept. ``monetary`` is ranked unrounded and comes back rounded to pennies.
     """
-    customers = materialize(scorable(totals))
+    return score_stored_totals(materialize(scorable(totals)), groups)
+
+
+def score_stored_totals(customers: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """``score_totals`` for scorable customers whose totals are cheap to read three times."""
     cuts = order_statistics(customers, _ORDERINGS, _LEVELS, groups)
     latest_purchase = F.get(_BY_LAST_PURCHASE.cuts, _EDGES)["last_purchase"]
     return _apply_cuts(customers, cuts, latest_purchase, groups)
@@ -74,7 +76,7 @@ def score_totals_approximately(totals: DataFrame, rank_error: float = 0.005, ris
     customers = materialize(scorable(totals))
     population, latest_purchase = customers.agg(F.count("*"), F.max("last_purchase")).first()
     sample_size = math.log(2 / risk) / (2 * rank_error**2)
-    drawn = F.pmod(F.xxhash64("customer_id"), F.lit(_HASH_RANGE)) < _HASH_RANGE * sample_size / max(population, 1)
+    drawn = F.xxhash64("customer_id") / 2.0**64 + 0.5 <= sample_size / max(population, 1)
     cuts = order_statistics(customers.where(drawn), _ORDERINGS, _LEVELS)
     return _apply_cuts(customers, cuts, moment(latest_purchase))
 

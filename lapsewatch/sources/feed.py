@@ -10,14 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from lapsewatch.schemas import INVOICE_FEED, ddl
 from lapsewatch.sources.folders import new_run_folder
+from lapsewatch.sources.inbox import CATCH_UP_BATCHES, catch_up_batch_size, inbox_reader
 from lapsewatch.sources.tables import read_table, table_path
 
 # A line posted longer than this after its sale counts as late.
 LATE_AFTER = timedelta(hours=72)
 
-# The number of batches in which a stream works through files that are already there.
-CATCH_UP_BATCHES = 3
-
 
 def once_per_line(feed: DataFrame, *columns: Column | str) -> DataFrame:
     """``line_id`` and the given columns, without redeliveries.
@@ -39,12 +37,7 @@ def once_per_line(feed: DataFrame, *columns: Column | str) -> DataFrame:
 
 def watch_feed(spark: SparkSession, location: str, files_per_batch: int) -> DataFrame:
     """The feed folder as a stream."""
-    return spark.readStream.schema(ddl(INVOICE_FEED)).option("maxFilesPerTrigger", files_per_batch).parquet(location)
-
-
-def catch_up_batch_size(stored: DataFrame) -> int:
-    """How many files to take per batch to work through a stored table in ``CATCH_UP_BATCHES`` batches."""
-    return max(1, math.ceil(len(stored.inputFiles()) / CATCH_UP_BATCHES))
+    return inbox_reader(spark, files_per_batch).schema(ddl(INVOICE_FEED)).parquet(location)
 
 
 def replay_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch import schemas
+from lapsewatch.functions.segment_rules import labels
 from lapsewatch.schemas import Schema, conform, ddl
 
 INPUT_SCHEMAS = {
@@ -29,6 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUT_SCHEMAS[name])).parquet(table_path(data_dir, name))
 
 
+def stored_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored scores with the labels of the segment view, without going through the catalog."""
+    return read_table(spark, data_dir, "stored_scores").withColumns(labels())
+
+
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan."""
     return conform(spark.range(1).where("false").selectExpr(*(f"NULL AS {name}" for name in schema)), schema)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.sources.export_archive import restore_exports
-from lapsewatch.sources.feed import catch_up_batch_size, replay_feed
+from lapsewatch.sources.feed import replay_feed
 from lapsewatch.sources.folders import new_run_folder
+from lapsewatch.sources.inbox import catch_up_batch_size
 from lapsewatch.sources.invoice_csv import read_text_lines, watch_text_lines
 from lapsewatch.sources.tables import read_table
 from lapsewatch.streaming.alerts import LapseAlerts, WinBackAlerts

@@ -23,6 +23,12 @@ def run_sql(sql: str, data_dir) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
+def spark_types(result: duckdb.DuckDBPyRelation) -> list[tuple[str, str]]:
+    """A DuckDB result's columns in the form of ``DataFrame.dtypes``."""
+    type_names = (str(data_type).lower() for data_type in result.types)
+    return [(column, _SPARK_TYPE_NAMES.get(name, name)) for column, name in zip(result.columns, type_names)]
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows as tuples, in an order that does not depend on the partitioning."""
     return _in_order(map(tuple, frame.select(*columns or frame.columns).collect()))
@@ -36,9 +42,7 @@ def stored_rows(output: OutputFolder, name: str) -> DataFrame:
 def assert_matches_definition(frame: DataFrame, name: str, data_dir) -> None:
     """Names, types and rows must be equal; doubles may differ by rounding noise only."""
     expected = run_sql(definition_sql(name), data_dir)
-    type_names = [str(data_type).lower() for data_type in expected.types]
-    expected_types = list(zip(expected.columns, (_SPARK_TYPE_NAMES.get(each, each) for each in type_names)))
-    assert frame.dtypes == expected_types, f"{frame.dtypes} != {expected_types}"
+    assert frame.dtypes == spark_types(expected), f"{frame.dtypes} != {spark_types(expected)}"
     found, wanted = rows_of(frame), _in_order(expected.fetchall())
     assert len(found) == len(wanted), f"{len(found)} rows, expected {len(wanted)}"
     for found_row, wanted_row in zip(found, wanted):

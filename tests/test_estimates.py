@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 
 from lapsewatch.catalog import definition_sql
-from lapsewatch.functions.segment_rules import labels
-from lapsewatch.plans.campaigns.draws import assign_arms, sample_per_segment, write_audiences
+from lapsewatch.plans.campaigns.draws import assign_arms, compare_arms, sample_per_segment, write_audiences
+from lapsewatch.plans.cleaning.lines import purchases
 from lapsewatch.plans.exploration.queries import approx_active_customers, approx_dominant_keys, approx_line_profile
 from lapsewatch.plans.exploration.sketches import PROFILE_LEVELS
 from lapsewatch.plans.scoring.queries import approx_rfm_scores
-from lapsewatch.sources.tables import read_table
+from lapsewatch.sources.tables import stored_segments
+from tests.builders import frame, line
 from tests.comparison import assert_matches_definition, rows_of, run_sql
 
 
@@ -20,7 +21,7 @@ def shop(request) -> str:
 
 @pytest.fixture
 def segments(spark, shop):
-    return read_table(spark, shop, "stored_scores").withColumns(labels())
+    return stored_segments(spark, shop)
 
 
 def share_in_lower_half(members, chosen, order: list[str]) -> float:
@@ -94,6 +95,20 @@ def test_a_tenth_of_each_stratum_is_held_back_without_bias(segments, output):
     assert output.partitions("audiences/arm=target", "recommended_action") == sorted(set(customers.recommended_action))
 
 
+def test_arms_are_compared_by_response_rate(spark):
+    arms = spark.range(101).selectExpr(
+        "id AS customer_id",
+        "if(id = 100, 'no control', 'offer') AS recommended_action",
+        "if(id < 20, 'control', 'target') AS arm",
+    )
+    buyers = [0, 0, 1, *range(20, 48), 500]
+    compared = compare_arms(arms, purchases(frame(spark, [line(customer) for customer in [*buyers, None]])))
+    alone, offer = sorted(compared.collect())
+    assert offer[1:7] == (80, 28, 280, 20, 2, 30)
+    assert (offer.uplift, offer.z_score) == pytest.approx((0.25, 0.25 / (0.3 * 0.7 * (1 / 80 + 1 / 20)) ** 0.5))
+    assert (alone.uplift, alone.z_score) == (None, None)
+
+
 def test_each_segment_is_sampled_without_bias_and_weighted_to_its_size(segments):
     sample = sample_per_segment(segments)
     assert rows_of(sample) == rows_of(sample_per_segment(segments.repartition(5, "monetary")))

@@ -1,11 +1,13 @@
 """Streaming jobs under stops, restarts, redeliveries and late lines."""
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
 
 from lapsewatch.schemas import INVOICE_FEED
-from lapsewatch.sources.feed import CATCH_UP_BATCHES, replay_feed, watch_feed
+from lapsewatch.sources.feed import replay_feed, watch_feed
+from lapsewatch.sources.inbox import CATCH_UP_BATCHES
 from lapsewatch.sources.invoice_csv import watch_text_lines
 from lapsewatch.sources.tables import read_table
 from lapsewatch.streaming.alerts import LapseAlerts, WinBackAlerts
@@ -80,11 +82,13 @@ def test_a_stored_feed_is_replayed_in_several_batches(spark, small_shop, tmp_pat
     assert len(job.days.batches()) == CATCH_UP_BATCHES
 
 
-def test_a_restarted_funnel_loads_only_new_files(spark, tmp_path):
+def test_a_restarted_funnel_loads_only_new_files_however_they_are_dated(spark, tmp_path):
     inbox = tmp_path / "inbox"
     sale, anonymous = "1,A1,MUG,2,1/1/2024 9:00,2.5,7,X", "2,A1,MUG,2,1/1/2024 9:00,2.5,,X"
     for name, records in {"jan 1+2.csv": [sale, "", anonymous], "feb.csv": [sale, sale]}.items():
         write_export(inbox / name, records)
+        if name == "feb.csv":
+            os.utime(inbox / name, (0, START.timestamp()))
         job = ExportFunnel(spark, str(tmp_path / "job"))
         funnel = job.catch_up(watch_text_lines(spark, str(inbox), files_per_batch=5))
     counts = rows_of(funnel, "file_name", "records", "rejected", "no_customer", "clean_revenue")
