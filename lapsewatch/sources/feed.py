@@ -44,12 +44,12 @@ def replay_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's stored feed as a stream of several batches.
 
     A batch is made of whole files. A feed stored in enough files is read in place; a single large
-    file is first copied into smaller ones.
+    file is first copied into one file per batch and core.
     """
     feed, location = read_table(spark, data_dir, "invoice_feed"), table_path(data_dir, "invoice_feed")
-    enough_files = 2 * CATCH_UP_BATCHES
-    if len(feed.inputFiles()) < enough_files:
+    if len(feed.inputFiles()) < 2 * CATCH_UP_BATCHES:
         location = new_run_folder(spark, "feed")
-        feed.write.option("maxRecordsPerFile", math.ceil(feed.count() / enough_files)).parquet(location)
+        files = CATCH_UP_BATCHES * spark.sparkContext.defaultParallelism
+        feed.write.option("maxRecordsPerFile", math.ceil(feed.count() / files)).parquet(location)
         feed = spark.read.schema(feed.schema).parquet(location)
     return watch_feed(spark, location, catch_up_batch_size(feed))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.line_rules import is_cancellation, is_purchase
 from lapsewatch.functions.periods import moment, whole_periods
 from lapsewatch.operators.as_of import join_latest_event
-from lapsewatch.operators.lineage import materialize
 from lapsewatch.operators.lookups import broadcast_if_small
 from lapsewatch.schemas import AMOUNT, INVOICE_FEED
 from lapsewatch.sources.batch_tables import BatchTable, KeyedTable
@@ -61,12 +60,14 @@ class QuickCancellations(StreamJob):
         lines = self.lines.read(batch).where(time >= earliest - self.within)
 
         cancellations = lines.where(F.col("cancels") & (time >= earliest))
-        cancellations = materialize(cancellations.join(arrived.select(*_ITEM).distinct(), _ITEM, "left_semi"))
+        touched = cancellations.select(*_ITEM).distinct().join(arrived.select(*_ITEM).distinct(), _ITEM, "left_semi")
+        touched = broadcast_if_small(touched)
+        cancellations = cancellations.join(touched, _ITEM, "left_semi")
         candidates = (
             lines.where(~F.col("cancels"))
             .groupBy(*_ITEM, time)
             .agg(F.max("line_id").alias("line_id"))
-            .join(broadcast_if_small(cancellations.select(*_ITEM).distinct()), _ITEM, "left_semi")
+            .join(touched, _ITEM, "left_semi")
         )
         bought_at = F.col("event.invoice_date")
         latest = join_latest_event(cancellations, candidates, _ITEM, "invoice_date", "line_id")

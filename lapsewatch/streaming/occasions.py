@@ -17,6 +17,9 @@ _SPAN = {"customer_id": "bigint", "started_at": "timestamp_ntz", "ended_at": "ti
 OCCASIONS = {**_SPAN, "invoices": "bigint", "revenue": AMOUNT}
 _VISITS = {**_SPAN, "slot": "bigint", "invoice_no": "string", "revenue": AMOUNT}
 
+# A bulk upload can put most invoices into one customer's slot; they are then spread over this many join keys.
+_SALTS = 1024
+
 
 class PurchaseOccasions(StreamJob):
     """Groups purchases at most ``gap`` apart into occasions; a late line can extend one or join two.
@@ -56,18 +59,24 @@ class PurchaseOccasions(StreamJob):
         return self.occasions.read()
 
     def _group(self, visits: DataFrame) -> DataFrame:
-        slot = ["customer_id", "slot"]
+        """Find the occasion of each slot, hand it to the slot's visits, and total those."""
+        visits = visits.withColumn("salt", F.pmod(F.xxhash64("invoice_no"), F.lit(_SALTS)))
         timeline = Window.partitionBy("customer_id").orderBy("slot")
         continues = F.col("started_at") <= F.lag("ended_at").over(timeline) + self.gap
         slots = (
-            visits.groupBy(*slot)
-            .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"))
+            visits.groupBy("customer_id", "slot")
+            .agg(
+                F.min("started_at").alias("started_at"),
+                F.max("ended_at").alias("ended_at"),
+                F.collect_set("salt").alias("salts"),
+            )
             .withColumn("opens", ~continues.eqNullSafe(True))
-            .select(*slot, F.max(F.when(F.col("opens"), F.col("started_at"))).over(timeline).alias("started_at"))
+            .withColumn("started_at", F.max(F.when(F.col("opens"), F.col("started_at"))).over(timeline))
+            .select("customer_id", "slot", F.explode("salts").alias("salt"), "started_at")
         )
         return (
             visits.drop("started_at")
-            .join(slots, slot)
+            .join(slots, ["customer_id", "slot", "salt"])
             .groupBy("customer_id", "started_at")
             .agg(
                 F.max("ended_at").alias("ended_at"),
