@@ -30,7 +30,7 @@ _CELLS_PER_LOG = 4
 _PRIOR_STRENGTH = 0.05
 
 # Gauss-Legendre nodes and weights for averaging over the interval from 0 to 1.
-_QUADRATURE = [(float(node + 1) / 2, float(weight) / 2) for node, weight in zip(*np.polynomial.legendre.leggauss(8))]
+_QUADRATURE = [(float(node + 1) / 2, float(weight) / 2) for node, weight in zip(*np.polynomial.legendre.leggauss(6))]
 
 _YEAR_DAYS = 365
 _log_gamma = np.vectorize(math.lgamma, otypes=[float])

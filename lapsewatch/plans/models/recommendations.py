@@ -21,7 +21,7 @@ _BREADTH_EXPONENT = -0.25
 _EVERYONE = 0
 
 
-def recommend(lines: DataFrame, targets: DataFrame, count: int = 5, refinements: int = 1) -> DataFrame:
+def recommend(lines: DataFrame, targets: DataFrame, count: int = 5, refinements: int = 2) -> DataFrame:
     """For each target ``customer_id``, the ``count`` products they have not bought with the highest affinity.
 
     Affinity is the product's share of the demand in the customer's taste group. Products that the

@@ -14,8 +14,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Customer rows are narrow but cost decimal arithmetic, so even small shuffles deserve all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "192k",
-    # Write a task's month folders side by side instead of sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Streams remember every line they have seen, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 from pyarrow import RecordBatch
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.schemas import INVOICE_FEED, ddl
 from lapsewatch.sources.folders import new_run_folder
@@ -16,23 +17,28 @@ from lapsewatch.sources.tables import read_table, table_path
 # A line posted longer than this after its sale counts as late.
 LATE_AFTER = timedelta(hours=72)
 
+# Streams remember every line id, unless this setting promises that redeliveries end after, say, "30 days".
+REDELIVERY_HORIZON_SETTING = "spark.lapsewatch.feed.redeliveryHorizon"
 
-def once_per_line(feed: DataFrame, *columns: Column | str) -> DataFrame:
-    """``line_id`` and the given columns, without redeliveries.
 
-    A stream keeps every id it has seen. A watermark would bound that state, but it would also drop
-    the lines that come months late.
-    """
-    lines = feed.select("line_id", *columns)
+def once_per_line(feed: DataFrame, *columns: Column | str) -> DataFrame:
+    """``line_id`` and the given columns of a stored or streaming feed, without redeliveries."""
     if not feed.isStreaming:
-        return lines.distinct()
+        return feed.select("line_id", *columns).distinct()
 
     # A stream shuffles before it deduplicates, so a line stuck in a redelivery loop would flood one task.
     def drop_nearby_copies(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch["line_id"].to_numpy(), return_index=True)[1])
 
-    return lines.mapInArrow(drop_nearby_copies, lines.schema).dropDuplicates(["line_id"])
+    lines = feed.select("line_id", *columns)
+    lines = lines.mapInArrow(drop_nearby_copies, lines.schema)
+    horizon = feed.sparkSession.conf.get(REDELIVERY_HORIZON_SETTING, None)
+    if horizon is None:
+        return lines.dropDuplicates(["line_id"])
+    # The watermark runs on the time of arrival, which is never late, so it expires ids but drops no line.
+    arrivals = lines.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", horizon)
+    return arrivals.dropDuplicatesWithinWatermark(["line_id"]).drop("arrived_at")
 
 
 def watch_feed(spark: SparkSession, location: str, files_per_batch: int) -> DataFrame:

@@ -1,5 +1,5 @@
 """Structured Streaming jobs over the invoice feed and the CSV exports.
 
-No job uses a watermark. Lines may come months late and must still count, so results are corrected
-in place instead of being finalized, and they do not depend on arrival order or batch borders.
+No job has a watermark on the time of sale. Lines may come months late and must still count, so
+results are corrected in place, and they do not depend on arrival order or batch borders.
 """

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.periods import DAY, moment, time_slot
 from lapsewatch.functions.segment_rules import AT_RISK_SEGMENTS, LAPSE_DAYS, labels
+from lapsewatch.operators.lineage import materialize
 from lapsewatch.operators.lookups import broadcast_if_small
 from lapsewatch.plans.cleaning.lines import clean, purchases
 from lapsewatch.plans.scoring.metrics import customer_totals
@@ -41,7 +42,8 @@ class WinBackAlerts(HistoryStreamJob):
     def start_from(self, history: DataFrame) -> None:
         if not self.watched.batches():
             details = {"past_monetary": F.col("monetary"), "history_end": F.col("snapshot_at") - DAY, **labels()}
-            customers = score_totals(customer_totals(clean(history))).withColumns(details)
+            # Stored first, or the filter would repeat the scoring expressions inside every segment rule.
+            customers = materialize(score_totals(customer_totals(clean(history)))).withColumns(details)
             self.watched.replace(customers.where(F.col("segment").isin(*WATCHED_SEGMENTS)), OPENING_BATCH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -51,6 +51,7 @@ UNUSUAL_RECORDS = [
     ' C1003 , na ,"",007,2/29/2024 0:00,3,-4.0, ',
     '1004,"NA",NULL,N/A,null,NaN,nan,',
     '1005,A1,"""",1,1/1/2024 23:59,1,5,ÿ\tX\rY',
+    '1006,A1,"\x00,",1,1/1/2024 23:59,1,5,"',
     ",,,,,,,",
 ]
 

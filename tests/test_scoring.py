@@ -18,7 +18,7 @@ from lapsewatch.plans.reporting.slicers import Selection, measures
 from lapsewatch.plans.scoring.metrics import customer_totals, metrics_at_snapshot
 from lapsewatch.plans.scoring.scores import score_lines, score_totals, score_totals_approximately
 from lapsewatch.plans.value.spending import trim_outliers
-from lapsewatch.schemas import AMOUNT, SCORES
+from lapsewatch.schemas import AMOUNT, METRICS, SCORE_DIGITS, SCORES
 from lapsewatch.sources.tables import read_table
 from tests.builders import frame, line
 from tests.comparison import rows_of, run_sql

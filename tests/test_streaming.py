@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from lapsewatch.schemas import INVOICE_FEED
-from lapsewatch.sources.feed import replay_feed, watch_feed
+from lapsewatch.sources.feed import REDELIVERY_HORIZON_SETTING, replay_feed, watch_feed
 from lapsewatch.sources.inbox import CATCH_UP_BATCHES
 from lapsewatch.sources.invoice_csv import watch_text_lines
 from lapsewatch.sources.tables import read_table
@@ -82,6 +82,19 @@ def test_a_stored_feed_is_replayed_in_several_batches(spark, small_shop, tmp_pat
     assert len(job.days.batches()) == CATCH_UP_BATCHES
 
 
+def test_a_redelivery_horizon_loses_no_late_line(spark, awkward_shop, tmp_path, set_setting):
+    set_setting(REDELIVERY_HORIZON_SETTING, "1 hour")
+    rates = SlidingReturnRate(spark, str(tmp_path)).catch_up(replay_feed(spark, awkward_shop))
+    assert_matches_definition(rates, "stream_sliding_return_rate", awkward_shop)
+
+
+def test_line_ids_are_forgotten_after_the_redelivery_horizon(spark, awkward_shop, tmp_path, set_setting):
+    set_setting(REDELIVERY_HORIZON_SETTING, "1 millisecond")
+    query = CleanIngest(spark, str(tmp_path)).start(replay_feed(spark, awkward_shop))
+    query.awaitTermination()
+    assert sum(progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress) > 0
+
+
 def test_a_restarted_funnel_loads_only_new_files_however_they_are_dated(spark, tmp_path):
     inbox = tmp_path / "inbox"
     sale, anonymous = "1,A1,MUG,2,1/1/2024 9:00,2.5,7,X", "2,A1,MUG,2,1/1/2024 9:00,2.5,,X"
