@@ -4,17 +4,21 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.catalog import all_queries
+from lapsewatch.functions.periods import moment
 from lapsewatch.plans.exploration.report import explore_files
 from lapsewatch.plans.history.backfill import backfill_history
+from lapsewatch.plans.incremental.metrics_store import MetricsStore, merge_feed_by_month
+from lapsewatch.plans.incremental.restatement import RevenueLedger
 from lapsewatch.plans.ingest.refresh import full_refresh
 from lapsewatch.plans.reporting.dashboard import refresh_dashboard
 from lapsewatch.plans.reporting.reports import stakes
 from lapsewatch.plans.reporting.slicers import Selection
-from lapsewatch.schemas import INVOICE_LINES, ddl
+from lapsewatch.schemas import INVOICE_FEED, INVOICE_LINES, ddl
 from lapsewatch.session import build_session
 from lapsewatch.sources.database import ScoreDatabase
 from lapsewatch.sources.datasets import OutputFolder
@@ -92,6 +96,19 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return backfill_history(_invoice_lines(spark, options.lines), OutputFolder(spark, options.output), options.rerun)
 
 
+def _merge_feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Bring the stored customer totals and monthly revenue up to date with the feed's completed months."""
+    history = _invoice_lines(spark, options.history)
+    feed = spark.read.schema(ddl(INVOICE_FEED)).parquet(options.feed)
+    feed = feed.where(feed.posted_at < moment(datetime.strptime(options.open_month, "%Y-%m")))
+    store = MetricsStore(spark, f"{options.location}/customers")
+    store.start_from(history)
+    merge_feed_by_month(store, feed)
+    ledger = RevenueLedger(spark, f"{options.location}/revenue")
+    ledger.start_from(history)
+    return ledger.restate(feed).orderBy("year_month", ascending=False)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Start or resume a streaming job on a folder of feed files, or of CSV exports for export-funnel."""
     job = STREAM_JOBS[options.job](spark, options.location)
@@ -148,6 +165,12 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("output")
     backfill.add_argument("--rerun", action="append", default=[], metavar="YYYY-MM", help="month to write again")
 
+    merge_feed = command("merge-feed", _merge_feed)
+    merge_feed.add_argument("history", help="Parquet invoice lines that precede the feed")
+    merge_feed.add_argument("feed", help="Parquet feed, from its start")
+    merge_feed.add_argument("location", help="folder for the stored tables")
+    merge_feed.add_argument("open_month", metavar="YYYY-MM", help="first month in which lines are still being posted")
+
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("input", help="folder in which files arrive")

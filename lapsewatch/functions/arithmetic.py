@@ -1,4 +1,4 @@
-"""Division that neither fails on zero nor rounds twice."""
+"""Sums that are 0 over nothing, and division that neither fails on zero nor rounds twice."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,12 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def total(amount: ColumnOrName, where: Column | None = None) -> Column:
+    """Sum of ``amount`` over the rows that meet ``where``; 0 if there are none."""
+    counted = column(amount) if where is None else F.when(where, column(amount))
+    return F.coalesce(F.sum(counted), F.lit(0))
+
+
 def whole_quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
     """Integer division, truncated toward zero."""
     return F.call_function("div", column(dividend), F.lit(divisor))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.arithmetic import ColumnOrName, column
+from lapsewatch.functions.arithmetic import ColumnOrName, total
 from lapsewatch.schemas import AMOUNT, PENNY_TOTAL
 
 CURRENCY_SIGN = "£"
@@ -14,12 +14,6 @@ def line_amount() -> Column:
     return (F.col("quantity") * F.col("unit_price")).cast(AMOUNT)
 
 
-def total(amount: ColumnOrName, where: Column | None = None) -> Column:
-    """Sum of ``amount`` over the rows that meet ``where``; 0 if there are none."""
-    counted = column(amount) if where is None else F.when(where, column(amount))
-    return F.coalesce(F.sum(counted), F.lit(0))
-
-
 def penny_total(amount: ColumnOrName, where: Column | None = None) -> Column:
     """``total`` of amounts that are already rounded to pennies, in the type that reports use."""
     return total(amount, where).cast(PENNY_TOTAL)

@@ -97,7 +97,7 @@ def _grid_summary(points: DataFrame, coordinates: Sequence[str]) -> tuple[np.nda
         widest = max((cell.spread for cell in cells), default=0)
         if len(cells) > MAX_CELLS:
             width *= 2
-        elif len(cells) < MIN_CELLS and widest > 0 and width <= CELL_WIDTH:
+        elif len(cells) < MIN_CELLS and widest > 0:
             width = widest / 2
         else:
             return np.array([cell.mean for cell in cells]), np.array([float(cell.weight) for cell in cells])

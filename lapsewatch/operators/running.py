@@ -27,7 +27,9 @@ def with_place(
     """Number each group's rows from 1. Without groups, the result's partitions follow that order too."""
     if groups:
         return with_running_totals(rows, {name: F.lit(1)}, order_by, groups).select(*rows.columns, name)
-    ranged = materialize(_in_ranges(rows, order_by, groups).withColumn("_row", F.monotonically_increasing_id()))
+    # Row ids count up within a partition, which numbers a sorted range without a window's second shuffle.
+    ranged = _in_ranges(rows, order_by, groups).sortWithinPartitions(*order_by)
+    ranged = materialize(ranged.withColumn("_row", F.monotonically_increasing_id()))
     ranges = ranged.groupBy(_RANGE).agg(F.min("_row").alias("_first_row"), F.count("*").alias("_rows"))
     earlier_rows = F.coalesce(F.sum("_rows").over(_earlier_ranges(groups)), F.lit(0))
     # One row per partition.
@@ -106,8 +108,7 @@ def _sum_ignoring_nulls(left: Column, right: Column) -> Column:
 
 
 def _in_ranges(rows: DataFrame, order_by: Sequence[ColumnOrName], groups: Sequence[str]) -> DataFrame:
-    keys = [*groups, *order_by]
-    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn(_RANGE, F.spark_partition_id())
+    return rows.repartitionByRange(*groups, *order_by).withColumn(_RANGE, F.spark_partition_id())
 
 
 def _earlier_ranges(groups: Sequence[str]) -> WindowSpec:

@@ -7,8 +7,7 @@ partitioning or retried tasks.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.arithmetic import ratio
-from lapsewatch.functions.money import total
+from lapsewatch.functions.arithmetic import ratio, total
 from lapsewatch.operators.running import top_per_group, with_running_totals
 from lapsewatch.schemas import METRICS
 from lapsewatch.sources.datasets import OutputFolder

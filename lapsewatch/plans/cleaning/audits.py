@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.arithmetic import total
 from lapsewatch.functions.line_rules import is_clean, is_sale, on_cancelled_invoice
-from lapsewatch.functions.money import line_amount, total
+from lapsewatch.functions.money import line_amount
 from lapsewatch.functions.periods import UNDATED, month_label, month_number
 from lapsewatch.functions.segment_rules import revenue_tier
 from lapsewatch.schemas import INVOICE_LINES

@@ -46,4 +46,4 @@ def explore_files(input_location: str, report: OutputFolder) -> DataFrame:
         )
         for name, (item, figure) in _DIGEST.items()
     ]
-    return reduce(lambda digest, section: digest.union(section), digests)
+    return reduce(DataFrame.union, digests)

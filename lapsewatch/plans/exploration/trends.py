@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.arithmetic import whole_quotient
+from lapsewatch.functions.arithmetic import total, whole_quotient
 from lapsewatch.functions.money import thousands_text
 from lapsewatch.functions.periods import UNDATED, month_label, month_number
 from lapsewatch.operators.running import top_rows
@@ -69,7 +69,7 @@ def order_histogram(lines: DataFrame, bins: int = 50, max_orders: int = 50) -> D
             ((low + bin_no * span / bins) / 2).alias("bin_low"),
             ((low + (bin_no + 1) * span / bins) / 2).alias("bin_high"),
         )
-        .agg(F.sum(F.when(own_bin == bin_no, F.col("customers")).otherwise(0)).alias("customers"))
+        .agg(total("customers", own_bin == bin_no).alias("customers"))
     )
 
 

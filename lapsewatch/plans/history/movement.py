@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.arithmetic import ratio
-from lapsewatch.functions.money import penny_total, total
+from lapsewatch.functions.arithmetic import ratio, total
+from lapsewatch.functions.money import penny_total
 from lapsewatch.functions.periods import DAY
 from lapsewatch.functions.segment_rules import LAPSE_DAYS, labels
 from lapsewatch.plans.cleaning.lines import latest_purchase, purchases

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.money import total
+from lapsewatch.functions.arithmetic import total
 from lapsewatch.functions.periods import seconds_between
 from lapsewatch.operators.distributions import value_at
 from lapsewatch.operators.order_statistics import nearest_rank

@@ -12,7 +12,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.money import total
+from lapsewatch.functions.arithmetic import total
 from lapsewatch.functions.periods import whole_periods
 from lapsewatch.functions.segment_rules import LAPSE_DAYS
 from lapsewatch.operators.lineage import materialize

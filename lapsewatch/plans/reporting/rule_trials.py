@@ -5,7 +5,8 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.money import penny_total, total
+from lapsewatch.functions.arithmetic import total
+from lapsewatch.functions.money import penny_total
 from lapsewatch.functions.segment_rules import ACTION_RULES, FALLBACK_SEGMENT, SEGMENT_RULES, labels, promoted
 from lapsewatch.schemas import SCORE_DIGITS, TOP_SCORE
 from lapsewatch.sources.tables import small_table

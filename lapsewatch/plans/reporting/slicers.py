@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.arithmetic import ratio, share
-from lapsewatch.functions.money import penny_total, total
+from lapsewatch.functions.arithmetic import ratio, share, total
+from lapsewatch.functions.money import penny_total
 from lapsewatch.functions.segment_rules import SEGMENTS, TIERS, is_at_risk
 
 

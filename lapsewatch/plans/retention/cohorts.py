@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.arithmetic import ratio
-from lapsewatch.functions.money import total
+from lapsewatch.functions.arithmetic import ratio, total
 from lapsewatch.functions.periods import month_label, month_number
 from lapsewatch.plans.cleaning.lines import purchases
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.arithmetic import total
 from lapsewatch.functions.periods import day_number
 from lapsewatch.functions.segment_rules import LAPSE_DAYS
 from lapsewatch.operators.lineage import materialize
@@ -75,17 +76,15 @@ def return_curve(lines: DataFrame) -> DataFrame:
     # Later purchase days stay in, uncounted, because the last of them all ends the observation.
     starts = (
         customer_days(lines)
-        .groupBy("day", F.when(is_first, gap).alias("gap"))
-        .agg(F.count_if(is_first).alias("customers"))
+        .withColumn("gap", F.when(is_first, gap))
         .groupBy(gap, F.when(gap.isNull(), F.col("day")).alias("waiting_since"))
-        .agg(F.sum("customers").alias("customers"))
+        .agg(F.count_if(is_first).alias("customers"))
         .withColumn("today", F.max("waiting_since").over(Window.partitionBy()))
         .withColumn("wait_days", F.coalesce(gap, F.col("today") - F.col("waiting_since")))
         .where(F.col("customers") > 0)
     )
     waits = starts.groupBy("wait_days").agg(
-        F.sum(F.when(gap.isNotNull(), F.col("customers")).otherwise(0)).alias("returned"),
-        F.sum(F.when(gap.isNull(), F.col("customers")).otherwise(0)).alias("censored"),
+        total("customers", gap.isNotNull()).alias("returned"), total("customers", gap.isNull()).alias("censored")
     )
     longest_first = Window.orderBy(F.desc("wait_days"))
     waits = waits.withColumn("waiting", F.sum(F.col("returned") + F.col("censored")).over(longest_first))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.arithmetic import ratio
+from lapsewatch.functions.arithmetic import ratio, total
 from lapsewatch.functions.line_rules import is_cancellation, is_clean, is_return
-from lapsewatch.functions.money import line_amount, total
+from lapsewatch.functions.money import line_amount
 from lapsewatch.functions.segment_rules import revenue_tier
 from lapsewatch.operators.as_of import join_latest_event
 from lapsewatch.operators.lineage import materialize

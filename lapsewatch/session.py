@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Customer rows are narrow but cost decimal arithmetic, so even small shuffles deserve all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "192k",
+    # Keep a sketch per month and country in memory instead of sorting the lines by group.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Streams remember every line they have seen, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -6,8 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.arithmetic import total
 from lapsewatch.functions.line_rules import CLEAN, CLEANING_RULES, cleaning_outcome
-from lapsewatch.functions.money import line_amount, total
+from lapsewatch.functions.money import line_amount
 from lapsewatch.plans.cleaning.lines import clean
 from lapsewatch.schemas import AMOUNT, INVOICE_FEED, INVOICE_LINES
 from lapsewatch.sources.batch_tables import BatchTable

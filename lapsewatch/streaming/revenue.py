@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.arithmetic import ratio
+from lapsewatch.functions.arithmetic import ratio, total
 from lapsewatch.functions.line_rules import is_return, is_sale
-from lapsewatch.functions.money import line_amount, total
+from lapsewatch.functions.money import line_amount
 from lapsewatch.plans.cleaning.lines import sales
 from lapsewatch.schemas import AMOUNT
 from lapsewatch.sources.batch_tables import KeyedTable

@@ -18,6 +18,13 @@ def run(spark, capsys):
     return run_command
 
 
+@pytest.fixture
+def history_and_feed(tmp_path):
+    write_parquet(tmp_path / "history.parquet", [line(price="999")], INVOICE_LINES)
+    write_parquet(tmp_path / "feed" / "1.parquet", [line(line_id=1, posted_at=datetime(2024, 1, 2))], INVOICE_FEED)
+    return tmp_path / "history.parquet", tmp_path / "feed"
+
+
 def test_list_describes_the_queries(run):
     assert "The score table" in run("list")
 
@@ -33,10 +40,14 @@ def test_refresh_feeds_the_dashboard(run, tmp_path):
     assert "£1,250.00" in run("dashboard", tmp_path / "dashboard", "--tier", "Mid Value")
 
 
-def test_stream_needs_and_uses_its_history(run, tmp_path):
-    write_parquet(tmp_path / "history.parquet", [line(price="999")], INVOICE_LINES)
-    write_parquet(tmp_path / "feed" / "1.parquet", [line(line_id=1, posted_at=datetime(2024, 1, 2))], INVOICE_FEED)
-    command = ["stream", "tier-crossings", tmp_path / "feed", tmp_path / "job"]
+def test_merge_feed_leaves_the_open_month_for_later(run, history_and_feed, tmp_path):
+    assert "restated" not in run("merge-feed", *history_and_feed, tmp_path / "tables", "2024-01")
+    assert "1009.0000" in run("merge-feed", *history_and_feed, tmp_path / "tables", "2024-02")
+
+
+def test_stream_needs_and_uses_its_history(run, history_and_feed, tmp_path):
+    history, feed = history_and_feed
+    command = ["stream", "tier-crossings", feed, tmp_path / "job"]
     with pytest.raises(SystemExit, match="--history"):
         run(*command)
-    assert "Mid Value" in run(*command, "--history", tmp_path / "history.parquet")
+    assert "Mid Value" in run(*command, "--history", history)
