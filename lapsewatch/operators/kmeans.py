@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The grid's cells start at this width, in standard deviations, and are resized until their number is in range.
-CELL_WIDTH = 0.2
-MIN_CELLS, MAX_CELLS = 128, 20_000
+CELL_WIDTH = 0.3
+MIN_CELLS, MAX_CELLS = 128, 4096
 
 RESTARTS = 12
 MAX_ITERATIONS = 50
@@ -84,6 +84,11 @@ def _index_of_least(distances: Column) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
+def _spread(coordinates: Sequence[str]) -> Column:
+    """Aggregate: the points' greatest extent along any axis."""
+    return F.array_max(F.array(*(F.max(name) - F.min(name) for name in coordinates)))
+
+
 def _grid_summary(points: DataFrame, coordinates: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The mean point and the number of points of each occupied grid cell."""
     width = CELL_WIDTH
@@ -91,7 +96,7 @@ def _grid_summary(points: DataFrame, coordinates: Sequence[str]) -> tuple[np.nda
         summary = points.groupBy(*(F.floor(F.col(name) / width) for name in coordinates)).agg(
             F.array(*map(F.avg, coordinates)).alias("mean"),
             F.count("*").alias("weight"),
-            F.array_max(F.array(*(F.max(name) - F.min(name) for name in coordinates))).alias("spread"),
+            _spread(coordinates).alias("spread"),
         )
         cells = sorted(summary.take(MAX_CELLS + 1))
         widest = max((cell.spread for cell in cells), default=0)
@@ -105,11 +110,12 @@ def _grid_summary(points: DataFrame, coordinates: Sequence[str]) -> tuple[np.nda
 
 def _best_start(cells: np.ndarray, weights: np.ndarray, count: int, seed: int) -> np.ndarray:
     random = np.random.default_rng([seed, count])
-    starts = [_settle_on_grid(cells, weights, _spread_out(cells, weights, count, random)) for _ in range(RESTARTS)]
+    guesses = (_distant_centres(cells, weights, count, random) for _ in range(RESTARTS))
+    starts = [_settle_on_grid(cells, weights, guess) for guess in guesses]
     return min(starts, key=lambda centres: weights @ _distances(cells, centres).min(axis=1))
 
 
-def _spread_out(cells: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+def _distant_centres(cells: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     """The k-means++ choice of centres: each next one with odds that grow with its distance from those chosen."""
     chosen, odds = [], weights
     for _ in range(count):
@@ -145,7 +151,8 @@ def _iterate(points: DataFrame, coordinates: Sequence[str], centres: Mapping[int
         .agg(
             F.count("*").alias("size"),
             F.array(*map(F.avg, coordinates)).alias("mean"),
-            sum(map(F.var_pop, coordinates)).alias("variance"),
+            # Merging partial variances leaves rounding noise, even in a group of identical points.
+            F.when(_spread(coordinates) > 0, sum(map(F.var_pop, coordinates))).otherwise(0.0).alias("variance"),
         )
         .collect()
     )

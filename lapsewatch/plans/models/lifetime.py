@@ -23,8 +23,8 @@ from lapsewatch.plans.cleaning.lines import purchases
 from lapsewatch.sources.datasets import OutputFolder
 from lapsewatch.sources.tables import small_table
 
-# Grid cells per factor e in each dimension. Ten years of days span 33 of them, whatever the number of customers.
-_CELLS_PER_LOG = 4
+# Grid cells per factor e in each dimension. Ten years of days span 17 of them, whatever the number of customers.
+_CELLS_PER_LOG = 2
 
 # A weak pull of every parameter toward its starting value, which only matters where the data says nothing.
 _PRIOR_STRENGTH = 0.05

@@ -133,6 +133,11 @@ def test_kmeans_separates_points_that_share_a_grid_cell(spark):
     assert clusterings[4].cost == 0
 
 
+def test_kmeans_has_no_cost_when_each_group_is_one_repeated_point(spark):
+    points = spark.range(5_000, numPartitions=7).selectExpr("log(2 + pmod(hash(id), 8)) AS x")
+    assert kmeans.fit_kmeans(points, ["x"], [8])[8].cost == 0
+
+
 def test_kmeans_refills_a_group_that_starts_empty(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "_best_start", lambda *_: np.array([[0.5], [100.0]]))
     points = spark.range(20).selectExpr("double(id % 2) AS x")
