@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.arithmetic import ratio, total
 from lapsewatch.operators.running import top_per_group, with_running_totals
+from lapsewatch.plans.value.spending import customer_spend
 from lapsewatch.schemas import METRICS
 from lapsewatch.sources.datasets import OutputFolder
 
@@ -33,14 +34,14 @@ def compare_arms(arms: DataFrame, later_purchases: DataFrame) -> DataFrame:
     ``uplift`` is the targets' response rate less the controls'. ``z_score`` is that difference in
     pooled standard errors; beyond about 2 it is unlikely to be chance.
     """
-    spend = later_purchases.groupBy("customer_id").agg(F.sum("total_price").alias("spend"))
+    spend = customer_spend(later_purchases)
     figures = []
     for arm in ("target", "control"):
         in_arm = F.col("arm") == arm
         figures += [
             F.count_if(in_arm).alias(f"{arm}_customers"),
-            F.count_if(in_arm & F.col("spend").isNotNull()).alias(f"{arm}_buyers"),
-            total("spend", in_arm).alias(f"{arm}_revenue"),
+            F.count_if(in_arm & F.col("monetary").isNotNull()).alias(f"{arm}_buyers"),
+            total("monetary", in_arm).alias(f"{arm}_revenue"),
         ]
     actions = arms.join(spend, "customer_id", "left").groupBy("recommended_action").agg(*figures)
 

@@ -7,11 +7,13 @@ from lapsewatch.functions.periods import moment, month_number, month_start, mont
 from lapsewatch.plans.cleaning.lines import clean
 from lapsewatch.schemas import AMOUNT
 from lapsewatch.sources.batch_tables import OPENING_BATCH, BatchTable, KeyedTable
+from lapsewatch.sources.bucketed_table import BucketedTable
 from lapsewatch.sources.feed import once_per_line
 
 # The columns of a clean line that the store needs.
 MERGED_COLUMNS = ("customer_id", "invoice_no", "invoice_date", "total_price")
 
+_INVOICE_KEY = ["customer_id", "invoice_no"]
 _INVOICES = {"customer_id": "bigint", "invoice_no": "string", "last_purchase": "timestamp_ntz", "monetary": AMOUNT}
 _TOTALS = {
     "customer_id": "bigint",
@@ -26,11 +28,13 @@ class MetricsStore:
     """Each customer's totals, and the invoices behind them.
 
     Revenue and last purchase can simply be combined with a batch's. Frequency cannot, because an
-    invoice may arrive in pieces, so the store remembers which invoices it has counted.
+    invoice may arrive in pieces, so the store remembers which invoices it has counted. Those of the
+    history are by far the most, and are bucketed so that no batch ever has to shuffle them.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.invoices = BatchTable(spark, f"{location}/invoices", _INVOICES)
+        self.history_invoices = BucketedTable(spark, f"{location}/history_invoices", _INVOICES, _INVOICE_KEY)
+        self.merged_invoices = BatchTable(spark, f"{location}/merged_invoices", _INVOICES)
         self.totals = KeyedTable(spark, f"{location}/totals", _TOTALS, key=["customer_id"])
 
     def applied_batches(self) -> list[int]:
@@ -40,27 +44,26 @@ class MetricsStore:
     def start_from(self, history: DataFrame) -> None:
         """Store the totals of the raw history lines, unless the store has been started."""
         if not self.applied_batches():
-            self.merge(clean(history), OPENING_BATCH)
+            invoices = self.history_invoices.write_once(_per_invoice(clean(history)))
+            counted = invoices.withColumn("frequency", F.col("invoice_no").isNotNull().cast("int"))
+            self.totals.upsert(_per_customer(counted, label=None), OPENING_BATCH)
 
     def merge(self, clean_lines: DataFrame, batch: int, label: str | None = None) -> None:
         """Upsert the customers of one numbered batch. Merging the same number again has no effect."""
-        invoice = ["customer_id", "invoice_no"]
-        last_purchase, monetary = F.max("last_purchase").alias("last_purchase"), F.sum("monetary").alias("monetary")
-        pieces = clean_lines.withColumnsRenamed({"invoice_date": "last_purchase", "total_price": "monetary"})
-        arrived = self.invoices.append(pieces.groupBy(*invoice).agg(last_purchase, monetary), batch)
-
-        # The batch is a stored table by now, so Spark knows its size. A small one is broadcast, and
-        # the earlier invoices and totals are then only scanned, not shuffled.
-        counted = self.invoices.read(batch - 1).join(arrived, invoice, "left_semi")
-        new_invoices = arrived.where(F.col("invoice_no").isNotNull()).join(counted, invoice, "left_anti")
+        arrived = self.merged_invoices.append(_per_invoice(clean_lines), batch)
+
+        # The batch is a stored table by now, so Spark knows its size and broadcasts it if it is small.
+        in_history = self.history_invoices.read().join(arrived, _INVOICE_KEY, "left_semi")
+        in_earlier_batch = self.merged_invoices.read(batch - 1).join(arrived, _INVOICE_KEY, "left_semi")
+        numbered = arrived.where(F.col("invoice_no").isNotNull())
+        new_invoices = numbered.join(in_history.union(in_earlier_batch), _INVOICE_KEY, "left_anti")
+
         contributions = (
             self.totals.read(batch - 1, matching=arrived.select("customer_id").distinct())
             .unionByName(arrived.withColumn("frequency", F.lit(0)), allowMissingColumns=True)
             .unionByName(new_invoices.select("customer_id", F.lit(1).alias("frequency")), allowMissingColumns=True)
         )
-        frequency = F.sum("frequency").alias("frequency")
-        totals = contributions.groupBy("customer_id").agg(last_purchase, frequency, monetary)
-        self.totals.upsert(totals.withColumn("last_batch", F.lit(label)), batch)
+        self.totals.upsert(_per_customer(contributions, label), batch)
 
 
 def merge_feed_by_month(store: MetricsStore, feed: DataFrame) -> DataFrame:
@@ -75,3 +78,18 @@ def merge_feed_by_month(store: MetricsStore, feed: DataFrame) -> DataFrame:
         # Redeliveries keep their posting time, so all copies of a line fall in the same month.
         store.merge(once_per_line(clean(batch), *MERGED_COLUMNS), month, month_text(month))
     return store.totals.read()
+
+
+def _per_invoice(clean_lines: DataFrame) -> DataFrame:
+    return clean_lines.groupBy(*_INVOICE_KEY).agg(
+        F.max("invoice_date").alias("last_purchase"), F.sum("total_price").alias("monetary")
+    )
+
+
+def _per_customer(contributions: DataFrame, label: str | None) -> DataFrame:
+    return contributions.groupBy("customer_id").agg(
+        F.max("last_purchase").alias("last_purchase"),
+        F.sum("frequency").alias("frequency"),
+        F.sum("monetary").alias("monetary"),
+        F.lit(label).alias("last_batch"),
+    )

@@ -17,14 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.arithmetic import ratio, share
-from lapsewatch.functions.periods import day_number
 from lapsewatch.operators.lineage import materialize
-from lapsewatch.plans.cleaning.lines import purchases
+from lapsewatch.plans.retention.rhythm import customer_days
 from lapsewatch.sources.datasets import OutputFolder
 from lapsewatch.sources.tables import small_table
 
-# Grid cells per factor e in each dimension. Ten years of days span 17 of them, whatever the number of customers.
-_CELLS_PER_LOG = 2
+# Grid cells per factor e in each dimension. Ten years of days span 33 of them, whatever the number of customers.
+_CELLS_PER_LOG = 4
 
 # A weak pull of every parameter toward its starting value, which only matters where the data says nothing.
 _PRIOR_STRENGTH = 0.05
@@ -119,8 +118,7 @@ def lifetime_value(
     and the coming year repeats the last. Otherwise a peak season makes everyone look more frequent
     than they are. Turn it off for a fast-growing shop, whose growth would be taken for a season.
     """
-    days = purchases(lines).groupBy("customer_id", day_number("invoice_date").alias("day"))
-    days = materialize(days.agg(F.sum("total_price").alias("spend")))
+    days = materialize(customer_days(lines).select("customer_id", "day", "revenue"))
     pace = _trading_pace(days, seasonal)
     customers = materialize(_purchase_histories(days, pace))
     buying, spending = PurchaseModel.fit(customers), SpendModel.fit(customers)
@@ -148,6 +146,20 @@ def lifetime_value(
     )
 
 
+def outlook_by_segment(values: DataFrame, segments: DataFrame) -> DataFrame:
+    """Total ``lifetime_value`` by segment. Unlike past revenue, it shows what is still there to be won or lost."""
+    return (
+        values.join(segments.select("customer_id", "segment"), "customer_id")
+        .groupBy("segment")
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum("active_probability").alias("expected_active_customers"),
+            F.sum("expected_revenue").alias("expected_revenue"),
+            F.sum("revenue_at_risk").alias("revenue_at_risk"),
+        )
+    )
+
+
 def _trading_pace(days: DataFrame, seasonal: bool) -> pd.Series:
     """For each calendar day from the first purchase to the last, the number of ordinary days it counts as."""
     buyers = pd.Series(dict(days.groupBy("day").count().collect()) or {0: 1})
@@ -165,7 +177,7 @@ def _purchase_histories(days: DataFrame, pace: pd.Series) -> DataFrame:
         .agg(
             F.count("*").alias("purchase_days"),
             (F.count("*") - 1).alias("repeats"),
-            F.sum("spend").alias("past_revenue"),
+            F.sum("revenue").alias("past_revenue"),
             (today - F.max("day")).alias("silent_days"),
             (F.max("time") - F.min("time")).alias("active_time"),
             (now - F.max("time")).alias("silent_time"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.functions.segment_rules import qualifies_for
 from lapsewatch.plans.models.clusters import cluster_customers, compare_group_counts
-from lapsewatch.plans.models.lifetime import lifetime_value
+from lapsewatch.plans.models.lifetime import lifetime_value, outlook_by_segment
 from lapsewatch.plans.models.outlook import predict_churn, predict_spend
 from lapsewatch.plans.models.recommendations import recommend, with_later_purchases
 from lapsewatch.plans.scoring.scores import score_lines, segment_lines
@@ -45,3 +45,9 @@ def upsell_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's expected revenue from each customer, and how much of it their silence has put in doubt."""
     return lifetime_value(read_table(spark, data_dir, "invoice_lines"), OutputFolder.for_one_run(spark, "lifetime"))
+
+
+def segment_revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next year's expected and endangered revenue by segment, to share out a retention budget."""
+    segments = segment_lines(read_table(spark, data_dir, "invoice_lines"))
+    return outlook_by_segment(customer_lifetime_value(spark, data_dir), segments)

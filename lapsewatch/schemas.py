@@ -58,6 +58,11 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in schema.items())
 
 
+def sql_text(text: str) -> str:
+    """Any text as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     """Pick the schema's columns by name, in its order and with its types."""
     return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in schema.items()))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.schemas import Schema, conform, ddl
-from lapsewatch.sources.folders import matching_paths
+from lapsewatch.sources.folders import MARK_COMPLETE, completed_folders
 from lapsewatch.sources.tables import empty_table
 
 # The number under which a job stores what it starts from; later batches have higher numbers.
@@ -64,8 +64,7 @@ class BatchTable:
 
     def _folders(self) -> list[_Folder]:
         folders = []
-        for marker in matching_paths(self.spark, self.location, "[0-9]*-*/_SUCCESS"):
-            path = marker.rpartition("/")[0]
+        for path in completed_folders(self.spark, self.location, "[0-9]*-*"):
             batch, kind = path.rpartition("/")[2].split("-")
             folders.append(_Folder(int(batch), kind, path))
         return sorted(folders)
@@ -84,8 +83,7 @@ class BatchTable:
         if batch < max(applied, default=OPENING_BATCH):
             raise ValueError(f"Batch {batch} is out of order: {self.location} is past it.")
         path = f"{self.location}/{batch:010d}-{kind}"
-        writer = conform(rows, self.schema).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        conform(rows, self.schema).write.mode("overwrite").options(**MARK_COMPLETE).parquet(path)
         return self._scan([path])
 
 

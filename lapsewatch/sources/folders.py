@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The write option that makes Spark mark a folder as complete, whatever the cluster's default.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, where all tasks see the same disk and memory."""
@@ -58,6 +61,11 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def completed_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The matching subfolders that Spark has finished writing."""
+    return [marker.rpartition("/")[0] for marker in matching_paths(spark, parent, f"{pattern}/_SUCCESS")]
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -12,7 +12,7 @@ from lapsewatch.plans.cleaning.lines import purchases
 from lapsewatch.plans.models.clusters import ClusterModel, cluster_customers, compare_group_counts
 from lapsewatch.plans.models.lifetime import PurchaseModel, SpendModel, lifetime_value
 from lapsewatch.plans.models.outlook import predict_churn, predict_spend
-from lapsewatch.plans.models.queries import upsell_recommendations
+from lapsewatch.plans.models.queries import customer_lifetime_value, segment_revenue_outlook, upsell_recommendations
 from lapsewatch.plans.models.recommendations import recommend
 from lapsewatch.plans.scoring.queries import rfm_scores
 from lapsewatch.schemas import METRICS, SCORES
@@ -190,3 +190,13 @@ def test_lifetime_value_predicts_a_held_out_half_year(spark, large_shop, output)
     assert customers.active_probability.between(0, 1).all()
     assert customers.expected_purchases.sum() == pytest.approx(customers.actual.sum(), rel=0.25)
     assert np.sqrt(np.mean((customers.expected_purchases - customers.actual) ** 2)) < 0.7 * customers.actual.std()
+
+
+def test_the_segment_outlook_totals_its_customers_and_sees_who_is_leaving(spark, medium_shop):
+    segments = run_sql(definition_sql("current_segments"), medium_shop).df()
+    customers = customer_lifetime_value(spark, medium_shop).toPandas().merge(segments, on="customer_id")
+    outlook = segment_revenue_outlook(spark, medium_shop).toPandas().set_index("segment")
+    for figure in ("expected_revenue", "revenue_at_risk"):
+        assert outlook[figure].to_dict() == pytest.approx(customers.groupby("segment")[figure].sum().to_dict())
+    still_active = outlook.expected_active_customers / outlook.customers
+    assert still_active["Champions"] > 0.9 and still_active["At Risk"] < 0.5

@@ -1,10 +1,11 @@
-"""Batch tables and the shared folder."""
+"""Batch tables, bucketed tables and the shared folder."""
 
 from types import SimpleNamespace
 
 import pytest
 
 from lapsewatch.sources.batch_tables import BatchTable, KeyedTable
+from lapsewatch.sources.bucketed_table import BucketedTable
 from lapsewatch.sources.folders import SHARED_FOLDER_SETTING, new_run_folder, shared_folder
 from tests.builders import frame
 from tests.comparison import rows_of
@@ -51,6 +52,23 @@ def test_upserts_and_withdrawals_with_and_without_snapshots(spark, tmp_path, sna
     assert len(list(tmp_path.glob("*-snapshot"))) == (snapshot_every == 2)
 
 
+def test_a_bucketed_table_is_joined_without_a_shuffle_even_after_the_catalog_is_lost(
+    spark, tmp_path, set_setting, capsys
+):
+    known_tables = {table.name for table in spark.catalog.listTables()}
+    BucketedTable(spark, str(tmp_path), SCHEMA, ["id"]).write_once(notes(spark, a=1, b=2, c=3))
+    (name,) = {table.name for table in spark.catalog.listTables()} - known_tables
+    spark.sql(f"DROP TABLE {name}")
+
+    set_setting("spark.sql.shuffle.partitions", "2")
+    set_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = BucketedTable(spark, str(tmp_path), SCHEMA, ["id"]).write_once(notes(spark, ignored=2))
+    joined = stored.join(notes(spark, x=2, y=3, z=4), "id", "left_semi")
+    joined.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert rows_of(joined) == [(2, "b"), (3, "c")]
+
+
 def test_run_folders_lie_in_the_shared_folder(spark):
     first, second = new_run_folder(spark, "job"), new_run_folder(spark, "job")
     assert first != second and first.startswith(spark.conf.get(SHARED_FOLDER_SETTING))

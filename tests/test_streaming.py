@@ -82,6 +82,15 @@ def test_a_stored_feed_is_replayed_in_several_batches(spark, small_shop, tmp_pat
     assert len(job.days.batches()) == CATCH_UP_BATCHES
 
 
+def test_a_feed_stored_in_many_files_is_replayed_without_a_copy(spark, tmp_path):
+    for line_id in range(9):
+        write_parquet(tmp_path / "invoice_feed.parquet" / f"{line_id}.parquet", [posted(line_id)], INVOICE_FEED)
+    query = CleanIngest(spark, str(tmp_path / "job")).start(replay_feed(spark, str(tmp_path)))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [3, 3, 3]
+    assert str(tmp_path) in query.lastProgress.sources[0].description
+
+
 def test_a_redelivery_horizon_loses_no_late_line(spark, awkward_shop, tmp_path, set_setting):
     set_setting(REDELIVERY_HORIZON_SETTING, "1 hour")
     rates = SlidingReturnRate(spark, str(tmp_path)).catch_up(replay_feed(spark, awkward_shop))
