@@ -38,8 +38,9 @@ class MetricsStore:
         self.totals = KeyedTable(spark, f"{location}/totals", _TOTALS, key=["customer_id"])
 
     def applied_batches(self) -> list[int]:
-        """The batches that the totals include."""
-        return self.totals.batches()
+        """The batches that the totals include, even those whose superseded totals have been cleared away."""
+        latest = max(self.totals.batches(), default=OPENING_BATCH - 1)
+        return [batch for batch in (OPENING_BATCH, *self.merged_invoices.batches()) if batch <= latest]
 
     def start_from(self, history: DataFrame) -> None:
         """Store the totals of the raw history lines, unless the store has been started."""
