@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGE = Path(__file__).parent
+_SUBJECTS = [*sorted(path.parent for path in _PACKAGE.glob("plans/*/queries.py")), _PACKAGE / "streaming"]
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of the package's ``queries`` modules, by name."""
+    """Every public function of the retention subjects' ``queries`` modules, by name."""
     found = {}
-    for path in sorted(_PACKAGE.rglob("queries.py")):
-        module = importlib.import_module(".".join(path.relative_to(_PACKAGE.parent).with_suffix("").parts))
+    for subject in _SUBJECTS:
+        module = importlib.import_module(".".join([*subject.relative_to(_PACKAGE.parent).parts, "queries"]))
         for name, member in vars(module).items():
             if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = member
@@ -30,7 +31,7 @@ def definition_sql(name: str) -> str | None:
 
     The text comes from ``sql/NAME.sql`` beside the query, where ``{{other}}`` stands for another such file.
     """
-    path = next(_PACKAGE.rglob(f"sql/{name}.sql"), None)
+    path = next((path for subject in _SUBJECTS for path in subject.glob(f"sql/{name}.sql")), None)
     if path is None:
         return None
     return _INCLUDE.sub(lambda include: f"(\n{definition_sql(include[1])})", path.read_text(encoding="utf-8"))

@@ -16,13 +16,41 @@ _BYTES_PER_VALUE = 24
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute and measure one side of a join, and mark it for broadcast only if it is under the limit.
 
-    A larger side comes back unmarked. The join then shuffles, and adaptive execution splits the
-    partitions of hot keys.
+    A larger side comes back unmarked and the join shuffles. Where the other side may have a hot
+    key, use ``Lookup`` instead.
     """
     lookup = materialize(lookup)
-    row_bytes = sum(map(_variable_bytes, lookup.schema), F.lit(_BYTES_PER_VALUE * len(lookup.columns)))
-    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(lookup) if size <= BROADCAST_LIMIT_BYTES else lookup
+    return F.broadcast(lookup) if _is_small(lookup) else lookup
+
+
+class Lookup:
+    """A table with few rows per key, computed once, for joining to rows whose keys may be hot.
+
+    It is broadcast if its measured size is under the limit. Otherwise the join shuffles, and the
+    rows of each hot key, null included, are split over several tasks.
+    """
+
+    def __init__(self, table: DataFrame, *keys: str):
+        self.table = materialize(table)
+        self._keys = list(keys)
+        self._small = _is_small(self.table)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """``rows`` joined to the table by an inner, left, semi or anti join. A shuffling join reads them twice."""
+        if self._small:
+            return rows.join(F.broadcast(self.table), self._keys, how)
+        key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in self._keys))
+        hot_keys = _hot_keys(rows.select(key_hash.alias("_key_hash")))
+        parts = F.coalesce("_parts", F.lit(1))
+
+        def with_part(side: DataFrame, part: Column) -> DataFrame:
+            marked = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
+            return marked.withColumn("_part", part).drop("_key_hash", "_parts")
+
+        # The partition number also splits rows that are equal, and a retried task repeats it.
+        split = with_part(rows, F.spark_partition_id() % parts)
+        copied = with_part(self.table, F.explode(F.sequence(F.lit(0), parts - 1)))
+        return split.join(copied, [*self._keys, "_part"], how).drop("_part")
 
 
 def constants(values: Row, schema: StructType) -> dict[str, Column]:
@@ -37,6 +65,23 @@ def attach(rows: DataFrame, summary: DataFrame, groups: Sequence[str] = ()) -> D
     return rows.withColumns(constants(summary.first(), summary.schema))
 
 
+def _is_small(table: DataFrame) -> bool:
+    row_bytes = sum(map(_variable_bytes, table.schema), F.lit(_BYTES_PER_VALUE * len(table.columns)))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+
+
+def _hot_keys(key_hashes: DataFrame) -> DataFrame:
+    """The keys with more than half a task's share of the rows, and into how many parts to split each.
+
+    There are at most two such keys per shuffle partition, so they can be broadcast.
+    """
+    counts = materialize(key_hashes.groupBy("_key_hash").count())
+    tasks = int(key_hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part_rows = max((counts.agg(F.sum("count")).first()[0] or 0) / (2 * tasks), 1)
+    parts = F.ceil(F.col("count") / part_rows).cast("int")
+    return F.broadcast(counts.where(parts > 1).select("_key_hash", parts.alias("_parts")))
+
+
 def _variable_bytes(field: StructField) -> Column | int:
     if isinstance(field.dataType, (StringType, BinaryType, ArrayType, StructType)):
         return F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
