@@ -3,7 +3,9 @@
 Conditions are SQL text, so the catalog view and the DataFrame jobs are built from one definition.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.arithmetic import ColumnOrName
 from lapsewatch.functions.money import to_pennies
+from lapsewatch.schemas import sql_text
 
 
 class Rule(NamedTuple):
@@ -61,26 +64,40 @@ AT_RISK_SEGMENTS = (*URGENT_SEGMENTS, "Hibernating")
 # Days of silence after which a customer counts as lapsed.
 LAPSE_DAYS = 90
 
+LABELS = {"segment": "string", "segment_priority": "int", "recommended_action": "string", "revenue_tier": "string"}
 
-def label_definitions(
-    segment_rules: Sequence[Rule] = SEGMENT_RULES, action_rules: Sequence[Rule] = ACTION_RULES
-) -> dict[str, str]:
-    """The SQL expression of each label column, over the columns of the score table."""
-    priorities = [(place, rule.condition) for place, rule in enumerate(segment_rules, start=1)]
-    tiers = [(tier, f"monetary >= {floor}") for tier, floor in TIER_FLOORS.items()]
-    return {
-        "segment": _first_match(segment_rules, FALLBACK_SEGMENT),
-        "segment_priority": _first_match(priorities, len(segment_rules) + 1),
-        "recommended_action": _first_match(action_rules, FALLBACK_ACTION),
-        "revenue_tier": _first_match(tiers, FALLBACK_TIER),
-    }
 
+@dataclass(frozen=True)
+class RuleBook:
+    """Everything that decides a customer's labels. Each part defaults to the one in use."""
 
-def labels(
-    segment_rules: Sequence[Rule] = SEGMENT_RULES, action_rules: Sequence[Rule] = ACTION_RULES
-) -> dict[str, Column]:
+    segments: Sequence[Rule] = SEGMENT_RULES
+    actions: Sequence[Rule] = ACTION_RULES
+    tier_floors: Mapping[str, int | Decimal] = field(default_factory=TIER_FLOORS.copy)
+
+    def definitions(self, literal: Callable[[str], str] = sql_text) -> dict[str, str]:
+        """The SQL expression of each label column over the score table, with texts written by ``literal``."""
+
+        def labelled(rules: Iterable[Rule], fallback: str) -> str:
+            return _first_match([(literal(label), condition) for label, condition in rules], literal(fallback))
+
+        priorities = [(place, rule.condition) for place, rule in enumerate(self.segments, start=1)]
+        tiers = sorted(self.tier_floors, key=self.tier_floors.get, reverse=True)
+        tier_rules = [Rule(tier, f"monetary >= {Decimal(self.tier_floors[tier]):f}") for tier in tiers]
+        return {
+            "segment": labelled(self.segments, FALLBACK_SEGMENT),
+            "segment_priority": _first_match(priorities, len(self.segments) + 1),
+            "recommended_action": labelled(self.actions, FALLBACK_ACTION),
+            "revenue_tier": labelled(tier_rules, FALLBACK_TIER),
+        }
+
+
+RULES_IN_USE = RuleBook()
+
+
+def labels(rules: RuleBook = RULES_IN_USE) -> dict[str, Column]:
     """The four label columns, ready for ``scores.withColumns``."""
-    return {name: F.expr(sql) for name, sql in label_definitions(segment_rules, action_rules).items()}
+    return {name: F.expr(sql) for name, sql in rules.definitions().items()}
 
 
 def promoted(rules: Sequence[Rule], label: str) -> list[Rule]:
@@ -117,6 +134,6 @@ def quadrant(days: int = LAPSE_DAYS, pounds: int = 1000) -> Column:
     return F.when(F.col("monetary") >= pounds, large_buyer).otherwise(small_buyer)
 
 
-def _first_match(rules: Iterable[tuple[str | int, str]], fallback: str | int) -> str:
-    branches = " ".join(f"WHEN {condition} THEN {label!r}" for label, condition in rules)
-    return f"CASE {branches} ELSE {fallback!r} END"
+def _first_match(results: Sequence[tuple[str | int, str]], fallback: str | int) -> str:
+    branches = " ".join(f"WHEN {condition} THEN {result}" for result, condition in results)
+    return f"CASE {branches} ELSE {fallback} END" if results else str(fallback)

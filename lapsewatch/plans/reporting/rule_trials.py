@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.arithmetic import total
 from lapsewatch.functions.money import penny_total
-from lapsewatch.functions.segment_rules import ACTION_RULES, FALLBACK_SEGMENT, SEGMENT_RULES, labels, promoted
+from lapsewatch.functions.segment_rules import ACTION_RULES, FALLBACK_SEGMENT, SEGMENT_RULES, RuleBook, labels, promoted
 from lapsewatch.schemas import SCORE_DIGITS, TOP_SCORE
 from lapsewatch.sources.tables import small_table
 
@@ -60,7 +60,7 @@ def rule_coverage(scores: DataFrame, rules: DataFrame) -> DataFrame:
 
 def promotion_impact(scores: DataFrame, segment: str, action: str) -> DataFrame:
     """Who would get another segment or action if the named segment rule and action rule were tried first."""
-    proposed = labels(promoted(SEGMENT_RULES, segment), promoted(ACTION_RULES, action))
+    proposed = labels(RuleBook(promoted(SEGMENT_RULES, segment), promoted(ACTION_RULES, action)))
     compared = scores.withColumns(labels()).withColumns(
         {"proposed_segment": proposed["segment"], "proposed_action": proposed["recommended_action"]}
     )

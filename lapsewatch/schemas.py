@@ -1,5 +1,6 @@
 """Column names and Spark SQL types of the tables that the jobs exchange."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -59,8 +60,15 @@ def ddl(schema: Schema) -> str:
 
 
 def sql_text(text: str) -> str:
-    """Any text as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Any text as a Spark SQL string literal. A dollar sign is escaped too, or ``${...}`` would be substituted."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def plain_name(name: str, kind: str) -> str:
+    """The name of a database, table or view, if it can stand in SQL text as it is."""
+    if not re.fullmatch(r"\w+", name, re.ASCII):
+        raise ValueError(f"A {kind} name may hold only letters, digits and underscores, unlike {name!r}.")
+    return name
 
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:

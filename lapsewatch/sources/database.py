@@ -1,4 +1,4 @@
-"""The score table in a relational database, over JDBC."""
+"""The score table and its segment view in a relational database, over JDBC."""
 
 import logging
 from collections.abc import Iterator
@@ -7,7 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.schemas import SCORES, conform
+from lapsewatch.functions.segment_rules import LABELS, RULES_IN_USE, RuleBook
+from lapsewatch.schemas import SCORES, Schema, conform, plain_name
 from lapsewatch.sources.folders import runs_in_one_process, unique_name
 from lapsewatch.sources.warehouse import SCORE_TABLE
 
@@ -15,7 +16,9 @@ log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.lapsewatch.database"
 IN_PROCESS_URL = "jdbc:derby:memory:lapsewatch"
+DATABASE_VIEW = "vw_customer_segments"
 ROWS_PER_INSERT = 1000
+DEFAULT_CONNECTIONS = 4
 
 # Per kind of database, the connection properties that create a missing database and speed up batched inserts.
 _CONNECTION_PROPERTIES = {
@@ -23,7 +26,14 @@ _CONNECTION_PROPERTIES = {
     "mariadb": {"createDatabaseIfNotExist": "true"},
     "mysql": {"createDatabaseIfNotExist": "true", "rewriteBatchedStatements": "true"},
 }
+_MYSQL_KINDS = ("mysql", "mariadb")
 _COLUMNS = ", ".join(f"{name} {kind} NOT NULL" for name, kind in {**SCORES, "rfm_segment": "varchar(3)"}.items())
+_NAMES = ", ".join(SCORES)
+_DERBY_VIEWS_OF_TABLE = """
+    SELECT t.tablename, v.viewdefinition FROM sys.sysviews v JOIN sys.systables t ON t.tableid = v.tableid
+    WHERE v.tableid IN (
+        SELECT dependentid FROM sys.sysdepends JOIN sys.systables p ON p.tableid = providerid WHERE p.tablename = '{}'
+    )"""
 
 
 @dataclass(frozen=True)
@@ -34,60 +44,118 @@ class ScoreDatabase:
     url: str = field(repr=False)
     user: str | None = None
     password: str | None = field(default=None, repr=False)
-    connections: int = 4
+    connections: int = DEFAULT_CONNECTIONS
+    table: str = SCORE_TABLE
+    view: str = DATABASE_VIEW
+
+    def __post_init__(self):
+        plain_name(self.table, "table")
+        plain_name(self.view, "view")
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "ScoreDatabase":
-        """Read ``spark.lapsewatch.database.url``, ``.user`` and ``.password``.
+    def from_settings(cls, spark: SparkSession, table: str = SCORE_TABLE) -> "ScoreDatabase":
+        """Read ``spark.lapsewatch.database.url``, ``.user``, ``.password`` and ``.connections``.
 
         Without a URL, a local session gets an in-memory database that only its own process sees.
         """
         url, user, password = (spark.conf.get(f"{SETTINGS_PREFIX}.{key}", None) for key in ("url", "user", "password"))
         if url is None and not runs_in_one_process(spark):
             raise ValueError(f"Set {SETTINGS_PREFIX}.url to a database that all executors can reach.")
-        return cls(spark, url or IN_PROCESS_URL, user, password)
+        connections = int(spark.conf.get(f"{SETTINGS_PREFIX}.connections", str(DEFAULT_CONNECTIONS)))
+        return cls(spark, url or IN_PROCESS_URL, user, password, connections, table)
 
     def replace_scores(self, scores: DataFrame) -> int:
-        """Replace the table's rows and return how many were loaded.
+        """Replace the table and return how many rows were loaded.
 
-        Executors fill a staging table, and one transaction moves its rows over, so the dashboard
-        never sees a partial load. A task that is retried after committing has staged its rows
-        twice, which is why the move takes distinct rows.
+        Executors fill a staging table, which then takes the table's place in one step, so the dashboard
+        never sees a partial load and views of the table keep working.
         """
-        staging = unique_name(SCORE_TABLE)
-        with self._transaction() as statement:
-            if not _has_table(statement.getConnection(), SCORE_TABLE):
-                statement.executeUpdate(f"CREATE TABLE {SCORE_TABLE} ({_COLUMNS}, PRIMARY KEY (customer_id))")
-            statement.executeUpdate(f"CREATE TABLE {staging} ({_COLUMNS})")
-        try:
+        with self._new_table() as staging, self._new_table() as spare:
             writer = conform(scores, SCORES).write.options(batchsize=ROWS_PER_INSERT, numPartitions=self.connections)
             writer.jdbc(self.url, staging, "append", self._properties())
             with self._transaction() as statement:
-                statement.executeUpdate(f"DELETE FROM {SCORE_TABLE}")
-                names = ", ".join(SCORES)
-                loaded = statement.executeLargeUpdate(
-                    f"INSERT INTO {SCORE_TABLE} ({names}) SELECT DISTINCT {names} FROM {staging}"
-                )
-        finally:
-            with self._transaction() as statement:
-                statement.executeUpdate(f"DROP TABLE {staging}")
-        log.info("Loaded %d rows into %s", loaded, SCORE_TABLE)
-        return loaded
+                ((staged, loaded),) = _pairs(statement, f"SELECT count(*), count(DISTINCT customer_id) FROM {staging}")
+                if staged != loaded:
+                    # A task that was retried after committing has staged its rows twice.
+                    statement.executeUpdate(f"INSERT INTO {spare} SELECT DISTINCT {_NAMES} FROM {staging}")
+                self._swap_in(statement, staging if staged == loaded else spare)
+        log.info("Loaded %s rows into %s", loaded, self.table)
+        return int(loaded)
+
+    def publish_view(self, rules: RuleBook = RULES_IN_USE) -> None:
+        """Create or replace the view that labels the table. It stores no rows, and needs no Spark to be read."""
+        labels = ", ".join(f"{sql} AS {name}" for name, sql in rules.definitions(self._text).items())
+        definition = f"VIEW {self.view} AS SELECT {_NAMES}, {labels} FROM {self.table}"
+        with self._transaction() as statement:
+            if self._kind != "derby":
+                statement.executeUpdate(f"CREATE OR REPLACE {definition}")
+                return
+            if _exists(statement, self.view):
+                statement.executeUpdate(f"DROP VIEW {self.view}")
+            statement.executeUpdate(f"CREATE {definition}")
 
     def scores(self) -> DataFrame:
-        """Read the table back, one range of customer ids per connection."""
+        """Read the table back."""
+        return self._read(self.table, SCORES)
+
+    def segments(self) -> DataFrame:
+        """Read the table through the database's view."""
+        return self._read(self.view, {**SCORES, **LABELS})
+
+    @property
+    def _kind(self) -> str:
+        return self.url.split(":")[1]
+
+    def _read(self, name: str, schema: Schema) -> DataFrame:
+        """One range of customer ids per connection."""
         with self._transaction() as statement:
-            bounds = statement.executeQuery(f"SELECT min(customer_id), max(customer_id) FROM {SCORE_TABLE}")
-            bounds.next()
-            lowest, highest = bounds.getLong(1), bounds.getLong(2)
+            (bounds,) = _pairs(statement, f"SELECT min(customer_id), max(customer_id) FROM {self.table}")
+        lowest, highest = (int(bound or 0) for bound in bounds)
         rows = self.spark.read.jdbc(
-            self.url, SCORE_TABLE, "customer_id", lowest, highest, self.connections, properties=self._properties()
+            self.url, name, "customer_id", lowest, highest, self.connections, properties=self._properties()
         )
-        return conform(rows, SCORES)
+        return conform(rows, schema)
+
+    def _swap_in(self, statement, loaded: str) -> None:
+        """Rename the loaded table into place. A database whose renaming is not known here gets its rows copied."""
+        if not _exists(statement, self.table):
+            statement.executeUpdate(f"CREATE TABLE {self.table} ({_COLUMNS}, PRIMARY KEY (customer_id))")
+        steps = [f"ALTER TABLE {loaded} ADD PRIMARY KEY (customer_id)"]
+        if self._kind in _MYSQL_KINDS:
+            retired = unique_name("retired")
+            steps += [f"RENAME TABLE {self.table} TO {retired}, {loaded} TO {self.table}", f"DROP TABLE {retired}"]
+        elif self._kind == "derby":
+            # Derby ties a view to the table itself, not to its name, but changes both in one transaction.
+            views = dict(_pairs(statement, _DERBY_VIEWS_OF_TABLE.format(self.table.upper())))
+            steps += [f'DROP VIEW "{name}"' for name in views]
+            steps += [f"DROP TABLE {self.table}", f"RENAME TABLE {loaded} TO {self.table}", *views.values()]
+        else:
+            steps = [f"DELETE FROM {self.table}", f"INSERT INTO {self.table} ({_NAMES}) SELECT {_NAMES} FROM {loaded}"]
+        for step in steps:
+            statement.executeUpdate(step)
+
+    def _text(self, label: str) -> str:
+        """A string literal. Derby would pad the literals of one CASE to equal length."""
+        escaped = label.replace("\\", "\\\\") if self._kind in _MYSQL_KINDS else label
+        literal = "'" + escaped.replace("'", "''") + "'"
+        return f"CAST({literal} AS VARCHAR({len(label.encode()) + 1}))" if self._kind == "derby" else literal
 
     def _properties(self) -> dict[str, str]:
         credentials = {name: value for name, value in (("user", self.user), ("password", self.password)) if value}
-        return {**_CONNECTION_PROPERTIES.get(self.url.split(":")[1], {}), **credentials}
+        return {**_CONNECTION_PROPERTIES.get(self._kind, {}), **credentials}
+
+    @contextmanager
+    def _new_table(self) -> Iterator[str]:
+        """An empty table of this run's own, which is dropped afterwards unless it has been renamed."""
+        name = unique_name("staged")
+        with self._transaction() as statement:
+            statement.executeUpdate(f"CREATE TABLE {name} ({_COLUMNS})")
+        try:
+            yield name
+        finally:
+            with self._transaction() as statement:
+                if _exists(statement, name):
+                    statement.executeUpdate(f"DROP TABLE {name}")
 
     @contextmanager
     def _transaction(self) -> Iterator:
@@ -108,7 +176,19 @@ class ScoreDatabase:
             connection.close()
 
 
-def _has_table(connection, name: str) -> bool:
+def _pairs(statement, query: str) -> list[tuple[str | None, str | None]]:
+    """The few rows of a two-column query, as text."""
+    result, rows = statement.executeQuery(query), []
+    while result.next():
+        rows.append((result.getString(1), result.getString(2)))
+    return rows
+
+
+def _exists(statement, name: str) -> bool:
+    connection = statement.getConnection()
     catalog = connection.getMetaData()
-    stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
-    return catalog.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None).next()
+    if catalog.storesUpperCaseIdentifiers():
+        name = name.upper()
+    elif catalog.storesLowerCaseIdentifiers():
+        name = name.lower()
+    return catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None).next()

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.arithmetic import ratio, rounded_quotient, share
 from lapsewatch.functions.money import currency_text, thousands_text, to_pennies
 from lapsewatch.functions.periods import moment, month_label, month_number, seconds_between, whole_periods
-from lapsewatch.functions.segment_rules import ACTION_RULES, SEGMENT_RULES, labels, promoted, quadrant, revenue_tier
+from lapsewatch.functions.segment_rules import (
+    ACTION_RULES,
+    SEGMENT_RULES,
+    RuleBook,
+    labels,
+    promoted,
+    quadrant,
+    revenue_tier,
+)
 from lapsewatch.schemas import SCORES
 from tests.builders import frame, score
 
@@ -98,7 +106,7 @@ def test_each_rule_wins_its_share_of_the_score_grid(every_combination):
 
 def test_hidden_rules_fire_once_promoted(every_combination):
     rules = promoted(SEGMENT_RULES, "Cannot Lose Them"), promoted(ACTION_RULES, "VIP Win-Back Offer")
-    labelled = every_combination.withColumns(labels(*rules))
+    labelled = every_combination.withColumns(labels(RuleBook(*rules)))
     assert labelled.where("segment = 'Cannot Lose Them' AND recommended_action = 'VIP Win-Back Offer'").count() == 8
 
 

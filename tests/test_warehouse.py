@@ -4,11 +4,13 @@ import logging
 
 import pytest
 
+from lapsewatch.functions.segment_rules import SEGMENT_RULES, Rule, RuleBook, labels
 from lapsewatch.plans.reporting.reports import score_and_report
 from lapsewatch.plans.warehouse.constraints import InvalidScoresError, require_valid
 from lapsewatch.plans.warehouse.merge import MergedScoreTable
 from lapsewatch.plans.warehouse.restore import restore_from_audit
-from lapsewatch.schemas import SCORES
+from lapsewatch.plans.warehouse.rule_sets import publish_rule_sets
+from lapsewatch.schemas import DRAFT_RULES, SCORES
 from lapsewatch.sources.database import SETTINGS_PREFIX, ScoreDatabase
 from lapsewatch.sources.warehouse import Warehouse
 from tests.builders import frame, line, score, write_parquet
@@ -130,12 +132,40 @@ def test_a_database_load_replaces_all_rows_or_none(spark, old_scores, new_scores
     assert rows_of(database.scores()) == rows_of(new_scores)
 
 
+def test_the_databases_view_follows_its_own_table_through_loads(spark, old_scores, new_scores):
+    outlets, other = (ScoreDatabase(spark, "jdbc:derby:memory:views", table=name) for name in ("outlets", "other"))
+    rules = RuleBook([Rule("Manager's \\ pick", "r_score = 5"), *SEGMENT_RULES], tier_floors={"Gold": 100})
+    outlets.replace_scores(old_scores)
+    outlets.publish_view()
+    outlets.publish_view(rules)
+    outlets.replace_scores(new_scores)
+    other.replace_scores(old_scores)
+    assert rows_of(outlets.segments()) == rows_of(new_scores.withColumns(labels(rules)))
+
+
+def test_each_rule_set_gets_a_view_of_its_own_whatever_it_is_called(spark, tmp_path, old_scores, new_scores):
+    warehouse = Warehouse(spark, "trials", str(tmp_path), table="outlet_scores")
+    awkward = "it's \"${user.home}\" \\ {x} 😀\n"
+    drafts = [(2, "Plan", 1, awkward, 5), (1, "Plan", 1, "none", 9), (3, "plan", 7, "all", None)]
+    drafts = frame(spark, [dict(zip(DRAFT_RULES, draft)) for draft in drafts], DRAFT_RULES)
+    warehouse.replace_scores(old_scores)
+    views = publish_rule_sets(warehouse, drafts)
+    assert publish_rule_sets(warehouse, drafts.where("rule_id = 3")) == {"plan": views["plan"]}
+    warehouse.replace_scores(new_scores)
+    assert rows_of(warehouse.segments(views["Plan"]), "customer_id", "segment", "segment_priority")[:2] == [
+        (2, awkward, 2),
+        (3, "Others", 3),
+    ]
+    assert rows_of(warehouse.segments(views["plan"]), "segment") == [("all",)] * 3
+
+
 def test_the_connection_comes_from_settings_and_the_password_is_never_shown(spark, old_scores, set_setting, caplog):
     # These credentials are made up for the test.
     for name, value in {"url": "jdbc:derby:memory:configured", "user": "app", "password": "made-up-word"}.items():
         set_setting(f"{SETTINGS_PREFIX}.{name}", value)
+    set_setting(f"{SETTINGS_PREFIX}.connections", "2")
     database = ScoreDatabase.from_settings(spark)
     with caplog.at_level(logging.INFO, "lapsewatch"):
         database.replace_scores(old_scores)
-    assert database.password == "made-up-word" and "Loaded 3 rows" in caplog.text
+    assert (database.password, database.connections) == ("made-up-word", 2) and "Loaded 3 rows" in caplog.text
     assert "made-up-word" not in caplog.text + repr(database)
