@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.periods import moment
 from lapsewatch.operators.lookups import broadcast_if_small
+from lapsewatch.operators.ranges import covering_ranges
 from lapsewatch.schemas import METRICS, SCORES, ddl
 from lapsewatch.sources.datasets import OutputFolder
 
@@ -35,9 +36,10 @@ class ScoreLookups:
         return self.folder.read(f"by_{column}", ddl(SCORES)).where(F.col(column).between(lowest, highest))
 
     def for_customers(self, customers: DataFrame) -> DataFrame:
-        """The rows of the given ``customer_id`` values."""
+        """The rows of the given ``customer_id`` values. The scan skips the stretches of ids between them."""
         wanted = broadcast_if_small(customers.select("customer_id").dropna().distinct())
-        return self.folder.read("by_customer_id", ddl(SCORES)).join(wanted, "customer_id", "left_semi")
+        nearby = covering_ranges(wanted, "customer_id").contain("customer_id")
+        return self.folder.read("by_customer_id", ddl(SCORES)).where(nearby).join(wanted, "customer_id", "left_semi")
 
     def answer(self, customers: DataFrame, ranges: Mapping[str, tuple] = STANDARD_RANGES) -> DataFrame:
         """The customer lookup and the range lookups together, each row under its ``lookup_name``."""

@@ -5,20 +5,22 @@ afterwards. A job that stops midway therefore leaves the table as it was, a batc
 again has no effect, and a retry can read the table as it stood before its own batch.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.schemas import Schema, conform, ddl
-from lapsewatch.sources.folders import MARK_COMPLETE, completed_folders
+from lapsewatch.sources.folders import MARK_COMPLETE, completed_folders, folder_bytes
 from lapsewatch.sources.tables import empty_table
 
 # The number under which a job stores what it starts from; later batches have higher numbers.
 OPENING_BATCH = 0
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+MAX_RUNS = 8
+
+_CHANGES, _SNAPSHOT, _MERGED = "changes", "snapshot", "since"
 
 
 class _Folder(NamedTuple):
@@ -26,105 +28,162 @@ class _Folder(NamedTuple):
     kind: str
     path: str
 
+    @property
+    def first_batch(self) -> int:
+        """The folder takes the place of all earlier ones from this batch on."""
+        if self.kind.startswith(_MERGED):
+            return int(self.kind.removeprefix(_MERGED))
+        return self.batch if self.kind == _CHANGES else OPENING_BATCH
+
 
 class BatchTable:
-    """A table that each batch appends to or replaces."""
+    """A table that each batch appends to or replaces. It has one writer, which lists its folders only once."""
 
     def __init__(self, spark: SparkSession, location: str, schema: Schema):
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = schema
+        self._known: list[_Folder] = []
 
     def batches(self) -> list[int]:
         """The numbers of the batches that have been applied, ascending."""
-        return [folder.batch for folder in self._folders()]
+        return sorted({folder.batch for folder in self._folders()})
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add the batch's rows, and return them as stored."""
-        return self._write(rows, batch, _CHANGES)
+        return self._apply(rows, batch, _CHANGES)
 
     def replace(self, rows: DataFrame, batch: int) -> DataFrame:
         """Make the batch's rows the whole table, and return them as stored."""
-        return self._write(rows, batch, _SNAPSHOT)
-
-    def live_paths(self, through: int | None = None) -> list[str]:
-        """The folders that make up the table after batch ``through``: the last snapshot and what followed it."""
-        paths: list[str] = []
-        for folder in self._folders():
-            if through is not None and folder.batch > through:
-                break
-            if folder.kind == _SNAPSHOT:
-                paths.clear()
-            paths.append(folder.path)
-        return paths
+        return self._apply(rows, batch, _SNAPSHOT)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it stood after batch ``through``; by default, as it stands now."""
-        return self._scan(self.live_paths(through))
-
-    def _folders(self) -> list[_Folder]:
-        folders = []
-        for path in completed_folders(self.spark, self.location, "[0-9]*-*"):
-            batch, kind = path.rpartition("/")[2].split("-")
-            folders.append(_Folder(int(batch), kind, path))
-        return sorted(folders)
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
+        return self._scan(self._live(through))
+
+    def _live(self, through: int | None) -> list[_Folder]:
+        """The folders that make up the table after batch ``through``, oldest first."""
+        live: list[_Folder] = []
+        for folder in reversed(self._folders(through)):
+            if through is None or folder.batch <= through:
+                live.append(folder)
+                through = folder.first_batch - 1
+        return live[::-1]
+
+    def _folders(self, through: int | None = None) -> list[_Folder]:
+        """All folders, listed anew unless those up to batch ``through`` are known already."""
+        if through is None or not self._known or self._known[-1].batch < through:
+            paths = completed_folders(self.spark, self.location, "[0-9]*-*")
+            names = (path.rpartition("/")[2].split("-") for path in paths)
+            self._known = sorted(_Folder(int(batch), kind, path) for (batch, kind), path in zip(names, paths))
+        return self._known
+
+    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
+        if not folders:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
+        return self.spark.read.schema(ddl(self.schema)).parquet(*(folder.path for folder in folders))
+
+    def _apply(self, rows: DataFrame, batch: int, kind: str) -> DataFrame:
+        folders = self._folders(batch - 1)
+        if not folders or folders[-1].batch < batch:
+            return self._write(rows, batch, kind)
+        applied = [folder for folder in folders if folder.batch == batch]
+        if not applied:
+            raise ValueError(f"Batch {batch} is out of order: {self.location} is past it.")
+        # A stream's stateful operators commit only when their batch is read to the end.
+        rows.write.format("noop").mode("append").save()
+        return self._scan(applied[:1])
 
     def _write(self, rows: DataFrame, batch: int, kind: str) -> DataFrame:
-        applied = {folder.batch: folder.path for folder in self._folders()}
-        if batch in applied:
-            # A stream's stateful operators commit only when their batch is read to the end.
-            rows.write.format("noop").mode("append").save()
-            return self._scan([applied[batch]])
-        if batch < max(applied, default=OPENING_BATCH):
-            raise ValueError(f"Batch {batch} is out of order: {self.location} is past it.")
-        path = f"{self.location}/{batch:010d}-{kind}"
-        conform(rows, self.schema).write.mode("overwrite").options(**MARK_COMPLETE).parquet(path)
-        return self._scan([path])
+        folder = _Folder(batch, kind, f"{self.location}/{batch:010d}-{kind}")
+        conform(rows, self.schema).write.mode("overwrite").options(**MARK_COMPLETE).parquet(folder.path)
+        self._known = sorted([*self._known, folder])
+        return self._scan([folder])
+
+
+class SortedLog(BatchTable):
+    """An append-only table of which a batch can read just the part that it needs.
+
+    Files are sorted by ``sort_by``, so a filter on that column skips the other row groups and pages.
+    Beyond ``max_runs`` folders, the newest are merged with each older one that is no larger than they
+    are together. The folders to read so stay few, and old rows are rewritten ever more rarely.
+    ``condense`` may shrink the rows of a merge, as long as readers cannot tell.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: Schema,
+        sort_by: str,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        max_runs: int = MAX_RUNS,
+    ):
+        super().__init__(spark, location, schema)
+        self.sort_by = sort_by
+        self.condense = condense
+        self.max_runs = max_runs
+
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        stored = super().append(rows.sortWithinPartitions(self.sort_by), batch)
+        runs = self._live(batch)
+        if len(runs) > self.max_runs:
+            sizes, first = [folder_bytes(self.spark, run.path) for run in runs], len(runs) - 2
+            while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+                first -= 1
+            # The hash lets a very common value spread over several files.
+            merged = self.condense(self._scan(runs[first:])).select(*self.schema)
+            merged = merged.repartitionByRange(self.sort_by, F.xxhash64(*self.schema))
+            self._write(merged.sortWithinPartitions(self.sort_by), batch, f"{_MERGED}{runs[first].first_batch}")
+        return stored
 
 
 class KeyedTable:
     """A table with one row per key, in which a batch writes only the rows that it changes.
 
-    Readers take the newest version of each key. Every ``snapshot_every`` batches the whole table
-    is written out again, which bounds both the folders to read and the versions of any one key.
+    Readers take the newest version of each key. The versions form a ``SortedLog``, by default sorted by
+    the first key column, whose merges drop the superseded ones.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: Schema, key: Sequence[str], snapshot_every: int = 16
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: Schema,
+        key: Sequence[str],
+        sort_by: str | None = None,
+        max_runs: int = MAX_RUNS,
     ):
         self.schema = schema
         self.key = list(key)
-        self.snapshot_every = snapshot_every
-        self._versions = BatchTable(spark, location, {**schema, "_batch": "bigint", "_withdrawn": "boolean"})
+        versioned = {**schema, "_batch": "bigint", "_withdrawn": "boolean"}
+        self._versions = SortedLog(spark, location, versioned, sort_by or key[0], self._newest, max_runs)
 
     def batches(self) -> list[int]:
         """The numbers of the batches that have been applied, ascending."""
         return self._versions.batches()
 
-    def read(self, through: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table after batch ``through``, optionally only where its key columns occur in ``matching``."""
+    def read(
+        self, through: int | None = None, matching: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The table after batch ``through``, optionally only where its key columns occur in ``matching``.
+
+        ``where`` reaches the scan. If it admits a version of a row, it must admit all later ones.
+        """
         versions = self._versions.read(through)
+        if where is not None:
+            versions = versions.where(where)
         if matching is not None:
             versions = versions.join(matching, matching.columns, "left_semi")
-        return self._newest(versions).select(*self.schema)
+        return self._newest(versions).where("NOT _withdrawn").select(*self.schema)
 
     def upsert(self, rows: DataFrame, batch: int, withdrawing: DataFrame | None = None) -> None:
-        """Insert or update ``rows``. Keys in ``withdrawing`` leave the table unless ``rows`` has them too."""
+        """Insert or update ``rows``. The rows in ``withdrawing`` leave the table unless ``rows`` has their keys."""
         changes = conform(rows, self.schema).withColumn("_withdrawn", F.lit(False))
         if withdrawing is not None:
-            withdrawn = withdrawing.select(*self.key, F.lit(True).alias("_withdrawn"))
-            changes = changes.unionByName(withdrawn, allowMissingColumns=True)
-        changes = changes.withColumn("_batch", F.lit(batch))
-        if len(self._versions.live_paths(batch - 1)) < self.snapshot_every:
-            self._versions.append(changes, batch)
-        else:
-            self._versions.replace(self._newest(self._versions.read(batch - 1).unionByName(changes)), batch)
+            changes = changes.union(conform(withdrawing, self.schema).withColumn("_withdrawn", F.lit(True)))
+        self._versions.append(changes.withColumn("_batch", F.lit(batch)), batch)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_batch"), "_withdrawn")
-        return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1 AND NOT _withdrawn")
+        return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")

@@ -11,17 +11,18 @@ from lapsewatch.sources.tables import empty_table
 
 
 class BucketedTable:
-    """Parquet files hashed by ``key``, so that a join on it shuffles only the other side.
+    """Parquet files hashed by ``key``, so that a join on it shuffles only the other side, and sorted by ``sort_by``.
 
     Spark knows of buckets only through its catalog. Their number is kept in the folder's name, so
     a later session can register the table again even without a metastore.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: Schema, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, location: str, schema: Schema, key: Sequence[str], sort_by: str = ""):
         self.spark = spark
         self.location = absolute(spark, location)
         self.schema = schema
         self.key = list(key)
+        self.sort_by = sort_by or key[0]
 
     def write_once(self, rows: DataFrame) -> DataFrame:
         """Store rows that were just aggregated by the key, unless the table is complete already, and return it."""
@@ -30,8 +31,8 @@ class BucketedTable:
             settings = self.spark.conf
             initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
             buckets = int(initial or settings.get("spark.sql.shuffle.partitions"))
-            writer = conform(rows, self.schema).write.bucketBy(buckets, *self.key).options(**MARK_COMPLETE)
-            writer.saveAsTable(self._name(buckets), "parquet", "overwrite", path=self._folder(buckets))
+            writer = conform(rows, self.schema).write.bucketBy(buckets, *self.key).sortBy(self.sort_by)
+            writer.saveAsTable(self._name(buckets), "parquet", "overwrite", path=self._folder(buckets), **MARK_COMPLETE)
         return self.read()
 
     def read(self) -> DataFrame:

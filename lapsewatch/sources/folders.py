@@ -66,6 +66,12 @@ def completed_folders(spark: SparkSession, parent: str, pattern: str) -> list[st
     return [marker.rpartition("/")[0] for marker in matching_paths(spark, parent, f"{pattern}/_SUCCESS")]
 
 
+def folder_bytes(spark: SparkSession, location: str) -> int:
+    """The size of all files under the folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

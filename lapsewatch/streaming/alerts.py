@@ -1,17 +1,18 @@
 """Alerts for customers who go silent, and for written-off customers who come back."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.periods import DAY, moment, time_slot
+from lapsewatch.functions.periods import DAY, day_number, moment, time_slot
 from lapsewatch.functions.segment_rules import AT_RISK_SEGMENTS, LAPSE_DAYS, labels
 from lapsewatch.operators.lineage import materialize
 from lapsewatch.operators.lookups import broadcast_if_small
+from lapsewatch.operators.ranges import ID_CELL, covering_ranges
 from lapsewatch.plans.cleaning.lines import clean, purchases
 from lapsewatch.plans.scoring.metrics import customer_totals
 from lapsewatch.plans.scoring.scores import score_totals
 from lapsewatch.schemas import AMOUNT, PENNIES
-from lapsewatch.sources.batch_tables import OPENING_BATCH, BatchTable, KeyedTable
+from lapsewatch.sources.batch_tables import OPENING_BATCH, BatchTable, KeyedTable, SortedLog
 from lapsewatch.sources.feed import once_per_line
 from lapsewatch.streaming.job import HistoryStreamJob
 
@@ -26,7 +27,9 @@ LAPSE_ALERTS = {
     "lapsed_at": "timestamp_ntz",
     "returned_at": "timestamp_ntz",
 }
-_SPANS = {"customer_id": "bigint", "first_at": "timestamp_ntz", "last_at": "timestamp_ntz", "batch": "bigint"}
+_SPANS = {"customer_id": "bigint", "first_at": "timestamp_ntz", "last_at": "timestamp_ntz"}
+_LAST_DAYS = {"customer_id": "bigint", "day": "int"}
+_CLOCK = dict.fromkeys(("history_end", "previous_clock", "clock"), "timestamp_ntz")
 
 
 class WinBackAlerts(HistoryStreamJob):
@@ -69,48 +72,60 @@ class LapseAlerts(HistoryStreamJob):
     The clock is the latest purchase seen, so customers lapse without sending anything. A return
     closes the alert, and a late line that falls inside the silence withdraws it. Purchases within
     one slot of ``days`` days cannot have such a silence between them, so only each slot's first and
-    last are kept: a handful of rows per customer and year.
+    last are kept: a handful of rows per customer and year. They are sorted by customer; a second
+    table, sorted by day, tells whose silence has just run out.
     """
 
     def __init__(self, spark: SparkSession, location: str, days: int = LAPSE_DAYS):
         super().__init__(spark, location)
         self.silence = days * DAY
-        self.spans = BatchTable(spark, f"{location}/spans", _SPANS)
+        self.spans = SortedLog(spark, f"{location}/spans", _SPANS, sort_by="customer_id", condense=self._per_slot)
+        self.last_days = SortedLog(spark, f"{location}/last_days", _LAST_DAYS, sort_by="day")
+        self.clock = BatchTable(spark, f"{location}/clock", _CLOCK)
         self.alerts = KeyedTable(spark, f"{location}/alerts", LAPSE_ALERTS, key=["customer_id", "last_purchase"])
 
     def start_from(self, history: DataFrame) -> None:
-        if not self.spans.batches():
+        if not self.clock.batches():
             # Any earlier purchase was followed up, or had lapsed, before the history ended.
             last = purchases(history).groupBy("customer_id").agg(F.max("invoice_date").alias("last_at"))
-            spans = last.withColumns({"first_at": F.col("last_at"), "batch": F.lit(OPENING_BATCH)})
-            self.spans.append(spans, OPENING_BATCH)
+            spans = self._store(last.withColumn("first_at", F.col("last_at")), OPENING_BATCH)
+            self.clock.replace(spans.agg(*(F.max("last_at").alias(name) for name in _CLOCK)), OPENING_BATCH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Redeliveries move no first or last purchase, so they need not be remembered and dropped.
         return purchases(stream).selectExpr("customer_id", "invoice_date AS first_at", "invoice_date AS last_at")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.spans.append(self._per_slot(rows).withColumn("batch", F.lit(batch)), batch)
-        spans = self.spans.read(batch)
-        milestones = (OPENING_BATCH, batch - 1, batch)
-        clocks = (F.max(F.when(F.col("batch") <= through, F.col("last_at"))) for through in milestones)
-        history_end, previous_clock, clock = map(moment, spans.agg(*clocks).first())
+        arrived = self._store(self._per_slot(rows), batch)
+        history_end, previous_clock, clock = map(moment, self._advance_clock(arrived, batch))
+        due = F.col("day").between(day_number(previous_clock - self.silence), day_number(clock - self.silence))
+        changed = arrived.select("customer_id").union(self.last_days.read(batch).where(due).select("customer_id"))
+        affected = broadcast_if_small(changed.distinct())
+        nearby = covering_ranges(affected, "customer_id", ID_CELL).contain("customer_id")
 
         lapsed_at = F.col("last_at") + self.silence
-        changed = spans.where((F.col("batch") == batch) | lapsed_at.between(previous_clock, clock))
-        affected = broadcast_if_small(changed.select("customer_id").distinct())
         returned_at = F.lead("first_at").over(Window.partitionBy("customer_id").orderBy("slot"))
         alerts = (
-            self._per_slot(spans.join(affected, "customer_id", "left_semi"))
+            self._per_slot(self.spans.read(batch).where(nearby).join(affected, "customer_id", "left_semi"))
             .withColumns({"last_purchase": F.col("last_at"), "lapsed_at": lapsed_at, "returned_at": returned_at})
             .where(F.col("lapsed_at") < F.coalesce("returned_at", clock))
             .where(history_end.isNull() | (F.col("lapsed_at") > history_end))
         )
-        self.alerts.upsert(alerts, batch, withdrawing=self.alerts.read(batch - 1, matching=affected))
+        self.alerts.upsert(alerts, batch, withdrawing=self.alerts.read(batch - 1, matching=affected, where=nearby))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def _store(self, spans: DataFrame, batch: int) -> DataFrame:
+        stored = self.spans.append(spans, batch)
+        self.last_days.append(stored.withColumn("day", day_number("last_at")), batch)
+        return stored
+
+    def _advance_clock(self, arrived: DataFrame, batch: int) -> Row:
+        readings = self.clock.read(batch - 1).unionByName(arrived.select("last_at"), allowMissingColumns=True)
+        advanced = readings.agg(F.max("history_end"), F.max("clock"), F.max(F.greatest("clock", "last_at")))
+        return self.clock.replace(advanced.toDF(*_CLOCK), batch).first()
+
     def _per_slot(self, spans: DataFrame) -> DataFrame:
         slots = spans.groupBy("customer_id", time_slot("first_at", self.silence).alias("slot"))
         return slots.agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))

@@ -1,16 +1,18 @@
 """Purchases that are taken back in full soon after they were made."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.line_rules import is_cancellation, is_purchase
-from lapsewatch.functions.periods import moment, whole_periods
+from lapsewatch.functions.periods import DAY, day_number, whole_periods
 from lapsewatch.operators.as_of import join_latest_event
-from lapsewatch.operators.lookups import broadcast_if_small
+from lapsewatch.operators.lookups import Lookup
+from lapsewatch.operators.ranges import covering_ranges
 from lapsewatch.schemas import AMOUNT, INVOICE_FEED
-from lapsewatch.sources.batch_tables import BatchTable, KeyedTable
+from lapsewatch.sources.batch_tables import KeyedTable, SortedLog
 from lapsewatch.sources.feed import once_per_line
 from lapsewatch.streaming.job import StreamJob
 
@@ -28,6 +30,7 @@ _LINES = {
     **{name: INVOICE_FEED[name] for name in ("line_id", *_MATCHED_COLUMNS)},
     "units": "bigint",
     "cancels": "boolean",
+    "day": "int",
 }
 _ITEM = ["customer_id", "stock_code", "unit_price", "units"]
 
@@ -37,13 +40,13 @@ class QuickCancellations(StreamJob):
 
     Either line may arrive first, and a late purchase may be a better match than the stored one.
     A stream-to-stream join would emit every pair of equal lines; an as-of join over the items that
-    the batch touches finds the best one directly.
+    the batch touches finds the best one directly. Only the days of the batch and their neighbours are read.
     """
 
     def __init__(self, spark: SparkSession, location: str, within: timedelta = timedelta(hours=24)):
         super().__init__(spark, location)
         self.within = within
-        self.lines = BatchTable(spark, f"{location}/lines", _LINES)
+        self.lines = SortedLog(spark, f"{location}/lines", _LINES, sort_by="day")
         self.matches = KeyedTable(spark, f"{location}/matches", QUICK_CANCELLATIONS, key=["cancel_line_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -54,21 +57,16 @@ class QuickCancellations(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         time = F.col("invoice_date")
-        arrived = self.lines.append(rows, batch)
-        # Nothing older can be affected, and the constant lets Parquet skip the files of old batches.
-        earliest = moment(arrived.agg(F.min(time)).first()[0])
-        lines = self.lines.read(batch).where(time >= earliest - self.within)
+        arrived = self.lines.append(rows.withColumn("day", day_number(time)), batch)
+        days, reach = covering_ranges(arrived, "day"), math.ceil(self.within / DAY)
+        lines = self.lines.read(batch)
+        cancellations = lines.where(F.col("cancels") & days.widened(0, reach).contain("day"))
+        bought = lines.where(~F.col("cancels") & days.widened(reach, reach).contain("day"))
 
-        cancellations = lines.where(F.col("cancels") & (time >= earliest))
-        touched = cancellations.select(*_ITEM).distinct().join(arrived.select(*_ITEM).distinct(), _ITEM, "left_semi")
-        touched = broadcast_if_small(touched)
-        cancellations = cancellations.join(touched, _ITEM, "left_semi")
-        candidates = (
-            lines.where(~F.col("cancels"))
-            .groupBy(*_ITEM, time)
-            .agg(F.max("line_id").alias("line_id"))
-            .join(touched, _ITEM, "left_semi")
-        )
+        items = cancellations.select(*_ITEM).distinct().join(arrived.select(*_ITEM).distinct(), _ITEM, "left_semi")
+        touched = Lookup(items, *_ITEM)
+        cancellations = touched.join(cancellations, "left_semi")
+        candidates = touched.join(bought, "left_semi").groupBy(*_ITEM, time).agg(F.max("line_id").alias("line_id"))
         bought_at = F.col("event.invoice_date")
         latest = join_latest_event(cancellations, candidates, _ITEM, "invoice_date", "line_id")
         matches = latest.where(time <= bought_at + self.within)

@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.periods import time_slot
-from lapsewatch.operators.lookups import broadcast_if_small
+from lapsewatch.operators.lineage import materialize
+from lapsewatch.operators.lookups import Lookup
+from lapsewatch.operators.ranges import covering_ranges
 from lapsewatch.plans.cleaning.lines import purchases
 from lapsewatch.schemas import AMOUNT
-from lapsewatch.sources.batch_tables import BatchTable, KeyedTable
+from lapsewatch.sources.batch_tables import KeyedTable, SortedLog
 from lapsewatch.sources.feed import once_per_line
 from lapsewatch.streaming.job import StreamJob
 
 _SPAN = {"customer_id": "bigint", "started_at": "timestamp_ntz", "ended_at": "timestamp_ntz", "line_count": "bigint"}
 OCCASIONS = {**_SPAN, "invoices": "bigint", "revenue": AMOUNT}
+_STORED_OCCASIONS = {**OCCASIONS, "first_slot": "bigint", "last_slot": "bigint"}
 _VISITS = {**_SPAN, "slot": "bigint", "invoice_no": "string", "revenue": AMOUNT}
 
 # A bulk upload can put most invoices into one customer's slot; they are then spread over this many join keys.
 _SALTS = 1024
+_SLOTS_PER_CELL = 48
 
 
 class PurchaseOccasions(StreamJob):
@@ -27,14 +31,16 @@ class PurchaseOccasions(StreamJob):
     Spark's session windows need a watermark and cannot count distinct invoices. Instead, purchases
     are reduced to visits: one row per customer, invoice and time slot as long as the gap. A slot
     cannot straddle two occasions, so only slots need to be put in order, and even a customer who
-    buys around the clock has few of them. Each batch redoes just the occasions that it can affect.
+    buys around the clock has few of them. Each batch redoes just the occasions that it can affect,
+    and reads only the stored slots around its own.
     """
 
     def __init__(self, spark: SparkSession, location: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, location)
         self.gap = gap
-        self.visits = BatchTable(spark, f"{location}/visits", _VISITS)
-        self.occasions = KeyedTable(spark, f"{location}/occasions", OCCASIONS, key=["customer_id", "started_at"])
+        self.visits = SortedLog(spark, f"{location}/visits", _VISITS, sort_by="slot")
+        key = ["customer_id", "started_at"]
+        self.occasions = KeyedTable(spark, f"{location}/occasions", _STORED_OCCASIONS, key, sort_by="last_slot")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return once_per_line(purchases(stream), "customer_id", "invoice_no", "invoice_date", "total_price")
@@ -46,17 +52,23 @@ class PurchaseOccasions(StreamJob):
             F.count("*").alias("line_count"),
             F.sum("total_price").alias("revenue"),
         )
-        earliest = self.visits.append(visits, batch).groupBy("customer_id").agg(F.min("started_at").alias("since"))
-
-        stored = self.occasions.read(batch - 1, matching=earliest.select("customer_id"))
-        reopened = stored.join(earliest, "customer_id").where(F.col("ended_at") + self.gap >= F.col("since"))
-        starts = earliest.union(reopened.select("customer_id", "started_at"))
-        redo_from = broadcast_if_small(starts.groupBy("customer_id").agg(F.min("since").alias("since")))
-        affected = self.visits.read(batch).join(redo_from, "customer_id").where(F.col("started_at") >= F.col("since"))
-        self.occasions.upsert(self._group(affected), batch, withdrawing=reopened)
+        touched = self.visits.append(visits, batch).select("customer_id", "slot")
+        reopened = materialize(self._adjoining(touched, batch))
+        their_slots = reopened.select("customer_id", F.explode(F.sequence("first_slot", "last_slot")))
+        redo = Lookup(touched.union(their_slots).distinct(), "customer_id", "slot")
+        nearby = self.visits.read(batch).where(covering_ranges(redo.table, "slot", _SLOTS_PER_CELL).contain("slot"))
+        self.occasions.upsert(self._group(redo.join(nearby, "left_semi")), batch, withdrawing=reopened)
 
     def result(self) -> DataFrame:
-        return self.occasions.read()
+        return self.occasions.read().select(*OCCASIONS)
+
+    def _adjoining(self, touched: DataFrame, batch: int) -> DataFrame:
+        """The stored occasions that hold or border on one of their customer's touched slots."""
+        # Occasions only ever grow, so this filter never admits an old version without the later ones.
+        nearby = covering_ranges(touched, "slot", _SLOTS_PER_CELL).widened(1, 1).overlap("first_slot", "last_slot")
+        reach = F.explode(F.sequence(F.col("first_slot") - 1, F.col("last_slot") + 1))
+        stored = self.occasions.read(batch - 1, where=nearby).withColumn("slot", reach)
+        return stored.join(touched.distinct(), touched.columns, "left_semi").drop("slot").distinct()
 
     def _group(self, visits: DataFrame) -> DataFrame:
         """Find the occasion of each slot, hand it to the slot's visits, and total those."""
@@ -83,5 +95,7 @@ class PurchaseOccasions(StreamJob):
                 F.sum("line_count").alias("line_count"),
                 F.count_distinct("invoice_no").alias("invoices"),
                 F.sum("revenue").alias("revenue"),
+                F.min("slot").alias("first_slot"),
+                F.max("slot").alias("last_slot"),
             )
         )

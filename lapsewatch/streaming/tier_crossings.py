@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.money import to_pennies
 from lapsewatch.functions.segment_rules import TIER_FLOORS, TOP_TIER, revenue_tier
-from lapsewatch.operators.lookups import broadcast_if_small
+from lapsewatch.operators.lineage import materialize
+from lapsewatch.operators.lookups import Lookup
+from lapsewatch.operators.ranges import ID_CELL, covering_ranges
 from lapsewatch.operators.running import with_running_totals
 from lapsewatch.plans.cleaning.lines import clean
 from lapsewatch.plans.value.spending import customer_spend
 from lapsewatch.schemas import AMOUNT
-from lapsewatch.sources.batch_tables import OPENING_BATCH, BatchTable, KeyedTable
+from lapsewatch.sources.batch_tables import OPENING_BATCH, BatchTable, KeyedTable, SortedLog
 from lapsewatch.sources.feed import once_per_line
 from lapsewatch.streaming.job import HistoryStreamJob
 
@@ -28,25 +30,28 @@ class TierCrossings(HistoryStreamJob):
     """Finds the line, in posting order, with which each customer first reaches each tier.
 
     Lines do not arrive in posting order, so a crossing can later move to an earlier line. It never
-    moves to a later one, so lines posted after a customer has reached the top tier are not summed again.
+    moves to a later one, so lines posted after a customer has reached the top tier are not even stored.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.opening = BatchTable(spark, f"{location}/opening", {"customer_id": "bigint", "monetary": AMOUNT})
-        self.lines = BatchTable(spark, f"{location}/lines", _LINES)
+        self.lines = SortedLog(spark, f"{location}/lines", _LINES, sort_by="customer_id")
         self.crossings = KeyedTable(spark, f"{location}/crossings", TIER_CROSSINGS, key=["customer_id", "revenue_tier"])
 
     def start_from(self, history: DataFrame) -> None:
         if not self.opening.batches():
-            self.opening.replace(customer_spend(clean(history)), OPENING_BATCH)
+            self.opening.replace(customer_spend(clean(history)).sortWithinPartitions("customer_id"), OPENING_BATCH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return once_per_line(clean(stream), "customer_id", "posted_at", "total_price")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        climbing = broadcast_if_small(self._still_climbing(self.lines.append(rows, batch), batch))
-        ledger = self.lines.read(batch).join(climbing, "customer_id").where(_before_top_tier("posted_at"))
+        arrived = materialize(rows)
+        nearby = covering_ranges(arrived, "customer_id", ID_CELL).contain("customer_id")
+        climbing = Lookup(self._still_climbing(arrived, nearby, batch), "customer_id")
+        self.lines.append(climbing.join(arrived).where(_before_top_tier("posted_at")), batch)
+        ledger = climbing.join(self.lines.read(batch).where(nearby)).where(_before_top_tier("posted_at"))
         ledger = with_running_totals(ledger, {"spent": "total_price"}, ["posted_at", "line_id"], ["customer_id"])
 
         after = F.col("opening_total") + F.col("spent")
@@ -61,11 +66,11 @@ class TierCrossings(HistoryStreamJob):
     def result(self) -> DataFrame:
         return self.crossings.read()
 
-    def _still_climbing(self, arrived: DataFrame, batch: int) -> DataFrame:
+    def _still_climbing(self, arrived: DataFrame, nearby: Column, batch: int) -> DataFrame:
         """The batch's customers who had not reached the top tier when their earliest new line was posted."""
         touched = arrived.select("customer_id").distinct()
-        opening = self.opening.read().join(touched, "customer_id", "left_semi")
-        topped = self.crossings.read(batch - 1, matching=touched).where(F.col("revenue_tier") == TOP_TIER)
+        opening = self.opening.read(OPENING_BATCH).where(nearby).join(touched, "customer_id", "left_semi")
+        topped = self.crossings.read(batch - 1, matching=touched, where=nearby).where(F.col("revenue_tier") == TOP_TIER)
         customers = (
             arrived.unionByName(opening, allowMissingColumns=True)
             .unionByName(topped.selectExpr("customer_id", "posted_at AS topped_at"), allowMissingColumns=True)

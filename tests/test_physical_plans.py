@@ -5,6 +5,8 @@ import pytest
 from lapsewatch.catalog import all_queries
 from lapsewatch.plans.cleaning.lines import clean
 from lapsewatch.plans.scoring.metrics import customer_totals
+from lapsewatch.plans.warehouse.lookups import ScoreLookups
+from lapsewatch.schemas import SCORES, conform
 from lapsewatch.sources.tables import read_table
 
 
@@ -47,6 +49,17 @@ def test_rows_are_cut_before_they_move(spark, small_shop, plan_of, name, step):
     assert step in plan_of(all_queries()[name](spark, small_shop))
 
 
+def test_a_customer_lookup_reads_only_the_pages_around_its_customers(spark, output):
+    scores = spark.range(300_000).selectExpr("id AS customer_id", *(f"1 AS {name}" for name in list(SCORES)[1:]))
+    lookups = ScoreLookups(output)
+    lookups.store(conform(scores, SCORES))
+    found = lookups.for_customers(spark.createDataFrame([(5,), (299_000,), (None,)], "customer_id long"))
+    assert sorted(row.customer_id for row in found.collect()) == [5, 299_000]
+    scan = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
+    assert "LessThanOrEqual(customer_id,5)" in scan.metadata().apply("PushedFilters")
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 60_000
+
+
 @pytest.mark.parametrize(
     "name", ["sliced_measures", "draft_rule_coverage", "cancellation_matching", "rolling_active_customers"]
 )

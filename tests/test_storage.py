@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from lapsewatch.sources.batch_tables import BatchTable, KeyedTable
+from lapsewatch.operators.ranges import MAX_RANGES, covering_ranges
+from lapsewatch.sources.batch_tables import BatchTable, KeyedTable, SortedLog
 from lapsewatch.sources.bucketed_table import BucketedTable
 from lapsewatch.sources.folders import SHARED_FOLDER_SETTING, new_run_folder, shared_folder
 from tests.builders import frame
@@ -39,9 +40,9 @@ def test_a_replacement_hides_earlier_batches_but_keeps_them_readable(spark, tmp_
         table.append(notes(spark, c=3), 3)
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 16])
-def test_upserts_and_withdrawals_with_and_without_snapshots(spark, tmp_path, snapshot_every):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], snapshot_every)
+@pytest.mark.parametrize("max_runs", [2, 16])
+def test_upserts_and_withdrawals_with_and_without_merges(spark, tmp_path, max_runs):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], max_runs=max_runs)
     table.upsert(notes(spark, a=1, b=2, c=3), 1)
     table.upsert(notes(spark, changed=1), 2, withdrawing=notes(spark, a=1, b=2))
     table.upsert(notes(spark, d=4), 3, withdrawing=notes(spark, c=3))
@@ -49,7 +50,28 @@ def test_upserts_and_withdrawals_with_and_without_snapshots(spark, tmp_path, sna
     assert rows_of(table.read(through=2)) == [(1, "changed"), (3, "c")]
     assert rows_of(table.read()) == [(1, "changed"), (2, "back"), (4, "d")]
     assert rows_of(table.read(matching=spark.range(3, 5))) == [(4, "d")]
-    assert len(list(tmp_path.glob("*-snapshot"))) == (snapshot_every == 2)
+    assert any(tmp_path.glob("*-since*")) == (max_runs == 2)
+
+
+def test_a_log_merges_its_newest_folders_and_leaves_a_large_opening_alone(spark, tmp_path):
+    log = SortedLog(spark, str(tmp_path), SCHEMA, sort_by="id", max_runs=3)
+    log.append(spark.range(-5000, 0).selectExpr("id", "md5(string(id)) AS note"), 0)
+    for batch in range(1, 9):
+        log.append(notes(spark, a=batch), batch)
+    reopened = SortedLog(spark, str(tmp_path), SCHEMA, sort_by="id", max_runs=3)
+    assert rows_of(reopened.append(notes(spark, replayed=99), 3)) == [(3, "a")]
+    assert [reopened.read(batch).count() for batch in (2, 5, None)] == [5002, 5005, 5008]
+    assert len({path.rpartition("/")[0] for path in reopened.read().inputFiles()}) <= 3
+    assert not any(tmp_path.glob("*-since0"))
+
+
+def test_ranges_cover_every_value_and_leave_out_the_widest_gaps(spark):
+    days = spark.createDataFrame([(day,) for day in (-3, -2, 7, 100, 101, None)], "day int")
+    assert covering_ranges(days, "day").bounds == ((-3, -2), (7, 7), (100, 101))
+    assert days.where(covering_ranges(days.limit(0), "day").contain("day")).isEmpty()
+    scattered = spark.range(6000).selectExpr("xxhash64(id) AS id")
+    ranges = covering_ranges(scattered, "id")
+    assert len(ranges.bounds) == MAX_RANGES and scattered.where(ranges.contain("id")).count() == 6000
 
 
 def test_a_bucketed_table_is_joined_without_a_shuffle_even_after_the_catalog_is_lost(
