@@ -5,7 +5,9 @@ customer; running sums of that give every month's metrics, and all months are sc
 separate populations.
 """
 
+import operator
 from collections.abc import Collection
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,23 +31,35 @@ HISTORY_DATASET = "score_history"
 def monthly_scores(lines: DataFrame) -> DataFrame:
     """One row per month with a purchase and customer who had bought by its end."""
     totals = _totals_at_month_ends(lines)
-    months = _trading_months(totals)
+    months = list(_digests_by_month(totals))
     return _score_months(totals, months, wanted=months)
 
 
 def backfill_history(lines: DataFrame, output: OutputFolder, rerun: Collection[str] = ()) -> DataFrame:
-    """Write the months that the history table lacks, and those named in ``rerun``, and return the table.
+    """Write the months that are missing, out of date or named in ``rerun`` as ``yyyy-MM``, and return the table.
 
-    Other months are left untouched, so a stopped backfill resumes where it was. Name a month in
-    ``rerun``, as ``yyyy-MM``, if lines up to its end have arrived since it was written.
+    Each month's rows carry a digest of the customer totals up to its end. A month that was written while
+    still open, or before late lines came in, no longer matches and is redone with those after it. Other
+    months are left untouched, so a stopped backfill resumes where it was.
     """
     totals = _totals_at_month_ends(lines)
-    finished = set(output.partitions(HISTORY_DATASET, "score_month")) - set(rerun)
-    months = _trading_months(totals)
-    pending = [month for month in months if month_text(month) not in finished]
-    if pending or not finished:
-        output.replace_partitions(HISTORY_DATASET, _score_months(totals, months, pending), "score_month")
-    return output.read(HISTORY_DATASET, ddl(SCORE_HISTORY)).select(*SCORE_HISTORY)
+    digests = _digests_by_month(totals)
+    stored_schema = ddl({**SCORE_HISTORY, "digest": "bigint"})
+    written = set()
+    if output.partitions(HISTORY_DATASET, "score_month"):
+        written = set(output.read(HISTORY_DATASET, stored_schema).select("score_month", "digest").distinct().collect())
+    pending = [
+        month
+        for month, digest in digests.items()
+        if (month_text(month), digest) not in written or month_text(month) in rerun
+    ]
+    texts = list(map(month_text, digests))
+    if pending or not written:
+        digest = F.map_from_arrays(F.lit(texts).cast("array<string>"), F.lit(list(digests.values())))
+        scores = _score_months(totals, list(digests), pending)
+        scores = scores.withColumn("digest", digest[F.col("score_month")].cast("bigint"))
+        output.replace_partitions(HISTORY_DATASET, scores, "score_month")
+    return output.read(HISTORY_DATASET, stored_schema).where(F.col("score_month").isin(texts)).select(*SCORE_HISTORY)
 
 
 def _totals_at_month_ends(lines: DataFrame) -> DataFrame:
@@ -76,8 +90,11 @@ def _totals_at_month_ends(lines: DataFrame) -> DataFrame:
     return materialize(totals)
 
 
-def _trading_months(totals: DataFrame) -> list[int]:
-    return sorted(row.month for row in totals.select("month").distinct().collect())
+def _digests_by_month(totals: DataFrame) -> dict[int, int]:
+    """For each month with a purchase, ascending, a digest of the totals of that month and all before it."""
+    content = F.xxhash64("customer_id", "month", "last_purchase", "frequency", "monetary")
+    months = sorted(totals.groupBy("month").agg(F.bit_xor(content).alias("digest")).collect())
+    return dict(zip((row.month for row in months), accumulate((row.digest for row in months), operator.xor)))
 
 
 def _score_months(totals: DataFrame, months: list[int], wanted: list[int]) -> DataFrame:

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.periods import moment, month_number, month_start, month_text
+from lapsewatch.functions.periods import month_number, month_text
+from lapsewatch.operators.lineage import materialize
+from lapsewatch.operators.ranges import ID_CELL, covering_ranges
 from lapsewatch.plans.cleaning.lines import clean
-from lapsewatch.schemas import AMOUNT
-from lapsewatch.sources.batch_tables import OPENING_BATCH, BatchTable, KeyedTable
+from lapsewatch.schemas import AMOUNT, INVOICE_FEED
+from lapsewatch.sources.batch_tables import OPENING_BATCH, KeyedTable, SortedLog
 from lapsewatch.sources.bucketed_table import BucketedTable
 from lapsewatch.sources.feed import once_per_line
 
@@ -14,7 +16,13 @@ from lapsewatch.sources.feed import once_per_line
 MERGED_COLUMNS = ("customer_id", "invoice_no", "invoice_date", "total_price")
 
 _INVOICE_KEY = ["customer_id", "invoice_no"]
-_INVOICES = {"customer_id": "bigint", "invoice_no": "string", "last_purchase": "timestamp_ntz", "monetary": AMOUNT}
+_INVOICES = {
+    "customer_id": "bigint",
+    "invoice_no": "string",
+    "serial": "bigint",
+    "last_purchase": "timestamp_ntz",
+    "monetary": AMOUNT,
+}
 _TOTALS = {
     "customer_id": "bigint",
     "last_purchase": "timestamp_ntz",
@@ -22,75 +30,95 @@ _TOTALS = {
     "monetary": AMOUNT,
     "last_batch": "string",
 }
+_JOURNAL = {
+    **{name: INVOICE_FEED[name] for name in ("line_id", "customer_id", "invoice_no", "invoice_date")},
+    "total_price": AMOUNT,
+    "month": "int",
+    "batch": "bigint",
+}
 
 
 class MetricsStore:
     """Each customer's totals, and the invoices behind them.
 
     Revenue and last purchase can simply be combined with a batch's. Frequency cannot, because an
-    invoice may arrive in pieces, so the store remembers which invoices it has counted. Those of the
-    history are by far the most, and are bucketed so that no batch ever has to shuffle them.
+    invoice may arrive in pieces, so the store remembers which invoices it has counted. They are sorted
+    by the serial in their number, and a batch reads only the serials around its own. Those of the
+    history are by far the most, and are also bucketed so that no batch ever has to shuffle them.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.history_invoices = BucketedTable(spark, f"{location}/history_invoices", _INVOICES, _INVOICE_KEY)
-        self.merged_invoices = BatchTable(spark, f"{location}/merged_invoices", _INVOICES)
+        self.history_invoices = BucketedTable(spark, f"{location}/history_invoices", _INVOICES, _INVOICE_KEY, "serial")
+        self.merged_invoices = SortedLog(spark, f"{location}/merged_invoices", _INVOICES, sort_by="serial")
         self.totals = KeyedTable(spark, f"{location}/totals", _TOTALS, key=["customer_id"])
+        self.journal = SortedLog(spark, f"{location}/journal", _JOURNAL, sort_by="month")
 
     def applied_batches(self) -> list[int]:
-        """The batches that the totals include, even those whose superseded totals have been cleared away."""
-        latest = max(self.totals.batches(), default=OPENING_BATCH - 1)
-        return [batch for batch in (OPENING_BATCH, *self.merged_invoices.batches()) if batch <= latest]
+        """The batches that the totals include."""
+        return self.totals.batches()
 
     def start_from(self, history: DataFrame) -> None:
         """Store the totals of the raw history lines, unless the store has been started."""
         if not self.applied_batches():
             invoices = self.history_invoices.write_once(_per_invoice(clean(history)))
             counted = invoices.withColumn("frequency", F.col("invoice_no").isNotNull().cast("int"))
-            self.totals.upsert(_per_customer(counted, label=None), OPENING_BATCH)
+            self.totals.upsert(_per_customer(counted.withColumn("last_batch", F.lit(None))), OPENING_BATCH)
 
     def merge(self, clean_lines: DataFrame, batch: int, label: str | None = None) -> None:
         """Upsert the customers of one numbered batch. Merging the same number again has no effect."""
         arrived = self.merged_invoices.append(_per_invoice(clean_lines), batch)
+        numbered = arrived.where(F.col("invoice_no").isNotNull())
+        near_invoices = covering_ranges(numbered, "serial", ID_CELL).contain("serial")
+        near_customers = covering_ranges(arrived, "customer_id", ID_CELL).contain("customer_id")
 
         # The batch is a stored table by now, so Spark knows its size and broadcasts it if it is small.
-        in_history = self.history_invoices.read().join(arrived, _INVOICE_KEY, "left_semi")
-        in_earlier_batch = self.merged_invoices.read(batch - 1).join(arrived, _INVOICE_KEY, "left_semi")
-        numbered = arrived.where(F.col("invoice_no").isNotNull())
+        in_history, in_earlier_batch = (
+            counted.where(near_invoices).join(arrived, _INVOICE_KEY, "left_semi")
+            for counted in (self.history_invoices.read(), self.merged_invoices.read(batch - 1))
+        )
         new_invoices = numbered.join(in_history.union(in_earlier_batch), _INVOICE_KEY, "left_anti")
 
+        additions = arrived.withColumns({"frequency": F.lit(0), "last_batch": F.lit(label)})
         contributions = (
-            self.totals.read(batch - 1, matching=arrived.select("customer_id").distinct())
-            .unionByName(arrived.withColumn("frequency", F.lit(0)), allowMissingColumns=True)
+            self.totals.read(batch - 1, matching=arrived.select("customer_id").distinct(), where=near_customers)
+            .unionByName(additions, allowMissingColumns=True)
             .unionByName(new_invoices.select("customer_id", F.lit(1).alias("frequency")), allowMissingColumns=True)
         )
-        self.totals.upsert(_per_customer(contributions, label), batch)
+        self.totals.upsert(_per_customer(contributions), batch)
 
 
 def merge_feed_by_month(store: MetricsStore, feed: DataFrame) -> DataFrame:
-    """Merge each month of ``posted_at`` that the store has not seen, oldest first, and return the totals.
+    """Merge the lines that the store has not seen, one batch per month of ``posted_at``, and return the totals.
 
-    A month is merged once, so pass only months whose posting is complete.
+    Every batch's lines are written to the journal first. A month that has grown since it was merged so gets
+    a further batch with just its new lines, and a feed without new lines changes nothing.
     """
-    months = {row.month for row in feed.select(month_number("posted_at").alias("month")).distinct().collect()}
-    for month in sorted(months - set(store.applied_batches())):
-        posted_at = F.col("posted_at")
-        batch = feed.where((posted_at >= moment(month_start(month))) & (posted_at < moment(month_start(month + 1))))
-        # Redeliveries keep their posting time, so all copies of a line fall in the same month.
-        store.merge(once_per_line(clean(batch), *MERGED_COLUMNS), month, month_text(month))
+    batch = max(store.applied_batches(), default=OPENING_BATCH) + 1
+    if batch in store.journal.batches():
+        interrupted = store.journal.read().where(F.col("batch") == batch)
+        store.merge(interrupted, batch, month_text(interrupted.first().month))
+        batch += 1
+
+    delivered = once_per_line(clean(feed), *MERGED_COLUMNS, month_number("posted_at").alias("month"))
+    unseen = materialize(delivered.join(store.journal.read().select("line_id"), "line_id", "left_anti"))
+    for batch, (month,) in enumerate(sorted(unseen.select("month").distinct().collect()), start=batch):
+        lines = unseen.where(F.col("month") == month).withColumn("batch", F.lit(batch))
+        store.merge(store.journal.append(lines, batch), batch, month_text(month))
     return store.totals.read()
 
 
 def _per_invoice(clean_lines: DataFrame) -> DataFrame:
-    return clean_lines.groupBy(*_INVOICE_KEY).agg(
+    invoices = clean_lines.groupBy(*_INVOICE_KEY).agg(
         F.max("invoice_date").alias("last_purchase"), F.sum("total_price").alias("monetary")
     )
+    digits = F.left(F.regexp_replace("invoice_no", r"\D+", ""), F.lit(18))
+    return invoices.withColumn("serial", F.coalesce(digits.try_cast("bigint"), F.lit(0)))
 
 
-def _per_customer(contributions: DataFrame, label: str | None) -> DataFrame:
+def _per_customer(contributions: DataFrame) -> DataFrame:
     return contributions.groupBy("customer_id").agg(
         F.max("last_purchase").alias("last_purchase"),
         F.sum("frequency").alias("frequency"),
         F.sum("monetary").alias("monetary"),
-        F.lit(label).alias("last_batch"),
+        F.max("last_batch").alias("last_batch"),
     )

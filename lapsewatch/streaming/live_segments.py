@@ -7,7 +7,7 @@ from lapsewatch.plans.cleaning.lines import clean
 from lapsewatch.plans.incremental.metrics_store import MERGED_COLUMNS, MetricsStore
 from lapsewatch.plans.scoring.scores import score_totals
 from lapsewatch.schemas import SCORES
-from lapsewatch.sources.batch_tables import BatchTable
+from lapsewatch.sources.batch_tables import OPENING_BATCH, BatchTable
 from lapsewatch.sources.feed import once_per_line
 from lapsewatch.streaming.job import HistoryStreamJob
 
@@ -27,13 +27,18 @@ class LiveSegments(HistoryStreamJob):
 
     def start_from(self, history: DataFrame) -> None:
         self.store.start_from(history)
+        if not self.published.batches():
+            self._publish(OPENING_BATCH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return once_per_line(clean(stream), *MERGED_COLUMNS)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.store.merge(rows, batch)
-        self.published.replace(score_totals(self.store.totals.read(batch)).withColumns(labels()), batch)
+        self._publish(batch)
 
     def result(self) -> DataFrame:
         return self.published.read()
+
+    def _publish(self, batch: int) -> None:
+        self.published.replace(score_totals(self.store.totals.read(batch)).withColumns(labels()), batch)

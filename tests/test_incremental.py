@@ -6,7 +6,7 @@ import pandas as pd
 
 from lapsewatch.plans.cleaning.lines import clean
 from lapsewatch.plans.exploration.trends import store_sales_by_month
-from lapsewatch.plans.history.backfill import HISTORY_DATASET, backfill_history
+from lapsewatch.plans.history.backfill import HISTORY_DATASET, backfill_history, monthly_scores
 from lapsewatch.plans.incremental.metrics_store import MetricsStore, merge_feed_by_month
 from lapsewatch.plans.incremental.restatement import RevenueLedger
 from lapsewatch.sources.tables import read_table
@@ -30,6 +30,16 @@ def test_metrics_merge_resumes_inside_a_batch_and_ignores_a_replay(spark, awkwar
     assert_matches_definition(resumed.totals.read(), "incremental_metrics_merge", awkward_shop)
 
 
+def test_a_merge_on_a_grown_feed_equals_a_fresh_one(spark, awkward_shop, tmp_path):
+    store, feed = MetricsStore(spark, str(tmp_path)), read_table(spark, awkward_shop, "invoice_feed")
+    store.start_from(read_table(spark, awkward_shop, "invoice_lines"))
+    merge_feed_by_month(store, feed.where("line_id % 2 = 0"))
+    assert_matches_definition(merge_feed_by_month(store, feed), "incremental_metrics_merge", awkward_shop)
+    applied = store.applied_batches()
+    merge_feed_by_month(store, feed)
+    assert store.applied_batches() == applied
+
+
 def test_restating_twice_equals_once_and_writes_only_touched_months(spark, awkward_shop, tmp_path):
     ledger = RevenueLedger(spark, str(tmp_path))
     for _ in range(2):
@@ -50,6 +60,15 @@ def test_backfill_adds_missing_months_and_reruns_only_the_named_one(spark, outpu
     assert rows_of(history.groupBy("score_month").count()) == [("2024-01", 1), ("2024-02", 3), ("2024-04", 3)]
 
 
+def test_a_backfill_run_in_mid_month_is_completed_by_the_next(spark, output):
+    lines = [line(1, "2024-01-05"), line(2, "2024-02-05"), line(3, "2024-02-20"), line(1, "2024-03-05", invoice="101")]
+    backfill_history(frame(spark, lines[:2]), output)
+    for grown in (lines, [*lines, line(2, "2024-02-01", price="0.01")]):
+        written = set(Path(output.path(HISTORY_DATASET)).rglob("*.parquet"))
+        assert rows_of(backfill_history(frame(spark, grown), output)) == rows_of(monthly_scores(frame(spark, grown)))
+        assert {path.parent.name for path in written if path.exists()} == {"score_month=2024-01"}
+
+
 def test_storing_sales_again_leaves_no_month_of_the_earlier_run(spark, output, set_setting):
     set_setting("spark.sql.sources.partitionOverwriteMode", "dynamic")
     store_sales_by_month(frame(spark, [line(when="2023-05-01")]), output)

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from lapsewatch.schemas import INVOICE_FEED
+from lapsewatch.schemas import INVOICE_FEED, SCORES
 from lapsewatch.sources.feed import REDELIVERY_HORIZON_SETTING, replay_feed, watch_feed
 from lapsewatch.sources.inbox import CATCH_UP_BATCHES
 from lapsewatch.sources.invoice_csv import watch_text_lines
@@ -118,6 +118,14 @@ def test_a_restarted_funnel_loads_only_new_files_however_they_are_dated(spark, t
     assert (job.clean_lines.read().count(), rows_of(job.quarantine.read(), "line_no")) == (3, [(3,)])
 
 
+def test_live_segments_are_published_before_the_first_batch(spark, awkward_shop, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job = LiveSegments(spark, str(tmp_path / "job"))
+    job.start_from(read_table(spark, awkward_shop, "invoice_lines"))
+    published = job.catch_up(watch_feed(spark, str(tmp_path / "inbox"), files_per_batch=1))
+    assert_matches_definition(published.select(*SCORES), "rfm_scores", awkward_shop)
+
+
 def test_a_late_line_joins_two_occasions(spark, tmp_path, deliver):
     job = PurchaseOccasions(spark, str(tmp_path / "job"))
     assert deliver(job, posted(1), posted(2, timedelta(minutes=60)), posted(3, timedelta(minutes=91))).count() == 3
