@@ -5,11 +5,13 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.catalog import all_queries
 from lapsewatch.functions.periods import moment
+from lapsewatch.functions.segment_rules import TIER_FLOORS, RuleBook
 from lapsewatch.plans.exploration.report import explore_files
 from lapsewatch.plans.history.backfill import backfill_history
 from lapsewatch.plans.incremental.metrics_store import MetricsStore, merge_feed_by_month
@@ -23,8 +25,8 @@ from lapsewatch.session import build_session
 from lapsewatch.sources.database import ScoreDatabase
 from lapsewatch.sources.datasets import OutputFolder
 from lapsewatch.sources.feed import watch_feed
-from lapsewatch.sources.invoice_csv import watch_text_lines
-from lapsewatch.sources.warehouse import SEGMENT_VIEW, Warehouse
+from lapsewatch.sources.invoice_csv import DATE_FORMAT, watch_text_lines
+from lapsewatch.sources.warehouse import SCORE_TABLE, SEGMENT_VIEW, Warehouse
 from lapsewatch.streaming.alerts import LapseAlerts, WinBackAlerts
 from lapsewatch.streaming.cancellations import QuickCancellations
 from lapsewatch.streaming.ingest import CleanIngest, ExportFunnel
@@ -55,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in all_queries().items():
-            print(f"{name:30} {inspect.getdoc(query)}")
+            print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lapsewatch").setLevel(logging.WARNING if options.quiet else logging.INFO)
@@ -72,16 +74,19 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _explore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Profile raw CSV exports."""
-    return explore_files(options.input, OutputFolder(spark, options.report))
+    return explore_files(options.input, OutputFolder(spark, options.report), options.date_format)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Score raw CSV exports, and publish the audit copy, the score table and the segment view."""
-    warehouse = Warehouse(spark, options.database, options.warehouse)
-    scores = full_refresh(options.input, OutputFolder(spark, options.audit), warehouse)
-    warehouse.publish_view()
+    warehouse = Warehouse(spark, options.database, options.warehouse, options.table)
+    scores = full_refresh(options.input, OutputFolder(spark, options.audit), warehouse, options.date_format)
+    rules = RuleBook(tier_floors=dict(zip(TIER_FLOORS, options.tier_floors)))
+    warehouse.publish_view(rules)
     if options.jdbc:
-        ScoreDatabase.from_settings(spark).replace_scores(scores)
+        database = ScoreDatabase.from_settings(spark, options.table)
+        database.replace_scores(scores)
+        database.publish_view(rules)
     return stakes(warehouse.segments()).orderBy("segment_priority")
 
 
@@ -92,7 +97,7 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Add the missing months to the score history."""
+    """Add the missing months to the score history, and redo those whose lines have changed."""
     return backfill_history(_invoice_lines(spark, options.lines), OutputFolder(spark, options.output), options.rerun)
 
 
@@ -111,7 +116,8 @@ def _merge_feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Start or resume a streaming job on a folder of feed files, or of CSV exports for export-funnel."""
-    job = STREAM_JOBS[options.job](spark, options.location)
+    kind = STREAM_JOBS[options.job]
+    job = kind(spark, options.location, options.date_format) if kind is ExportFunnel else kind(spark, options.location)
     if isinstance(job, HistoryStreamJob):
         if options.history is None:
             raise SystemExit(f"{options.job} needs --history.")
@@ -152,7 +158,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("audit", help="folder for the audit copy, the typed lines and the quarantine")
     refresh.add_argument("warehouse", help="folder for the score table's files")
     refresh.add_argument("--database", default=DEFAULT_DATABASE)
-    refresh.add_argument("--jdbc", action="store_true", help="also load the relational database")
+    refresh.add_argument("--table", default=SCORE_TABLE)
+    refresh.add_argument("--tier-floors", nargs=2, type=Decimal, default=TIER_FLOORS.values(), metavar=("HIGH", "MID"))
+    refresh.add_argument("--jdbc", action="store_true", help="also publish table and view in the relational database")
 
     dashboard = command("dashboard", _dashboard)
     dashboard.add_argument("output")
@@ -178,4 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--history", help="Parquet invoice lines that precede the feed")
     stream.add_argument("--interval", help="keep running, with a batch every so often, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, default=1000)
+
+    for reads_csv in (explore, refresh, stream):
+        reads_csv.add_argument("--date-format", default=DATE_FORMAT, help="of the CSV exports; default: %(default)s")
     return parser

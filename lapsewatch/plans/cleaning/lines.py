@@ -34,9 +34,19 @@ def latest_purchase(lines: DataFrame) -> Column:
 
 def funnel(lines: DataFrame) -> DataFrame:
     """How many lines are left after each cleaning rule in turn, counted in one pass."""
+    return funnel_steps(lines.agg(*funnel_counts(among=F.lit(True))))
+
+
+def funnel_counts(among: Column) -> list[Column]:
+    """Aggregates: the ``raw`` lines among those given, and how many of them pass each rule and all before it."""
     names = ["raw", *(rule.name for rule in CLEANING_RULES)]
-    survives = accumulate((F.expr(rule.condition) for rule in CLEANING_RULES), operator.and_, initial=F.lit(True))
-    counts = lines.agg(*(F.count_if(condition).alias(name) for name, condition in zip(names, survives)))
+    survives = accumulate((F.expr(rule.condition) for rule in CLEANING_RULES), operator.and_, initial=among)
+    return [F.count_if(condition).alias(name) for name, condition in zip(names, survives)]
+
+
+def funnel_steps(counts: DataFrame) -> DataFrame:
+    """The funnel for one row of ``funnel_counts``."""
+    names = counts.columns
     steps = [
         F.struct(
             F.lit(step).alias("step"),

@@ -24,7 +24,7 @@ from lapsewatch.sources.tables import read_table
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, gaps, trend, markets and order counts of the CSV exports: what to read before scoring them."""
-    return explore_files(restore_exports(spark, data_dir), OutputFolder.for_one_run(spark, "exploration"))
+    return explore_files(restore_exports(spark, data_dir).files, OutputFolder.for_one_run(spark, "exploration"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

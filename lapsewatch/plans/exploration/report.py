@@ -11,6 +11,7 @@ from lapsewatch.plans.exploration.trends import leading_countries, order_histogr
 from lapsewatch.plans.ingest.load import load_invoice_files
 from lapsewatch.schemas import AMOUNT
 from lapsewatch.sources.datasets import OutputFolder
+from lapsewatch.sources.invoice_csv import DATE_FORMAT
 
 # For each section of the digest, the columns of its dataset that give the item and the figure.
 _DIGEST = {
@@ -22,9 +23,9 @@ _DIGEST = {
 }
 
 
-def explore_files(input_location: str, report: OutputFolder) -> DataFrame:
+def explore_files(input_location: str, report: OutputFolder, date_format: str = DATE_FORMAT) -> DataFrame:
     """Load the CSV files, write one dataset per section of the report, and return a digest of their figures."""
-    lines = load_invoice_files(input_location, report)
+    lines = load_invoice_files(input_location, report, date_format).lines
     columns = materialize(profile_columns(lines))
     shape = columns.selectExpr("max(row_count) AS rows", "count(*) AS columns")
     sections = report.replace_all(

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.plans.ingest.load import load_invoice_files, quarantine_archive
-from lapsewatch.plans.ingest.refresh import full_refresh
+from lapsewatch.plans.ingest.refresh import full_refresh, publish_to_database
+from lapsewatch.sources.database import ScoreDatabase
 from lapsewatch.sources.datasets import OutputFolder
 from lapsewatch.sources.export_archive import restore_exports
 from lapsewatch.sources.tables import read_table
@@ -12,7 +13,7 @@ from lapsewatch.sources.warehouse import Warehouse
 
 def invoice_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable record of the CSV exports as a typed invoice line, not yet cleaned."""
-    return load_invoice_files(restore_exports(spark, data_dir), OutputFolder.for_one_run(spark, "ingest"))
+    return load_invoice_files(restore_exports(spark, data_dir).files, OutputFolder.for_one_run(spark, "ingest")).lines
 
 
 def invoice_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,4 +25,10 @@ def invoice_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score table after a complete run from CSV exports, which also leaves an audit copy."""
     audit = OutputFolder.for_one_run(spark, "audit")
-    return full_refresh(restore_exports(spark, data_dir), audit, Warehouse.for_one_run(spark))
+    return full_refresh(restore_exports(spark, data_dir).files, audit, Warehouse.for_one_run(spark))
+
+
+def database_segment_publish(spark: SparkSession, data_dir: str, table: str = "outlet_scores") -> DataFrame:
+    """The exports' customers as a dashboard sees them through the relational database's own segment view."""
+    database, output = ScoreDatabase.from_settings(spark, table), OutputFolder.for_one_run(spark, "outlets")
+    return publish_to_database(restore_exports(spark, data_dir).files, output, database)

@@ -14,7 +14,7 @@ from lapsewatch.schemas import AMOUNT, INVOICE_FEED, INVOICE_LINES
 from lapsewatch.sources.batch_tables import BatchTable
 from lapsewatch.sources.export_archive import export_name
 from lapsewatch.sources.feed import once_per_line
-from lapsewatch.sources.invoice_csv import QUARANTINE, is_rejected, parse_files, quarantine
+from lapsewatch.sources.invoice_csv import DATE_FORMAT, QUARANTINE, is_rejected, parse_files, quarantine
 from lapsewatch.streaming.job import StreamJob
 
 # The funnel's counters, each with the outcome that it counts.
@@ -47,8 +47,9 @@ class CleanIngest(StreamJob):
 class ExportFunnel(StreamJob):
     """Loads each CSV file of ``watch_text_lines`` once, and counts per export what became of its records."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, date_format: str = DATE_FORMAT):
         super().__init__(spark, location)
+        self.date_format = date_format
         self.clean_lines = BatchTable(spark, f"{location}/clean_lines", {**INVOICE_LINES, "total_price": AMOUNT})
         self.quarantine = BatchTable(spark, f"{location}/quarantine", QUARANTINE)
         self.counts = BatchTable(spark, f"{location}/funnel", _FUNNEL_COUNTS)
@@ -57,7 +58,7 @@ class ExportFunnel(StreamJob):
         return stream
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        with _cached(parse_files(rows)) as records:
+        with _cached(parse_files(rows, self.date_format)) as records:
             accepted = records.where(~is_rejected())
             self.clean_lines.append(clean(accepted), batch)
             rejects = self.quarantine.append(quarantine(records), batch)

@@ -25,9 +25,9 @@ def stream_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_export_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the records of each CSV export as it was picked up, so that a bad file stands out."""
-    inbox = restore_exports(spark, data_dir)
-    stream = watch_text_lines(spark, inbox, catch_up_batch_size(read_text_lines(spark, inbox)))
-    return ExportFunnel(spark, new_run_folder(spark, "stream")).catch_up(stream)
+    exports = restore_exports(spark, data_dir)
+    stream = watch_text_lines(spark, exports.files, catch_up_batch_size(read_text_lines(spark, exports.files)))
+    return exports.with_real_names(ExportFunnel(spark, new_run_folder(spark, "stream")).catch_up(stream))
 
 
 def stream_live_segments(spark: SparkSession, data_dir: str) -> DataFrame:

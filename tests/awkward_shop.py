@@ -113,7 +113,8 @@ def _export(chance: random.Random) -> list[dict]:
         when = each["invoice_date"] and f"{each['invoice_date']:%m/%d/%Y %H:%M}"
         fields = each | {"invoice_date": when, "description": "CRÈME", "country": chance.choice("ABCDEFGHIJKÉ")}
         records.append(",".join("" if value is None else str(value) for value in fields.values()))
-    files = {name: [HEADER] for name in ("a.csv", "A.csv", "_b c+d%20=e*.csv", "../ünï/x.csv", "", "header only.csv")}
+    names = ("a.csv", "A.csv", "_b c+d%20=e*.csv", f"../ünï/{'売' * 300}.csv", "", "header only.csv")
+    files = {name: [HEADER] for name in names}
     for record in records:
         files[chance.choice(list(files)[:-1])].append(record.encode(ENCODING))
     numbered = [(name, line_no, raw) for name, lines in files.items() for line_no, raw in enumerate(lines, start=1)]

@@ -6,6 +6,7 @@ import pytest
 
 from lapsewatch.cli import main
 from lapsewatch.schemas import INVOICE_FEED, INVOICE_LINES
+from lapsewatch.sources.database import SETTINGS_PREFIX, ScoreDatabase
 from tests.builders import line, write_export, write_parquet
 
 
@@ -40,6 +41,15 @@ def test_refresh_feeds_the_dashboard(run, tmp_path):
     assert "£1,250.00" in run("dashboard", tmp_path / "dashboard", "--tier", "Mid Value")
 
 
+def test_refresh_publishes_to_the_database_with_other_dates_floors_and_table(spark, run, tmp_path, set_setting):
+    set_setting(f"{SETTINGS_PREFIX}.url", "jdbc:derby:memory:command_line")
+    write_export(tmp_path / "shop.csv", ["1,A1,MUG,500,2024-01-31 09:00:00,2.5,7,X"])
+    options = ["--date-format", "yyyy-MM-dd HH:mm:ss", "--tier-floors", 1250, 10, "--table", "web", "--database", "web"]
+    run("refresh", tmp_path / "shop.csv", tmp_path / "audit", tmp_path / "warehouse", "--jdbc", *options)
+    customer = ScoreDatabase.from_settings(spark, "web").segments().first()
+    assert (customer.customer_id, customer.segment, customer.revenue_tier) == (7, "Recent Customers", "High Value")
+
+
 def test_merge_feed_leaves_the_open_month_for_later(run, history_and_feed, tmp_path):
     assert "restated" not in run("merge-feed", *history_and_feed, tmp_path / "tables", "2024-01")
     assert "1009.0000" in run("merge-feed", *history_and_feed, tmp_path / "tables", "2024-02")
