@@ -1,23 +1,37 @@
 """Warehouse queries over a data folder. Each works in a database or folder of its own."""
 
 from collections.abc import Mapping
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lapsewatch.functions.segment_rules import ACTION_RULES, LABELS, RuleBook, promoted
 from lapsewatch.operators.lineage import materialize
 from lapsewatch.plans.scoring.queries import rfm_scores
 from lapsewatch.plans.warehouse.constraints import count_violations, require_valid
+from lapsewatch.plans.warehouse.erasure import STORES, CustomerStores
 from lapsewatch.plans.warehouse.lookups import STANDARD_RANGES, ScoreLookups, last_posted_day
 from lapsewatch.plans.warehouse.merge import MergedScoreTable
 from lapsewatch.plans.warehouse.restore import reconcile, restore_from_audit
-from lapsewatch.schemas import METRICS
+from lapsewatch.plans.warehouse.rule_sets import publish_rule_sets
+from lapsewatch.schemas import METRICS, PENNIES
 from lapsewatch.sources.audit_csv import read_audit_csv, write_audit_csv
 from lapsewatch.sources.database import ScoreDatabase
 from lapsewatch.sources.datasets import OutputFolder
 from lapsewatch.sources.folders import new_run_folder
-from lapsewatch.sources.tables import read_table, table_path
+from lapsewatch.sources.tables import empty_table, read_table, table_path
 from lapsewatch.sources.warehouse import Warehouse
 
+# What marketing proposes beside the draft segments: win-back offers first, and tiers from half the revenue.
+PROPOSED_RULES = RuleBook(
+    actions=promoted(ACTION_RULES, "VIP Win-Back Offer"), tier_floors={"High Value": 2500, "Mid Value": 500}
+)
+RETENTION_CUTOFF = datetime(2023, 7, 1)
+
+_RULE_SET_ROWS = {"rule_set": "string", "customer_id": "bigint", "monetary": PENNIES, **LABELS}
+
 
 def warehouse_setup_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new score table filled from the audit copy, without the rows that its constraints refuse."""
@@ -76,6 +90,22 @@ def score_lookups(spark: SparkSession, data_dir: str, ranges: Mapping[str, tuple
     return lookups.answer(last_posted_day(read_table(spark, data_dir, "invoice_feed")), ranges)
 
 
+def rule_set_publish(spark: SparkSession, data_dir: str, others: RuleBook = PROPOSED_RULES) -> DataFrame:
+    """Every customer through the view of each proposed rule set, which marketing can use without a rescoring."""
+    warehouse = _warehouse_with_stored_scores(spark, data_dir)
+    views = publish_rule_sets(warehouse, read_table(spark, data_dir, "draft_rules"), others)
+    labelled = (warehouse.segments(view).withColumn("rule_set", F.lit(name)) for name, view in views.items())
+    rows = (view.select(*_RULE_SET_ROWS) for view in labelled)
+    return reduce(DataFrame.union, rows, empty_table(spark, _RULE_SET_ROWS))
+
+
+def dormant_customer_erasure(spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF) -> DataFrame:
+    """What erasing everyone not seen since the cutoff does to copies of the lines, the feed and both score tables."""
+    stores = CustomerStores(OutputFolder.for_one_run(spark, "stores"))
+    stores.start_from({name: read_table(spark, data_dir, name) for name in STORES})
+    return stores.erase_dormant(cutoff)
+
+
 def _warehouse_with_stored_scores(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.for_one_run(spark)
     warehouse.adopt_scores(table_path(data_dir, "stored_scores"))

@@ -8,7 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lapsewatch.sources.folders import matching_paths, new_run_folder
+from lapsewatch.sources.folders import MARK_COMPLETE, completed_folders, matching_paths, new_run_folder
 
 
 @dataclass(frozen=True)
@@ -31,9 +31,13 @@ class OutputFolder:
         """Read a Parquet dataset. Stating the schema lets an empty one be read too."""
         return self.spark.read.schema(schema).parquet(self.path(name))
 
+    def is_complete(self, name: str) -> bool:
+        """Whether the dataset exists and its last ``replace`` has finished."""
+        return bool(completed_folders(self.spark, self.location, name))
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | list[str] | None = None) -> DataFrame:
         """Store the rows as Parquet in place of the previous run's, and return them as stored."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **MARK_COMPLETE)
         writer.parquet(self.path(name), partitionBy=partition_by)
         return self.read(name, rows.schema).select(*rows.columns)
 
