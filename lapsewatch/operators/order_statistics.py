@@ -16,7 +16,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from lapsewatch.functions.arithmetic import whole_quotient
 from lapsewatch.functions.periods import epoch_seconds
-from lapsewatch.operators.lookups import broadcast_if_small, constants
+from lapsewatch.operators.lookups import attach
 from lapsewatch.operators.running import with_running_totals
 
 # The sketch misses a rank by at most 1/SKETCH_ACCURACY of the rows. Bands reach twice that far; the
@@ -25,9 +25,6 @@ SKETCH_ACCURACY = 1000
 BAND_REACH = 2 / SKETCH_ACCURACY
 MIN_BANDED_ROWS = 3 * SKETCH_ACCURACY
 
-# Up to this group size one task can sort a group's bands, even if they should hold every row.
-SINGLE_TASK_ROWS = 1_000_000
-
 RankRule = Callable[[Fraction, Column], Column]
 
 
@@ -84,14 +81,16 @@ def order_statistics(
 
     ``rows`` is read twice, so it should be stored.
     """
-    banded, largest_group = _with_bands(rows, orderings, levels, groups)
-    cells = _cells(banded, orderings, len(levels), groups)
-    lists, order_by = [*groups, "_ordering"], ["_zone", *_key_columns(orderings)]
-    if largest_group <= SINGLE_TASK_ROWS:
-        cells = cells.withColumn("_through", F.sum("_rows").over(Window.partitionBy(*lists).orderBy(*order_by)))
-    else:
-        cells = with_running_totals(cells, {"_through": "_rows"}, order_by, lists)
+    cells = _cells(_with_bands(rows, orderings, levels, groups), orderings, len(levels), groups)
+    order_by = ["_zone", *key_columns(orderings)]
+    cells = with_running_totals(cells, {"_through": "_rows"}, order_by, [*groups, "_ordering"])
+    return cuts_at_levels(cells, orderings, levels, groups)
+
 
+def cuts_at_levels(
+    cells: DataFrame, orderings: Sequence[Ordering], levels: Sequence[Fraction], groups: Sequence[str] = ()
+) -> DataFrame:
+    """Pick the cuts from cells that each hold ``_rows`` of an ``_ordering``'s ``_count``, up to rank ``_through``."""
     count = F.col("_count")
     ranks = {rule: F.array(*(rule(level, count) for level in levels)) for rule in {each.rank for each in orderings}}
     wanted = F.array(*(ranks[each.rank] for each in orderings))[F.col("_ordering")]
@@ -115,19 +114,15 @@ def _coordinate(rows: DataFrame, ordering: Ordering) -> Column:
 
 def _with_bands(
     rows: DataFrame, orderings: Sequence[Ordering], levels: Sequence[Fraction], groups: Sequence[str]
-) -> tuple[DataFrame, int]:
-    """Give each row its coordinates and its group's size and band edges; also return the largest size."""
+) -> DataFrame:
+    """Give each row its coordinates and its group's size and band edges."""
     coordinates = [_coordinate(rows, each) for each in orderings]
     starts = [max(level - BAND_REACH, 0.0) for level in levels]
     ends = [min(level + BAND_REACH, 1.0) for level in levels]
     edges = F.array(*(F.percentile_approx(coordinate, starts + ends, SKETCH_ACCURACY) for coordinate in coordinates))
     bands = rows.groupBy(*groups).agg(F.count("*").alias("_count"), edges.alias("_edges"))
     rows = rows.withColumn("_coordinates", F.array(*coordinates))
-    if groups:
-        bands = broadcast_if_small(bands)
-        return rows.join(bands, list(groups)), bands.agg(F.max("_count")).first()[0] or 0
-    only_row = bands.first()
-    return rows.withColumns(constants(only_row, bands.schema)), only_row["_count"]
+    return attach(rows, bands, groups)
 
 
 def _cells(banded: DataFrame, orderings: Sequence[Ordering], bands: int, groups: Sequence[str]) -> DataFrame:
@@ -141,14 +136,15 @@ def _cells(banded: DataFrame, orderings: Sequence[Ordering], bands: int, groups:
         .withColumn("_kept", F.expr(f"_entered > _passed OR _count < {MIN_BANDED_ROWS}"))
     )
     kept_keys = []
-    for name in _key_columns(orderings):
+    for name in key_columns(orderings):
         users = ", ".join(str(index) for index, each in enumerate(orderings) if name in each.columns)
         kept_keys.append(F.expr(f"if(_kept AND _ordering IN ({users}), {name}, NULL) AS {name}"))
     zone = F.expr("_entered + _passed AS _zone")
     return placed.groupBy(*groups, "_count", "_ordering", zone, *kept_keys).agg(F.count("*").alias("_rows"))
 
 
-def _key_columns(orderings: Sequence[Ordering]) -> list[str]:
+def key_columns(orderings: Sequence[Ordering]) -> list[str]:
+    """The columns of all the orderings' sort keys, tie-breaks last."""
     tie_breaks = [each.tie_break for each in orderings if each.tie_break]
     return list(dict.fromkeys([*(each.value for each in orderings), *tie_breaks]))
 

@@ -7,14 +7,12 @@ as tie-break, so the crowd of one-time buyers is spread over several scores. ``n
 substitute: it puts the odd rows in other quintiles, and it needs all customers in one task.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.money import to_pennies
-from lapsewatch.functions.periods import moment
 from lapsewatch.functions.segment_rules import labels
 from lapsewatch.operators.lineage import materialize
 from lapsewatch.operators.lookups import attach
@@ -25,12 +23,14 @@ from lapsewatch.operators.order_statistics import (
     rank_at_or_above,
     rank_at_or_below,
 )
+from lapsewatch.operators.rank_sketch import sketched_order_statistics
 from lapsewatch.plans.cleaning.lines import clean
 from lapsewatch.plans.scoring.metrics import QUINTILE_LEVELS, customer_totals, recency, scorable, snapshot_after
 from lapsewatch.schemas import PENNIES, SCORES, TOP_SCORE
 
 # Recency ascends as the last purchase descends, so its edges are read from the other end.
 _BY_LAST_PURCHASE = Ordering("last_purchase", rank_at_or_above)
+_BY_RECENCY = Ordering("recency", rank_at_or_below)
 _BY_FREQUENCY = Ordering("frequency", rank_at_or_below, "customer_id")
 _BY_REVENUE = Ordering("monetary", rank_at_or_below, "customer_id")
 _ORDERINGS = (_BY_LAST_PURCHASE, _BY_FREQUENCY, _BY_REVENUE)
@@ -52,7 +52,9 @@ def score_stored_totals(customers: DataFrame, groups: Sequence[str] = ()) -> Dat
     """``score_totals`` for scorable customers whose totals are cheap to read three times."""
     cuts = order_statistics(customers, _ORDERINGS, _LEVELS, groups)
     latest_purchase = F.get(_BY_LAST_PURCHASE.cuts, _EDGES)["last_purchase"]
-    return _apply_cuts(customers, cuts, latest_purchase, groups)
+    recency_edges = F.transform(_BY_LAST_PURCHASE.cuts, lambda cut: recency(cut["last_purchase"]))
+    cuts = cuts.withColumn("snapshot_at", snapshot_after(latest_purchase)).withColumn("recency_edges", recency_edges)
+    return _apply_cuts(customers, cuts, groups)
 
 
 def score_lines(lines: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -66,19 +68,17 @@ def segment_lines(lines: DataFrame) -> DataFrame:
     return score_lines(lines).withColumns(labels())
 
 
-def score_totals_approximately(totals: DataFrame, rank_error: float = 0.005, risk: float = 1e-6) -> DataFrame:
-    """``score_totals`` with cut points from a sample, whose size does not depend on the population's.
+def score_totals_approximately(totals: DataFrame, rank_error: float = 0.005) -> DataFrame:
+    """``score_totals`` with cut points from one sketch of all customers, where exact ones take two passes and a sort.
 
-    By the Dvoretzky-Kiefer-Wolfowitz inequality, a metric's cuts all lie within ``rank_error × n``
-    places of the exact ones except with probability ``risk``. Every customer is scored, the metrics
-    stay exact, and a population smaller than the sample gets the exact scores.
+    The frequency and revenue cuts are certain to lie within ``rank_error × n`` places of the exact ones.
+    Recency takes one value per calendar day at most, so its edges are exact, as are the metrics.
     """
     customers = materialize(scorable(totals))
-    population, latest_purchase = customers.agg(F.count("*"), F.max("last_purchase")).first()
-    sample_size = math.log(2 / risk) / (2 * rank_error**2)
-    drawn = F.xxhash64("customer_id") / 2.0**64 + 0.5 <= sample_size / max(population, 1)
-    cuts = order_statistics(customers.where(drawn), _ORDERINGS, _LEVELS)
-    return _apply_cuts(customers, cuts, moment(latest_purchase))
+    snapshot = customers.agg(snapshot_after(F.max("last_purchase")).alias("snapshot_at"))
+    customers = attach(customers, snapshot).withColumn("recency", recency("last_purchase"))
+    cuts = sketched_order_statistics(customers, (_BY_RECENCY, _BY_FREQUENCY, _BY_REVENUE), _LEVELS[:_EDGES], rank_error)
+    return _apply_cuts(customers, cuts.withColumn("recency_edges", F.col(_BY_RECENCY.cuts)["recency"]))
 
 
 def preview(scores: DataFrame, count: int = 10) -> DataFrame:
@@ -86,11 +86,7 @@ def preview(scores: DataFrame, count: int = 10) -> DataFrame:
     return scores.orderBy("customer_id").limit(count)
 
 
-def _apply_cuts(
-    customers: DataFrame, cuts: DataFrame, latest_purchase: Column, groups: Sequence[str] = ()
-) -> DataFrame:
-    recency_edges = F.transform(_BY_LAST_PURCHASE.cuts, lambda cut: recency(cut["last_purchase"]))
-    cuts = cuts.withColumn("snapshot_at", snapshot_after(latest_purchase)).withColumn("recency_edges", recency_edges)
+def _apply_cuts(customers: DataFrame, cuts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     digits = {
         "r_score": TOP_SCORE - elements_below("recency_edges", _EDGES, "recency"),
         "f_score": 1 + _BY_FREQUENCY.cuts_below(_EDGES),
@@ -102,7 +98,7 @@ def _apply_cuts(
         "rfm_segment": (F.col("r_score") * 100 + F.col("f_score") * 10 + F.col("m_score")).cast("string"),
     }
     return (
-        attach(customers, cuts.drop(_BY_LAST_PURCHASE.cuts), groups)
+        attach(customers, cuts.drop(_BY_LAST_PURCHASE.cuts, _BY_RECENCY.cuts), groups)
         .withColumn("recency", recency("last_purchase"))
         .withColumns(digits)
         .withColumns(derived)

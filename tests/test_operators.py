@@ -65,7 +65,6 @@ def test_top_per_group_below_and_above_the_group_limit(skewed, count):
 @pytest.mark.parametrize("beyond_limits", [False, True])
 def test_order_statistics_match_sorting(skewed, groups, beyond_limits, monkeypatch):
     if beyond_limits:
-        monkeypatch.setattr(selection, "SINGLE_TASK_ROWS", 0)
         monkeypatch.setattr(lookups, "BROADCAST_LIMIT_BYTES", 0)
     rows = skewed.where("team IS NOT NULL")
     levels = [Fraction(0), Fraction(1, 5), Fraction(201, 1000), Fraction(2, 3), Fraction(1)]

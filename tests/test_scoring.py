@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lapsewatch.catalog import definition_sql
 from lapsewatch.functions.segment_rules import labels
@@ -104,21 +105,25 @@ def test_scores_equal_pandas_quantile_cuts_for_many_population_sizes(spark):
             assert population[digit].tolist() == (1 + pd.qcut(places, 5, labels=False)).tolist()
 
 
-def test_sampled_scores_stay_within_their_rank_error(spark, large_shop):
-    rank_error = 0.04
-    customers = customer_totals(clean(read_table(spark, large_shop, "invoice_lines")))
-    sampled = score_totals_approximately(customers, rank_error).select(*SCORES).toPandas().set_index("customer_id")
-    exact, metrics = (
-        run_sql(definition_sql(name), large_shop).df().set_index("customer_id")
-        for name in ("rfm_scores", "customer_metrics")
+def test_sketched_scores_stay_within_their_rank_error_with_heavy_ties_and_very_large_ids(spark):
+    totals = spark.range(2**63 - 330_000, 2**63 - 1, numPartitions=7).repartition(9, "id").selectExpr(
+        "id AS customer_id",
+        "TIMESTAMP_NTZ '2024-06-01' - make_dt_interval(0, pmod(hash(id), 240)) AS last_purchase",
+        "if(id % 4 = 0, pmod(hash(id, 1), 6), 1L) AS frequency",
+        "CAST(pmod(hash(id, 2), 7) * 2.5 AS decimal(38,4)) AS monetary",
     )
-    assert sampled.recency.sort_index().equals(exact.recency.sort_index())
-    assert not sampled.rfm_segment.sort_index().equals(exact.rfm_segment.sort_index()), "the sample was everyone"
+    sketched, exact = (
+        scores(totals).select(*SCORES).withColumn("monetary", F.col("monetary").cast("double")).toArrow().to_pandas()
+        for scores in (score_totals_approximately, score_totals)
+    )
+    sketched, exact = (scores.set_index("customer_id").sort_index() for scores in (sketched, exact))
+    assert sketched[[*METRICS, "r_score"]].equals(exact[[*METRICS, "r_score"]])
+    assert not sketched.rfm_segment.equals(exact.rfm_segment), "the sketch kept everyone"
     for digit, metric, direction in zip(SCORE_DIGITS, METRICS, (-1, 1, 1)):
-        order = metrics.dropna().sort_values([metric, "customer_id"]).index
-        nearby = exact[digit][order].rolling(2 * math.ceil(rank_error * len(order)) + 1, center=True, min_periods=1)
-        assert sampled[digit][order].between(nearby.min(), nearby.max()).all()
-        assert (sampled[digit][order] * direction).is_monotonic_increasing
+        order = exact.sort_values([metric, "customer_id"]).index
+        nearby = exact[digit][order].rolling(2 * math.ceil(0.005 * len(order)) + 1, center=True, min_periods=1)
+        assert sketched[digit][order].between(nearby.min(), nearby.max()).all()
+        assert (sketched[digit][order] * direction).is_monotonic_increasing
 
 
 def test_reports_on_eight_customers(eight):
