@@ -5,6 +5,7 @@ needs few iterations because it starts near a good optimum: the best of many res
 summary of bounded size. Nothing depends on row order or partitioning, so reruns agree.
 """
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import cycle
@@ -13,6 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # The grid's cells start at this width, in standard deviations, and are resized until their number is in range.
 CELL_WIDTH = 0.3
 MIN_CELLS, MAX_CELLS = 128, 4096
@@ -52,7 +55,8 @@ def fit_kmeans(
             if not clustering.is_settled(tolerance)
         }
         if not moving:
-            break
+            return fitted
+    log.warning("K-means has not settled after %d iterations for %s groups", MAX_ITERATIONS, sorted(moving))
     return fitted
 
 

@@ -107,8 +107,8 @@ def compare_group_counts(scores: DataFrame, folder: OutputFolder, counts: Sequen
     """Cluster for each count, choose the one with the best Calinski-Harabasz ratio, and save its model."""
     scaling = Scaling.fit(scores)
     points = scaling.place(scores)
-    # Costs settle long before centres do. No cost at all means a group per point, which is no grouping.
-    clusterings = fit_kmeans(points, _COORDINATES, counts, tolerance=0.03)
+    # No cost at all means a group per point, which is no grouping.
+    clusterings = fit_kmeans(points, _COORDINATES, counts)
     rows = []
     for count, clustering in sorted(clusterings.items()):
         if clustering.cost > 0:

@@ -31,6 +31,9 @@ _PRIOR_STRENGTH = 0.05
 # Gauss-Legendre nodes and weights for averaging over the interval from 0 to 1.
 _QUADRATURE = [(float(node + 1) / 2, float(weight) / 2) for node, weight in zip(*np.polynomial.legendre.leggauss(6))]
 
+# Days at either end of the calendar with less than this share of the usual trade hold only mistyped dates.
+_STRAY_PACE = 0.1
+
 _YEAR_DAYS = 365
 _log_gamma = np.vectorize(math.lgamma, otypes=[float])
 
@@ -117,6 +120,9 @@ def lifetime_value(
     If ``seasonal``, time runs on a trading clock: a day with twice the usual buyers counts as two,
     and the coming year repeats the last. Otherwise a peak season makes everyone look more frequent
     than they are. Turn it off for a fast-growing shop, whose growth would be taken for a season.
+
+    The clock runs only over the span in which the shop really traded. A purchase with a stray date
+    before or after that span counts as made on its first or last day.
     """
     days = materialize(customer_days(lines).select("customer_id", "day", "revenue"))
     pace = _trading_pace(days, seasonal)
@@ -161,18 +167,29 @@ def outlook_by_segment(values: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def _trading_pace(days: DataFrame, seasonal: bool) -> pd.Series:
-    """For each calendar day from the first purchase to the last, the number of ordinary days it counts as."""
-    buyers = pd.Series(dict(days.groupBy("day").count().collect()) or {0: 1})
-    calendar = range(buyers.index.min(), buyers.index.max() + 1)
+    """For each calendar day of the trading span, the number of ordinary days it counts as."""
+    buyers = _trading_span(pd.Series(dict(days.groupBy("day").count().collect()) or {0: 1}).sort_index())
+    calendar = range(buyers.index[0], buyers.index[-1] + 1)
     return (buyers / buyers.mean()).reindex(calendar, fill_value=0) if seasonal else pd.Series(1.0, calendar)
 
 
+def _trading_span(buyers: pd.Series) -> pd.Series:
+    """The run of days whose buyers most exceed a small share of what is usual for so many days."""
+    days, through = buyers.index.to_numpy(), buyers.cumsum().to_numpy()
+    early, late = days[np.searchsorted(through, through[-1] * np.array([0.25, 0.75]))]
+    toll = _STRAY_PACE * through[-1] / 2 / (late - early + 1)
+    before = through - buyers.to_numpy() - toll * days
+    last = np.argmax(through - toll * days - np.minimum.accumulate(before))
+    return buyers.iloc[np.argmin(before[: last + 1]) : last + 1]
+
+
 def _purchase_histories(days: DataFrame, pace: pd.Series) -> DataFrame:
     # At most one row per calendar day.
     clock = small_table(days.sparkSession, pace.cumsum()[pace > 0].items(), {"day": "int", "time": "double"})
     today, now = int(pace.index[-1]), float(pace.cumsum().iloc[-1])
     return (
-        days.join(F.broadcast(clock), "day")
+        days.withColumn("day", F.least(F.greatest("day", F.lit(int(pace.index[0]))), F.lit(today)))
+        .join(F.broadcast(clock), "day")
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("purchase_days"),

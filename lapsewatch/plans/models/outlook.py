@@ -36,6 +36,7 @@ FEATURES = {
 }
 
 # Keeps the fit finite when features are constant or separate the outcomes perfectly.
+_MAX_PASSES = 25
 _REGULARIZATION = 0.005
 
 
@@ -74,12 +75,14 @@ def predict_churn(lines: DataFrame, output: OutputFolder, period_days: int = LAP
     churned = F.col("actual_spend") == 0
     # Logistic regression by reweighted least squares, which takes a handful of passes where L-BFGS takes dozens.
     estimator = GeneralizedLinearRegression(
-        family="binomial", regParam=_REGULARIZATION, tol=1e-3, maxIter=10, predictionCol="churn_probability"
+        family="binomial", regParam=_REGULARIZATION, tol=1e-3, maxIter=_MAX_PASSES, predictionCol="churn_probability"
     )
     model = _fit(estimator, training.withColumn("label", churned.cast("double")))
     if model is None:
         scored = test.withColumn("churn_probability", F.lit(0.5))
     else:
+        if model.summary.numIterations >= _MAX_PASSES:
+            log.warning("The churn model has not converged after %d passes", _MAX_PASSES)
         model.write().overwrite().save(output.path("churn_model"))
         scored = GeneralizedLinearRegressionModel.load(output.path("churn_model")).transform(test)
     predictions = scored.select("customer_id", "silent_days", churned.alias("churned"), "churn_probability")

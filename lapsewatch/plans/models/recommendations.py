@@ -4,15 +4,20 @@ Customers and products are grouped together by label propagation: a product belo
 that demands it most, and a customer to the group whose products they buy most. Every step is a
 join and an aggregate over customer-product pairs, so the cost is linear in what was bought. No
 pairs of products or of customers are ever formed.
+
+Both steps raise the same total, the weight of the pairs whose two sides share a group, and ties go to
+the lower group. The labels therefore always settle, and the steps are repeated until they have.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.lineage import materialize
-from lapsewatch.operators.lookups import broadcast_if_small
+from lapsewatch.operators.lookups import Lookup
 from lapsewatch.operators.running import top_per_group, with_place, with_running_totals
 from lapsewatch.plans.cleaning.lines import purchases
+from lapsewatch.sources.bucketed_table import BucketedTable
+from lapsewatch.sources.folders import new_run_folder
 
 # A buyer of n products counts n to this power for each, so that wholesalers do not merge all groups into one.
 _BREADTH_EXPONENT = -0.25
@@ -20,8 +25,10 @@ _BREADTH_EXPONENT = -0.25
 # The list of overall best sellers, which takes over where a group's own list runs out.
 _EVERYONE = 0
 
+_BOUGHT = dict.fromkeys(("customer_id", "product", "lines", "buyers", "breadth", "weight"), "bigint")
+
 
-def recommend(lines: DataFrame, targets: DataFrame, count: int = 5, refinements: int = 1) -> DataFrame:
+def recommend(lines: DataFrame, targets: DataFrame, count: int = 5) -> DataFrame:
     """For each target ``customer_id``, the ``count`` products they have not bought with the highest affinity.
 
     Affinity is the product's share of the demand in the customer's taste group. Products that the
@@ -31,15 +38,16 @@ def recommend(lines: DataFrame, targets: DataFrame, count: int = 5, refinements:
     pairs = materialize(pairs.withColumnRenamed("count", "lines"))
     popularity = pairs.groupBy("stock_code").agg(F.count("*").alias("buyers"))
     # Products are numbered from the most popular down; the numbers are cheaper to shuffle than codes.
-    products = broadcast_if_small(with_place(popularity, [F.desc("buyers"), "stock_code"], "product"))
-    bought = pairs.join(products, "stock_code").drop("stock_code")
+    products = Lookup(with_place(popularity, [F.desc("buyers"), "stock_code"], "product"), "stock_code")
+    bought = _stored_by_customer(products.join(pairs))
 
-    members = _taste_groups(bought, refinements)
-    lists = broadcast_if_small(_ranked_lists(_demand(bought, members), products))
+    members, demand = _taste_groups(bought)
+    lists = Lookup(_ranked_lists(demand, products.table), "taste", "rank")
     wanted = members.join(targets, "customer_id", "right").fillna({"breadth": 0, "taste": _EVERYONE})
     offers = _first_unbought(wanted, lists, bought, count)
     placed = top_per_group(offers, ["customer_id"], [F.desc("affinity"), "product"], count)
-    return placed.join(products, "product").select("customer_id", "place", "stock_code", "affinity")
+    codes = Lookup(products.table.select("product", "stock_code"), "product")
+    return codes.join(placed).select("customer_id", "place", "stock_code", "affinity")
 
 
 def with_later_purchases(offers: DataFrame, later_lines: DataFrame) -> DataFrame:
@@ -49,43 +57,52 @@ def with_later_purchases(offers: DataFrame, later_lines: DataFrame) -> DataFrame
     return offers.join(taken, pair, "left").fillna({"bought_later": False}).select(*offers.columns, "bought_later")
 
 
-def _taste_groups(bought: DataFrame, refinements: int) -> DataFrame:
-    """Each customer's ``taste`` group and ``breadth``, the number of products they bought."""
+def _stored_by_customer(pairs: DataFrame) -> DataFrame:
+    """The weighted pairs, bucketed so that no step shuffles them. A customer has at most one per product."""
+    spark = pairs.sparkSession
+    pairs = pairs.withColumn("breadth", F.count("*").over(Window.partitionBy("customer_id")))
+    # Whole weights make the sums independent of row order.
+    weighted = pairs.withColumn("weight", F.ceil(1000 * F.sqrt("lines") * F.pow("breadth", _BREADTH_EXPONENT)))
+    return BucketedTable(spark, new_run_folder(spark, "bought"), _BOUGHT, ["customer_id"]).write_once(weighted)
+
+
+def _taste_groups(bought: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each customer's settled ``taste`` group and ``breadth``, and each group's ``demand`` for each product."""
     # Every product starts as a group of its own, and popular ones pull harder.
-    first_votes = {"taste": F.col("product"), "votes": F.col("lines") * F.log1p("buyers")}
-    members = _join_strongest(bought.withColumns(first_votes))
-    for _ in range(refinements):
-        homes = _strongest(_demand(bought, members), "product", "demand")
-        members = _join_strongest(bought.join(broadcast_if_small(homes), "product").withColumnRenamed("lines", "votes"))
-    return members
+    votes = bought.withColumns({"taste": F.col("product"), "weight": F.col("lines") * F.log1p("buyers")})
+    earlier = None
+    while True:
+        members = _join_strongest(votes)
+        demand = bought.join(members, "customer_id").groupBy("taste", "product").agg(F.sum("weight").alias("demand"))
+        homes = Lookup(_strongest(demand, "product", "demand", F.max("demand").alias("demand")), "product")
+        # A product only moves for more demand or to a lower group, so equal sums mean that none has moved.
+        sums = homes.table.agg(F.sum("demand"), F.sum("taste")).first()
+        if sums == earlier:
+            return members, demand
+        votes, earlier = homes.join(bought), sums
 
 
 def _join_strongest(votes: DataFrame) -> DataFrame:
-    tallies = votes.groupBy("customer_id", "taste").agg(F.sum("votes").alias("votes"), F.count("*").alias("breadth"))
-    return materialize(_strongest(tallies, "customer_id", "votes", F.sum("breadth").alias("breadth")))
+    breadth = F.max("breadth").alias("breadth")
+    tallies = votes.groupBy("customer_id", "taste").agg(F.sum("weight").alias("votes"), breadth)
+    return _strongest(tallies, "customer_id", "votes", breadth)
 
 
 def _strongest(tallies: DataFrame, key: str, strength: str, *aggregates) -> DataFrame:
     return tallies.groupBy(key).agg(F.max_by("taste", F.struct(strength, -F.col("taste"))).alias("taste"), *aggregates)
 
 
-def _demand(bought: DataFrame, members: DataFrame) -> DataFrame:
-    """Weighted buyers of each product in each group. Whole weights make the sums independent of row order."""
-    weight = F.ceil(1000 * F.pow("breadth", _BREADTH_EXPONENT))
-    return bought.join(members, "customer_id").groupBy("taste", "product").agg(F.sum(weight).alias("demand"))
-
-
 def _ranked_lists(demand: DataFrame, products: DataFrame) -> DataFrame:
     amounts = {"rank": F.lit(1), "covered": "demand"}
-    ranked = with_running_totals(demand, amounts, [F.desc("demand"), "product"], ["taste"])
+    ranked = with_running_totals(demand, amounts, [-F.col("demand"), "product"], ["taste"])
     by_group = ranked.select("taste", "rank", "product", (F.col("demand") / F.col("covered_overall")).alias("affinity"))
     return by_group.union(products.select(F.lit(_EVERYONE), "product", "product", 1 / F.col("product") - 1))
 
 
-def _first_unbought(customers: DataFrame, lists: DataFrame, bought: DataFrame, count: int) -> DataFrame:
+def _first_unbought(customers: DataFrame, lists: Lookup, bought: DataFrame, count: int) -> DataFrame:
     """The unbought products among each list's first ``breadth + count``, which include its best ``count`` of them."""
     heads = customers.withColumn("taste", F.explode(F.array("taste", F.lit(_EVERYONE))))
     heads = heads.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("breadth") + count)))
     pair = ["customer_id", "product"]
-    listed = heads.join(lists, ["taste", "rank"]).groupBy(*pair).agg(F.max("affinity").alias("affinity"))
+    listed = lists.join(heads).groupBy(*pair).agg(F.max("affinity").alias("affinity"))
     return listed.join(bought, pair, "left_anti")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.catalog import definition_sql
 from lapsewatch.plans.cleaning.lines import purchases
+from lapsewatch.plans.models import recommendations
 from lapsewatch.plans.models.clusters import ClusterModel, cluster_customers, compare_group_counts
 from lapsewatch.plans.models.lifetime import PurchaseModel, SpendModel, lifetime_value
 from lapsewatch.plans.models.outlook import predict_churn, predict_spend
@@ -80,7 +81,10 @@ def test_group_counts_are_compared_by_variance_ratio(scores, output):
         assert 0.8 <= row.within_cost / best_of_ten_cost(points, row.cluster_count) <= 1.1
     (chosen,) = (row for row in comparison if row.chosen)
     assert chosen.variance_ratio == max(row.variance_ratio for row in comparison)
-    assert len(ClusterModel.load(output).centres) == chosen.cluster_count
+    saved = ClusterModel.load(output).centres
+    nearest = squared_distances(points, saved).argmin(axis=1)
+    means = np.array([points[nearest == group].mean(axis=0) for group in range(chosen.cluster_count)])
+    assert np.linalg.norm(means - saved, axis=1).max() <= 0.01
 
 
 def test_few_distinct_points_give_few_groups(spark, output):
@@ -154,6 +158,24 @@ def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(spark
     assert offers.bought_later.sum() > 1.2 * baseline_hits
 
 
+def test_taste_groups_are_refined_until_nobody_would_move(spark, lines, monkeypatch):
+    settled, refine = {}, recommendations._taste_groups
+
+    def observed(bought):
+        members, demand = refine(bought)
+        settled["pairs"] = bought.join(members.drop("breadth"), "customer_id").toPandas()
+        return members, demand
+
+    def strongest(pairs: pd.DataFrame, key: str) -> pd.Series:
+        return pairs.groupby([key, "taste"]).weight.sum().groupby(key).idxmax().str[1]
+
+    monkeypatch.setattr(recommendations, "_taste_groups", observed)
+    recommend(lines, spark.range(1).toDF("customer_id"))
+    pairs = settled["pairs"]
+    voted = strongest(pairs.assign(taste=pairs["product"].map(strongest(pairs, "product"))), "customer_id")
+    assert pairs.taste.nunique() > 1 and (pairs.customer_id.map(voted) == pairs.taste).all()
+
+
 def test_recommendations_reach_every_unbought_product_and_then_stop(spark):
     baskets = {1: "ABCDEFG", 2: "ABCDE", 3: "ABCDEFGH", 4: [None], 5: "H"}
     history = frame(spark, [line(customer, product=code) for customer, codes in baskets.items() for code in codes])
@@ -184,12 +206,32 @@ def test_lifetime_value_predicts_a_held_out_half_year(spark, large_shop, output)
     everything = read_table(spark, large_shop, "invoice_lines")
     held_out = F.year("invoice_date") == 2024
     purchase_days = F.count_distinct(F.to_date("invoice_date")).alias("actual")
-    actual = purchases(everything.where(held_out)).groupBy("customer_id").agg(purchase_days)
+    spent = F.sum("total_price").cast("double").alias("spent")
+    actual = purchases(everything.where(held_out)).groupBy("customer_id").agg(purchase_days, spent)
     predicted = lifetime_value(everything.where(~held_out), output, horizon_days=182)
-    customers = predicted.join(actual, "customer_id", "left").fillna({"actual": 0}).toPandas()
+    customers = predicted.join(actual, "customer_id", "left").fillna({"actual": 0, "spent": 0}).toPandas()
     assert customers.active_probability.between(0, 1).all()
     assert customers.expected_purchases.sum() == pytest.approx(customers.actual.sum(), rel=0.25)
     assert np.sqrt(np.mean((customers.expected_purchases - customers.actual) ** 2)) < 0.7 * customers.actual.std()
+    assert customers.expected_revenue.sum() == pytest.approx(customers.spent.sum(), rel=0.2)
+
+
+@pytest.mark.parametrize("stray", ["1970-01-01", "2024-08-01", "2026-03-01"])
+def test_one_mistyped_date_hardly_moves_the_expected_revenue(spark, lines, output, stray):
+    mistyped = lines.unionByName(frame(spark, [line(lines.dropna().first().customer_id, stray)]))
+    totals = [lifetime_value(each, output).agg(F.sum("expected_revenue")).first()[0] for each in (lines, mistyped)]
+    assert totals[1] == pytest.approx(totals[0], rel=0.01)
+
+
+def test_a_grid_with_a_cell_per_customer_gives_the_same_lifetime_values(lines, output, monkeypatch):
+    def values() -> np.ndarray:
+        return np.array(rows_of(lifetime_value(lines, output), "customer_id", "active_probability", "expected_revenue"))
+
+    coarse = values()
+    monkeypatch.setattr("lapsewatch.plans.models.lifetime._CELLS_PER_LOG", 10**6)
+    fine = values()
+    assert coarse[:, 1] == pytest.approx(fine[:, 1], abs=0.01)
+    assert coarse[:, 2].sum() == pytest.approx(fine[:, 2].sum(), rel=0.01)
 
 
 def test_the_segment_outlook_totals_its_customers_and_sees_who_is_leaving(spark, medium_shop):
