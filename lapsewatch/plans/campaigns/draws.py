@@ -4,15 +4,21 @@ Chance comes from a seeded hash of the customer id, so a draw does not depend on
 partitioning or retried tasks.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.arithmetic import ratio, total
+from lapsewatch.functions.periods import moment
+from lapsewatch.operators.lookups import Lookup
 from lapsewatch.operators.running import top_per_group, with_running_totals
 from lapsewatch.plans.value.spending import customer_spend
 from lapsewatch.schemas import METRICS
 from lapsewatch.sources.datasets import OutputFolder
 
+AUDIENCES = {"customer_id": "bigint", "sent_at": "timestamp_ntz", "arm": "string", "recommended_action": "string"}
+
 
 def assign_arms(segments: DataFrame, one_in: int = 10, seed: int = 1) -> DataFrame:
     """Within each action and tier, hold back exactly one customer in ``one_in``, rounded down, as the control arm."""
@@ -23,18 +29,26 @@ def assign_arms(segments: DataFrame, one_in: int = 10, seed: int = 1) -> DataFra
     return drawn.select(*customers.columns, arm.alias("arm"))
 
 
-def write_audiences(segments: DataFrame, output: OutputFolder, one_in: int = 10, seed: int = 1) -> DataFrame:
-    """Write ``audiences`` with a folder per arm and, inside it, per action, and return everyone's arm as stored."""
-    return output.replace("audiences", assign_arms(segments, one_in, seed), partition_by=["arm", "recommended_action"])
+def write_audiences(
+    segments: DataFrame, output: OutputFolder, sent_at: datetime | None = None, one_in: int = 10, seed: int = 1
+) -> DataFrame:
+    """Write ``audiences`` with a folder per arm and, inside it, per action, and return them as stored.
+
+    ``sent_at`` is when the campaign goes out; without it the audiences are a draft that nobody can respond to.
+    """
+    audiences = assign_arms(segments, one_in, seed).withColumn("sent_at", moment(sent_at))
+    return output.replace("audiences", audiences, partition_by=["arm", "recommended_action"])
 
 
-def compare_arms(arms: DataFrame, later_purchases: DataFrame) -> DataFrame:
-    """Per action, how many of each arm bought afterwards, and whether the difference exceeds chance.
+def compare_arms(audiences: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per action, how many of each stored arm bought once it was sent, and whether the difference exceeds chance.
 
-    ``uplift`` is the targets' response rate less the controls'. ``z_score`` is that difference in
-    pooled standard errors; beyond about 2 it is unlikely to be chance.
+    Only purchases dated at or after the customer's own ``sent_at`` are responses. ``uplift`` is the targets'
+    response rate less the controls'. ``z_score`` is that difference in pooled standard errors; beyond about 2
+    it is unlikely to be chance.
     """
-    spend = customer_spend(later_purchases)
+    contacts = Lookup(audiences.select("customer_id", "sent_at"), "customer_id")
+    spend = customer_spend(contacts.join(purchases).where(F.col("invoice_date") >= F.col("sent_at")))
     figures = []
     for arm in ("target", "control"):
         in_arm = F.col("arm") == arm
@@ -43,7 +57,7 @@ def compare_arms(arms: DataFrame, later_purchases: DataFrame) -> DataFrame:
             F.count_if(in_arm & F.col("monetary").isNotNull()).alias(f"{arm}_buyers"),
             total("monetary", in_arm).alias(f"{arm}_revenue"),
         ]
-    actions = arms.join(spend, "customer_id", "left").groupBy("recommended_action").agg(*figures)
+    actions = audiences.join(spend, "customer_id", "left").groupBy("recommended_action").agg(*figures)
 
     uplift = ratio("target_buyers", "target_customers") - ratio("control_buyers", "control_customers")
     pooled = F.expr("(target_buyers + control_buyers) / (target_customers + control_customers)")

@@ -1,25 +1,37 @@
 """Campaign queries over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lapsewatch.plans.campaigns.draws import assign_arms, compare_arms, sample_per_segment, write_audiences
+from lapsewatch.plans.campaigns.draws import AUDIENCES, compare_arms, sample_per_segment, write_audiences
 from lapsewatch.plans.campaigns.offers import best_sellers, lapsed_vips
 from lapsewatch.plans.cleaning.lines import purchases
+from lapsewatch.schemas import ddl
 from lapsewatch.sources.datasets import OutputFolder
 from lapsewatch.sources.feed import once_per_line
-from lapsewatch.sources.tables import read_table, stored_segments
+from lapsewatch.sources.folders import matching_paths
+from lapsewatch.sources.tables import read_table, stored_segments, table_path
 
 
 def campaign_control_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's audience, less a random tenth against which its effect can be measured."""
-    return write_audiences(stored_segments(spark, data_dir), OutputFolder.for_one_run(spark, "campaigns"))
+    audiences = write_audiences(stored_segments(spark, data_dir), OutputFolder.for_one_run(spark, "campaigns"))
+    return audiences.drop("sent_at")
 
 
 def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each campaign's audience against its control group on the purchases in the feed: did the campaign work?"""
-    arms = assign_arms(stored_segments(spark, data_dir))
+    """Each stored audience against its control group on the feed's purchases since it was sent: did it work?
+
+    The audiences are the data folder's ``campaign_audiences`` table. A folder without one gets the control
+    split of its stored scores, as if sent when the feed begins, which shows how much uplift chance alone gives.
+    """
     feed = read_table(spark, data_dir, "invoice_feed")
-    return compare_arms(arms, once_per_line(purchases(feed), "customer_id", "total_price"))
+    if matching_paths(spark, str(data_dir), "campaign_audiences.parquet"):
+        audiences = spark.read.schema(ddl(AUDIENCES)).parquet(table_path(data_dir, "campaign_audiences"))
+    else:
+        output, feed_start = OutputFolder.for_one_run(spark, "campaigns"), feed.agg(F.min("posted_at")).first()[0]
+        audiences = write_audiences(stored_segments(spark, data_dir), output, sent_at=feed_start)
+    return compare_arms(audiences, once_per_line(purchases(feed), "customer_id", "invoice_date", "total_price"))
 
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:

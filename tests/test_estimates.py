@@ -1,16 +1,19 @@
 """Sketches and random draws against exact counts."""
 
+from datetime import datetime, timedelta
+
 import numpy as np
 import pytest
 
 from lapsewatch.catalog import definition_sql
-from lapsewatch.plans.campaigns.draws import assign_arms, compare_arms, sample_per_segment, write_audiences
+from lapsewatch.plans.campaigns.draws import AUDIENCES, assign_arms, compare_arms, sample_per_segment, write_audiences
+from lapsewatch.plans.campaigns.queries import campaign_uplift
 from lapsewatch.plans.cleaning.lines import purchases
 from lapsewatch.plans.exploration.queries import approx_active_customers, approx_dominant_keys, approx_line_profile
 from lapsewatch.plans.exploration.sketches import PROFILE_LEVELS
 from lapsewatch.plans.scoring.queries import approx_rfm_scores
 from lapsewatch.sources.tables import stored_segments
-from tests.builders import frame, line
+from tests.builders import frame, line, write_data_folder, write_parquet
 from tests.comparison import assert_matches_definition, rows_of, run_sql
 
 
@@ -78,13 +81,13 @@ def test_dominant_keys_are_all_found_and_no_rare_one_is(spark, shop):
         assert all(abs(estimate - counts[value]) <= 0.001 * len(lines) for value, estimate in found.items())
 
 
-def test_a_population_smaller_than_the_sample_is_scored_exactly(spark, awkward_shop):
+def test_a_population_smaller_than_the_sketch_is_scored_exactly(spark, awkward_shop):
     assert_matches_definition(approx_rfm_scores(spark, awkward_shop), "rfm_scores", awkward_shop)
 
 
 def test_a_tenth_of_each_stratum_is_held_back_without_bias(segments, output):
     arms = write_audiences(segments, output)
-    assert rows_of(arms) == rows_of(assign_arms(segments.repartition(5, "monetary")))
+    assert rows_of(arms.drop("sent_at")) == rows_of(assign_arms(segments.repartition(5, "monetary")))
     customers = arms.join(segments.select("customer_id", "monetary"), "customer_id").toPandas()
     assert len(customers) == segments.count()
     for _, stratum in customers.groupby(["recommended_action", "revenue_tier"]):
@@ -100,6 +103,7 @@ def test_arms_are_compared_by_response_rate(spark):
         "id AS customer_id",
         "if(id = 100, 'no control', 'offer') AS recommended_action",
         "if(id < 20, 'control', 'target') AS arm",
+        "TIMESTAMP_NTZ '2024-01-01' AS sent_at",
     )
     buyers = [0, 0, 1, *range(20, 48), 500]
     compared = compare_arms(arms, purchases(frame(spark, [line(customer) for customer in [*buyers, None]])))
@@ -109,6 +113,19 @@ def test_arms_are_compared_by_response_rate(spark):
     assert (alone.uplift, alone.z_score) == (None, None)
 
 
+def test_the_uplift_query_recovers_a_planted_effect_from_the_stored_arms(spark, tmp_path):
+    sent_at, second = datetime(2024, 6, 1, 9), timedelta(seconds=1)
+    arms = [(customer, sent_at, "control" if customer < 200 else "target", "offer") for customer in range(1200)]
+    write_parquet(tmp_path / "campaign_audiences.parquet", [dict(zip(AUDIENCES, arm)) for arm in arms], AUDIENCES)
+    # Every control bought just before the campaign; after it, a tenth of them and three tenths of the targets.
+    sales = [(customer, sent_at - second) for customer in range(200)]
+    sales += [(customer, sent_at) for customer in range(180, 500)]
+    feed = [line(*sale, line_id=number, posted_at=sent_at + second) for number, sale in enumerate(sales)]
+    (offer,) = campaign_uplift(spark, write_data_folder(tmp_path, invoice_feed=feed + feed[-9:])).collect()
+    assert (offer.control_buyers, offer.target_buyers, offer.target_revenue) == (20, 300, 3000)
+    assert offer.uplift == pytest.approx(0.2) and offer.z_score > 5
+
+
 def test_each_segment_is_sampled_without_bias_and_weighted_to_its_size(segments):
     sample = sample_per_segment(segments)
     assert rows_of(sample) == rows_of(sample_per_segment(segments.repartition(5, "monetary")))
