@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.lineage import materialize
-from lapsewatch.operators.lookups import broadcast_if_small
+from lapsewatch.operators.lookups import Lookup
 from lapsewatch.plans.warehouse.constraints import first_broken_check
 from lapsewatch.schemas import SCORES
 from lapsewatch.sources.datasets import OutputFolder
@@ -35,7 +35,7 @@ def screen_audit_rows(audit: DataFrame) -> DataFrame:
         F.col("reason"),
         F.when(F.col("conflicting"), "conflicting_rows").when(F.col("row_id") != F.col("admitted_row"), "surplus_copy"),
     )
-    return rows.join(broadcast_if_small(repeated), "customer_id", "left").select(*SCORES, reason.alias("reason"))
+    return Lookup(repeated, "customer_id").join(rows, "left").select(*SCORES, reason.alias("reason"))
 
 
 def restore_from_audit(audit: DataFrame, warehouse: Warehouse, output: OutputFolder) -> DataFrame:
