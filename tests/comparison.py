@@ -40,8 +40,13 @@ def stored_rows(output: OutputFolder, name: str) -> DataFrame:
 
 
 def assert_matches_definition(frame: DataFrame, name: str, data_dir) -> None:
+    """``assert_matches_sql`` with the named query's definition."""
+    assert_matches_sql(frame, definition_sql(name), data_dir)
+
+
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir) -> None:
     """Names, types and rows must be equal; doubles may differ by rounding noise only."""
-    expected = run_sql(definition_sql(name), data_dir)
+    expected = run_sql(sql, data_dir)
     assert frame.dtypes == spark_types(expected), f"{frame.dtypes} != {spark_types(expected)}"
     found, wanted = rows_of(frame), _in_order(expected.fetchall())
     assert len(found) == len(wanted), f"{len(found)} rows, expected {len(wanted)}"
