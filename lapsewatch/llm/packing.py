@@ -9,7 +9,6 @@ import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,25 +17,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lapsewatch.llm.arrays import expand_ranges, offsets_of, portions
+from lapsewatch.llm.arrays import expand_ranges, offsets_of
 from lapsewatch.llm.bin_packing import Pattern, plan_bins
-from lapsewatch.llm.words import VERBATIM, Words, byte_lengths, text_slices
+from lapsewatch.llm.tokenizing import ID, WordEncoder, encode_texts
+from lapsewatch.llm.words import as_bytes, text_slices
 from lapsewatch.operators.lineage import materialize
 from lapsewatch.operators.running import with_place
 
 SEQUENCE_TOKENS = 4096
 
-_ID = np.dtype("<u4")
-_TOKENIZER_BATCH_BYTES = 64 * 1024
-_REMEMBERED_WORDS = 600_000
+# The more bytes of text are encoded together, the more of their words are repeats.
+_ENCODED_AT_ONCE = 32 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A ``tokenizers`` file, which only the machine that starts the job must have, and the id that ends a document.
 
-    Set ``word_by_word`` if the tokenizer drops white space and no token reaches across it. A task then
-    encodes each distinct word once, which gives the same ids several times faster.
+    Set ``word_by_word`` only for a tokenizer that meets the conditions of ``WordEncoder``.
     """
 
     path: str
@@ -94,46 +92,30 @@ def _pieces(
 ) -> Iterator[pa.RecordBatch]:
     # A task owns one core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer, remembered = Tokenizer.from_str(definition.value), {}
-    end = np.array(vocabulary.end_id, _ID).tobytes()
-    for batch in text_slices(batches):
-        texts = batch["text"].fill_null("")
-        encoded = _encode_words(tokenizer, texts, remembered) if vocabulary.word_by_word else _encode(tokenizer, texts)
-        documents = [ids + end for ids in encoded]
-        totals = np.array([len(ids) // _ID.itemsize for ids in documents])
-        piece_counts = -(-totals // capacity)
-        rows, pieces = np.repeat(np.arange(len(documents)), piece_counts), expand_ranges(0, piece_counts)
-        piece_bytes = capacity * _ID.itemsize
-        columns = {
-            "doc_id": batch["doc_id"].take(rows),
+    tokenizer = Tokenizer.from_str(definition.value)
+    encode = WordEncoder(tokenizer) if vocabulary.word_by_word else partial(encode_texts, tokenizer)
+    for batch in text_slices(batches, _ENCODED_AT_ONCE):
+        done = 0
+        for encoded in encode(batch["text"]):
+            yield _cut(batch["doc_id"][done : done + len(encoded)], encoded, vocabulary.end_id, capacity)
+            done += len(encoded)
+
+
+def _cut(doc_ids: pa.Array, encoded: pa.Array, end_id: int, capacity: int) -> pa.RecordBatch:
+    end, piece_bytes = np.array(end_id, ID).tobytes(), capacity * ID.itemsize
+    documents = [ids + end for ids in as_bytes(encoded)]
+    totals = np.array([len(ids) // ID.itemsize for ids in documents])
+    piece_counts = -(-totals // capacity)
+    rows, pieces = np.repeat(np.arange(len(documents)), piece_counts), expand_ranges(0, piece_counts)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(rows),
             "piece": pieces.astype(np.int32),
             "start": pieces * capacity,
             "length": np.minimum(totals[rows] - pieces * capacity, capacity),
             "ids": [documents[row][first : first + piece_bytes] for row, first in zip(rows, pieces * piece_bytes)],
         }
-        yield pa.record_batch(columns)
-
-
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[bytes]:
-    for portion in portions(byte_lengths(texts), _TOKENIZER_BATCH_BYTES):
-        strings = texts[portion].to_numpy(zero_copy_only=False).tolist()
-        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        joined = np.fromiter(chain.from_iterable(ids), _ID).tobytes()
-        offsets = (offsets_of(list(map(len, ids))) * _ID.itemsize).tolist()
-        yield from (joined[start:end] for start, end in zip(offsets, offsets[1:]))
-
-
-def _encode_words(tokenizer: Tokenizer, texts: pa.Array, remembered: dict[str, bytes]) -> Iterator[bytes]:
-    """Encode the texts from the ids of their words, asking the tokenizer only about words that are new."""
-    if len(remembered) > _REMEMBERED_WORDS:
-        remembered.clear()
-    words = Words(texts, VERBATIM)
-    places, vocabulary = words.encoded()
-    distinct = vocabulary.to_numpy(zero_copy_only=False)
-    new = [word for word in distinct if word not in remembered]
-    remembered.update(zip(new, _encode(tokenizer, pa.array(new, pa.large_string()))))
-    ids = np.array([remembered[word] for word in distinct], object)[places]
-    return (b"".join(ids[start:end].tolist()) for start, end in zip(words.bounds, words.bounds[1:]))
+    )
 
 
 def _slots(patterns: Iterable[Pattern]) -> np.ndarray:
