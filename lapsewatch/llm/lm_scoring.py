@@ -31,6 +31,9 @@ from lapsewatch.operators.lineage import materialize
 SHARD_TEXT_BYTES = 8 * 1024 * 1024
 FILTER_BROADCAST_BYTES = 128 * 1024 * 1024
 
+# Bytes of text. Scoring holds some twenty arrays per token, beside the whole filter.
+_SCORED_AT_ONCE = 1024 * 1024
+
 _END = 1
 # A key's lowest bit is set for every order but the first, which lets a shard count its tokens and types.
 _LONGER_THAN_ONE = np.uint64(1)
@@ -167,7 +170,7 @@ def _score_here(
     def read_codes(keys: np.ndarray) -> np.ndarray:
         return np.concatenate([_probe(words.value.get(shard), keys[own]) for shard, own in by_shard(keys, shards)])
 
-    return (_scored(rows, read_codes, model) for rows in text_slices(batches))
+    return (_scored(rows, read_codes, model) for rows in text_slices(batches, _SCORED_AT_ONCE))
 
 
 def _bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
