@@ -6,8 +6,14 @@ from lapsewatch.sources.folders import shared_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and checkpoint them in the shared folder, where losing an executor cannot lose them."""
+    """Compute the rows now and checkpoint them in the shared folder, where losing an executor cannot lose them.
+
+    The shuffles that led to them are released at once, not whenever garbage is next collected.
+    """
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    computation = rows.select("*")
+    stored = computation.checkpoint()
+    computation._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
