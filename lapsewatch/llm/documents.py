@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.llm.words import SLICE_BYTES
 from lapsewatch.operators.lookups import Lookup
 
 # Ids may be null or repeated, so results find their rows by id and content together.
 KEY = ("key_id", "key_digest")
 KEY_SCHEMA = "key_id long, key_digest long"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark ends a batch once it is over the limit, so this leaves room for a last text within a task's slice.
+_BATCH_BYTES = SLICE_BYTES * 15 // 16
 _SMALL_BYTES_PER_CORE = 4 * 1024 * 1024
 
 
@@ -28,8 +32,15 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a table that is too small for its scan to occupy every core. A larger one is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+def in_even_portions(rows: DataFrame) -> DataFrame:
+    """Prepare a table of texts for the operators; no result depends on this.
+
+    Unless the session says otherwise, batches sent to Python are limited in bytes, since Spark's 10,000 rows can
+    be a great deal of text. A table too small for its scan to occupy every core is dealt out; no other is shuffled.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    cores = spark.sparkContext.defaultParallelism
     estimated_bytes = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
     return rows.repartition(cores) if estimated_bytes < cores * _SMALL_BYTES_PER_CORE else rows

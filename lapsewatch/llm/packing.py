@@ -9,6 +9,7 @@ import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from lapsewatch.operators.running import with_place
 
 SEQUENCE_TOKENS = 4096
 
-# The more bytes of text are encoded together, the more of their words are repeats.
-_ENCODED_AT_ONCE = 32 * 1024 * 1024
+_SLICE_BYTES = 2 * 1024 * 1024
+_SLICES_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -93,12 +94,11 @@ def _pieces(
     # A task owns one core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition.value)
-    encode = WordEncoder(tokenizer) if vocabulary.word_by_word else partial(encode_texts, tokenizer)
-    for batch in text_slices(batches, _ENCODED_AT_ONCE):
-        done = 0
-        for encoded in encode(batch["text"]):
-            yield _cut(batch["doc_id"][done : done + len(encoded)], encoded, vocabulary.end_id, capacity)
-            done += len(encoded)
+    encode = WordEncoder(tokenizer) if vocabulary.word_by_word else partial(map, partial(encode_texts, tokenizer))
+    slices = text_slices(batches, _SLICE_BYTES)
+    while group := list(islice(slices, _SLICES_AT_ONCE)):
+        for rows, encoded in zip(group, encode([rows["text"] for rows in group])):
+            yield _cut(rows["doc_id"], encoded, vocabulary.end_id, capacity)
 
 
 def _cut(doc_ids: pa.Array, encoded: pa.Array, end_id: int, capacity: int) -> pa.RecordBatch:

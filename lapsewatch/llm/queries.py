@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.decontamination import find_contamination
-from lapsewatch.llm.documents import KEY, in_fold, on_all_cores
+from lapsewatch.llm.documents import KEY, in_fold, in_even_portions
 from lapsewatch.llm.html_extraction import extract_main_text
 from lapsewatch.llm.language_id import fit_language_identifier
 from lapsewatch.llm.licence_scan import licence_matches
@@ -37,7 +37,7 @@ def definition_sql(name: str) -> str:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page and its length in code points."""
-    texts = extract_main_text(on_all_cores(read_corpus_table(spark, data_dir, "pages")))
+    texts = extract_main_text(in_even_portions(read_corpus_table(spark, data_dir, "pages")))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -144,4 +144,4 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(read_corpus_table(spark, data_dir, "documents"))
+    return in_even_portions(read_corpus_table(spark, data_dir, "documents"))

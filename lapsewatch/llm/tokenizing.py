@@ -1,6 +1,6 @@
 """Turning texts into token ids, each text's as one string of little-endian unsigned 32-bit integers."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -13,18 +13,19 @@ from lapsewatch.llm.words import VERBATIM, Words, byte_lengths
 
 ID = np.dtype("<u4")
 
-_SLICE_BYTES = 1024 * 1024
 _CALL_BYTES = 64 * 1024
 _JOINED_WORDS = 128
 _LETTERS_THEN_PUNCTUATION = r"^(?P<letters>\pL+)(?P<punctuation>[!-&(-/:-@]+)$"
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.Array]:
-    """The ids of each text, without special tokens added, in consecutive slices."""
+def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    """The ids of each text, without special tokens added."""
+    encoded = [pa.array([], pa.large_binary())]
     for portion in portions(byte_lengths(texts), _CALL_BYTES):
         strings = texts[portion].fill_null("").to_numpy(zero_copy_only=False).tolist()
         ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        yield _cut(np.fromiter(chain.from_iterable(ids), ID), offsets_of(list(map(len, ids))))
+        encoded.append(_cut(np.fromiter(chain.from_iterable(ids), ID), offsets_of(list(map(len, ids)))))
+    return pa.concat_arrays(encoded)
 
 
 class WordEncoder:
@@ -40,9 +41,9 @@ class WordEncoder:
         self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
         self._ends_word[[token_id for token, token_id in tokens.items() if token.endswith(suffix)]] = True
 
-    def __call__(self, texts: pa.Array) -> Iterator[pa.Array]:
-        # Words are numbered in small slices first, whose hash tables fit the processor's cache.
-        sliced = (Words(texts[portion], VERBATIM) for portion in portions(byte_lengths(texts), _SLICE_BYTES))
+    def __call__(self, slices: Sequence[pa.Array]) -> Iterator[pa.Array]:
+        """The ids for each of several slices of texts. The more come together, the more of their words are repeats."""
+        sliced = (Words(texts, VERBATIM) for texts in slices)
         bounds, places, vocabularies = zip(*((words.bounds, *words.encoded()) for words in sliced))
         merged = pa.concat_arrays(vocabularies).dictionary_encode()
         renumbered = np.split(merged.indices.to_numpy(), offsets_of(list(map(len, vocabularies)))[1:-1])
@@ -59,7 +60,7 @@ class WordEncoder:
         parts = pa.concat_arrays([stems, punctuation.fill_null("")]).dictionary_encode()
         plain = pc.utf8_is_alpha(parts.dictionary).to_numpy(zero_copy_only=False)
         others = encode_texts(self._tokenizer, parts.dictionary.filter(~plain))
-        ids = pa.concat_arrays([pa.array([], pa.large_binary()), *others, *self._plain(parts.dictionary.filter(plain))])
+        ids = pa.concat_arrays([others, *self._plain(parts.dictionary.filter(plain))])
         places = np.where(plain, np.sum(~plain) + np.cumsum(plain), np.cumsum(~plain)) - 1
         in_pairs = places[parts.indices.to_numpy()].reshape(2, len(words)).T.ravel()
         return _joined(ids.take(in_pairs), np.arange(0, len(parts) + 1, 2))
@@ -72,10 +73,8 @@ class WordEncoder:
             (encoding,) = self._tokenizer.encode_batch_fast([" ".join(strings[group])], add_special_tokens=False)
             ids = np.array(encoding.ids, ID)
             offsets = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
-            if len(offsets) == len(strings[group]) + 1:
-                yield _cut(ids, offsets)
-            else:
-                yield from encode_texts(self._tokenizer, words[group])
+            one_each = len(offsets) == len(strings[group]) + 1
+            yield _cut(ids, offsets) if one_each else encode_texts(self._tokenizer, words[group])
 
 
 def _cut(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -108,7 +108,7 @@ FRAGMENTS = st.sampled_from([*"aB.,!'sİΣß1 \n\xa0\u0301\u0338=", "<|endoftext
 def test_encoding_word_by_word_gives_the_tokenizers_own_ids(texts):
     tokenizer, encoder = word_tokenizer()
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
-    (encoded,) = encoder(pa.array(texts, pa.string()))
+    encoded = pa.concat_arrays(list(encoder([pa.array(part, pa.string()) for part in (texts[:2], texts[2:])])))
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded.to_pylist()] == expected
 
 
