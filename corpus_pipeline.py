@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.decontamination import drop_contaminated
-from lapsewatch.llm.documents import on_all_cores
+from lapsewatch.llm.documents import in_even_portions
 from lapsewatch.llm.language_id import fit_language_identifier
 from lapsewatch.llm.queries import packing_manifest, read_corpus_table, secrets_by_source
 from lapsewatch.llm.secret_scan import redacted
@@ -22,24 +22,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     If no document has a label, no language is known and nothing stays.
     """
-    docs = on_all_cores(docs)
+    docs = in_even_portions(docs)
     return fit_language_identifier(docs).keep_identified(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of every group of near duplicates keep one row, that with the smallest id."""
-    return drop_near_duplicates(on_all_cores(docs))
+    return drop_near_duplicates(in_even_portions(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each document that quotes the benchmark, since the text around a quotation may give the answer away."""
-    return drop_contaminated(on_all_cores(docs), read_corpus_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(in_even_portions(docs), read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every reported secret by a placeholder and bring ``n_chars`` up to date. No document goes."""
     document, secrets = F.col("document"), F.col("secrets")
-    scanned = secrets_by_source(on_all_cores(docs)).withColumn("text", redacted(document["text"], secrets))
+    scanned = secrets_by_source(in_even_portions(docs)).withColumn("text", redacted(document["text"], secrets))
     n_chars = F.when(F.size(secrets) > 0, F.length("text")).otherwise(document["n_chars"])
     cleaned = document.withField("text", F.col("text")).withField("n_chars", n_chars)
     return scanned.select(cleaned.alias("document")).select("document.*")
@@ -47,7 +47,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and give each piece its place in a training sequence."""
-    return packing_manifest(on_all_cores(docs))
+    return packing_manifest(in_even_portions(docs))
 
 
 STAGES = [
