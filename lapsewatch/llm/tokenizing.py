@@ -15,7 +15,8 @@ ID = np.dtype("<u4")
 
 _CALL_BYTES = 64 * 1024
 _JOINED_WORDS = 128
-_LETTERS_THEN_PUNCTUATION = r"^(?P<letters>\pL+)(?P<punctuation>[!-&(-/:-@]+)$"
+# The last letter is a plain one: normalising a few others leaves a combining mark, which would join the punctuation.
+_LETTERS_THEN_PUNCTUATION = r"^(?P<letters>\pL*[A-Za-zÀ-ÖØ-öø-ÿα-ωА-я])(?P<punctuation>[!-&(-/:-@]+)$"
 
 
 def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from lapsewatch.llm.bin_packing import best_fit_decreasing, plan_bins, reduce_instance
 from lapsewatch.llm.packing import Vocabulary, assemble_sequences, cut_into_pieces, pack
 from lapsewatch.llm.queries import packed_sequences
-from lapsewatch.llm.tokenizing import WordEncoder
+from lapsewatch.llm.tokenizing import WordEncoder, encode_texts
 from tests.llm.corpus import bag, prose, stored, texts_frame
 
 
@@ -112,6 +112,13 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(texts):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded.to_pylist()] == expected
 
 
+def test_every_character_before_punctuation_is_encoded_as_the_tokenizer_does():
+    tokenizer, encoder = word_tokenizer()
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x20000)])
+    texts = pa.array([f"a{character}. {character}A, {character}" for character in characters])
+    assert next(encoder([texts])).equals(encode_texts(tokenizer, texts))
+
+
 def test_assembled_sequences_decode_to_the_documents(spark):
     path, texts = tokenizer_path("byte_bpe_50k.json"), [f" {prose(seed, seed, 'south')}\n" for seed in range(40)]
     packed = pack(cut_into_pieces(texts_frame(spark, texts), Vocabulary(path, end_id=50256), 64), 64)
