@@ -3,9 +3,10 @@
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from enum import IntEnum
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
@@ -36,6 +37,10 @@ _FURNITURE_WORD = re.compile(
     r"|footer|contentinfo|sidebar|aside|complementary|related|share|sharing|social|notices?|cookies?|consent|alert"
     r"|popup|modal|newsletter|subscribe|login|search|comments?|replies|discussion"
 )
+# Classes that state a page's condition or number rather than an element's part in the layout.
+_PASSING_CLASS = re.compile(r"(?<!\S)(?:(?:has|with|no|is|tag|category)-\S*|\S*?[-_]\d{3,}+(?!\S))")
+# A name such as "x7ad3", whose letters mean nothing.
+_GENERATED_NAME = re.compile(r"\b[a-zA-Z]*+\d++[a-zA-Z]\w*")
 _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.85
 _NUMBERED_SIBLINGS = 12
@@ -51,6 +56,15 @@ class Kind(IntEnum):
     ARTICLE = 4
 
 
+class _Naming(NamedTuple):
+    """An element's class, id and role as a ``signature`` and as ``words``, and whether they tell it from others."""
+
+    signature: str = ""
+    words: Sequence[str] = ()
+    telling: bool = False
+    hidden: bool = False
+
+
 @dataclass(eq=False)
 class Element:
     """A block-level element. Its ``token`` stands for its tag and names and those of all its ancestors."""
@@ -133,10 +147,10 @@ class Page:
         if tag == "a":
             self._in_link = "href" in attributes.lower()
             self._open.links += self._in_link
-        names, hidden = _names(attributes)
+        signature, words, telling, hidden = _naming(attributes) if attributes else _Naming()
         inline = tag not in PARAGRAPH_TAGS and tag not in _CONTAINER_TAGS
         in_listing = inline and self._open_tags["pre"]
-        furniture = hidden or tag in _FURNITURE_TAGS or not in_listing and any(map(_FURNITURE_WORD.fullmatch, names))
+        furniture = hidden or tag in _FURNITURE_TAGS or not in_listing and any(map(_FURNITURE_WORD.fullmatch, words))
         if inline and not furniture:
             self._open.open_namesakes += tag == self._open.tag
             return
@@ -145,11 +159,12 @@ class Page:
             self._close()
         self._end_block()
         parent = self._open
-        if not names and tag in ("div", "section", "td"):
+        if not telling and tag in ("div", "section", "td"):
             parent.unnamed_children += 1
-            names = [str(min(parent.unnamed_children, _NUMBERED_SIBLINGS))]
-        token = _token(" ".join(["<", tag, *names]), parent.token)
-        header = tag == "header" or "header" in names and tag not in PARAGRAPH_TAGS
+            signature += str(min(parent.unnamed_children, _NUMBERED_SIBLINGS))
+        # No text holds a line break, so no text can be taken for a tag.
+        token = _token(f"{tag}\n{signature.strip()}", parent.token)
+        header = tag == "header" or "header" in words and tag not in PARAGRAPH_TAGS
         self._open = Element(tag, token, parent, parent.depth + 1, furniture, header)
         self._open_tags[tag] += 1
         self.elements.append(self._open)
@@ -196,14 +211,15 @@ class Page:
 
     def _settle_furniture(self) -> None:
         """Pass furniture down, but spare a wrapper around the content and a header inside the article."""
-        within_article = set()
+        within_article, page_chars = set(), sum(len(block.text) for block in self.blocks)
         for element in self.elements:
             parent = element.parent
             if element.kind is Kind.ARTICLE or parent in within_article:
                 within_article.add(element)
-            element.header = (element.header or parent.header) and not element.holds_content
+            headed_bulk = element.holds_headline and 2 * element.chars > page_chars and not element.header
+            is_wrapper = (element.holds_content or headed_bulk) and element.tag not in ("aside", "nav", "footer")
+            element.header = (element.header or parent.header) and not is_wrapper
             declared = element.furniture or element.header and element not in within_article
-            is_wrapper = element.holds_content and element.tag not in ("aside", "nav", "footer")
             element.furniture = parent.furniture or declared and not is_wrapper
 
 
@@ -216,13 +232,11 @@ def _token(name: str, parent: int) -> int:
     return xxh3_64_intdigest(name.encode(), parent) >> 1
 
 
-def _names(attributes: str) -> tuple[list[str], bool]:
-    """The words of an element's class, id and role, without those that state a condition; and whether it is hidden."""
-    names, hidden = [], False
-    for name, *values in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), "".join(values)
-        if name in ("class", "id", "role"):
-            labels = re.sub(r"(?<!\S)(?:has|with|no|is|tag|category)-\S*", "", value)
-            names += [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", labels)]
-        hidden |= name == "hidden" or name == "style" and "display:none" in value.replace(" ", "")
-    return names, hidden
+def _naming(attributes: str) -> _Naming:
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    classes = _PASSING_CLASS.sub("", values.get("class", "")).split()
+    plain_id, numbers = re.subn(r"\d+", "", values.get("id", ""))
+    signature = " ".join([*classes, plain_id, values.get("role", "")])
+    words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", _GENERATED_NAME.sub("", signature))]
+    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    return _Naming(signature, words, bool(classes or plain_id and not numbers), hidden)

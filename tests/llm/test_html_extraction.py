@@ -85,9 +85,11 @@ def test_no_pages_give_no_rows(spark, empty_corpus):
         ("<article><p>a<span class=ad>x<span>y</span>z</span><p hidden>h</p><ul><li>b<li>c</ul>", "a b c"),
         ("<div><a href=1>Home</a> <a href=2>News</a> <a href=3>Shop</a></div><p>See <a href=4>this</a>.", "See this."),
         ("<table><tr><td>a<td>b<tr><td>c<td>d</table></div></p>", "a b c d"),
+        ("<div class=b1><p>Weather</div><div class='b2 x7ad3'><p>The story itself</div>", "The story itself"),
+        ("<div class=layout-sidebar><div class=sidebar>Links</div><h1>Title</h1><p>The story</div>", "Title The story"),
         ("<div>" * 20_000 + "deep" + '<a b="' * 20_000, "deep"),
     ],
-    ids=["references", "spacing", "scripts", "furniture", "menu", "table", "broken"],
+    ids=["references", "spacing", "scripts", "furniture", "menu", "table", "numbered", "wrapper", "broken"],
 )
 def test_a_single_page(source, text):
     assert Template().main_text(Page(source)) == text
