@@ -79,8 +79,8 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang``, skipping rows without a language or a letter.
 
-    The sample holds at most ``texts_per_language`` distinct texts of a language and ``max_texts`` in
-    all, and of each text ``excerpt_chars`` characters from a hashed offset. It depends on the texts
+    The sample holds about ``texts_per_language`` texts of a language but never more than ``max_texts``
+    in all, and of each text ``excerpt_chars`` characters from a hashed offset. It depends on the texts
     alone, not on ids or row order. Raise ``hidden`` and ``steps`` for more than about ten languages.
     """
     sample = _sample(labelled, texts_per_language, max_texts, excerpt_chars).toArrow()
@@ -92,11 +92,13 @@ def fit_language_identifier(
 
 
 def _sample(labelled: DataFrame, per_language: int, most: int, excerpt_chars: int) -> DataFrame:
-    """Excerpts of the texts with the lowest hashes in each language, taken from the languages in turn."""
-    usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    usable = usable.withColumn("draw", F.xxhash64("text"))
-    drawn = top_per_group(usable.select("lang", "draw").distinct(), ["lang"], ["draw"], per_language)
-    chosen = Lookup(drawn.orderBy("place", "draw", "lang").limit(most), "lang", "draw").join(usable, "left_semi")
-    offset = F.pmod("draw", F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int")
-    excerpts = chosen.select("lang", "draw", F.substring("text", offset + 1, excerpt_chars).alias("excerpt"))
-    return excerpts.distinct().orderBy("draw", "lang", "excerpt").limit(most)
+    """Excerpts of the texts with the lowest hashes in each language, about equally many of each."""
+    labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull())
+    sized = Lookup(labelled.groupBy("lang").count(), "lang").join(labelled)
+    draw = F.xxhash64("text")
+    # The rank to expect of a hash among its language's, which spares sorting each language in one task.
+    drawn = sized.withColumn("rank", (draw / 2.0**64 + 0.5) * F.col("count")).where(F.col("rank") <= per_language)
+    offset = F.pmod(draw, F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int")
+    excerpt = F.substring("text", offset + 1, excerpt_chars).alias("excerpt")
+    excerpts = drawn.select("rank", "lang", excerpt).distinct()
+    return excerpts.orderBy(*excerpts.columns).limit(most).where(F.col("excerpt").rlike(_LETTER))
