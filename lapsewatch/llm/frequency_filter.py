@@ -26,13 +26,19 @@ def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return words
 
 
-def probe_codes(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Each key's code; 0 if it was never inserted."""
+def probe_codes(words: np.ndarray, keys: np.ndarray, extents: np.ndarray | None = None) -> np.ndarray:
+    """Each key's code; 0 if it was never inserted.
+
+    ``words`` is one shard of a filter, or all of them if ``extents`` gives each shard's first word and size.
+    """
+    extents = np.array([[0, len(words)]]) if extents is None else extents
+    owners = _scaled(keys, len(extents))
+    first_words, sizes = extents[owners, 0], extents[owners, 1].astype(np.uint64)
     codes = np.zeros(len(keys), np.uint8)
     present = np.arange(len(keys))
     for level in range(1, 64):
-        places, masks = _event_bits(keys[present], level, len(words))
-        present = present[words[places] & masks == masks]
+        places, masks = _event_bits(keys[present], level, sizes[present])
+        present = present[words[first_words[present] + places] & masks == masks]
         if not len(present):
             break
         codes[present] = level
@@ -50,11 +56,11 @@ def by_shard(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]
     return ((int(owners[start]), slice(start, start + size)) for start, size in zip(*runs(owners)))
 
 
-def _scaled(hashes: np.ndarray, size: int) -> np.ndarray:
+def _scaled(hashes: np.ndarray, size: int | np.ndarray) -> np.ndarray:
     return ((hashes >> 32) * size >> 32).view(np.int64)
 
 
-def _event_bits(keys: np.ndarray, level: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _event_bits(keys: np.ndarray, level: int, size: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     events = combine(keys, level)
     masks = np.zeros(len(keys), np.uint64)
     for bit in range(_BITS_SET):

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from lapsewatch.llm.arrays import combine, expand_ranges, offsets_of, runs, tally
 from lapsewatch.llm.documents import KEY, KEY_SCHEMA, key_columns
 from lapsewatch.llm.frequency_filter import build_filter, by_shard, expected_counts, probe_codes
-from lapsewatch.llm.words import LOWER_CASE, Words, as_bytes, text_slices
+from lapsewatch.llm.words import LOWER_CASE, SLICE_BYTES, Words, as_bytes, text_slices
 from lapsewatch.operators.lineage import materialize
 
 SHARD_TEXT_BYTES = 8 * 1024 * 1024
@@ -80,16 +80,29 @@ class BloomLanguageModel:
         texts = documents.select(F.col("doc_id").cast("long"), *key_columns(), "text")
         if self.filter_bytes > broadcast_bytes:
             return self._score_at_shards(texts)
-        words = texts.sparkSession.sparkContext.broadcast(dict(self.filters.select("shard", "words").toLocalIterator()))
-        return texts.mapInArrow(partial(_score_here, words, self.shards, self.smoothing), _SCORED)
+        whole_filter = texts.sparkSession.sparkContext.broadcast(self._gathered())
+        return texts.mapInArrow(partial(_score_here, whole_filter, self.smoothing), _SCORED)
+
+    def _gathered(self) -> tuple[np.ndarray, np.ndarray]:
+        """All shards' words in one array, and each one's first word and size. Empty shards share the first word."""
+        words, extents, filled = np.zeros(self.filter_bytes // 8 + 1, np.uint64), np.tile([0, 1], (self.shards, 1)), 1
+        for shard, stored in self.filters.select("shard", "words").toLocalIterator(prefetchPartitions=True):
+            own = np.frombuffer(stored, np.uint64)
+            words[filled : filled + len(own)], extents[shard] = own, (filled, len(own))
+            filled += len(own)
+        return words, extents
 
     def _score_at_shards(self, texts: DataFrame) -> DataFrame:
         """Each bundle of texts asks every shard once for its distinct n-grams, so a frequent one is no hot key."""
         bundles = texts.mapInArrow(_bundles, f"rows array<{texts.schema.simpleString()}>")
         bundles = materialize(bundles.withColumn("bundle", F.monotonically_increasing_id()))
         ask = partial(_questions, order=self.smoothing.order, shards=self.shards)
-        questions = bundles.mapInArrow(ask, "shard long, bundle long, keys binary").groupBy("shard")
-        answers = questions.cogroup(self.filters.groupBy("shard"))
+        questions = bundles.mapInArrow(ask, "shard long, bundle long, keys binary")
+        # Where more text is scored than the model was fitted on, each shard answers through several copies.
+        copies = max(math.ceil(bundles.count() * SLICE_BYTES / SHARD_TEXT_BYTES / self.shards), 1)
+        questions = questions.withColumn("copy", F.pmod(F.hash("bundle"), F.lit(copies)))
+        filters = self.filters.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        answers = questions.groupBy("shard", "copy").cogroup(filters.groupBy("shard", "copy"))
         answers = answers.applyInArrow(_answers, "bundle long, shard long, codes binary").groupBy("bundle")
         answered = bundles.groupBy("bundle").cogroup(answers)
         return answered.applyInArrow(partial(_score_answered, self.smoothing), _SCORED)
@@ -165,12 +178,11 @@ def _scored(rows: pa.RecordBatch, read_codes: Callable[[np.ndarray], np.ndarray]
 
 
 def _score_here(
-    words: Broadcast, shards: int, model: _Smoothing, batches: Iterable[pa.RecordBatch]
+    whole_filter: Broadcast, model: _Smoothing, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def read_codes(keys: np.ndarray) -> np.ndarray:
-        return np.concatenate([_probe(words.value.get(shard), keys[own]) for shard, own in by_shard(keys, shards)])
-
-    return (_scored(rows, read_codes, model) for rows in text_slices(batches, _SCORED_AT_ONCE))
+    for rows in text_slices(batches, _SCORED_AT_ONCE):
+        words, extents = whole_filter.value
+        yield _scored(rows, partial(probe_codes, words, extents=extents), model)
 
 
 def _bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
