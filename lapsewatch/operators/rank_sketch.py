@@ -1,56 +1,41 @@
 """Approximate order statistics from one pass over all rows, with a bound that always holds.
 
 Spark's quantile sketch works on doubles, which cannot order a value together with a 64-bit id. Here each
-task sorts its own keys and keeps a few evenly spaced ones, weighted by the rows they stand for. The
-summaries are merged and thinned once more in the same way. Each thinning shifts any rank by less than the
-spacing, whatever the data, and nothing is left to chance.
+task sorts its own keys and keeps evenly spaced ones, weighted by the rows they stand for. That shifts any
+rank by less than the spacing per task, whatever the data, and nothing is left to chance. The sketch holds
+at most ``1 / rank_error`` keys per task and ordering.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.order_statistics import Ordering, cuts_at_levels, key_columns
 
-MAX_MERGING_TASKS = 64
-
 
 def sketched_order_statistics(
-    rows: DataFrame, orderings: Sequence[Ordering], levels: Sequence[Fraction], rank_error: float
+    rows: DataFrame, count: int, orderings: Sequence[Ordering], levels: Sequence[Fraction], rank_error: float
 ) -> DataFrame:
-    """``order_statistics`` of the whole table, with each cut at most ``rank_error × n`` places above the exact one.
+    """``order_statistics`` of ``count`` stored rows, each cut at most ``rank_error × count`` places from the exact one.
 
-    An ordering without a tie-break is counted by value instead. It is exact, and should have few values.
+    Levels must lie more than ``rank_error`` below 1. An ordering without a tie-break is counted by value
+    instead, so it is exact and should have few values.
     """
-    kept = math.ceil(2 / rank_error)
-    names, keys = key_columns(orderings), [ordering.columns for ordering in orderings]
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        for number, key in enumerate(keys if batches else ()):
-            table = pa.Table.from_batches(batches)
-            table = table.filter(pc.equal(table["_ordering"], number).fill_null(True))
-            cells = table.group_by(key, use_threads=False).aggregate([("_rows", "sum")])
-            cells = cells.sort_by([(name, "ascending") for name in key])
-            through, chosen = np.cumsum(cells["_rows_sum"].to_numpy()), np.arange(len(cells))
-            if len(key) > 1 and len(cells) > kept:
-                chosen = np.unique(np.searchsorted(through, -(-np.arange(1, kept + 1) * through[-1] // kept)))
-            columns = {name: pa.nulls(len(chosen), table[name].type) for name in names}
-            columns |= {name: cells[name].take(chosen) for name in key}
-            columns |= {"_ordering": np.full(len(chosen), number), "_rows": np.diff(through[chosen], prepend=0)}
-            yield from pa.table(columns).to_batches()
-
-    # A row with no ordering named belongs to all of them.
-    units = rows.selectExpr(*names, "bigint(NULL) AS _ordering", "1L AS _rows")
-    schema = units.schema.toNullable()
-    mergers = min(rows.sparkSession.sparkContext.defaultParallelism, MAX_MERGING_TASKS)
-    sketch = units.mapInArrow(summarise, schema).repartition(mergers).mapInArrow(summarise, schema)
-    whole = Window.partitionBy("_ordering")
-    counts = {"_through": F.sum("_rows").over(whole.orderBy(*names).rowsBetween(Window.unboundedPreceding, 0))}
-    return cuts_at_levels(sketch.withColumns({**counts, "_count": F.sum("_rows").over(whole)}), orderings, levels)
+    spacing = int(rank_error * count / max(rows.rdd.getNumPartitions(), 1)) + 1
+    names = key_columns(orderings)
+    entries = [
+        F.struct(
+            F.lit(number).alias("_ordering"),
+            *(F.when(F.lit(name in ordering.columns), F.col(name)).alias(name) for name in names),
+            F.lit(spacing if ordering.tie_break else 1).alias("_rows"),
+        )
+        for number, ordering in enumerate(orderings)
+    ]
+    in_order = rows.select(F.inline(F.array(*entries))).sortWithinPartitions("_ordering", *names)
+    kept = in_order.withColumn("_place", F.monotonically_increasing_id()).where("_place % _rows = 0")
+    sketch = kept.groupBy("_ordering", *names).agg(F.sum("_rows").alias("_rows"))
+    through = F.sum("_rows").over(Window.partitionBy("_ordering").orderBy(*names))
+    cells = sketch.withColumns({"_through": through, "_count": F.lit(count).cast("long")})
+    return cuts_at_levels(cells, orderings, levels)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.money import to_pennies
+from lapsewatch.functions.periods import moment
 from lapsewatch.functions.segment_rules import labels
 from lapsewatch.operators.lineage import materialize
 from lapsewatch.operators.lookups import attach
@@ -75,9 +76,11 @@ def score_totals_approximately(totals: DataFrame, rank_error: float = 0.005) ->
     Recency takes one value per calendar day at most, so its edges are exact, as are the metrics.
     """
     customers = materialize(scorable(totals))
-    snapshot = customers.agg(snapshot_after(F.max("last_purchase")).alias("snapshot_at"))
-    customers = attach(customers, snapshot).withColumn("recency", recency("last_purchase"))
-    cuts = sketched_order_statistics(customers, (_BY_RECENCY, _BY_FREQUENCY, _BY_REVENUE), _LEVELS[:_EDGES], rank_error)
+    count, latest_purchase = customers.agg(F.count("*"), F.max("last_purchase")).first()
+    customers = customers.withColumn("snapshot_at", snapshot_after(moment(latest_purchase)))
+    metrics = customers.withColumn("recency", recency("last_purchase"))
+    orderings = (_BY_RECENCY, _BY_FREQUENCY, _BY_REVENUE)
+    cuts = sketched_order_statistics(metrics, count, orderings, _LEVELS[:_EDGES], rank_error)
     return _apply_cuts(customers, cuts.withColumn("recency_edges", F.col(_BY_RECENCY.cuts)["recency"]))
 
 
