@@ -1,6 +1,7 @@
 """Computing an intermediate result once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from lapsewatch.sources.folders import shared_folder
 
@@ -17,3 +18,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     stored = computation.checkpoint()
     computation._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
     return stored
+
+
+def materialize_and_weigh(rows: DataFrame, weight: Column) -> tuple[DataFrame, int]:
+    """``materialize`` the rows, and add up their weights on the way instead of in a pass of its own."""
+    scale = Observation()
+    stored = materialize(rows.observe(scale, F.sum(weight).alias("weight")))
+    return stored, scale.get["weight"] or 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructField, StructType, TimestampNTZType
 
 from lapsewatch.functions.periods import moment
-from lapsewatch.operators.lineage import materialize
+from lapsewatch.operators.lineage import materialize_and_weigh
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _BYTES_PER_VALUE = 24
@@ -19,8 +19,8 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     A larger side comes back unmarked and the join shuffles. Where the other side may have a hot
     key, use ``Lookup`` instead.
     """
-    lookup = materialize(lookup)
-    return F.broadcast(lookup) if _is_small(lookup) else lookup
+    lookup, is_small = _measured(lookup)
+    return F.broadcast(lookup) if is_small else lookup
 
 
 class Lookup:
@@ -31,9 +31,8 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, *keys: str):
-        self.table = materialize(table)
+        self.table, self._small = _measured(table)
         self._keys = list(keys)
-        self._small = _is_small(self.table)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the table by an inner, left, semi or anti join. A shuffling join reads them twice."""
@@ -65,9 +64,11 @@ def attach(rows: DataFrame, summary: DataFrame, groups: Sequence[str] = ()) -> D
     return rows.withColumns(constants(summary.first(), summary.schema))
 
 
-def _is_small(table: DataFrame) -> bool:
+def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table, computed once, and whether it is small enough to broadcast."""
     row_bytes = sum(map(_variable_bytes, table.schema), F.lit(_BYTES_PER_VALUE * len(table.columns)))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+    table, size = materialize_and_weigh(table, row_bytes)
+    return table, size <= BROADCAST_LIMIT_BYTES
 
 
 def _hot_keys(key_hashes: DataFrame) -> DataFrame:
@@ -75,9 +76,9 @@ def _hot_keys(key_hashes: DataFrame) -> DataFrame:
 
     There are at most two such keys per shuffle partition, so they can be broadcast.
     """
-    counts = materialize(key_hashes.groupBy("_key_hash").count())
+    counts, rows = materialize_and_weigh(key_hashes.groupBy("_key_hash").count(), F.col("count"))
     tasks = int(key_hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part_rows = max((counts.agg(F.sum("count")).first()[0] or 0) / (2 * tasks), 1)
+    part_rows = max(rows / (2 * tasks), 1)
     parts = F.ceil(F.col("count") / part_rows).cast("int")
     return F.broadcast(counts.where(parts > 1).select("_key_hash", parts.alias("_parts")))
 
