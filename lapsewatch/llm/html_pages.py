@@ -25,17 +25,26 @@ PARAGRAPH_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote ul ol li dl dt dd
 _CONTAINER_TAGS = frozenset(
     "div section article main header hgroup center details summary table caption thead tbody tfoot tr td th".split()
 )
+_CONTENT_TAGS = ("article", "main")
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr html head body".split())
 # The open tags that a start tag ends without an end tag.
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_ENDED_BY["tr"] = {"tr", "td", "th"}
+_ENDED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"tr", "td", "th"},
+}
 
 # Tags, and words in a class, id or role, by which a page itself declares something to be furniture.
 _FURNITURE_TAGS = frozenset("nav menu aside footer form button select label dialog svg template object".split())
 _FURNITURE_WORD = re.compile(
-    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|pager|pagination|masthead"
-    r"|footer|contentinfo|sidebar|aside|complementary|related|share|sharing|social|notices?|cookies?|consent|alert"
-    r"|popup|modal|newsletter|subscribe|login|search|comments?|replies|discussion"
+    r"ads?|ad(?:vert\w*|sense|slot|box)|sponsor\w*|promo\w*|banner"
+    r"|nav|navbar|navigation|menu|breadcrumbs?|pager|pagination|masthead|topbar"
+    r"|foot|footer|contentinfo|copyright|side|sidebar|aside|complementary|related|share|sharing|social"
+    r"|notices?|cookies?|consent|gdpr|alert|popup|modal|newsletter|subscribe|signup|login|search"
+    r"|comments?|reply|replies|discussion"
 )
 # Classes that state a page's condition or number rather than an element's part in the layout.
 _PASSING_CLASS = re.compile(r"(?<!\S)(?:(?:has|with|no|is|tag|category)-\S*|\S*?[-_]\d{3,}+(?!\S))")
@@ -47,7 +56,10 @@ _NUMBERED_SIBLINGS = 12
 
 
 class Kind(IntEnum):
-    """What a token is. Start tags are ``PLAIN`` or above; a ``RECORD`` holds several sorts of element."""
+    """What a token is. Start tags are ``PLAIN`` or above; a ``RECORD`` holds several sorts of element.
+
+    An ``ARTICLE`` calls itself the article or the main part, or has a headline as its own child.
+    """
 
     TEXT = 0
     END = 1
@@ -75,6 +87,7 @@ class Element:
     depth: int = 0
     furniture: bool = False
     header: bool = False
+    headed: bool = False
     holds_headline: bool = False
     holds_content: bool = False
     child_tokens: set[int] = field(default_factory=set)
@@ -87,7 +100,7 @@ class Element:
     @property
     def kind(self) -> Kind:
         """The kind of its start tag."""
-        if self.tag in ("article", "main"):
+        if self.tag in _CONTENT_TAGS or self.headed:
             return Kind.ARTICLE
         return Kind.RECORD if len(self.child_tokens) > 1 and self.tag != "tr" else Kind.PLAIN
 
@@ -191,6 +204,7 @@ class Page:
         element.furniture |= is_menu
         element.holds_headline |= element.tag == "h1"
         element.holds_content |= element.tag == "main" or element.tag == "article" and element.holds_headline
+        parent.headed |= element.tag == "h1"
         parent.holds_headline |= element.holds_headline
         parent.holds_content |= element.holds_content
         parent.child_tokens.add(element.token)
@@ -214,7 +228,7 @@ class Page:
         within_article, page_chars = set(), sum(len(block.text) for block in self.blocks)
         for element in self.elements:
             parent = element.parent
-            if element.kind is Kind.ARTICLE or parent in within_article:
+            if element.tag in _CONTENT_TAGS or parent in within_article:
                 within_article.add(element)
             headed_bulk = element.holds_headline and 2 * element.chars > page_chars and not element.header
             is_wrapper = (element.holds_content or headed_bulk) and element.tag not in ("aside", "nav", "footer")

@@ -17,7 +17,6 @@ from lapsewatch.llm.arrays import expand_ranges, offsets_of
 from lapsewatch.llm.gru import PADDING, ByteGru, cut_windows, train
 from lapsewatch.llm.words import as_bytes, byte_lengths, text_function
 from lapsewatch.operators.lookups import Lookup
-from lapsewatch.operators.running import top_per_group
 
 UNDETERMINED = "und"
 

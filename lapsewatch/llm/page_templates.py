@@ -6,10 +6,12 @@ from dataclasses import dataclass
 
 from lapsewatch.llm.html_pages import PARAGRAPH_TAGS, Block, Kind, Page, end_token
 
-# Text in an element that calls itself the article or the main part counts this many times.
+# Text in an element of the kind ARTICLE counts this many times.
 _ARTICLE_WEIGHT = 8
 # Among the varying text of a slot, constant text up to this share is a notice. More means that articles were copied.
 _NOTICE_SHARE = 0.2
+# An element with more than this share of its text in paragraphs of its own is no mere wrapper.
+_LOOSE_SHARE = 0.2
 
 
 @dataclass
@@ -105,8 +107,7 @@ class Template:
             return Template().main_text(page)
         uses = token_uses(page, filled)
         weights = {token: self._weights.get(token, own) for token, own in _slot_weights(uses, set()).items()}
-        weights[page.root.token] = sum(block.prose for block in filled if block.element is page.root)
-        region = _main_region(page, weights)
+        region = _main_region(page, filled, weights)
         return " ".join(block.text for block in filled if block.element.token in region)
 
 
@@ -124,26 +125,35 @@ def _slot_weights(uses: Mapping[int, TokenUse], constants: set[int]) -> dict[int
     return {token: total / uses[token].pages for token, total in totals.items()}
 
 
-def _main_region(page: Page, weights: Mapping[int, float]) -> set[int]:
+def _main_region(page: Page, filled: Iterable[Block], weights: Mapping[int, float]) -> set[int]:
     """The tokens of the elements in the main region: descend while one container outweighs all beside it.
 
-    The descent ends at an article. Paragraphs that it passes beside a headline belong to the region too.
+    The descent ends at an article, or where the paragraphs of an element itself carry weight. A headline
+    that it passes belongs to the region too, as do the paragraphs beside that headline.
     """
-    children = defaultdict(dict)
+    children, own_prose = defaultdict(dict), defaultdict(int)
     for element in page.elements:
         if not element.furniture:
             children[element.parent.token][element.token] = element
+    for block in filled:
+        own_prose[block.element.token] += block.prose
+
     top, region = page.root, set()
-    total = weights[top.token] + sum(weights[token] for token in children[top.token])
-    while top.tag != "article" and (below := children[top.token].values()):
-        heaviest = max(below, key=lambda element: weights[element.token])
-        if heaviest.tag in PARAGRAPH_TAGS or 2 * weights[heaviest.token] <= total:
+    while top.tag != "article":
+        below = children[top.token]
+        paragraphs = [token for token, element in below.items() if element.tag in PARAGRAPH_TAGS]
+        loose, total = (own_prose[top.token] + sum(map(weights.get, part)) for part in (paragraphs, below))
+        heaviest = max(below, key=weights.get, default=None)
+        if heaviest in (None, *paragraphs) or 2 * weights[heaviest] <= total:
+            break
+        if top is not page.root and loose > _LOOSE_SHARE * total:
             break
-        if any(element.tag == "h1" for element in below) and not heaviest.holds_headline:
-            region.update(element.token for element in below if element.tag in PARAGRAPH_TAGS)
-        top, total = heaviest, weights[heaviest.token]
+        if top.headed and not below[heaviest].holds_headline:
+            region.update(paragraphs)
+        top = below[heaviest]
+
     region.add(top.token)
     for element in page.elements:
-        if element.parent.token in region:
+        if element.parent.token in region or element.tag == "h1" and not top.holds_headline:
             region.add(element.token)
     return region

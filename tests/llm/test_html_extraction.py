@@ -21,6 +21,14 @@ NAMED_LAYOUT = """<body class="has-sidebar comments-open"><form><header><h1>Gaze
 </header>{paragraphs}<div class="ad-slot">{visitor}</div><section id="comments">{remarks}</section></article>
 <aside><article>{terms}</article></aside></main><footer>{terms}</footer></form>"""
 
+# More layouts whose names give nothing away: numbered classes, a table, and remarks beside a marked article.
+OTHER_LAYOUTS = [
+    "<div class=k1>{visitor}</div><div class=k2><div class=k3><h1>{title}</h1></div><div class=k4>{paragraphs}</div>"
+    "<div class=k5>{remarks}</div></div><div class=k6>{terms}</div>",
+    "<table><tr><td>{terms}<tr><td>{visitor}<td><h2>{title}</h2>{paragraphs}<td>{remarks}</table>",
+    "<main><article><h1>{title}</h1><section>{paragraphs}</section></article><section>{remarks}</section></main>",
+]
+
 
 def site(host: str, layout: str, articles: list[list[str]]) -> list[tuple]:
     """The address, source and main text of a page for each article, which is a title and paragraphs."""
@@ -60,6 +68,12 @@ def test_a_template_is_deduced_where_the_markup_gives_no_hint(spark, tmp_path, w
     assert_extracted(spark, tmp_path, pages + site("named.example", NAMED_LAYOUT, list(map(article, range(8)))))
 
 
+def test_each_host_gets_a_template_of_its_own(spark, tmp_path):
+    articles = list(map(article, range(9)))
+    sites = [site(f"host{number}.example", layout, articles) for number, layout in enumerate(OTHER_LAYOUTS)]
+    assert_extracted(spark, tmp_path, sum(sites, []))
+
+
 def test_shared_paragraphs_and_copied_articles_are_not_taken_for_the_template(spark, tmp_path):
     quoting = [[*article(number), *["A much quoted line."] * (number % 4 > 0)] for number in range(12)]
     pages = site("quotes.example", NAMED_LAYOUT, quoting) + site("copies.example", NAMED_LAYOUT, [article(3)] * 6)
