@@ -99,8 +99,10 @@ def merge_feed_by_month(store: MetricsStore, feed: DataFrame) -> DataFrame:
         store.merge(interrupted, batch, month_text(interrupted.first().month))
         batch += 1
 
-    delivered = once_per_line(clean(feed), *MERGED_COLUMNS, month_number("posted_at").alias("month"))
-    unseen = materialize(delivered.join(store.journal.read().select("line_id"), "line_id", "left_anti"))
+    # Redeliveries keep their posting time, so only the feed's own months can hold its lines.
+    feed = feed.withColumn("month", month_number("posted_at"))
+    seen = store.journal.read().where(covering_ranges(feed, "month").contain("month")).select("line_id")
+    unseen = materialize(once_per_line(clean(feed), *MERGED_COLUMNS, "month").join(seen, "line_id", "left_anti"))
     for batch, (month,) in enumerate(sorted(unseen.select("month").distinct().collect()), start=batch):
         lines = unseen.where(F.col("month") == month).withColumn("batch", F.lit(batch))
         store.merge(store.journal.append(lines, batch), batch, month_text(month))

@@ -39,7 +39,8 @@ class OutputFolder:
         """Store the rows as Parquet in place of the previous run's, and return them as stored."""
         writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **MARK_COMPLETE)
         writer.parquet(self.path(name), partitionBy=partition_by)
-        return self.read(name, rows.schema).select(*rows.columns)
+        stored = self.read(name, rows.schema)
+        return stored.select(*rows.columns) if partition_by else stored
 
     def replace_all(self, datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """``replace`` several datasets side by side, so that small ones do not leave the cluster idle."""

@@ -49,11 +49,11 @@ def watch_feed(spark: SparkSession, location: str, files_per_batch: int) -> Data
 def replay_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data folder's stored feed as a stream of several batches.
 
-    A batch is made of whole files. A feed stored in enough files is read in place; a single large
-    file is first copied into one file per batch and core.
+    A batch is made of whole files. A feed stored in several is read in place; only a single file,
+    which would be a single batch, is first copied into one file per batch and core.
     """
     feed, location = read_table(spark, data_dir, "invoice_feed"), table_path(data_dir, "invoice_feed")
-    if len(feed.inputFiles()) < 2 * CATCH_UP_BATCHES:
+    if len(feed.inputFiles()) < 2:
         location = new_run_folder(spark, "feed")
         files = CATCH_UP_BATCHES * spark.sparkContext.defaultParallelism
         feed.write.option("maxRecordsPerFile", math.ceil(feed.count() / files)).parquet(location)
