@@ -27,7 +27,7 @@ SCHEMAS = {
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "document key_id key_digest count score spans secrets found root fingerprint host vector length offset row "
-    "owner prediction matches _part"
+    "owner prediction matches _part document.text"
 ).split()
 
 _SYLLABLES = {
@@ -96,7 +96,7 @@ def stored(data_dir: str, name: str, *columns: str) -> list[tuple]:
 
 def bag(frame: DataFrame, *columns: str) -> Counter:
     """The frame's rows, counted."""
-    return Counter(map(tuple, frame.select(*columns or frame.columns).collect()))
+    return Counter(map(tuple, frame.select(*columns or "*").collect()))
 
 
 def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> None:
