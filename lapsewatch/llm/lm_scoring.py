@@ -28,7 +28,7 @@ from lapsewatch.llm.frequency_filter import build_filter, by_shard, expected_cou
 from lapsewatch.llm.words import LOWER_CASE, SLICE_BYTES, Words, as_bytes, text_slices
 from lapsewatch.operators.lineage import materialize
 
-SHARD_TEXT_BYTES = 8 * 1024 * 1024
+SHARD_TEXT_BYTES = 4 * 1024 * 1024
 FILTER_BROADCAST_BYTES = 128 * 1024 * 1024
 
 # Bytes of text. Scoring holds some twenty arrays per token, beside the whole filter.

@@ -27,8 +27,7 @@ from lapsewatch.operators.running import with_place
 
 SEQUENCE_TOKENS = 4096
 
-_SLICE_BYTES = 2 * 1024 * 1024
-_SLICES_AT_ONCE = 16
+_SLICES_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -95,7 +94,7 @@ def _pieces(
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition.value)
     encode = WordEncoder(tokenizer) if vocabulary.word_by_word else partial(map, partial(encode_texts, tokenizer))
-    slices = text_slices(batches, _SLICE_BYTES)
+    slices = text_slices(batches)
     while group := list(islice(slices, _SLICES_AT_ONCE)):
         for rows, encoded in zip(group, encode([rows["text"] for rows in group])):
             yield _cut(rows["doc_id"], encoded, vocabulary.end_id, capacity)

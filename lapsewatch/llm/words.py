@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lapsewatch.llm.arrays import expand_ranges, offsets_of, portions
 
 # Tasks work on this much text at a time, or on one text if it is longer.
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 
 _SPACE = ord(" ")
 
