@@ -17,7 +17,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     computation = rows.select("*")
     stored = computation.checkpoint()
     computation._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
-    return stored
+    return _without_absurd_estimate(stored)
 
 
 def materialize_and_weigh(rows: DataFrame, weight: Column) -> tuple[DataFrame, int]:
@@ -25,3 +25,15 @@ def materialize_and_weigh(rows: DataFrame, weight: Column) -> tuple[DataFrame, i
     scale = Observation()
     stored = materialize(rows.observe(scale, F.sum(weight).alias("weight")))
     return stored, scale.get["weight"] or 0
+
+
+def _without_absurd_estimate(stored: DataFrame) -> DataFrame:
+    """Forget a size estimate that has outgrown a long.
+
+    A checkpoint inherits its plan's estimate and joins multiply estimates, so in a loop their digits grow
+    exponentially, until planning does nothing but multiply.
+    """
+    plan, spark = stored._jdf.queryExecution().analyzed(), stored.sparkSession
+    if int(plan.stats().sizeInBytes()) < 2**63:
+        return stored
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)

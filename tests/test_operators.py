@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lapsewatch.operators import kmeans, lookups, order_statistics as selection
 from lapsewatch.operators.as_of import join_latest_event
 from lapsewatch.operators.distributions import summary_statistics
+from lapsewatch.operators.lineage import materialize
 from lapsewatch.operators.order_statistics import Ordering, nearest_rank, rank_at_or_above, rank_at_or_below
 from lapsewatch.operators.running import top_per_group, with_place, with_running_maxima, with_running_totals
 from tests.builders import frame
@@ -124,6 +125,13 @@ def test_a_side_is_broadcast_only_under_the_limit(spark, set_setting, monkeypatc
         assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
 
 
+def test_size_estimates_do_not_multiply_through_a_loop_of_checkpoints(spark):
+    rows = spark.range(100)
+    for _ in range(7):
+        rows = materialize(rows.join(rows, "id"))
+    assert rows.count() == 100 and int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) < 2**63
+
+
 def test_kmeans_separates_points_that_share_a_grid_cell(spark):
     points = spark.range(300).selectExpr("if(id = 0, 9D, id % 3 * 1e-6) AS x", "0D AS y")
     clusterings = kmeans.fit_kmeans(points, ["x", "y"], [2, 4, 6])
