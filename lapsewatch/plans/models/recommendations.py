@@ -1,18 +1,18 @@
 """Recommend products from taste groups.
 
-Customers and products are grouped together by label propagation: a product belongs to the group
-that demands it most, and a customer to the group whose products they buy most. Every step is a
-join and an aggregate over customer-product pairs, so the cost is linear in what was bought. No
-pairs of products or of customers are ever formed.
+Customers and products are grouped together by label propagation: each product, then each customer,
+moves to the group with which it shares most pairs beyond what the group's size would explain. Every
+step is a join and an aggregate over customer-product pairs, so the cost is linear in what was bought.
+No pairs of products or of customers are ever formed.
 
-Both steps raise the same total, the weight of the pairs whose two sides share a group, and ties go to
-the lower group. The labels therefore always settle, and the steps are repeated until they have.
+Both moves raise the same total, the bipartite modularity (Barber, 2007), and ties go to the lower
+group. The labels therefore settle, and the steps are repeated until they have.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.lineage import materialize
+from lapsewatch.operators.lineage import materialize, materialize_and_weigh
 from lapsewatch.operators.lookups import Lookup
 from lapsewatch.operators.running import top_per_group, with_place, with_running_totals
 from lapsewatch.plans.cleaning.lines import purchases
@@ -62,34 +62,38 @@ def _stored_by_customer(pairs: DataFrame) -> DataFrame:
     spark = pairs.sparkSession
     pairs = pairs.withColumn("breadth", F.count("*").over(Window.partitionBy("customer_id")))
     # Whole weights make the sums independent of row order.
-    weighted = pairs.withColumn("weight", F.ceil(1000 * F.sqrt("lines") * F.pow("breadth", _BREADTH_EXPONENT)))
+    weighted = pairs.withColumn("weight", F.ceil(1000 * F.pow("breadth", _BREADTH_EXPONENT)))
     return BucketedTable(spark, new_run_folder(spark, "bought"), _BOUGHT, ["customer_id"]).write_once(weighted)
 
 
 def _taste_groups(bought: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each customer's settled ``taste`` group and ``breadth``, and each group's ``demand`` for each product."""
     # Every product starts as a group of its own, and popular ones pull harder.
-    votes = bought.withColumns({"taste": F.col("product"), "weight": F.col("lines") * F.log1p("buyers")})
-    earlier = None
+    first_votes = {"taste": F.col("product"), "weight": F.col("lines") * F.log1p("buyers"), "share": F.lit(0)}
+    votes, labellings = bought.withColumns(first_votes), set()
     while True:
-        members = _join_strongest(votes)
-        demand = bought.join(members, "customer_id").groupBy("taste", "product").agg(F.sum("weight").alias("demand"))
-        homes = Lookup(_strongest(demand, "product", "demand", F.max("demand").alias("demand")), "product")
-        # A product only moves for more demand or to a lower group, so equal sums mean that none has moved.
-        sums = homes.table.agg(F.sum("demand"), F.sum("taste")).first()
-        if sums == earlier:
-            return members, demand
-        votes, earlier = homes.join(bought), sums
-
-
-def _join_strongest(votes: DataFrame) -> DataFrame:
-    breadth = F.max("breadth").alias("breadth")
-    tallies = votes.groupBy("customer_id", "taste").agg(F.sum("weight").alias("votes"), breadth)
-    return _strongest(tallies, "customer_id", "votes", breadth)
-
-
-def _strongest(tallies: DataFrame, key: str, strength: str, *aggregates) -> DataFrame:
-    return tallies.groupBy(key).agg(F.max_by("taste", F.struct(strength, -F.col("taste"))).alias("taste"), *aggregates)
+        tallies = votes.groupBy("customer_id", "breadth", "taste", "share").agg(F.sum("weight").alias("weight"))
+        members = _best_groups(tallies, "customer_id", F.max("breadth").alias("breadth")).drop("weight")
+        demand = bought.join(members, "customer_id").groupBy("taste", "product").agg(F.sum("weight").alias("weight"))
+        demand, total = materialize_and_weigh(demand, F.col("weight"))
+        homes = _best_groups(_with_shares(demand, total), "product")
+        homes, labelling = materialize_and_weigh(homes, F.xxhash64("product", "taste").cast("decimal(28)"))
+        if labelling in labellings:
+            return members, demand.withColumnRenamed("weight", "demand")
+        labellings.add(labelling)
+        votes = Lookup(_with_shares(homes, total).drop("weight"), "product").join(bought)
+
+
+def _with_shares(rows: DataFrame, total: int) -> DataFrame:
+    """Give each row its group's ``share`` of the total weight."""
+    return Lookup(rows.groupBy("taste").agg((F.sum("weight") / max(total, 1)).alias("share")), "taste").join(rows)
+
+
+def _best_groups(tallies: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Each key's whole ``weight``, and the group in which it most exceeds that group's share. One tally per group."""
+    excess = F.col("weight") - F.sum("weight").over(Window.partitionBy(key)) * F.col("share")
+    best = F.max_by("taste", F.struct("excess", -F.col("taste"))).alias("taste")
+    return tallies.withColumn("excess", excess).groupBy(key).agg(best, F.sum("weight").alias("weight"), *aggregates)
 
 
 def _ranked_lists(demand: DataFrame, products: DataFrame) -> DataFrame:

@@ -155,7 +155,7 @@ def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(spark
         assert len(set(own.stock_code) - bought[customer]) == 5
         assert own.bought_later.tolist() == own.stock_code.isin(taken).tolist()
         baseline_hits += len(taken.intersection(best_sellers[~best_sellers.isin(bought[customer])][:5]))
-    assert offers.bought_later.sum() > 1.2 * baseline_hits
+    assert offers.bought_later.sum() > 1.8 * baseline_hits
 
 
 def test_taste_groups_are_refined_until_nobody_would_move(spark, lines, monkeypatch):
@@ -167,7 +167,9 @@ def test_taste_groups_are_refined_until_nobody_would_move(spark, lines, monkeypa
         return members, demand
 
     def strongest(pairs: pd.DataFrame, key: str) -> pd.Series:
-        return pairs.groupby([key, "taste"]).weight.sum().groupby(key).idxmax().str[1]
+        weights = pairs.groupby([key, "taste"]).weight.sum()
+        shares = weights.groupby("taste").transform("sum") / weights.sum()
+        return (weights - weights.groupby(key).transform("sum") * shares).groupby(key).idxmax().str[1]
 
     monkeypatch.setattr(recommendations, "_taste_groups", observed)
     recommend(lines, spark.range(1).toDF("customer_id"))
