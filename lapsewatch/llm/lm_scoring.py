@@ -13,7 +13,7 @@ travel to its shards instead, with the same results.
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +33,7 @@ FILTER_BROADCAST_BYTES = 128 * 1024 * 1024
 
 # Bytes of text. Scoring holds some twenty arrays per token, beside the whole filter.
 _SCORED_AT_ONCE = 1024 * 1024
+_ROUTED_PARTS = 4
 
 _END = 1
 # A key's lowest bit is set for every order but the first, which lets a shard count its tokens and types.
@@ -93,9 +94,15 @@ class BloomLanguageModel:
         return words, extents
 
     def _score_at_shards(self, texts: DataFrame) -> DataFrame:
-        """Each bundle of texts asks every shard once for its distinct n-grams, so a frequent one is no hot key."""
+        """Score the texts in bundles, a part at a time, so that only one part's probes lie on disk at once."""
         bundles = texts.mapInArrow(_bundles, f"rows array<{texts.schema.simpleString()}>")
         bundles = materialize(bundles.withColumn("bundle", F.monotonically_increasing_id()))
+        part = F.pmod(F.xxhash64("bundle"), F.lit(_ROUTED_PARTS))
+        scored = (materialize(self._score_bundles(bundles.where(part == number))) for number in range(_ROUTED_PARTS))
+        return reduce(DataFrame.union, scored)
+
+    def _score_bundles(self, bundles: DataFrame) -> DataFrame:
+        """Each bundle asks every shard once for its distinct n-grams, so a frequent one is no hot key."""
         ask = partial(_questions, order=self.smoothing.order, shards=self.shards)
         questions = bundles.mapInArrow(ask, "shard long, bundle long, keys binary")
         # Where more text is scored than the model was fitted on, each shard answers through several copies.
