@@ -50,8 +50,33 @@ class ByteGru(NamedTuple):
         return cls(embedding, input_weights, normal(2, 3 * hidden, hidden), normal(2, classes, hidden))
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """For bytes shaped (position, window), the class probabilities shaped (position, class, window)."""
-        return _softmax_of_both(np.stack([self.output_weights @ step.state for step in self._steps(windows)]))
+        """For bytes shaped (position, window), the class probabilities shaped (position, class, window).
+
+        Unlike training, this keeps no step: each is one product and a few passes over buffers that fit the cache.
+        """
+        (positions, count), dtype = windows.shape, self.embedding.dtype
+        _, classes, hidden = self.output_weights.shape
+        weights = self._fused_weights()
+        known = np.zeros((2, _EMBEDDING_SIZE + hidden, count), dtype)
+        inputs, state = np.split(known, [_EMBEDDING_SIZE], axis=1)
+        products = np.empty((2, 4 * hidden, count), dtype)
+        update, reset, recalled, candidate = np.split(products, 4, axis=1)
+        gates = products[:, : 2 * hidden]
+        logits = np.empty((positions, 2, classes, count), dtype)
+        for symbols, step_logits in zip(_both_directions(windows), logits):
+            inputs[:] = self.embedding.take(symbols, axis=0).mT
+            np.matmul(weights, known, out=products)
+            np.tanh(gates, out=gates)
+            recalled *= reset
+            candidate += recalled
+            np.tanh(candidate, out=candidate)
+            update *= 0.5
+            update += 0.5
+            state -= candidate
+            state *= update
+            state += candidate
+            np.matmul(self.output_weights, state, out=step_logits)
+        return _softmax_of_both(logits)
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> "ByteGru":
         """The gradient of the mean cross-entropy of all bytes, by backpropagation through time."""
@@ -84,6 +109,16 @@ class ByteGru(NamedTuple):
             by_embedding[:PADDING, coordinate] = np.bincount(read, values.ravel(), PADDING)[:PADDING]
         return ByteGru(by_embedding, by_input, by_state, by_output)
 
+    def _fused_weights(self) -> np.ndarray:
+        """One matrix from input and state to the update, reset, recalled and candidate rows.
+
+        A gate is ``(1 + tanh(x / 2)) / 2``. The halving of x, and the reset gate's two halves, are worked in.
+        """
+        gate_rows = 2 * self.state_weights.shape[-1]
+        gates = np.concatenate([self.input_weights, self.state_weights], axis=2)[:, :gate_rows] / 2
+        driven, recalled = self.input_weights[:, gate_rows:], self.state_weights[:, gate_rows:] / 2
+        return np.block([[gates], [np.zeros_like(driven), recalled], [driven, recalled]])
+
     def _steps(self, windows: np.ndarray) -> Iterator[_Step]:
         hidden = self.state_weights.shape[-1]
         previous = np.zeros((2, hidden, windows.shape[1]), self.embedding.dtype)

@@ -22,7 +22,8 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _WINDOW_BYTES = 256
-_WINDOWS_AT_ONCE = 1024
+# Not a power of two, at which the rows of a buffer would compete for the same places in the cache.
+_WINDOWS_AT_ONCE = 800
 
 
 @dataclass(frozen=True)
