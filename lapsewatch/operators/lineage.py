@@ -1,29 +1,38 @@
 """Computing an intermediate result once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lapsewatch.sources.folders import shared_folder
 
+Store = Callable[[DataFrame], DataFrame]
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and checkpoint them in the shared folder, where losing an executor cannot lose them.
 
-    The shuffles that led to them are released at once, not whenever garbage is next collected.
-    """
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and checkpoint them in the shared folder, where losing an executor cannot lose them."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """The rows ``checkpointed``, with the housekeeping that long jobs need.
+
+    The shuffles that led to them are released at once, not whenever garbage is next collected.
+    """
     computation = rows.select("*")
-    stored = computation.checkpoint()
+    stored = checkpointed(computation)
     computation._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
     return _without_absurd_estimate(stored)
 
 
-def materialize_and_weigh(rows: DataFrame, weight: Column) -> tuple[DataFrame, int]:
-    """``materialize`` the rows, and add up their weights on the way instead of in a pass of its own."""
+def materialize_and_weigh(rows: DataFrame, weight: Column, store: Store = materialize) -> tuple[DataFrame, int]:
+    """``store`` the rows, and add up their weights on the way instead of in a pass of its own."""
     scale = Observation()
-    stored = materialize(rows.observe(scale, F.sum(weight).alias("weight")))
+    stored = store(rows.observe(scale, F.sum(weight).alias("weight")))
     return stored, scale.get["weight"] or 0
 
 

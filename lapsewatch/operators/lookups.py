@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructField, StructType, TimestampNTZType
 
 from lapsewatch.functions.periods import moment
-from lapsewatch.operators.lineage import materialize_and_weigh
+from lapsewatch.operators.lineage import Store, materialize, materialize_and_weigh
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _BYTES_PER_VALUE = 24
@@ -19,7 +19,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     A larger side comes back unmarked and the join shuffles. Where the other side may have a hot
     key, use ``Lookup`` instead.
     """
-    lookup, is_small = _measured(lookup)
+    lookup, is_small = _measured(lookup, materialize)
     return F.broadcast(lookup) if is_small else lookup
 
 
@@ -27,19 +27,19 @@ class Lookup:
     """A table with few rows per key, computed once, for joining to rows whose keys may be hot.
 
     It is broadcast if its measured size is under the limit. Otherwise the join shuffles, and the
-    rows of each hot key, null included, are split over several tasks.
+    rows of each hot key, null included, are split over several tasks. ``store`` keeps what is computed once.
     """
 
-    def __init__(self, table: DataFrame, *keys: str):
-        self.table, self._small = _measured(table)
-        self._keys = list(keys)
+    def __init__(self, table: DataFrame, *keys: str, store: Store = materialize):
+        self.table, self._small = _measured(table, store)
+        self._keys, self._store = list(keys), store
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the table by an inner, left, semi or anti join. A shuffling join reads them twice."""
         if self._small:
             return rows.join(F.broadcast(self.table), self._keys, how)
         key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in self._keys))
-        hot_keys = _hot_keys(rows.select(key_hash.alias("_key_hash")))
+        hot_keys = _hot_keys(rows.select(key_hash.alias("_key_hash")), self._store)
         parts = F.coalesce("_parts", F.lit(1))
 
         def with_part(side: DataFrame, part: Column) -> DataFrame:
@@ -64,19 +64,19 @@ def attach(rows: DataFrame, summary: DataFrame, groups: Sequence[str] = ()) -> D
     return rows.withColumns(constants(summary.first(), summary.schema))
 
 
-def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
+def _measured(table: DataFrame, store: Store) -> tuple[DataFrame, bool]:
     """The table, computed once, and whether it is small enough to broadcast."""
     row_bytes = sum(map(_variable_bytes, table.schema), F.lit(_BYTES_PER_VALUE * len(table.columns)))
-    table, size = materialize_and_weigh(table, row_bytes)
+    table, size = materialize_and_weigh(table, row_bytes, store)
     return table, size <= BROADCAST_LIMIT_BYTES
 
 
-def _hot_keys(key_hashes: DataFrame) -> DataFrame:
+def _hot_keys(key_hashes: DataFrame, store: Store) -> DataFrame:
     """The keys with more than half a task's share of the rows, and into how many parts to split each.
 
     There are at most two such keys per shuffle partition, so they can be broadcast.
     """
-    counts, rows = materialize_and_weigh(key_hashes.groupBy("_key_hash").count(), F.col("count"))
+    counts, rows = materialize_and_weigh(key_hashes.groupBy("_key_hash").count(), F.col("count"), store)
     tasks = int(key_hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part_rows = max(rows / (2 * tasks), 1)
     parts = F.ceil(F.col("count") / part_rows).cast("int")
