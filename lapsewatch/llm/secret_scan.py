@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.documents import KEY, key_columns, with_results
-from lapsewatch.operators.lineage import materialize
+from lapsewatch.operators.lineage import checkpointed
 from lapsewatch.operators.lookups import Lookup
 
 REDACTED = "[secret]"
@@ -59,12 +59,12 @@ def scan_secrets(documents: DataFrame, repository: Column, owner: Column, exampl
     earlier one already covers it. A null text has no secrets. Repeated rows each get a row and count once,
     ids may be null or shared, and an empty table gives no rows.
     """
-    candidates = materialize(_candidates(documents, repository, owner))
+    candidates = checkpointed(_candidates(documents, repository, owner))
     holdings = candidates.select("digest", "owner", "repository").distinct()
     per_owner = holdings.groupBy("digest", "owner").count()
     ownership = per_owner.groupBy("digest").agg(F.count("*").alias("owners"), F.sum("count").alias("repositories"))
 
-    judged = Lookup(ownership, "digest").join(candidates.drop("owner", "repository")).drop("digest")
+    judged = Lookup(ownership, "digest", store=checkpointed).join(candidates.drop("owner", "repository")).drop("digest")
     verdicts = {
         "kind": F.lit([detector.kind for detector in DETECTORS])[F.col("detector")],
         "base": F.col("detector") < len(BASE_DETECTORS),
@@ -75,7 +75,7 @@ def scan_secrets(documents: DataFrame, repository: Column, owner: Column, exampl
     reported = reported.withColumn("covered_to", F.coalesce(F.max("end").over(earlier), F.lit(0)))
     secret = F.struct("start", "detector", "end", "kind", "base", "live", "owners", "repositories", "covered_to")
     per_document = reported.where("base OR end > covered_to").groupBy(*KEY)
-    found = Lookup(per_document.agg(F.sort_array(F.collect_list(secret)).alias("secrets")), *KEY)
+    found = Lookup(per_document.agg(F.sort_array(F.collect_list(secret)).alias("secrets")), *KEY, store=checkpointed)
     return with_results(documents, found).select("document", F.coalesce("secrets", F.array()).alias("secrets"))
 
 
