@@ -1,5 +1,7 @@
 """Turning texts into token ids, each text's as one string of little-endian unsigned 32-bit integers."""
 
+import re
+from array import array
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
@@ -14,9 +16,9 @@ from lapsewatch.llm.words import VERBATIM, Words, byte_lengths
 ID = np.dtype("<u4")
 
 _CALL_BYTES = 64 * 1024
-_JOINED_WORDS = 128
-# The last letter is a plain one: normalising a few others leaves a combining mark, which would join the punctuation.
-_LETTERS_THEN_PUNCTUATION = r"^(?P<letters>\pL*[A-Za-zÀ-ÖØ-öø-ÿα-ωА-я])(?P<punctuation>[!-&(-/:-@]+)$"
+# Letters that are normalised one by one. A few others leave a combining mark, which would join the punctuation.
+_PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-žα-ωА-я]"
+_LETTERS_THEN_PUNCTUATION = rf"^(?P<letters>\pL*{_PLAIN_LETTER})(?P<punctuation>[!-&(-/:-@]+)$"
 
 
 def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
@@ -33,14 +35,14 @@ class WordEncoder:
     """``encode_texts`` that asks the tokenizer about each distinct word only once, and so is several times faster.
 
     It gives the same ids for a tokenizer that ignores case, drops white space, ends a run of letters
-    at punctuation, and marks the last token of each word.
+    at punctuation, hands such a run to its model whole, and has no added token made of letters alone.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        suffix, tokens = tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
-        self._ends_word[[token_id for token, token_id in tokens.items() if token.endswith(suffix)]] = True
+        letters = re.findall(_PLAIN_LETTER, "".join(map(chr, range(ord("я") + 1))))
+        normalise, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {ord(letter): split(normalise(letter))[0][0] for letter in letters}
 
     def __call__(self, slices: Sequence[pa.Array]) -> Iterator[pa.Array]:
         """The ids for each of several slices of texts. The more come together, the more of their words are repeats."""
@@ -59,23 +61,21 @@ class WordEncoder:
         # Anything else keeps its case, since special tokens are matched before the tokenizer lowers it.
         stems = pc.if_else(pc.utf8_is_alpha(stems), pc.ascii_lower(stems), stems)
         parts = pa.concat_arrays([stems, punctuation.fill_null("")]).dictionary_encode()
-        plain = pc.utf8_is_alpha(parts.dictionary).to_numpy(zero_copy_only=False)
+        plain = pc.match_substring_regex(parts.dictionary, f"^{_PLAIN_LETTER}+$").to_numpy(zero_copy_only=False)
         others = encode_texts(self._tokenizer, parts.dictionary.filter(~plain))
-        ids = pa.concat_arrays([others, *self._plain(parts.dictionary.filter(plain))])
+        ids = pa.concat_arrays([others, self._plain(parts.dictionary.filter(plain))])
         places = np.where(plain, np.sum(~plain) + np.cumsum(plain), np.cumsum(~plain)) - 1
         in_pairs = places[parts.indices.to_numpy()].reshape(2, len(words)).T.ravel()
         return _joined(ids.take(in_pairs), np.arange(0, len(parts) + 1, 2))
 
-    def _plain(self, words: pa.Array) -> Iterator[pa.Array]:
-        """Encode runs of letters many to a call, and part them at the end marks if there is just one for each."""
-        strings = words.to_numpy(zero_copy_only=False)
-        for first in range(0, len(words), _JOINED_WORDS):
-            group = slice(first, first + _JOINED_WORDS)
-            (encoding,) = self._tokenizer.encode_batch_fast([" ".join(strings[group])], add_special_tokens=False)
-            ids = np.array(encoding.ids, ID)
-            offsets = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
-            one_each = len(offsets) == len(strings[group]) + 1
-            yield _cut(ids, offsets) if one_each else encode_texts(self._tokenizer, words[group])
+    def _plain(self, words: pa.Array) -> pa.Array:
+        """Hand runs of plain letters straight to the model, spelt as the tokenizer's earlier steps would spell them."""
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, array("I"), array("q", [0])
+        for portion in portions(byte_lengths(words), _CALL_BYTES):
+            for word in words[portion].to_numpy(zero_copy_only=False):
+                ids.fromlist([token.id for token in tokenize(word.translate(self._spelling))])
+                offsets.append(len(ids))
+        return _cut(np.array(ids, ID), np.array(offsets))
 
 
 def _cut(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:

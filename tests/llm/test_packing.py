@@ -100,6 +100,13 @@ def word_tokenizer() -> tuple[Tokenizer, WordEncoder]:
     return tokenizer, WordEncoder(tokenizer)
 
 
+def test_every_letter_of_the_european_alphabets_is_spelt_as_the_tokenizer_spells_it():
+    tokenizer, encoder = word_tokenizer()
+    letters = filter(str.isalpha, map(chr, range(0x530)))
+    texts = pa.array([f"{letter} a{letter}{letter}z, {letter}é so{letter}!" for letter in letters])
+    assert next(encoder([texts])) == encode_texts(tokenizer, texts)
+
+
 FRAGMENTS = st.sampled_from([*"aB.,!'sİΣß1 \n\xa0\u0301\u0338=", "<|endoftext|>", "<|EndOfText|>", "'RE", "Word"])
 
 
