@@ -2,10 +2,11 @@
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from enum import IntEnum
+from itertools import zip_longest
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -19,6 +20,9 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits are already beyond the last code point.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_NAMING_ATTRIBUTE = re.compile(r"(?:class|id|role|hidden|style)\b")
 
 # Tags by how they are laid out. Any other tag runs inline with the text around it.
 PARAGRAPH_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote ul ol li dl dt dd figure figcaption address".split())
@@ -77,6 +81,9 @@ class _Naming(NamedTuple):
     hidden: bool = False
 
 
+_UNNAMED = _Naming()
+
+
 @dataclass(eq=False)
 class Element:
     """A block-level element. Its ``token`` stands for its tag and names and those of all its ancestors."""
@@ -124,17 +131,15 @@ class Page:
     def __init__(self, source: str):
         self.root = self._open = Element("body", 0)
         self.elements, self.blocks, self.tokens = [], [], []
-        self._open_tags, self._pieces, self._in_link, self._link_chars = Counter(), [], False, 0
-        position = 0
-        for markup in _MARKUP.finditer(source):
-            self._read_text(source[position : markup.start()])
-            position = markup.end()
-            _, closing, tag, attributes = markup.groups()
+        self._open_tags, self._pieces, self._in_link, self._link_chars = defaultdict(int), [], False, 0
+        parts = _MARKUP.split(source)
+        for text, closing, tag, attributes in zip_longest(parts[0::5], parts[2::5], parts[3::5], parts[4::5]):
+            if text:
+                self._read_text(text)
             if closing:
                 self._read_end_tag(tag.lower())
             elif tag:
                 self._read_start_tag(tag.lower(), attributes)
-        self._read_text(source[position:])
         while self._open is not self.root:
             self._close()
         self._end_block()
@@ -148,10 +153,9 @@ class Page:
                 yield block
 
     def _read_text(self, text: str) -> None:
-        if text:
-            self._pieces.append(html.unescape(re.sub(r"&#0*\d{8,};?", "�", text)) if "&" in text else text)
-            if self._in_link:
-                self._link_chars += len(self._pieces[-1].strip())
+        self._pieces.append(_decoded(text) if "&" in text else text)
+        if self._in_link:
+            self._link_chars += len(self._pieces[-1].strip())
 
     def _read_start_tag(self, tag: str, attributes: str) -> None:
         if tag in _VOID_TAGS or tag == "svg" and attributes.endswith("/"):
@@ -160,10 +164,12 @@ class Page:
         if tag == "a":
             self._in_link = "href" in attributes.lower()
             self._open.links += self._in_link
-        signature, words, telling, hidden = _naming(attributes) if attributes else _Naming()
+        named = attributes and _NAMING_ATTRIBUTE.search(attributes.lower())
+        signature, words, telling, hidden = _naming(attributes) if named else _UNNAMED
         inline = tag not in PARAGRAPH_TAGS and tag not in _CONTAINER_TAGS
-        in_listing = inline and self._open_tags["pre"]
-        furniture = hidden or tag in _FURNITURE_TAGS or not in_listing and any(map(_FURNITURE_WORD.fullmatch, words))
+        furniture = hidden or tag in _FURNITURE_TAGS
+        if words and not (inline and self._open_tags["pre"]):
+            furniture |= any(map(_FURNITURE_WORD.fullmatch, words))
         if inline and not furniture:
             self._open.open_namesakes += tag == self._open.tag
             return
@@ -215,7 +221,9 @@ class Page:
         return element
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
+        if not self._pieces:
+            return
+        if text := _collapsed("".join(self._pieces)):
             element, link_chars = self._open, min(self._link_chars, len(text))
             element.chars += len(text)
             element.link_chars += link_chars
@@ -246,6 +254,16 @@ def _token(name: str, parent: int) -> int:
     return xxh3_64_intdigest(name.encode(), parent) >> 1
 
 
+def _decoded(text: str) -> str:
+    """Character references resolved. Overlong numbers are shortened first, since Python refuses to read some."""
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
+
+
+def _collapsed(text: str) -> str:
+    # The space is the only printable white space.
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _naming(attributes: str) -> _Naming:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes = _PASSING_CLASS.sub("", values.get("class", "")).split()

@@ -23,7 +23,7 @@ class TokenUse:
     depth: int
     kind: int
     pages: int = 1
-    occurrences: int = 0
+    occurrences: int = 1
     prose: int = 0
     first_place: int = 0
 
@@ -33,9 +33,11 @@ def token_uses(page: Page, content: Iterable[Block]) -> dict[int, TokenUse]:
     uses = {}
 
     def count(token: int, parent: int, depth: int, kind: Kind) -> None:
-        use = uses.get(token) or uses.setdefault(token, TokenUse(token, parent, depth, kind))
-        use.kind = max(use.kind, kind)
-        use.occurrences += 1
+        if use := uses.get(token):
+            use.kind = max(use.kind, kind)
+            use.occurrences += 1
+        else:
+            uses[token] = TokenUse(token, parent, depth, kind)
 
     for element in page.elements:
         count(element.token, element.parent.token, element.depth, element.kind)
@@ -105,8 +107,9 @@ class Template:
         if self._constants and not filled:
             # Copies of one article look like a template without slots.
             return Template().main_text(page)
-        uses = token_uses(page, filled)
-        weights = {token: self._weights.get(token, own) for token, own in _slot_weights(uses, set()).items()}
+        weights = self._weights
+        if not all(element.furniture or element.token in weights for element in page.elements):
+            weights = _slot_weights(token_uses(page, filled), set()) | weights
         region = _main_region(page, filled, weights)
         return " ".join(block.text for block in filled if block.element.token in region)
 

@@ -94,6 +94,8 @@ def test_no_pages_give_no_rows(spark, empty_corpus):
     ("source", "text"),
     [
         ("<p>caf&eacute; &amp;lt; &#x1F600; 1 < 2 &#" + "9" * 5000, "café &lt; 😀 1 < 2 �"),
+        ("<p>&#000000065;&#" + "0" * 5000 + "66; &#00001000000000;", "AB �"),
+        ("<p> a&nbsp;b\u2003c  d </p><p>e\u200bf</p><p STYLE='display: none'>g", "a b c d e\u200bf"),
         ("<P title='a>b'>un<b>bro</b>ken\n\t word<br>next</P>tail", "unbroken word next tail"),
         ("<script>'</p>'</script><style>p{}</style><!-- <p>no --><p>yes<script>open", "yes"),
         ("<article><p>a<span class=ad>x<span>y</span>z</span><p hidden>h</p><ul><li>b<li>c</ul>", "a b c"),
@@ -103,7 +105,7 @@ def test_no_pages_give_no_rows(spark, empty_corpus):
         ("<div class=layout-sidebar><div class=sidebar>Links</div><h1>Title</h1><p>The story</div>", "Title The story"),
         ("<div>" * 20_000 + "deep" + '<a b="' * 20_000, "deep"),
     ],
-    ids=["references", "spacing", "scripts", "furniture", "menu", "table", "numbered", "wrapper", "broken"],
+    ids="references zeros blanks spacing scripts furniture menu table numbered wrapper broken".split(),
 )
 def test_a_single_page(source, text):
     assert Template().main_text(Page(source)) == text
