@@ -1,113 +1,213 @@
-"""Extracting the main text of web pages by deducing each host's template from all of its pages.
+"""Extracting the main text of web pages by deducing a template for each layout of a host from all of its pages.
 
 1. Pages become tokens: start tags, end tags and texts, each with its path from the root.
 2. Tokens that occur equally often on every page of a host form an equivalence class. Occurrence vectors
    are compared by an additive hash, so a host's pages never meet in one task.
-3. A frequent class is valid if the pages hold it in one order and properly nested with the others.
-4. The valid classes nest into the template. Its texts are dropped, and of the remaining slots those in
-   the region with most of the host's prose are extracted. What a page itself marks as a menu, advert
-   or the like never counts.
+3. Pages that different classes frame have different layouts. The classes are deduced again within each
+   layout, since one path can play different parts in two of them, until no layout divides any further.
+4. A class is valid if the pages hold it in one order and properly nested with the others.
+5. The valid classes that a page holds nest into its template. Its texts are dropped, and of the remaining
+   slots those in the region with most of the layout's prose are extracted. What a page itself marks as a
+   menu, advert or the like never counts.
 """
 
 import json
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from lapsewatch.llm.html_pages import Kind, Page
 from lapsewatch.llm.page_templates import Template, TokenUse, broken_classes, token_uses
 from lapsewatch.llm.words import text_function
+from lapsewatch.operators.lineage import materialize
 from lapsewatch.operators.lookups import Lookup
 from lapsewatch.sources.datasets import OutputFolder
 
 _USE_FIELDS = ("token", "parent", "depth", "kind", "occurrences", "prose", "first_place")
-_OUTLINE = f"tokens array<long>, uses array<struct<{', '.join(f'{name}: long' for name in _USE_FIELDS)}>>"
+_USE = f"struct<{', '.join(f'{name}: long' for name in _USE_FIELDS)}>"
+_OUTLINE = f"tokens array<long>, uses array<{_USE}>, headings long"
 _ARROW_USE = pa.struct({name: pa.int64() for name in _USE_FIELDS})
-_ARROW_OUTLINE = pa.struct({"tokens": pa.list_(pa.int64()), "uses": pa.list_(_ARROW_USE)})
+_ARROW_OUTLINE = pa.struct({"tokens": pa.list_(pa.int64()), "uses": pa.list_(_ARROW_USE), "headings": pa.int64()})
 # A few malformed pages must not cost a large host its template.
 _BROKEN_SHARE = 0.05
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 3, min_share: float = 0.5) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = 3) -> DataFrame:
     """For each row of ``page_id``, ``url`` and ``html``: the id, the address and the main ``text``.
 
     Character references are decoded, white space becomes single spaces, and blocks are joined in page order.
-    A template's tokens stand on at least ``min_pages`` pages and on more than ``min_share`` of their host's,
-    so a template is at most the size of an average page divided by that share.
+    A template's tokens stand on at least ``min_pages`` distinct pages of a host, however small a share of it
+    those are. A page's template holds only tokens of that page, so it does not grow with the host.
 
     Null html gives empty text. A page whose url is null or has no host is judged on its own. Repeated rows
     each get a row, ids may be null, other columns are ignored, and an empty table gives no rows.
     """
-    pages = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host"))
+    host = _host(F.col("url"))
+    pages = pages.select("page_id", "url", "html", F.xxhash64(host, "html").alias("page"))
     outline = text_function(_outlines, _OUTLINE)("html").alias("outline")
-    outlines = pages.where("host != ''").select("host", F.xxhash64("html").alias("page"), outline)
-    outlines = OutputFolder.for_one_run(pages.sparkSession, "page_outlines").replace("outlines", outlines)
+    hosted = pages.where((host != "") & F.col("html").isNotNull())
+    outlines = hosted.select(F.xxhash64(host).alias("layout"), "page", outline).dropDuplicates(["page"])
 
-    classes = Lookup(_equivalence_classes(outlines, min_pages, min_share), "host")
-    templates = Lookup(_valid_templates(outlines, classes), "host")
+    shapes, templates = (reduce(DataFrame.union, parts) for parts in zip(*_deductions(outlines, min_pages)))
+    shaped = Lookup(shapes, "page").join(pages, "left")
     text = text_function(_main_texts, "string")("html", "template")
-    return templates.join(pages, "left").select("page_id", "url", text.alias("text"))
+    return Lookup(templates, "shape").join(shaped, "left").select("page_id", "url", text.alias("text"))
 
 
 def _host(url: Column) -> Column:
     return F.lower(F.regexp_extract(url, r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
 
 
-def _equivalence_classes(outlines: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """Per host its frequent ``classes``, strongest first, each with its ``members`` in the order they first appear."""
-    uses = outlines.select("host", "page", F.inline("outline.uses"))
-    tokens = uses.groupBy("host", "token").agg(
+def _deductions(outlines: DataFrame, min_pages: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Divide the layouts for as long as any divides, and at each step give the templates of the pages that stay."""
+
+    def stored(rows: DataFrame) -> DataFrame:
+        return OutputFolder.for_one_run(rows.sparkSession, "page_outlines").replace("outlines", rows)
+
+    while True:
+        outlines = stored(outlines)
+        classes = _without_copied_articles(_equivalence_classes(outlines, min_pages), outlines)
+        holdings = _holdings(outlines, classes)
+        parts = Lookup(_narrower_layouts(holdings, min_pages), "part")
+        yield _valid_templates(outlines, parts.join(holdings, "left_anti"), classes)
+        if parts.table.isEmpty():
+            return
+        moving = Lookup(parts.join(holdings).select("page", F.col("part").alias("layout")), "page")
+        outlines = moving.join(outlines.drop("layout"))
+
+
+def _equivalence_classes(outlines: DataFrame, min_pages: int) -> DataFrame:
+    """Each layout's recurring classes, with their ``members`` in the order they first appear.
+
+    A class is named by its ``leader``, one of its start tags. It ``has_slots`` if its elements enclose other
+    prose than its own, and its ``lodgings`` are the elements of other classes in which it has prose.
+    """
+    uses = outlines.select("layout", "page", F.inline("outline.uses"))
+    tokens = uses.groupBy("layout", "token").agg(
         F.count("*").alias("pages"),
         F.sum(F.xxhash64("page", "occurrences").cast("decimal(28)")).alias("vector"),
         *(F.max(name).alias(name) for name in ("parent", "depth", "kind")),
         *(F.sum(name).alias(name) for name in ("occurrences", "prose", "first_place")),
     )
-    host_pages = Lookup(outlines.groupBy("host").agg(F.count("*").alias("host_pages")), "host")
-    recurring = host_pages.join(tokens.where(F.col("pages") >= min_pages))
-    frequent = recurring.where(F.col("pages") > min_share * F.col("host_pages"))
+    recurring = tokens.where(F.col("pages") >= min_pages)
 
     member = F.struct("first_place", "token", "parent", "depth", "kind", "pages", "occurrences", "prose")
-    classes = frequent.groupBy("host", "vector", "pages").agg(F.sort_array(F.collect_list(member)).alias("members"))
+    classes = recurring.groupBy("layout", "vector", "pages").agg(F.sort_array(F.collect_list(member)).alias("members"))
     # Texts that recur without any markup of their own are shared content.
     classes = classes.where(F.array_max("members.kind") >= int(Kind.PLAIN))
-    ranked = F.struct("pages", F.size("members").alias("size"), "members")
-    return classes.groupBy("host").agg(F.sort_array(F.collect_list(ranked), asc=False).alias("classes"))
 
+    def prose(members: Column) -> Column:
+        return F.aggregate(members["prose"], F.lit(0).cast("long"), lambda total, more: total + more)
+
+    elements = F.filter("members", lambda use: use.kind >= int(Kind.PLAIN))
+    texts = F.filter("members", lambda use: (use.kind == int(Kind.TEXT)) & (use.prose > 0))
+    enclosed = F.filter("members", lambda use: ~F.array_contains("surroundings", use.parent))
+    described = classes.withColumn("surroundings", F.array_except("members.parent", "members.token")).select(
+        "layout",
+        F.array_min(elements["token"]).alias("leader"),
+        "pages",
+        "members",
+        (prose(elements) > prose(enclosed)).alias("has_slots"),
+        F.array_intersect(texts["parent"], "surroundings").alias("lodgings"),
+    )
+    return materialize(described)
+
+
+def _without_copied_articles(classes: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Leave out what fills a slot and has none itself: an article that was reprinted with its table or quotation."""
+    texts = classes.where(F.size("lodgings") > 0).select("layout", "leader", "lodgings", F.inline("members"))
+    lodgers = texts.where((F.col("kind") == int(Kind.TEXT)) & F.array_contains("lodgings", F.col("parent")))
+    counts = F.count("*").alias("constants"), F.count_distinct("leader").alias("classes")
+    lodgings = Lookup(lodgers.groupBy("layout", "parent").agg(*counts), "layout", "parent")
+    if lodgings.table.isEmpty():
+        return classes
 
-def _valid_templates(outlines: DataFrame, classes: Lookup) -> DataFrame:
-    """Per host, as JSON, the members of the classes that nearly all their pages hold in order and nested."""
-    sequences = classes.join(outlines.select("host", "outline.tokens"))
-    sequences = sequences.withColumn("classes", F.transform("classes", lambda found: found["members"]["token"]))
-    faults = sequences.mapInArrow(_faults, "host string, number long").groupBy("host", "number").count()
+    uses = outlines.select("layout", F.inline("outline.uses")).where(F.col("kind") == int(Kind.TEXT))
+    filled = lodgings.join(uses).groupBy(*lodgings.table.columns).agg(F.count_distinct("token").alias("texts"))
+    # An element in which each layout has a wording of its own, and little else ever stands, is no slot.
+    slots = Lookup(filled.where("texts - constants >= classes").select("layout", "parent"), "layout", "parent")
+    closed = classes.where("NOT has_slots").select("layout", "leader", F.explode("lodgings").alias("parent"))
+    return materialize(classes.join(slots.join(closed), ["layout", "leader"], "left_anti"))
 
-    numbered = classes.table.select("host", F.posexplode("classes").alias("number", "class"))
-    judged = numbered.join(faults, ["host", "number"], "left")
-    valid = judged.where(F.coalesce("count", F.lit(0)) <= _BROKEN_SHARE * F.col("class.pages"))
+
+def _holdings(outlines: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per page the ``leaders`` of its classes, and the ``part`` of its layout that has the same rarest frame.
+
+    A frame has slots beside constant text or for the article, or puts its own wording into shared markup.
+    """
+    kinds = F.col("members.kind")
+    is_telling = F.array_contains(kinds, int(Kind.TEXT)) | F.array_contains(kinds, int(Kind.ARTICLE))
+    frame = F.when(F.col("has_slots") & is_telling | (F.size("lodgings") > 0), F.struct("pages", "leader"))
+    leaders = Lookup(classes.select("layout", "leader", frame.alias("frame")), "layout", "leader")
+    tokens = outlines.select("layout", "page", "outline.headings", F.explode("outline.uses.token").alias("leader"))
+    by_page = leaders.join(tokens).groupBy("layout", "page", "headings")
+    part = F.xxhash64("layout", F.min("frame")).alias("part")
+    return materialize(by_page.agg(F.sort_array(F.collect_list("leader")).alias("leaders"), part))
+
+
+def _narrower_layouts(holdings: DataFrame, min_pages: int) -> DataFrame:
+    """The parts that are less than their whole layout and have enough pages for a deduction of their own."""
+    # Among themselves, reprints under the same headings would make their article look constant.
+    story = F.coalesce("headings", "page")
+    parts = holdings.groupBy("layout", "part").agg(
+        ((F.count("*") >= min_pages) & (F.min(story) != F.max(story))).alias("suffices")
+    )
+    divided = holdings.groupBy("layout").agg((F.min("part") != F.max("part")).alias("divided")).where("divided")
+    return parts.where("suffices").join(divided, "layout").select("part")
+
+
+def _valid_templates(outlines: DataFrame, holdings: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each page's ``shape``, which stands for the classes it holds, and each shape's ``template``.
+
+    A template lists, as JSON, the members of those classes that nearly all their pages hold in order and nested.
+    """
+    holdings = holdings.withColumn("shape", F.xxhash64("layout", "leaders"))
+    shapes = Lookup(holdings.select("page", "shape"), "page")
+    sized = holdings.groupBy("layout", "shape", "leaders").agg(F.count("*").alias("holders"))
+    held = sized.select("layout", "shape", "holders", F.explode("leaders").alias("leader"))
+    ranked = F.struct("pages", F.size("members").alias("size"), "members", "leader")
+    by_shape = Lookup(classes, "layout", "leader").join(held).groupBy("layout", "shape", "holders")
+    strongest_first = materialize(by_shape.agg(F.sort_array(F.collect_list(ranked), asc=False).alias("classes")))
+
+    orders = F.transform("classes", lambda found: found["members"]["token"]).alias("classes")
+    sequences = shapes.join(outlines.select("page", "outline.tokens"))
+    sequences = Lookup(strongest_first.select("shape", orders), "shape").join(sequences)
+    faults = sequences.mapInArrow(_faults, "shape long, number long").groupBy("shape", "number").count()
+
+    numbered = strongest_first.select("layout", "shape", "holders", F.posexplode("classes").alias("number", "class"))
+    numbered = numbered.withColumn("leader", F.col("class.leader"))
+    judged = numbered.join(faults, ["shape", "number"], "left").groupBy("layout", "leader")
+    broken = judged.agg((F.sum("count") > _BROKEN_SHARE * F.sum("holders")).alias("broken")).where("broken")
+    valid = Lookup(broken, "layout", "leader").join(numbered, "left_anti")
     members = F.sort_array(F.flatten(F.collect_list("class.members")))
-    return valid.groupBy("host").agg(F.to_json(members).alias("template"))
+    return shapes.table, valid.groupBy("shape").agg(F.to_json(members).alias("template"))
 
 
 def _outlines(sources: pa.Array) -> pa.StructArray:
     return pa.array([_outline(Page(source or "")) for source in sources.to_pylist()], _ARROW_OUTLINE)
 
 
-def _outline(page: Page) -> tuple[list[int], list[tuple[int, ...]]]:
-    uses = token_uses(page, page.content()).values()
-    return page.tokens, list(map(attrgetter(*_USE_FIELDS), uses))
+def _outline(page: Page) -> tuple[list[int], list[tuple[int, ...]], int | None]:
+    content = list(page.content())
+    uses = list(map(attrgetter(*_USE_FIELDS), token_uses(page, content).values()))
+    headings = "\n".join(block.text for block in content if block.element.tag in ("h1", "h2", "h3"))
+    return page.tokens, uses, xxh3_64_intdigest(headings.encode()) >> 1 if headings else None
 
 
 def _faults(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each class that a page breaks."""
     for batch in batches:
         classes, faults = {}, []
-        for row, (host, tokens) in enumerate(zip(batch["host"].to_pylist(), batch["tokens"])):
-            if host not in classes:
-                classes[host] = batch["classes"][row].as_py()
-            broken = broken_classes(tokens.values.to_numpy().tolist(), classes[host])
-            faults += [{"host": host, "number": number} for number in broken]
+        for row, (shape, tokens) in enumerate(zip(batch["shape"].to_pylist(), batch["tokens"])):
+            if shape not in classes:
+                classes[shape] = batch["classes"][row].as_py()
+            broken = broken_classes(tokens.values.to_numpy().tolist(), classes[shape])
+            faults += [{"shape": shape, "number": number} for number in broken]
         if faults:
             yield pa.RecordBatch.from_pylist(faults)
 

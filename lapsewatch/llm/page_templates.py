@@ -82,7 +82,7 @@ def broken_classes(tokens: Iterable[int], classes: Sequence[Sequence[int]]) -> s
 
 
 class Template:
-    """The tokens of a host's valid classes, nested by their parents. Whatever else a page holds fills its slots.
+    """The tokens of a layout's valid classes, nested by their parents. Whatever else a page holds fills its slots.
 
     A host with too few pages has an empty template, and each of its pages is judged on its own.
     """

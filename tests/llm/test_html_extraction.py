@@ -29,6 +29,13 @@ OTHER_LAYOUTS = [
     "<main><article><h1>{title}</h1><section>{paragraphs}</section></article><section>{remarks}</section></main>",
 ]
 
+# Layouts without any name, in which the same paths play different parts.
+UNNAMED_LAYOUTS = [
+    ANONYMOUS_LAYOUT,
+    "<div><p>{terms}</p></div><div>{visitor}</div><div><h1>{title}</h1>{paragraphs}<p>Prices may change.</p></div>",
+    "<div><h2>{title}</h2>{paragraphs}</div><div><div><p>{terms}</p></div></div>",
+]
+
 
 def site(host: str, layout: str, articles: list[list[str]]) -> list[tuple]:
     """The address, source and main text of a page for each article, which is a title and paragraphs."""
@@ -80,6 +87,30 @@ def test_shared_paragraphs_and_copied_articles_are_not_taken_for_the_template(sp
     assert_extracted(spark, tmp_path, pages + site("most.example", NAMED_LAYOUT, [article(2)] * 5 + [article(5)]))
 
 
+def test_each_layout_of_a_host_gets_a_template_of_its_own(spark, tmp_path):
+    pages = []
+    for host, sizes in {"thirds.example": (8, 8, 8), "halves.example": (8, 8), "uneven.example": (30, 20, 3)}.items():
+        for number, (layout, size) in enumerate(zip(UNNAMED_LAYOUTS, sizes)):
+            pages += site(host, layout, [article(100 * number + page) for page in range(size)])
+    plain = "<div><h1>{title}</h1>{paragraphs}</div><div>{terms}</div>"
+    extended = "<div><h1>{title}</h1>{paragraphs}</div><div>Shop: {terms}</div><div>Open on Sundays</div>"
+    pages += site("nested.example", plain, list(map(article, range(5))))
+    pages += site("nested.example", extended, list(map(article, range(5, 10))))
+    assert_extracted(spark, tmp_path, pages)
+
+
+def test_null_pages_and_copies_do_not_outvote_a_layout(spark, tmp_path):
+    pages = site("plain.example", ANONYMOUS_LAYOUT, list(map(article, range(8))))
+    others = [("https://plain.example/lost", None, ""), ("https://plain.example/gone", "<p>Not found", "Not found")]
+    assert_extracted(spark, tmp_path, pages + others * 20)
+
+
+def test_a_reprinted_article_with_markup_of_its_own_is_no_layout(spark, tmp_path):
+    reprint = [*article(50), "<blockquote>A saying of the valley</blockquote>"]
+    pages = site("plain.example", ANONYMOUS_LAYOUT, [*map(article, range(12)), *[reprint] * 4])
+    assert_extracted(spark, tmp_path, [(url, source, re.sub("<[^>]*>", "", text)) for url, source, text in pages])
+
+
 def test_odd_rows(spark, tmp_path):
     long_text = prose(0, 100_000)
     pages = [(None, "<p>No address", "No address"), ("::", None, ""), ("http://a.example", "", "")]
