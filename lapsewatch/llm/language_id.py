@@ -79,7 +79,7 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang``, skipping rows without a language or a letter.
 
-    The sample holds about ``texts_per_language`` texts of a language but never more than ``max_texts``
+    The sample holds about ``texts_per_language`` distinct texts of a language but never more than ``max_texts``
     in all, and of each text ``excerpt_chars`` characters from a hashed offset. It depends on the texts
     alone, not on ids or row order. Raise ``hidden`` and ``steps`` for more than about ten languages.
     """
@@ -92,10 +92,11 @@ def fit_language_identifier(
 
 
 def _sample(labelled: DataFrame, per_language: int, most: int, excerpt_chars: int) -> DataFrame:
-    """Excerpts of the texts with the lowest hashes in each language, about equally many of each."""
-    labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull())
-    sized = Lookup(labelled.groupBy("lang").count(), "lang").join(labelled)
+    """Excerpts of the distinct texts with the lowest hashes in each language, about equally many of each."""
+    usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     draw = F.xxhash64("text")
+    # Copies share one hash and so one chance to be drawn, which is why they count once.
+    sized = Lookup(usable.select("lang", draw).distinct().groupBy("lang").count(), "lang").join(usable)
     # The rank to expect of a hash among its language's, which spares sorting each language in one task.
     drawn = sized.withColumn("rank", (draw / 2.0**64 + 0.5) * F.col("count")).where(F.col("rank") <= per_language)
     offset = F.pmod(draw, F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int")

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.gru import PADDING, ByteGru, cut_windows
-from lapsewatch.llm.language_id import fit_language_identifier
+from lapsewatch.llm.language_id import _sample, fit_language_identifier
 from lapsewatch.llm.queries import document_languages, read_corpus_table
-from tests.llm.corpus import bag, odd_documents, prose, stored, texts_frame, write_corpus
+from tests.llm.corpus import bag, document, odd_documents, prose, stored, table, texts_frame, write_corpus
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +54,18 @@ def test_held_out_labels_and_sources_never_reach_a_prediction(spark, odd_corpus,
     assert undetermined == {(doc_id, 0) for doc_id in (None, 40, 41, 42, 43)}
 
 
+def test_copies_and_letterless_texts_do_not_shrink_the_sample_of_a_language(spark):
+    sizes = {"north": 400, "south": 30}
+    clean = [document(seed, prose(seed, 20, lang), lang) for lang, size in sizes.items() for seed in range(size)]
+    junk = [document(number, text, "south") for number in range(1000) for text in (None, str(number))]
+    samples = [
+        _sample(spark.createDataFrame(table("documents", rows)), per_language=100, most=1000, excerpt_chars=1024)
+        for rows in (clean, clean + clean[-1:] * 20_000 + junk)
+    ]
+    assert bag(samples[1]) == bag(samples[0])
+    assert bag(samples[1], "lang") == {("north",): pytest.approx(100, abs=30), ("south",): 30}
+
+
 def test_every_position_gets_a_label_of_its_own(identifier):
     data = np.frombuffer((prose(1, 40)[:100] + prose(2, 40, "south")).encode(), np.uint8)
     labels = identifier.network.probabilities(cut_windows(data, np.array([0]), np.array([200]), 200)).argmax(axis=1)
