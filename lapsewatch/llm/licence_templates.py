@@ -1,5 +1,7 @@
 """The wordings that licence scans look for, by SPDX identifier."""
 
+from importlib.resources import files
+
 # How a one-line notice is commonly put.
 _NOTICE_FORMS = (
     "Licensed under {}.",
@@ -73,7 +75,22 @@ _CLAUSES = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def _whole_texts(licence: str) -> list[str]:
+    """A licence's text and, if an appendix follows its terms, also the terms alone.
+
+    The files of AGPL-3.0 and of CC BY, BY-NC and BY-ND 4.0 are reconstructed from GPL-3.0 and CC BY-SA 4.0.
+    They serve for matching and are no authoritative copies.
+    """
+    text = (files(__package__) / "licences" / f"{licence}.txt").read_text(encoding="utf-8")
+    terms, end, appendix = text.partition(_END_OF_TERMS)
+    return [text, terms + end] if appendix else [text]
+
+
 COMMON_TEMPLATES = (
+    *((licence, text) for licence in (*_NAMES, "Unlicense") for text in _whole_texts(licence)),
     *((licence, form.format(name)) for licence, names in _NAMES.items() for name in names for form in _NOTICE_FORMS),
     *_CLAUSES.items(),
 )

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from importlib.resources import files
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,15 @@ def test_each_common_wording_is_told_from_its_relatives(spark):
     assert found == [[(licence, 1, 30)] for licence, _ in COMMON_TEMPLATES]
 
 
+def test_a_licence_text_is_found_without_its_title_or_appendix(spark):
+    licences = sorted(dict(COMMON_TEMPLATES).keys() - {"LicenseRef-All-Rights-Reserved"})
+    folder = files("lapsewatch.llm") / "licences"
+    texts = [(folder / f"{licence}.txt").read_text(encoding="utf-8") for licence in licences]
+    terms = [text.split("END OF TERMS")[0].split("Exhibit A -")[0].split()[10:] for text in texts]
+    found = scan(spark, [" ".join([prose(1, 30), *words, prose(2, 30)]) for words in terms])
+    assert [[match.licence for match in matches] for matches in found] == [[licence] for licence in licences]
+
+
 def test_comment_marks_spelling_and_small_edits_do_not_hide_a_licence(spark):
     header = dict(COMMON_TEMPLATES)["MIT"].upper().replace(", ", ",\n * ").replace("ANY PERSON", "anybody")
     texts = [f"{prose(0, 20_000)} {header}", "released under the “MIT Licence”", "The MIT campus has a license."]
