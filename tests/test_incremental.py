@@ -1,5 +1,6 @@
 """Batch jobs that keep stored results current: resuming, replaying and leaving the rest alone."""
 
+import time
 from pathlib import Path
 
 import pandas as pd
@@ -9,8 +10,10 @@ from lapsewatch.plans.exploration.trends import store_sales_by_month
 from lapsewatch.plans.history.backfill import HISTORY_DATASET, backfill_history, monthly_scores
 from lapsewatch.plans.incremental.metrics_store import MetricsStore, merge_feed_by_month
 from lapsewatch.plans.incremental.restatement import RevenueLedger
+from lapsewatch.schemas import INVOICE_LINES, ddl
+from lapsewatch.sources.datasets import OPEN_FILES_PER_TASK, OPEN_FILES_SETTING
 from lapsewatch.sources.tables import read_table
-from tests.builders import frame, line
+from tests.builders import arrow_table, frame, line
 from tests.comparison import assert_matches_definition, rows_of
 from tests.faults import stopped_at
 
@@ -74,3 +77,27 @@ def test_storing_sales_again_leaves_no_month_of_the_earlier_run(spark, output, s
     store_sales_by_month(frame(spark, [line(when="2023-05-01")]), output)
     store_sales_by_month(frame(spark, [line(when="2024-01-01"), line(when=None)]), output)
     assert output.partitions("sales", "year_month") == ["2024-01", "undated"]
+
+
+def test_a_task_writes_sales_of_mixed_months_before_it_has_read_them_all(spark, output):
+    year = [line(when=f"2023-{month:02d}-01") for month in range(1, 13)]
+    batches, folder = arrow_table(year * 500, INVOICE_LINES).to_batches() * 3, Path(output.location)
+
+    def lines_that_end_once_files_exist(_):
+        yield from batches
+        deadline = time.monotonic() + 20
+        while len(list(folder.rglob("*.parquet"))) < len(year):
+            if time.monotonic() > deadline:
+                raise TimeoutError("The task holds its rows back.")
+            time.sleep(0.1)
+
+    lines = spark.range(1, numPartitions=1).mapInArrow(lines_that_end_once_files_exist, ddl(INVOICE_LINES))
+    months = store_sales_by_month(lines, output).groupBy("year_month").count()
+    assert rows_of(months) == [(f"2023-{month:02d}", 1500) for month in range(1, 13)]
+
+
+def test_sales_of_more_months_than_open_files_are_all_stored(spark, output):
+    months = [f"{1970 + year}-01" for year in range(OPEN_FILES_PER_TASK + 2)]
+    lines = frame(spark, [line(when=f"{month}-01") for month in months * 2]).coalesce(1)
+    assert rows_of(store_sales_by_month(lines, output).groupBy("year_month").count()) == [(m, 2) for m in months]
+    assert spark.conf.get(OPEN_FILES_SETTING) == str(OPEN_FILES_PER_TASK)
