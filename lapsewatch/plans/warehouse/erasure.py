@@ -1,17 +1,17 @@
 """Enforcing a retention limit: erasing long-gone customers from every store, while sales totals stay intact."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.arithmetic import total
 from lapsewatch.functions.money import line_amount
 from lapsewatch.functions.periods import moment
 from lapsewatch.operators.lineage import materialize
-from lapsewatch.operators.lookups import Lookup
+from lapsewatch.operators.lookups import Lookup, broadcast_if_small
 from lapsewatch.schemas import AMOUNT, ddl
 from lapsewatch.sources.datasets import OutputFolder
 from lapsewatch.sources.tables import INPUT_SCHEMAS
@@ -54,12 +54,16 @@ class CustomerStores:
         lines = reduce(DataFrame.union, (self.read(name).select("customer_id", "invoice_date") for name in LINE_STORES))
         recent = lines.where(F.col("invoice_date") >= moment(cutoff)).select("customer_id").dropna().distinct()
         current = Lookup(recent.withColumn("current", F.lit(True)), "customer_id")
+        current_ids = broadcast_if_small(current.table)
 
-        erased = materialize(self._figures(STORES, current).select("store_name", "erased_rows", "erased_customers"))
-        spares = self.folder.replace_all({name + _SPARE: self._without_dormant(name, current) for name in STORES})
+        doubtful = {name: self._read(name).where(_may_be_dormant(name, cutoff)) for name in STORES}
+        before = self._figures(doubtful, current_ids)
+        erased = materialize(before.select("store_name", "erased_rows", "erased_customers"))
+        cleaned = {name + _SPARE: self._without_dormant(name, current, cutoff) for name in STORES}
+        spares = self.folder.replace_all(cleaned)
         self.folder.replace_all({name: spares[name + _SPARE] for name in STORES})
 
-        after = materialize(self._figures([*STORES, *spares], current))
+        after = materialize(self._figures({copy: self._read(copy) for copy in (*STORES, *spares)}, current_ids))
         if unclean := [row.store_name for row in after.where("erased_rows > 0").collect()]:
             raise RuntimeError(f"Erased customers remain in {', '.join(unclean)}.")
         return erased.join(after.drop("erased_rows", "erased_customers"), "store_name")
@@ -70,21 +74,27 @@ class CustomerStores:
     def _read(self, copy: str) -> DataFrame:
         return self.folder.read(copy, ddl(INPUT_SCHEMAS[copy.removesuffix(_SPARE)]))
 
-    def _without_dormant(self, name: str, current: Lookup) -> DataFrame:
-        rows = current.join(self._read(name), "left")
+    def _without_dormant(self, name: str, current: Lookup, cutoff: datetime) -> DataFrame:
+        """The store after the erasure. Recent and anonymous rows go around the join, which may have to shuffle."""
+        stored, in_doubt = self._read(name), _may_be_dormant(name, cutoff)
+        rows = current.join(stored.where(in_doubt), "left")
         if name in LINE_STORES:
             rows = rows.withColumn("customer_id", F.when(F.col("current"), F.col("customer_id")))
-        return rows.where("current OR customer_id IS NULL").select(*INPUT_SCHEMAS[name])
+        return stored.where(~in_doubt).union(rows.where("current OR customer_id IS NULL").select(*stored.columns))
 
-    def _figures(self, copies: Sequence[str], current: Lookup) -> DataFrame:
-        """One row per copy, even an empty one: what an erasure would change in it, and what it holds."""
+    def _figures(self, copies: Mapping[str, DataFrame], current_ids: DataFrame) -> DataFrame:
+        """One row per copy, even an empty one: what an erasure would change in its rows, and what they hold.
+
+        The rows are totalled by customer before the join, so none of its keys is hot.
+        """
 
         def amounts(copy: str) -> DataFrame:
             amount = line_amount() if copy.startswith(LINE_STORES) else F.col("monetary").cast(AMOUNT)
-            return self._read(copy).select(F.lit(copy).alias("store_name"), "customer_id", amount.alias("amount"))
+            return copies[copy].select(F.lit(copy).alias("store_name"), "customer_id", amount.alias("amount"))
 
         customers = reduce(DataFrame.union, map(amounts, copies)).groupBy("store_name", "customer_id")
-        customers = current.join(customers.agg(F.count("*").alias("rows"), F.sum("amount").alias("amount")), "left")
+        customers = customers.agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
+        customers = customers.join(current_ids, "customer_id", "left")
         names = self.folder.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(copies))).alias("store_name"))
         identified = F.col("customer_id").isNotNull()
         dormant = identified & F.col("current").isNull()
@@ -100,3 +110,9 @@ class CustomerStores:
                 total("amount", identified).alias("identified_amount"),
             )
         )
+
+
+def _may_be_dormant(store: str, cutoff: datetime) -> Column:
+    """Whether a row names a customer without itself showing that they are current. Never null."""
+    identified, date = F.col("customer_id").isNotNull(), F.col("invoice_date")
+    return identified & (date.isNull() | (date < moment(cutoff))) if store in LINE_STORES else identified

@@ -6,6 +6,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
+from lapsewatch.operators import lookups
 from lapsewatch.plans.warehouse.erasure import STORES, CustomerStores
 from lapsewatch.sources.tables import read_table
 from tests.builders import line, score, write_data_folder
@@ -58,3 +59,27 @@ def test_a_store_lost_while_being_overwritten_comes_back_from_its_spare(tables,
     stores.start_from(tables)
     assert rows_of(stores.erase_dormant(datetime(2024, 1, 2)), "erased_rows", "row_count")[-1] == (1, 5)
     assert ids_in_any_file(output) == {2}
+
+
+def test_without_broadcasts_only_old_or_undated_lines_of_known_customers_move(tables, output, monkeypatch, set_setting):
+    monkeypatch.setattr(lookups, "BROADCAST_LIMIT_BYTES", 0)
+    set_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    join, joined_lines = lookups.Lookup.join, []
+
+    def noting_lines(lookup, rows, how):
+        if "description" in rows.columns:
+            joined_lines.append(rows_of(rows, "customer_id"))
+        return join(lookup, rows, how)
+
+    monkeypatch.setattr(lookups.Lookup, "join", noting_lines)
+    stores = CustomerStores(output)
+    stores.start_from(tables)
+    report = rows_of(stores.erase_dormant(CUTOFF))
+    assert joined_lines == [[(2,), (3,), (3,)], []]
+    assert report == [
+        ("audit_scores", 2, 1, 1, 0, 100, 0),
+        ("invoice_feed", 0, 0, 1, 1, -10, -10),
+        ("invoice_lines", 2, 1, 5, 2, 50, 20),
+        ("stored_scores", 2, 2, 1, 1, 100, 100),
+    ]
+    assert ids_in_any_file(output) == {1, 2}
